@@ -1,0 +1,48 @@
+"""The file formats of stored tables and exports."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """A Spark data source, with the options under which it reads back exactly what it wrote."""
+
+    name: str
+    read_options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """Read files with a declared schema."""
+        return spark.read.load(list(paths), self.name, schema, **self.read_options)
+
+    def write(self, rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+        """Write to a folder that must not exist yet."""
+        rows.write.save(path, self.name, "errorifexists", partition_by, **self.write_options)
+
+
+PARQUET = FileFormat("parquet")
+
+# Quotes are doubled as in RFC 4180, padding is kept, and a header that does not match the schema
+# is an error. An unquoted empty field is always null; naming another null marker keeps a quoted
+# empty text from being read as one.
+CSV = FileFormat(
+    "csv",
+    read_options={
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "enforceSchema": "false",
+        "mode": "FAILFAST",
+        "nullValue": "\0",
+    },
+    write_options={
+        "header": "true",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+)

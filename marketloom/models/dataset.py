@@ -32,11 +32,11 @@ class StudyData:
         """From the curated stars if `data_dir` is a warehouse, and else from raw input tables."""
         warehouse = Warehouse(spark, data_dir)
         if warehouse.table("curated.fact_market").exists():
+            closes = read_market_history(warehouse).where("adjusted_close IS NOT NULL")
+            values = read_macro_history(warehouse).where("value IS NOT NULL")
             return cls(
-                read_market_history(warehouse).selectExpr(
-                    "symbol", "full_date AS price_date", "adjusted_close AS price"
-                ),
-                read_macro_history(warehouse).withColumnRenamed("full_date", FRED.date),
+                closes.selectExpr("symbol", "full_date AS price_date", "adjusted_close AS price"),
+                values.withColumnRenamed("full_date", FRED.date),
                 warehouse.read("curated.dim_asset"),
                 warehouse.read(f"raw.{FRED.raw_table}"),
             )

@@ -17,9 +17,8 @@ from marketloom.models.dataset import StudyData
 from marketloom.models.design import NETWORK, RIDGE
 from marketloom.reports.forecasts import prediction_columns
 from marketloom.session import in_parallel, materialize, output_folder
-from marketloom.sources.files import Folder
 from marketloom.sources.formats import CSV
-from marketloom.sources.inputs import input_path, read_input
+from marketloom.sources.inputs import has_input, read_input
 from marketloom.sources.tables import Table, publish
 
 _PREDICTIONS = ("symbol", "specification", "month_end", "actual_return", "prediction")
@@ -174,6 +173,6 @@ def _fold_samples(spark: SparkSession, data_dir: str, step: int) -> DataFrame:
 
 
 def _weights(spark: SparkSession, data_dir: str) -> network.Weights:
-    if Folder(spark, input_path(data_dir, "network_weights")).exists():
+    if has_input(spark, data_dir, "network_weights"):
         return network.stored_weights(read_input(spark, data_dir, "network_weights"))
     return network.random_weights()

@@ -24,8 +24,7 @@ from marketloom.plans.warehouse import Warehouse
 from marketloom.quality.gate import QualityGateError, check_curated, require_passing
 from marketloom.session import in_parallel
 from marketloom.sources.feeds import FEEDS, PRICE_FEEDS, Feed
-from marketloom.sources.files import Folder
-from marketloom.sources.inputs import input_path, read_input, starter_listings
+from marketloom.sources.inputs import input_path, read_input, read_listings
 
 log = logging.getLogger(__name__)
 
@@ -54,13 +53,6 @@ def run_quality_gate(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("reports.quality").replace(checks).read()
 
 
-def _listings(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
-    if Folder(warehouse.spark, input_path(data_dir, table)).exists():
-        return read_input(warehouse.spark, data_dir, table)
-    log.warning("there is no %s in %s; using the starter entries", table, data_dir)
-    return starter_listings(warehouse.spark, table)
-
-
 def _ingest(feed: Feed, warehouse: Warehouse, data_dir: str) -> None:
     ingest(warehouse, feed, read_input(warehouse.spark, data_dir, feed.landed_table))
 
@@ -70,12 +62,12 @@ def _stage(warehouse: Warehouse, data_dir: str) -> None:
 
 
 def _curate_market(warehouse: Warehouse, data_dir: str) -> None:
-    listings = _listings(warehouse, data_dir, "asset_listings")
+    listings = read_listings(warehouse.spark, data_dir, "asset_listings")
     load_market_star(warehouse, warehouse.read("staging.market_prices"), listings)
 
 
 def _curate_macro(warehouse: Warehouse, data_dir: str) -> None:
-    listings = _listings(warehouse, data_dir, "series_listings")
+    listings = read_listings(warehouse.spark, data_dir, "series_listings")
     load_macro_star(warehouse, warehouse.read("raw.fred_observations"), listings)
 
 

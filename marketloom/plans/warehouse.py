@@ -12,7 +12,7 @@ from marketloom import schemas
 from marketloom.schemas import BIGINT, BOOLEAN, TEXT
 from marketloom.sources.feeds import FEEDS, Feed, PerFeed
 from marketloom.sources.files import Folder
-from marketloom.sources.inputs import input_path
+from marketloom.sources.inputs import has_input, input_path
 from marketloom.sources.tables import Table
 
 LAYER_TABLES = {
@@ -86,9 +86,10 @@ class Warehouse:
         If `data_dir` holds earlier loads of the feed, the table starts out over these files
         without copying them.
         """
-        earlier = data_dir and input_path(data_dir, feed.raw_table)
-        found = earlier and Folder(self.spark, earlier).exists()
-        return self.table(f"raw.{feed.raw_table}").create(earlier if found else None)
+        table = self.table(f"raw.{feed.raw_table}")
+        if data_dir and has_input(self.spark, data_dir, feed.raw_table):
+            return table.create(input_path(data_dir, feed.raw_table))
+        return table.create()
 
     def create(self, data_dir: str | None = None) -> Warehouse:
         """Create whichever of the nine layer tables are absent."""

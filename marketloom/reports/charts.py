@@ -12,7 +12,7 @@ from marketloom.operators.timeseries import pivot_cells
 from marketloom.reports.forecasts import CONTEST, ENTRANT, prediction_rows
 from marketloom.schemas import BIGINT, DATE, DOUBLE, FORECAST_LOG, TEXT, struct
 from marketloom.sources.formats import CSV
-from marketloom.sources.tables import read_published
+from marketloom.sources.tables import publish, read_published
 
 _ERRORS = {"rmse": DOUBLE, "mae": DOUBLE, "r2": DOUBLE}
 
@@ -75,8 +75,14 @@ def results_table(
     )
 
 
-def read_study(spark: SparkSession, study_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The forecasts and metrics that one run of the study exported. Its contests are symbols."""
+def publish_study_charts(spark: SparkSession, study_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store both chart tables beside the files of one run of the study, and return them."""
+    contest = ["symbol"]
     predictions = read_published(spark, f"{study_dir}/predictions", STUDY_PREDICTIONS, CSV)
     metrics = read_published(spark, f"{study_dir}/metrics", STUDY_METRICS, CSV)
-    return prediction_rows(predictions, ["symbol"]), metrics
+    comparison = comparison_table(metrics, contest).orderBy(*contest, "position")
+    results = results_table(prediction_rows(predictions, contest), metrics, contest)
+    return (
+        publish(comparison, f"{study_dir}/feature_comparison"),
+        publish(results, f"{study_dir}/model_results"),
+    )

@@ -1,5 +1,6 @@
 """Input tables: one Parquet file or folder named `<table>.parquet` each, in a data folder."""
 
+import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -9,6 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketloom import schemas, universe
+from marketloom.sources.files import Folder
+
+log = logging.getLogger(__name__)
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -16,6 +20,11 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the data folder holds the table."""
+    return Folder(spark, input_path(data_dir, table)).exists()
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table, read with its declared schema."""
     return spark.read.schema(schemas.INPUTS[table]).parquet(input_path(data_dir, table))
@@ -27,8 +36,11 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructTy
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def starter_listings(spark: SparkSession, table: str) -> DataFrame:
-    """The built-in `asset_listings` or `series_listings`, for a team that keeps no lists yet."""
+def read_listings(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """`asset_listings` or `series_listings`; the starter entries if the team keeps no list yet."""
+    if has_input(spark, data_dir, table):
+        return read_input(spark, data_dir, table)
+    log.warning("there is no %s in %s; using the starter entries", table, data_dir)
     entries = {
         "asset_listings": universe.STARTER_ASSETS,
         "series_listings": universe.STARTER_SERIES,

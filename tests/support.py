@@ -62,17 +62,22 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [str(v) for v in row if not isinstance(v, float)])
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected, rel=1e-9, absolute=1e-10) -> None:
-    """The same rows in any order, doubles within the tolerance."""
+def same_row(row: tuple, other: tuple, rel=1e-9, absolute=1e-10) -> bool:
+    """Whether two rows are equal, doubles within the tolerance."""
+    return row == other or all(
+        math.isclose(a, b, rel_tol=rel, abs_tol=absolute)
+        if isinstance(a, float) and isinstance(b, float)
+        else a == b
+        for a, b in zip(row, other, strict=True)
+    )
+
+
+def assert_rows(actual: DataFrame | pa.Table, expected, **tolerance) -> None:
+    """The same rows in any order."""
     found, wanted = rows_of(actual), in_order(map(tuple, expected))
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for row, other in zip(found, wanted, strict=True):
-        assert row == other or all(
-            math.isclose(a, b, rel_tol=rel, abs_tol=absolute)
-            if isinstance(a, float) and isinstance(b, float)
-            else a == b
-            for a, b in zip(row, other, strict=True)
-        ), f"{row} instead of {other}"
+        assert same_row(row, other, **tolerance), f"{row} instead of {other}"
 
 
 def assert_matches_sql(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:

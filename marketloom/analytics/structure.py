@@ -13,7 +13,7 @@ from marketloom.operators.keys import lookup_join
 from marketloom.operators.kmeans import assign_clusters
 from marketloom.operators.neighbours import nearest_by_cosine
 from marketloom.operators.overlap import overlap_roots
-from marketloom.operators.scaling import FLAT, scaling_aggregates, z_scores
+from marketloom.operators.scaling import FLAT, Scaling
 from marketloom.schemas import DATE, DOUBLE, INT, struct
 from marketloom.session import materialize
 from marketloom.sources.inputs import literal_rows
@@ -37,7 +37,7 @@ def rename_groups(bars: DataFrame, min_days: int = 5) -> DataFrame:
     """
     traded = bars.where(" AND ".join(f"{name} > 0" for name in _TRADED))
     token = ["price_date", *_TRADED]
-    roots = overlap_roots(traded.select("symbol", *token), "symbol", token, min_days)
+    roots = overlap_roots(materialize(traded.select("symbol", *token)), "symbol", token, min_days)
     followers = roots.toDF("symbol", "group_symbol")
     sizes = followers.groupBy("group_symbol").agg(F.expr("count(*) + 1 AS group_size"))
     labelled = (
@@ -67,10 +67,8 @@ def risk_clusters(predictors: DataFrame, clusters: int = 5) -> DataFrame:
         .where(F.col("months") >= MIN_MONTHS)
     )
     measures = ["mean_return", "mean_volatility"]
-    center, scale = means.agg(*scaling_aggregates(measures)).first()
-    z = z_scores(F.array(*measures), F.lit(center), F.lit(scale))
-    points = materialize(means.withColumn("z", z).selectExpr("*", "z[0] AS x", "z[1] AS y"))
-    assigned = assign_clusters(points, ["x", "y"], clusters)
+    x, y = Scaling.fit(means, measures).z_scores()
+    assigned = assign_clusters(means.withColumns({"x": x, "y": y}), ["x", "y"], clusters)
     firsts = assigned.groupBy("cluster").agg(F.min("symbol").alias("symbol"))
     in_order = firsts.agg(F.expr("sort_array(collect_list(struct(symbol, cluster))).cluster"))
     cluster_no = F.array_position(in_order.scalar(), F.col("cluster")).cast("int")

@@ -17,11 +17,3 @@ def month_number(date: Column | str) -> Column:
 def shift_month_end(date: Column | str, months: Column | str | int) -> Column:
     """The last day of the month that lies `months` after the date's own."""
     return F.last_day(F.add_months(date, months))
-
-
-def iso_date(text: Column) -> Column:
-    """A real date written exactly as YYYY-MM-DD, or else null.
-
-    A plain cast would also take '2001', '2001-3-1' and anything after a space.
-    """
-    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))

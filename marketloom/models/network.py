@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -21,8 +22,8 @@ Weights = Mapping[str, np.ndarray]
 
 # Samples of similar length are padded alike and trained together, in stacks that fit a core's
 # cache. A sample's padding depends only on its own length, so its result never depends on others.
-_PADDING = 8
-_STACK_ROWS = 1024
+_PADDING = 32
+_STACK_ROWS = 3072
 
 _FIT = "struct<weights: array<double>, initial_loss: double, final_loss: double>"
 
@@ -68,12 +69,11 @@ def fit(samples: DataFrame, start: Weights, steps: int = perceptron.STEPS) -> Da
 
     @F.arrow_udf(_FIT)
     def train(specification: pa.Array, z: pa.Array, returns: pa.Array) -> pa.Array:
-        features, targets = split_lists(z, len(FEATURES)), split_lists(returns)
-        weights, losses = [None] * len(z), np.empty((2, len(z)))
-        for name, length, stack in _stacks(specification.to_pylist(), targets):
-            used = feature_positions(name)
-            x, y = [features[i][:, used] for i in stack], [targets[i] for i in stack]
-            trained, losses[:, stack] = _train_together(start[name], x, y, length, steps)
+        names = specification.to_pylist()
+        fits = list(zip(map(start.get, names), _inputs(names, z), split_lists(returns), strict=True))
+        weights, losses = [None] * len(fits), np.empty((2, len(fits)))
+        for length, stack in _stacks([x.shape for _, x, _ in fits]):
+            trained, losses[:, stack] = _train_together([fits[i] for i in stack], length, steps)
             for index, row in zip(stack, trained, strict=True):
                 weights[index] = row
         columns = [pa.array(weights, pa.list_(pa.float64())), *losses]
@@ -128,28 +128,33 @@ def _month_rows(scored: DataFrame, months: str) -> DataFrame:
     return scored.selectExpr(*kept, f"inline({entries}) AS (month_end, actual_return, prediction)")
 
 
-def _stacks(
-    names: Sequence[str], targets: Sequence[np.ndarray]
-) -> Iterator[tuple[str, int, list[int]]]:
-    """Groups of samples to train together: their specification, padded length and positions."""
+def _inputs(names: Sequence[str], z: pa.Array) -> list[np.ndarray]:
+    """Each sample's months by the features of its specification."""
+    used = {name: feature_positions(name) for name in set(names)}
+    return [x[:, used[name]] for name, x in zip(names, split_lists(z, len(FEATURES)), strict=True)]
+
+
+def _stacks(shapes: Sequence[tuple[int, int]]) -> Iterator[tuple[int, list[int]]]:
+    """The samples to train together, as their padded length and their positions."""
     alike = defaultdict(list)
-    for index, (name, y) in enumerate(zip(names, targets, strict=True)):
-        alike[name, len(y) + -len(y) % _PADDING].append(index)
-    for (name, length), members in alike.items():
+    for index, (months, features) in enumerate(shapes):
+        alike[math.ceil(months / _PADDING) * _PADDING, features].append(index)
+    for (length, _), members in alike.items():
         size = max(_STACK_ROWS // length, 1)
         for first in range(0, len(members), size):
-            yield name, length, members[first : first + size]
+            yield length, members[first : first + size]
 
 
 def _train_together(
-    start: np.ndarray, x: Sequence[np.ndarray], y: Sequence[np.ndarray], length: int, steps: int
+    fits: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]], length: int, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each sample's trained weights, and its mean squared error before and after."""
+    """For (starting weights, features, targets): final weights, and the loss before and after."""
+    starts, x, y = zip(*fits, strict=True)
     inputs, targets = np.zeros((len(x), 1 + x[0].shape[1], length)), np.zeros((len(y), length))
     sizes = np.array([len(values) for values in y])
     for index, size in enumerate(sizes):
         inputs[index, :, :size], targets[index, :size] = perceptron.as_inputs(x[index]), y[index]
-    adam = perceptron.Adam.start(np.tile(start, (len(x), 1)))
+    adam = perceptron.Adam.start(np.array(starts))
     before = perceptron.squared_error(adam.weights, inputs, targets)
     for _ in range(steps):
         adam.advance(perceptron.error_gradient(adam.weights, inputs, targets) / sizes[:, None])
@@ -159,7 +164,7 @@ def _train_together(
 
 def _score(names: Sequence[str], weights: Sequence[np.ndarray], z: pa.Array) -> pa.Array:
     predictions = [
-        perceptron.outputs(own[None], perceptron.as_inputs(x[:, feature_positions(name)]))[0]
-        for name, own, x in zip(names, weights, split_lists(z, len(FEATURES)), strict=True)
+        perceptron.outputs(own[None], perceptron.as_inputs(x))[0]
+        for own, x in zip(weights, _inputs(names, z), strict=True)
     ]
     return pa.array(predictions, pa.list_(pa.float64()))

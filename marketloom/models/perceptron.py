@@ -57,7 +57,9 @@ def error_gradient(weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray)
         below = activations.pop()
         np.matmul(blame, below.mT, out=slope)
         if activations:
-            blame = layer[:, :, 1:].mT @ blame
+            # Under a single unit the product is an outer one, for which matmul is slow.
+            product = np.multiply if layer.shape[1] == 1 else np.matmul
+            blame = product(layer[:, :, 1:].mT, blame)
             blame *= below[:, 1:] > 0
     return gradient
 
@@ -102,5 +104,5 @@ def _activations(layers: list[np.ndarray], inputs: np.ndarray) -> list[np.ndarra
         received = np.empty((len(inputs), 1 + layer.shape[1], inputs.shape[2]))
         received[:, 0] = inputs[:, 0]
         np.matmul(layer, activations[-1], out=received[:, 1:])
-        activations.append(np.maximum(received, 0, out=received))
+        activations.append(received.clip(0, np.inf, out=received))
     return activations

@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,14 @@ from marketloom.functions.errors import mae, r2, rmse
 from marketloom.models import perceptron, ridge, splits
 from marketloom.models.design import FEATURES, SPECIFICATIONS, TARGET, feature_positions
 from marketloom.operators.arrays import flat_values, gram_matrix
-from marketloom.operators.scaling import scaling_aggregates, z_scores
+from marketloom.operators.scaling import Scaling
 from marketloom.schemas import BIGINT, DOUBLE, INT, TEXT, struct
-from marketloom.session import materialize
+from marketloom.session import in_parallel, materialize
 from marketloom.sources.inputs import literal_rows
 from marketloom.sources.tables import Table
 
 # Each step is a Spark job, so a task should have enough rows to be worth its launch.
-MIN_TASK_ROWS = 8192
+MIN_TASK_ROWS = 40_000
 
 _VECTOR = ArrayType(DOUBLE)
 _SCALING = {"features": ArrayType(TEXT), "center": _VECTOR, "scale": _VECTOR}
@@ -54,36 +54,33 @@ NETWORK_STATES = struct(
 
 @dataclass(frozen=True)
 class Pool:
-    """All assets' rows with their `split` and `z`, and what was measured to scale them."""
+    """All assets' rows with their `split` and `z`, and what was measured on them."""
 
     rows: DataFrame
     n_train: int
     n_test: int
-    center: list[float]
-    scale: list[float]
     checksum: int
-
-    @property
-    def scaling(self) -> tuple[list, list, list]:
-        """Feature names, centers and scales, as they are saved with a model."""
-        return list(FEATURES), self.center, self.scale
+    scaling: Scaling
 
 
 def pool(dataset: DataFrame) -> Pool:
     """Cut a dataset at one month for all assets, and scale it by the rows before that month."""
     divided = splits.by_calendar(materialize(dataset))
     content = ", ".join(f"float({name})" for name in (*FEATURES, TARGET))
-    measured = divided.agg(
-        F.expr("count_if(split = 'train') AS n_train"),
-        F.expr("count_if(split = 'test') AS n_test"),
-        *scaling_aggregates(FEATURES, where="split = 'train'"),
-        F.expr(f"bit_xor(xxhash64(symbol, month_end, {content})) AS checksum"),
-    ).first()
-    center, scale = (F.lit(measured[name]).cast(_VECTOR) for name in ("center", "scale"))
-    rows = divided.withColumn("z", z_scores(F.array(*FEATURES), center, scale)).selectExpr(
+    totals = divided.selectExpr(
+        "count_if(split = 'train')",
+        "count_if(split = 'test')",
+        f"bit_xor(xxhash64(symbol, month_end, {content}))",
+    )
+    counted, scaling = in_parallel(
+        dataset.sparkSession,
+        totals.first,
+        lambda: Scaling.fit(divided.where("split = 'train'"), FEATURES),
+    )
+    rows = divided.withColumn("z", F.array(scaling.z_scores())).selectExpr(
         "symbol", "month_end", "split", "z", f"{TARGET} AS actual_return"
     )
-    return Pool(rows, **measured.asDict())
+    return Pool(rows, *counted, scaling)
 
 
 def fit_ridge(pooled: Pool) -> DataFrame:
@@ -94,7 +91,7 @@ def fit_ridge(pooled: Pool) -> DataFrame:
         gram = gram_matrix(pooled.rows.where("split = 'train'"), vector, ridge.GRAM_WIDTH)
         for name in SPECIFICATIONS:
             intercept, *coefficients = ridge.solve(gram[None], name)[0].tolist()
-            models.append((name, pooled.n_train, intercept, coefficients, *pooled.scaling))
+            models.append((name, pooled.n_train, intercept, coefficients, *astuple(pooled.scaling)))
     return literal_rows(pooled.rows.sparkSession, models, RIDGE_MODELS)
 
 
@@ -142,7 +139,7 @@ def train_network(
         errors = [math.sqrt(mean(perceptron.squared_error, split)[0]) for split in sizes]
         vectors = [vector[0].tolist() for vector in (adam.weights, adam.momentum, adam.variance)]
         state = (training_id, specification, adam.step, *sizes.values(), *errors, *vectors)
-        states.append(literal_rows(states.spark, [(*state, *pooled.scaling)], NETWORK_STATES))
+        states.append(literal_rows(states.spark, [state + astuple(pooled.scaling)], NETWORK_STATES))
 
     try:
         if not saved:
@@ -183,7 +180,7 @@ def _blocks(rows: DataFrame, split: str, size: int, specification: str) -> RDD:
 
     packed = (
         rows.where(F.col("split") == split)
-        .repartition(min(cores, math.ceil(size / MIN_TASK_ROWS)), "symbol", "month_end")
+        .repartition(max(min(size // MIN_TASK_ROWS, cores), 2), "symbol", "month_end")
         .sortWithinPartitions("symbol", "month_end")
         .mapInArrow(pack, "matrix binary")
     )

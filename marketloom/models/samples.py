@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.models.design import FEATURES, TARGET
-from marketloom.operators.scaling import scaling_aggregates, z_scores
+from marketloom.operators.scaling import with_own_scaling
 
 _MONTH = f"struct(month_end, array({', '.join(FEATURES)}) AS x, {TARGET} AS actual_return)"
 _FEATURE_NAMES = f"array{FEATURES!r}"
@@ -22,34 +22,38 @@ _FEATURE_NAMES = f"array{FEATURES!r}"
 
 def gather(rows: DataFrame, keys: Sequence[str] = ("symbol",), min_train: int = 1) -> DataFrame:
     """One sample per key from rows with a `split`, scaled by the training rows alone."""
-    months = f"sort_array(collect_list({_MONTH}) FILTER (WHERE split = '{{0}}')) AS {{0}}".format
-    return (
+    part = "filter(months, entry -> entry.split = '{0}').month AS {0}".format
+    unscaled = (
         rows.groupBy(*keys)
         .agg(
             F.expr("count_if(split = 'train') AS n_train"),
             F.expr("count_if(split = 'test') AS n_test"),
             F.expr("max(month_end) FILTER (WHERE split = 'train') AS train_end"),
             F.expr(f"avg({TARGET}) FILTER (WHERE split = 'train') AS train_mean"),
-            *scaling_aggregates(FEATURES, where="split = 'train'"),
-            F.expr(months("train")),
-            F.expr(months("test")),
+            F.expr(f"sort_array(collect_list(struct({_MONTH} AS month, split))) AS months"),
         )
-        .where(f"n_train >= {min_train}")
-        .withColumns({part: F.transform(part, _standardize) for part in ("train", "test")})
+        .where(f"n_train >= {max(min_train, 1)}")
+        .selectExpr("* EXCEPT (months)", part("train"), part("test"))
+        .selectExpr("*", "train.x AS known")
+    )
+    return (
+        with_own_scaling(unscaled, "known")
+        .withColumns({"train": _standardized("train"), "test": _standardized("test")})
+        .drop("known")
     )
 
 
 def standardized_rows(samples: DataFrame) -> DataFrame:
     """Per-symbol samples in long form: a row per month and feature, with its scaling."""
+    scaling = ("symbol", "center", "scale")
     return (
-        samples.withColumn("names", F.expr(_FEATURE_NAMES))
-        .selectExpr("*", "stack(2, 'train', train, 'test', test) AS (split, months)")
-        .selectExpr("symbol", "split", "names", "center", "scale", "explode(months) AS month")
-        .selectExpr("*", "posexplode(month.z) AS (i, z)")
+        samples.selectExpr(*scaling, "stack(2, 'train', train, 'test', test) AS (split, months)")
+        .selectExpr(*scaling, "split", "explode(months) AS month")
+        .selectExpr(*scaling, "split", "month.month_end", "posexplode(month.z) AS (i, z)")
         .selectExpr(
             "symbol",
-            "month.month_end",
-            "names[i] AS feature",
+            "month_end",
+            f"{_FEATURE_NAMES}[i] AS feature",
             "split",
             "center[i] AS center",
             "scale[i] AS scale",
@@ -66,9 +70,10 @@ def model_rows(fitted: DataFrame) -> DataFrame:
 def to_score(models: DataFrame, rows: DataFrame) -> DataFrame:
     """Saved per-symbol models as fitted samples, whose `test` months are the given rows."""
     months = rows.groupBy("symbol").agg(F.expr(f"collect_list({_MONTH}) AS test"))
-    return models.join(months, "symbol").withColumn("test", F.transform("test", _standardize))
+    return models.join(months, "symbol").withColumn("test", _standardized("test"))
 
 
-def _standardize(month: Column) -> Column:
-    z = z_scores(month["x"], "center", "scale").alias("z")
-    return F.struct(month["month_end"], month["actual_return"], z)
+def _standardized(months: str) -> Column:
+    z = "transform(m.x, (value, i) -> (value - center[i]) / scale[i]) AS z"
+    entry = f"struct(m.month_end AS month_end, m.actual_return AS actual_return, {z})"
+    return F.expr(f"transform({months}, m -> {entry})")

@@ -48,10 +48,11 @@ def newest_month(feature_rows: DataFrame) -> DataFrame:
 
 
 def by_calendar(dataset: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """One cut for all symbols: the earliest of the distinct months train."""
+    """One cut for all symbols: the earliest of the distinct months train. Runs a Spark job."""
     months = dataset.agg(F.sort_array(F.collect_set("month_end")).alias("months"))
-    cut = months.selectExpr(f"get(months, CAST(floor(size(months) * {train_share}) AS INT))")
-    is_training = F.col("month_end") < cut.scalar()
+    position = f"int(floor(size(months) * {train_share}))"
+    (first_test_month,) = months.selectExpr(f"get(months, {position})").first()
+    is_training = F.col("month_end") < first_test_month
     return dataset.withColumn("split", F.when(is_training, "train").otherwise("test"))
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.operators.keys import with_keys
+
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest by the `precedence` columns in turn, nulls lowest.
@@ -22,10 +24,18 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[s
 def set_aside(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """The rows that lack part of the key or lose in `greatest_per_key`, each with a `reason`.
 
-    Identical rows are returned once, with their number in `copies`. The winners are subtracted
+    Identical rows are returned once, with their number in `copies`. A count of key hashes first
+    clears the many rows that are alone under their key. From the rest, the winners are subtracted
     by a signed count, so no task ever holds all rows of a key.
     """
     complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    doubtful = (
+        hashed.groupBy("key_hash")
+        .agg(F.expr(f"count(*) > 1 OR NOT bool_and({complete}) AS doubtful"))
+        .where("doubtful")
+    )
+    rows = with_keys(hashed, doubtful.select("key_hash")).drop("key_hash")
     winners = greatest_per_key(rows.where(complete), key, precedence)
     signed = rows.selectExpr("*", "1 AS copies").union(winners.selectExpr("*", "-1 AS copies"))
     return (

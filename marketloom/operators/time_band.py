@@ -6,20 +6,22 @@ and sorting gives these in about n log n steps.
 """
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.arrays import flat_values, list_lengths
 from marketloom.operators.keys import lookup_join
+from marketloom.schemas import BIGINT, extend
 
-# A task sees about this many readings of each side at most, however hot a key is.
-TILE_ROWS = 100_000
+# A tile has about this many readings of each side at most, however hot its key is.
+TILE_ROWS = 500_000
 
-_TOTALS = ("pairs", "mismatches", "max_difference")
+# A key's readings are cut into slots of time that are this many reaches long.
+_SLOT_REACHES = 32
 
 
 def compare_in_band(
@@ -31,36 +33,36 @@ def compare_in_band(
 ) -> DataFrame:
     """Per key, totals over all pairs of a left and a right reading at most `reach` apart.
 
-    `readings` have `is_left`, a `time` in microseconds and an integer `value`. The totals are
-    `pairs`, the `max_difference`, and the `mismatches`: pairs that differ by more than one part
-    in `parts` of the left value.
+    `readings` have `is_left`, a `time` in microseconds and an integer `value`, and no nulls. The
+    totals are `pairs`, the `max_difference`, and the `mismatches`: pairs that differ by more than
+    one part in `parts` of the left value.
     """
     span = reach // datetime.timedelta(microseconds=1)
-    # A slot is as long as a band, so a right reading concerns the left ones of exactly two slots.
-    slot_of = f"({{0}} - pmod({{0}}, {2 * span}))".format
-    slots = f"array({slot_of(f'time - {span}')}, {slot_of(f'time + {span}')})"
+    slot_of = f"{{0}} - pmod({{0}}, {_SLOT_REACHES * span})".format
+    # A right reading near the edge of its slot also concerns the left ones beyond it.
+    reached = f"array_distinct(array({slot_of(f'time - {span}')}, {slot_of(f'time + {span}')}))"
     slotted = readings.selectExpr(
-        "*", f"explode(IF(is_left, array({slot_of('time')}), {slots})) AS slot"
+        "*", f"explode(IF(is_left, array({slot_of('time')}), {reached})) AS slot"
     )
+    tile = [*key, "slot", "left_shard", "right_shard"]
 
-    @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in _TOTALS)}>")
-    def totals(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(_tile_totals(left, right, span, parts), _TOTALS)
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, tile_no in _whole_groups(batches, tile):
+            yield from _left_totals(rows, tile_no, key, span, parts).to_batches()
 
-    side = "sort_array(collect_list(array(time - slot, value)) FILTER (WHERE {})) AS {}".format
+    counts = dict(pairs=BIGINT, mismatches=BIGINT, max_difference=BIGINT)
     return (
         _with_shards(slotted, [*key, "slot"], tile_rows)
-        .groupBy(*key, "slot", "left_shard", "right_shard")
-        .agg(F.expr(side("is_left", "lefts")), F.expr(side("NOT is_left", "rights")))
-        .where("size(lefts) > 0 AND size(rights) > 0")
-        .withColumn("tile", totals("lefts", "rights"))
+        .selectExpr(*tile, "time - slot AS time", "is_left", "value")
+        .repartition(*tile)
+        .sortWithinPartitions(F.xxhash64(*tile), *tile, "time")
+        .mapInArrow(totals, extend(readings.select(*key).schema, **counts))
         .groupBy(*key)
         .agg(
-            F.expr("sum(tile.pairs) AS pairs"),
-            F.expr("sum(tile.mismatches) AS mismatches"),
-            F.expr("max(tile.max_difference) AS max_difference"),
+            F.expr("sum(pairs) AS pairs"),
+            F.expr("sum(mismatches) AS mismatches"),
+            F.expr("max(max_difference) AS max_difference"),
         )
-        .where("pairs > 0")
     )
 
 
@@ -83,20 +85,42 @@ def _with_shards(readings: DataFrame, group: Sequence[str], tile_rows: int) -> D
     )
 
 
-def _tile_totals(left: pa.Array, right: pa.Array, span: int, parts: int) -> list[np.ndarray]:
-    """The totals of many tiles at once, which are laid far apart on one time axis."""
-
-    def unpack(side: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        times, values = flat_values(side).reshape(-1, 2).T
-        return times + np.arange(len(side)).repeat(list_lengths(side)) * 8 * span, values
-
-    (left_times, values), (right_times, right_values) = unpack(left), unpack(right)
-    start = np.searchsorted(right_times, left_times - span, "left")
-    stop = np.searchsorted(right_times, left_times + span, "right")
-    near, farthest = _scan_ranges(right_values, start, stop, values, np.abs(values) // parts)
-    firsts = np.cumsum(list_lengths(left)) - list_lengths(left)
-    pairs = np.add.reduceat(stop - start, firsts)
-    return [pairs, pairs - np.add.reduceat(near, firsts), np.maximum.reduceat(farthest, firsts)]
+def _whole_groups(
+    batches: Iterator[pa.RecordBatch], group: Sequence[str]
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Recut sorted batches so that no group is divided, and number the groups within each."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        numbers = _group_numbers(batch, group)
+        last_start = int(np.searchsorted(numbers, numbers[-1]))
+        if last_start:
+            complete = pa.Table.from_batches([*waiting, batch[:last_start]])
+            yield complete, _group_numbers(complete, group)
+            waiting = []
+        waiting.append(batch[last_start:])
+    if waiting:
+        rest = pa.Table.from_batches(waiting)
+        yield rest, _group_numbers(rest, group)
+
+
+def _group_numbers(rows: pa.Table | pa.RecordBatch, group: Sequence[str]) -> np.ndarray:
+    changes = [np.asarray(pc.not_equal(rows[name][1:], rows[name][:-1])) for name in group]
+    return np.concatenate([[0], np.any(changes, axis=0).cumsum()])
+
+
+def _left_totals(
+    rows: pa.Table, tile_no: np.ndarray, key: Sequence[str], span: int, parts: int
+) -> pa.Table:
+    """The totals of each left reading that has a partner. Tiles lie far apart on one time axis."""
+    times = np.asarray(rows["time"]) + tile_no * 2 * _SLOT_REACHES * span
+    is_left, values = np.asarray(rows["is_left"]), np.asarray(rows["value"])
+    start = np.searchsorted(times[~is_left], times[is_left] - span, "left")
+    stop = np.searchsorted(times[~is_left], times[is_left] + span, "right")
+    own = values[is_left]
+    near, farthest = _scan_ranges(values[~is_left], start, stop, own, np.abs(own) // parts)
+    keys = {name: rows[name].filter(is_left) for name in key}
+    totals = {"pairs": stop - start, "mismatches": stop - start - near, "max_difference": farthest}
+    return pa.table(keys | totals).filter(start < stop)
 
 
 def _scan_ranges(
@@ -115,7 +139,7 @@ def _scan_ranges(
     while (unfinished := start < stop).any():
         ordered = np.sort((np.arange(len(values)) >> level) * len(distinct) + rank)
         for edge, block in ((start, start), (stop, stop - 1)):
-            asking = np.flatnonzero(unfinished & (edge & 1 == 1))
+            asking = np.flatnonzero(unfinished & ((edge & 1) == 1))
             base, first = block[asking] * len(distinct), block[asking] << level
             near[asking] += np.searchsorted(ordered, base + high[asking])
             near[asking] -= np.searchsorted(ordered, base + low[asking])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.analytics.market import closing_prices, month_end_returns
 from marketloom.operators.dedupe import greatest_per_key
 from marketloom.operators.keys import with_keys
-from marketloom.plans.ingest import good_responses, latest_responses, raw_rows
+from marketloom.plans.ingest import decode_once, good_responses, latest_responses, raw_rows
 from marketloom.session import materialize
 from marketloom.sources.feeds import FRED, Feed
 from marketloom.sources.tables import Table
@@ -39,7 +39,7 @@ def upsert(target: Table, feed: Feed, decoded: DataFrame) -> DataFrame:
 
 def preview_macro_reload(observations: DataFrame, responses: DataFrame) -> DataFrame:
     """The figures that loading these responses would add, revise or remove."""
-    latest = materialize(latest_responses(FRED, FRED.decode(responses)))
+    latest = latest_responses(FRED, decode_once(FRED, responses))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         current = FRED.current_rows(rows.select(observations.columns))

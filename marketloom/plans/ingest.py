@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.dedupe import greatest_per_key
 from marketloom.plans.warehouse import Warehouse
-from marketloom.session import in_parallel, materialize
+from marketloom.session import in_parallel, materialize, spread
 from marketloom.sources.feeds import REQUEST_PRECEDENCE, Feed
 
 
 def decode_once(feed: Feed, responses: DataFrame) -> DataFrame:
     """Decode responses for several readers. Only rejected ones keep their original content."""
-    decoded = feed.decode(responses)
+    decoded = feed.decode(spread(responses))
     rejected = F.isnotnull("reason")
     return materialize(
         decoded.withColumns(

@@ -19,7 +19,7 @@ from marketloom.plans.history import RunLog, table_origins
 from marketloom.plans.refresh import STAGING, RefreshResult, refresh, run_quality_gate
 from marketloom.plans.warehouse import Warehouse
 from marketloom.schemas import BIGINT, BOOLEAN, INT
-from marketloom.session import in_parallel, output_folder
+from marketloom.session import in_parallel, output_folder, spread
 from marketloom.sources.feeds import (
     FEEDS,
     FRED,
@@ -77,8 +77,8 @@ def ingest_yahoo(
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count requests, rejections and loadable rows per symbol or series, so empty loads show."""
-    decoded = {feed: feed.decode(read_input(spark, data_dir, feed.landed_table)) for feed in FEEDS}
-    return by_source(decoded, ingest.count_loads)
+    landed = {feed: spread(read_input(spark, data_dir, feed.landed_table)) for feed in FEEDS}
+    return by_source(landed, lambda feed, rows: ingest.count_loads(feed, feed.decode(rows)))
 
 
 def load_staging_market(

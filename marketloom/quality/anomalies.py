@@ -31,11 +31,13 @@ def broken_bars(bars: DataFrame) -> DataFrame:
 
 def frozen_quotes(prices: DataFrame, min_length: int = 5) -> DataFrame:
     """Runs of at least `min_length` successive prices that are exactly equal."""
-    moved = ~F.col("price").eqNullSafe(F.lag("price").over(by_day()))
     so_far = by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        prices.withColumn("moved", moved)
-        .withColumn("run", F.count_if("moved").over(so_far))
+        prices.withColumns(
+            {"before": F.lag("price").over(by_day()), "after": F.lead("price").over(by_day())}
+        )
+        .where("price IN (before, after)" if min_length > 1 else "true")
+        .withColumn("run", F.expr("count_if(NOT price <=> before)").over(so_far))
         .groupBy("symbol", "run", "price")
         .agg(
             F.expr("min(price_date) AS first_date"),

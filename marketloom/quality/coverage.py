@@ -19,9 +19,10 @@ def missing_trading_days(prices: DataFrame, index: str = VOLATILITY_INDEX) -> Da
     that it spans.
     """
     calendar = (
-        prices.where(F.col("symbol") != index)
-        .select("price_date")
-        .distinct()
+        # Filtering after the aggregate lets both uses of `prices` share one shuffle.
+        prices.groupBy("price_date")
+        .agg(F.bool_or(F.col("symbol") != index).alias("is_trading_day"))
+        .where("is_trading_day")
         .groupBy(month_number("price_date").alias("month"))
         .agg(F.collect_list("price_date").alias("trading_days"))
     )
@@ -57,7 +58,7 @@ def series_coverage(values: DataFrame, listings: DataFrame) -> DataFrame:
     period = "month DIV CASE frequency WHEN 'Annual' THEN 12 WHEN 'Quarterly' THEN 3 ELSE 1 END"
     previous = F.lag("period").over(Window.partitionBy("series_id").orderBy("period"))
     return (
-        listed.join(months, "series_id", "left")
+        listed.join(months.distinct(), "series_id", "left")
         .withColumn("period", F.expr(period))
         .withColumn("skipped", F.col("period") - previous - 1)
         .groupBy("series_id", "frequency")

@@ -85,6 +85,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of costly rows that come from only a few files."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once. All run to their end before a failure is raised."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

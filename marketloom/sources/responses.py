@@ -5,45 +5,38 @@ response holds, and `reason`, which says why it is rejected and is null if it is
 stands for a whole history, so one faulty element rejects all of it: loading the rest would erase
 stored rows unnoticed.
 
-JSON is parsed as VARIANT because `from_json` cannot tell an absent field from a null one, or a
-number from text.
+`from_json` cannot tell an absent field from a null one, or a number from text. So bodies are
+parsed as VARIANT, and each field is looked at as JSON text: `4.25`, `"4.25"`, `null`, or a SQL
+null if it is absent.
 """
 
 from __future__ import annotations
 
 import datetime
-import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from marketloom.functions.dates import iso_date
 from marketloom.schemas import AMOUNT
 from marketloom.universe import FIRST_PRICE_DATE
 
 # What the macro vendor sends for a period without a figure.
 MISSING_MARKER = "."
 
-# The vendors' field names, by raw column.
-TIINGO_FIELDS = {
+# The vendors' names of the price fields, by raw column.
+TIINGO_PRICES = {
     "open": "open",
     "high": "high",
     "low": "low",
     "close": "close",
     "adjusted_close": "adjClose",
-    "volume": "volume",
-}
-YAHOO_PRICE_FIELDS = {
-    "open": "open",
-    "high": "high",
-    "low": "low",
-    "close": "close",
-    "adjusted_close": "adj_close",
 }
+YAHOO_PRICES = {**TIINGO_PRICES, "adjusted_close": "adj_close"}
+
+# A plain cast would also take '2001-3-1', ' 1' or '1e3'.
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_NUMBER = "[+-]?[0-9]+(?:[.][0-9]+)?"
 
-_PLAIN_NUMBER = r"\A[+-]?\d+(\.\d+)?\z"
 _END_MARK = "end of the response body"
 
 
@@ -52,23 +45,21 @@ def decode_fred(responses: DataFrame) -> DataFrame:
 
     Both fields are text or null. Periods marked as missing give no row.
     """
-
-    def read(element: Column) -> Column:
-        date, value = element["date"], element["value"]
-        text = _text(value)
-        day = iso_date(_text(date))
-        number = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(AMOUNT))
-        has_figure = ~text.eqNullSafe(MISSING_MARKER)
-        fault = (
-            F.when(element.isNull(), "element is not an object")
-            .when(date.isNull() | value.isNull(), "missing field")
-            .when(has_figure & _lost(date, day), "invalid date")
-            .when(has_figure & _lost(value, number), "invalid number")
-        )
-        return _element(fault, has_figure, {"observation_date": day, "value": number})
-
-    parsed = _parse_body(responses, ".observations", ["date", "value"])
-    return _verdict(parsed.withColumn("elements", F.transform("elements", read)), responses.columns)
+    has_figure = f"""sent.value != '"{MISSING_MARKER}"'"""
+    return _decode(
+        _parse_body(responses, ".observations", ["date", "value"]),
+        row={
+            "observation_date": f"""try_cast({_quoted("sent.date", _DATE, '"')} AS DATE)""",
+            "value": _amount(_quoted("sent.value", _NUMBER, '"')),
+        },
+        wanted=has_figure,
+        faults={
+            "element is not an object": "sent IS NULL",
+            "missing field": "sent.date IS NULL OR sent.value IS NULL",
+            "invalid date": f"{has_figure} AND {_unreadable('date', 'observation_date')}",
+            "invalid number": f"{has_figure} AND {_unreadable('value', 'value')}",
+        },
+    )
 
 
 def decode_tiingo(responses: DataFrame, since: datetime.date = FIRST_PRICE_DATE) -> DataFrame:
@@ -77,23 +68,23 @@ def decode_tiingo(responses: DataFrame, since: datetime.date = FIRST_PRICE_DATE)
     The day is the date as written in the timestamp, with no shift between time zones. Prices and
     volume are JSON numbers or null, rounded half away from zero to fit their columns.
     """
-
-    def read(element: Column) -> Column:
-        day = iso_date(F.substring(_text(element["date"]), 1, 10))
-        fields = {name: element[field] for name, field in TIINGO_FIELDS.items()}
-        numbers = {name: _number(field, AMOUNT.simpleString()) for name, field in fields.items()}
-        numbers["volume"] = _number(fields["volume"], "decimal(19,0)").try_cast("bigint")
-        absent = _any(field.isNull() for field in (element["date"], *fields.values()))
-        fault = (
-            F.when(element.isNull(), "element is not an object")
-            .when(absent, "missing field")
-            .when(day.isNull(), "invalid date")
-            .when(_any(_lost(fields[name], numbers[name]) for name in fields), "invalid number")
-        )
-        return _element(fault, day >= _date_literal(since), {"price_date": day, **numbers})
-
-    parsed = _parse_body(responses, "", ["date", *TIINGO_FIELDS.values()])
-    return _verdict(parsed.withColumn("elements", F.transform("elements", read)), responses.columns)
+    numbers = {**TIINGO_PRICES, "volume": "volume"}
+    fields = ["date", *numbers.values()]
+    return _decode(
+        _parse_body(responses, "", fields),
+        row={
+            "price_date": f"try_cast({_quoted('sent.date', _DATE)} AS DATE)",
+            **{column: _amount(f"sent.{field}") for column, field in TIINGO_PRICES.items()},
+            "volume": "try_cast(try_cast(sent.volume AS DECIMAL(19, 0)) AS BIGINT)",
+        },
+        wanted=f"row.price_date >= DATE '{since.isoformat()}'",
+        faults={
+            "element is not an object": "sent IS NULL",
+            "missing field": " OR ".join(f"sent.{field} IS NULL" for field in fields),
+            "invalid date": "row.price_date IS NULL",
+            "invalid number": " OR ".join(map(_unreadable, numbers.values(), numbers)),
+        },
+    )
 
 
 def decode_yahoo(downloads: DataFrame, since: datetime.date = FIRST_PRICE_DATE) -> DataFrame:
@@ -102,75 +93,76 @@ def decode_yahoo(downloads: DataFrame, since: datetime.date = FIRST_PRICE_DATE)
     Every bar needs a time and a usable volume, whose fraction is cut off. A price that is not
     finite or does not fit its column is loaded as null.
     """
-
-    def read(bar: Column) -> Column:
-        day, volume = bar["bar_time"].cast("date"), bar["volume"]
-        shares = F.when((volume >= -(2.0**63)) & (volume < 2.0**63), volume.try_cast("bigint"))
-        prices = {name: bar[field].try_cast(AMOUNT) for name, field in YAHOO_PRICE_FIELDS.items()}
-        fault = F.when(day.isNull(), "missing time").when(shares.isNull(), "invalid volume")
-        row = {"price_date": day, **prices, "volume": shares}
-        return _element(fault, day >= _date_literal(since), row)
-
-    parsed = downloads.withColumns(
-        {
-            "fault": F.when(F.isnull("bars"), "no response"),
-            "elements": F.transform("bars", read),
-        }
+    fault = "IF(bars IS NULL, 'no response', NULL) AS fault"
+    return _decode(
+        downloads.selectExpr("*", "bars AS elements", fault),
+        row={
+            "price_date": "date(sent.bar_time)",
+            **{column: _amount(f"sent.{field}") for column, field in YAHOO_PRICES.items()},
+            # The cast alone would let exactly 2^63 pass, as the greatest bigint.
+            "volume": "IF(sent.volume < pow(2, 63), try_cast(sent.volume AS BIGINT), NULL)",
+        },
+        wanted=f"row.price_date >= DATE '{since.isoformat()}'",
+        faults={"missing time": "row.price_date IS NULL", "invalid volume": "row.volume IS NULL"},
     )
-    return _verdict(parsed, downloads.columns)
 
 
-def _parse_body(responses: DataFrame, path: str, fields: list[str]) -> DataFrame:
+def _parse_body(responses: DataFrame, path: str, fields: Sequence[str]) -> DataFrame:
     """Add the array at `path` as `elements`, and any `fault` of the response as a whole."""
     # The parser stops after the first value. A mark behind the body shows that no text is left.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get("document", "$[1]", "string").eqNullSafe(_END_MARK)
+    document = f"""try_parse_json(concat('[', body, ',"{_END_MARK}"]'))"""
     shape = f"array<struct<{', '.join(f'{field}: variant' for field in fields)}>>"
-    status = F.col("http_status")
+    as_text = ", ".join(f"to_json(e.{field}) AS {field}" for field in fields)
     return (
-        responses.withColumn("document", F.when(status == 200, enclosed))
-        .withColumn("elements", F.try_variant_get("document", f"$[0]{path}", shape))
-        .withColumn(
-            "fault",
-            F.when(status != 200, F.concat(F.lit("HTTP status "), status))
-            .when(status.isNull() | F.isnull("body"), "no response")
-            .when(~whole, "malformed JSON")
-            .when(F.isnull("elements"), "no array of rows"),
+        responses.selectExpr("*", f"IF(http_status = 200, {document}, NULL) AS document")
+        .selectExpr("*", f"try_variant_get(document, '$[0]{path}', '{shape}') AS objects")
+        .selectExpr(
+            *responses.columns,
+            f"transform(objects, e -> IF(e IS NULL, NULL, struct({as_text}))) AS elements",
+            f"""
+            CASE WHEN http_status != 200 THEN concat('HTTP status ', http_status)
+                 WHEN http_status IS NULL OR body IS NULL THEN 'no response'
+                 WHEN NOT try_variant_get(document, '$[1]', 'string') <=> '{_END_MARK}'
+                     THEN 'malformed JSON'
+                 WHEN objects IS NULL THEN 'no array of rows'
+            END AS fault""",
         )
     )
 
 
-def _element(fault: Column, wanted: Column, row: dict[str, Column]) -> Column:
-    values = F.struct(*[value.alias(name) for name, value in row.items()])
-    return F.struct(fault.alias("fault"), wanted.alias("wanted"), values.alias("row"))
+def _decode(
+    parsed: DataFrame, row: Mapping[str, str], wanted: str, faults: Mapping[str, str]
+) -> DataFrame:
+    """Turn `elements` and `fault` into `rows` and `reason`.
 
-
-def _verdict(parsed: DataFrame, landed_columns: list[str]) -> DataFrame:
-    return parsed.selectExpr(
-        *landed_columns,
-        "coalesce(fault, array_min(elements.fault)) AS reason",
-        "filter(elements, element -> element.wanted).row AS rows",
+    `row` gives each raw column as SQL over an element, which is called `sent`. The conditions
+    `wanted` and `faults` can also refer to the resulting `row`.
+    """
+    columns = ", ".join(f"{value} AS {name}" for name, value in row.items())
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
+    return (
+        parsed.selectExpr("*", f"transform(elements, sent -> struct({columns})) AS typed")
+        .selectExpr(
+            "* EXCEPT (elements, typed)",
+            f"zip_with(elements, typed, (sent, row) -> CASE {cases} END) AS faults",
+            f"zip_with(elements, typed, (sent, row) -> IF({wanted}, row, NULL)) AS kept",
+        )
+        .selectExpr(
+            "* EXCEPT (fault, faults, kept)",
+            "coalesce(fault, array_min(faults)) AS reason",
+            "array_compact(kept) AS rows",
+        )
     )
 
 
-def _text(field: Column) -> Column:
-    return F.when(F.schema_of_variant(field) == "STRING", field.try_cast("string"))
-
-
-def _number(field: Column, decimal_type: str) -> Column:
-    """Text and booleans would cast to a number too, so they are ruled out first."""
-    castable = ~F.schema_of_variant(field).isin("STRING", "BOOLEAN")
-    return F.when(castable, field.try_cast(decimal_type))
-
-
-def _lost(field: Column, decoded: Column) -> Column:
-    """True if the field held something, but nothing of the right kind."""
-    return decoded.isNull() & ~F.is_variant_null(field)
+def _quoted(json_text: str, pattern: str, followed_by: str = "") -> str:
+    """The start of a JSON string if it has the pattern, and else null."""
+    return f"""nullif(regexp_extract({json_text}, '^"({pattern}){followed_by}'), '')"""
 
 
-def _date_literal(date: datetime.date) -> Column:
-    return F.lit(date.isoformat()).cast("date")
+def _amount(number: str) -> str:
+    return f"try_cast({number} AS {AMOUNT.simpleString()})"
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+def _unreadable(field: str, column: str) -> str:
+    return f"(sent.{field} != 'null' AND row.{column} IS NULL)"

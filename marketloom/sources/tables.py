@@ -158,13 +158,14 @@ class Table:
 
     def _bucket(self, version: Version) -> Column:
         typed = [F.col(name).cast(self.schema[name].dataType) for name in self._bucket_by]
-        return F.pmod(F.xxhash64(*typed), version.buckets).alias("bucket")
+        return F.pmod(F.hash(*typed), version.buckets).alias("bucket")
 
     def _folders_around(self, keys: DataFrame, version: Version) -> Mapping[str, int | None]:
         touched = {None}
         if set(version.folders.values()) - touched:
-            buckets = keys.select(self._bucket(version)).distinct()
-            touched.update(row.bucket for row in buckets.collect())
+            buckets = keys.select(self._bucket(version))
+            found = buckets if keys.isLocal() else buckets.distinct()
+            touched.update(row.bucket for row in found.collect())
         return {folder: bucket for folder, bucket in version.folders.items() if bucket in touched}
 
     def _write(
@@ -192,8 +193,9 @@ class Table:
             *[f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
         )
         if self._bucket_by:
-            # Rebalancing splits a hot bucket over many tasks, which repartitioning would not.
-            rows = rows.select("*", self._bucket(base)).hint("rebalance", "bucket")
+            # The shuffle hashes as the buckets do. Unlike repartitioning, it splits a hot bucket.
+            spread = rows.hint("rebalance", base.buckets, *self._bucket_by)
+            rows = spread.select("*", self._bucket(base))
         written = Observation()
         self._format.write(
             rows.observe(written, F.count("*").alias("rows")),

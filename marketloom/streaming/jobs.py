@@ -1,7 +1,7 @@
 """Entry points that backfill each streaming job from the input tables in `data_dir`.
 
-The tables are replayed in `deliveries` batches, with a restart between any two. A job's tables
-and progress go to `output_dir`, by default a new folder under `spark.checkpoint.dir`.
+The tables are streamed in about `batches` batches. A job's tables and progress go to `output_dir`,
+by default a new folder under `spark.checkpoint.dir`; given the same one again, it resumes.
 """
 
 from __future__ import annotations
@@ -13,64 +13,63 @@ from marketloom.sources.inputs import read_input
 from marketloom.streaming.macro import FredIngest, NewMacroValues
 from marketloom.streaming.monitors import FeedSessions, ForecastErrors, QualityCounts, VendorMatch
 from marketloom.streaming.prices import FactUpsert, MonthlyBars
-from marketloom.streaming.running import replay
 
-DELIVERIES = 3
+BATCHES = 3
 
 
 def stream_fred_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Ingest macro responses as they land, each replacing its series unless it is outdated."""
-    return replay(FredIngest(spark, output_folder(spark, output_dir)), data_dir, deliveries)
+    return FredIngest(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)
 
 
 def stream_fact_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep the market facts current from both vendors' streams, corrections included."""
     listings = read_input(spark, data_dir, "asset_listings")
     job = FactUpsert(spark, output_folder(spark, output_dir), listings)
-    return replay(job, data_dir, deliveries)
+    return job.backfill(data_dir, batches)
 
 
 def stream_monthly_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Maintain each symbol's monthly open, high, low, close and volume."""
-    return replay(MonthlyBars(spark, output_folder(spark, output_dir)), data_dir, deliveries)
+    return MonthlyBars(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)
 
 
 def stream_vendor_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Compare the closes that both vendors deliver within twelve hours of each other."""
-    return replay(VendorMatch(spark, output_folder(spark, output_dir)), data_dir, deliveries)
+    return VendorMatch(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)
 
 
 def stream_new_macro_values(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Publish each macro figure and each revision exactly once."""
-    return replay(NewMacroValues(spark, output_folder(spark, output_dir)), data_dir, deliveries)
+    return NewMacroValues(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)
 
 
 def stream_quality_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Count bad and late price rows per source and day of arrival."""
-    return replay(QualityCounts(spark, output_folder(spark, output_dir)), data_dir, deliveries)
+    return QualityCounts(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)
 
 
 def stream_feed_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Track each symbol's unbroken stretches of deliveries."""
-    return replay(FeedSessions(spark, output_folder(spark, output_dir)), data_dir, deliveries)
+    return FeedSessions(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)
 
 
 def stream_forecast_errors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Monitor forecast error per model and month as studies are logged and corrected."""
-    return replay(ForecastErrors(spark, output_folder(spark, output_dir)), data_dir, deliveries)
+    return ForecastErrors(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)

@@ -46,8 +46,10 @@ class VendorMatch(SummaryJob):
         tagged = by_source(dict(zip(PRICE_FEEDS, prices, strict=True)))
         return tagged.select("source", "symbol", "price_date", "close", "ingested_at").dropna()
 
-    def current(self, details: DataFrame) -> DataFrame:
-        return details.distinct()
+    def absorb(self, details: Table, batch: DataFrame, periods: DataFrame, batch_id: int) -> None:
+        quotes = batch.distinct()
+        unseen = quotes.join(details.read_around(periods), quotes.columns, "left_anti")
+        details.append(unseen, batch_id)
 
     def summarize(self, details: DataFrame) -> DataFrame:
         units = 10**AMOUNT.scale
@@ -145,8 +147,8 @@ class ForecastErrors(SummaryJob):
     def prepare(self, log: DataFrame) -> DataFrame:
         return log
 
-    def current(self, details: DataFrame) -> DataFrame:
-        return current_forecasts(details)
+    def absorb(self, details: Table, batch: DataFrame, periods: DataFrame, batch_id: int) -> None:
+        details.merge(periods, lambda stored: current_forecasts(stored.union(batch)), batch_id)
 
     def summarize(self, details: DataFrame) -> DataFrame:
         measures = (F.count("*").alias("n"), bias(), mae(), rmse())

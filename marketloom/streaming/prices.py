@@ -87,8 +87,11 @@ class MonthlyBars(SummaryJob):
     def prepare(self, prices: DataFrame) -> DataFrame:
         return YAHOO.keyed_rows(prices).withColumn("month_end", F.last_day("price_date"))
 
-    def current(self, details: DataFrame) -> DataFrame:
-        return greatest_per_key(details, [*YAHOO.key, "month_end"], BAR_PRECEDENCE)
+    def absorb(self, details: Table, batch: DataFrame, periods: DataFrame, batch_id: int) -> None:
+        def newest(stored: DataFrame) -> DataFrame:
+            return greatest_per_key(stored.union(batch), [*YAHOO.key, "month_end"], BAR_PRECEDENCE)
+
+        details.merge(periods, newest, batch_id)
 
     def summarize(self, details: DataFrame) -> DataFrame:
         edge = "{0}({1}, price_date) FILTER (WHERE {1} IS NOT NULL) AS {1}".format

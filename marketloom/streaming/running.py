@@ -1,9 +1,11 @@
-"""Starting a streaming job on landing folders, and replaying stored tables through one."""
+"""Starting a streaming job on landing folders, and backfilling one from stored tables."""
 
 from __future__ import annotations
 
+import math
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketloom import schemas
-from marketloom.session import in_parallel, output_folder
+from marketloom.session import in_parallel
 from marketloom.sources.files import Folder
-from marketloom.sources.inputs import literal_rows, read_input
+from marketloom.sources.inputs import input_path, literal_rows, read_input
 from marketloom.sources.tables import Table
 
 
 class StreamJob(ABC):
-    """A job that follows landing folders and keeps its tables and progress under `root`.
+    """A job that follows folders of Parquet files and keeps its tables and progress under `root`.
 
-    Spark hands a batch over again if the job stopped before finishing it, so `apply` must give
+    Spark hands a batch over again if the job stopped before finishing it, so `apply` must leave
     the same tables when it is repeated.
     """
 
@@ -52,19 +54,46 @@ class StreamJob(ABC):
     def start(
         self, landing_dir: str, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Process the Parquet files in `<landing_dir>/<input table>` that are new to the job.
+        """Process the files in `<landing_dir>/<input table>` that are new to the job.
 
         With an `interval` such as '1 minute' the job keeps watching; without, it ends when it has
         caught up.
         """
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        streams = [self._follow(n, f"{landing_dir}/{n}", files_per_batch) for n in self.inputs]
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return self._launch(streams, trigger)
+
+    def backfill(self, data_dir: str, batches: int) -> DataFrame:
+        """Stream whole input tables through the job in about so many batches; return its target.
+
+        A backfill that stopped goes on from its saved progress when it is called again.
+        """
+        streams = in_parallel(
+            self.spark, *[partial(self._stored, name, data_dir, batches) for name in self.inputs]
+        )
+        self._launch(streams, {"availableNow": True}).awaitTermination()
+        return self.target().create().read()
+
+    def _stored(self, name: str, data_dir: str, batches: int) -> DataFrame:
+        """A stored table as a stream: in place, unless it has too few files to make the batches."""
+        rows = read_input(self.spark, data_dir, name)
+        location, files = input_path(data_dir, name), len(rows.inputFiles())
+        if files < batches:
+            copies = Folder(self.spark, f"{self.root}/backfill")
+            if not copies.exists(name):
+                draft, size = uuid.uuid4().hex, math.ceil(rows.count() / batches)
+                rows.write.option("maxRecordsPerFile", size).parquet(f"{copies.path}/{draft}")
+                copies.move(draft, name)
+            location, files = f"{copies.path}/{name}", len(copies.names(name))
+        return self._follow(name, location, math.ceil(files / batches))
+
+    def _follow(self, name: str, location: str, files_per_batch: int | None) -> DataFrame:
+        reader = self.spark.readStream.schema(schemas.INPUTS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        streams = [
-            reader.schema(schemas.INPUTS[name]).parquet(f"{landing_dir}/{name}")
-            for name in self.inputs
-        ]
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return reader.parquet(location)
+
+    def _launch(self, streams: Sequence[DataFrame], trigger: Mapping) -> StreamingQuery:
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -78,16 +107,16 @@ class StreamJob(ABC):
 class SummaryJob(StreamJob):
     """A job whose summary cannot be corrected from a batch alone, and so keeps the details too.
 
-    Both tables are filed by `period`. A batch is merged into the details of the periods that it
-    touches, and only these periods are summed up again.
+    Both tables are filed by `period`. A batch goes into the details, and then only the periods
+    that it touches are summed up again.
     """
 
     period: str
     summary_schema: StructType
 
     @abstractmethod
-    def current(self, details: DataFrame) -> DataFrame:
-        """The details that count, without repeats and superseded rows."""
+    def absorb(self, details: Table, batch: DataFrame, periods: DataFrame, batch_id: int) -> None:
+        """Put a batch, which touches the given periods, into the details."""
 
     @abstractmethod
     def summarize(self, details: DataFrame) -> DataFrame:
@@ -97,39 +126,15 @@ class SummaryJob(StreamJob):
         return self.table("summary", self.summary_schema, bucket_by=[self.period])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Periods are dates, so this list is bounded by the calendar.
-        (touched,) = batch.agg(F.collect_set(self.period)).first()
-        if not touched:
-            return
+        # Periods are dates, so the calendar bounds what is collected and broadcast here.
+        touched = batch.select(self.period).distinct()
+        periods = literal_rows(self.spark, touched.collect(), touched.schema)
         details = self.table("details", batch.schema, bucket_by=[self.period])
-        periods = literal_rows(self.spark, [(day,) for day in touched], batch[[self.period]].schema)
-        details.merge(periods, lambda stored: self.current(stored.union(batch)), batch_id)
-        changed = details.read_around(periods).join(F.broadcast(periods), self.period, "left_semi")
-        self.target().replace_keys(periods, self.summarize(changed))
+        self.absorb(details, batch, periods, batch_id)
 
+        def refresh(summary: DataFrame) -> DataFrame:
+            changed = details.read_around(periods).join(F.broadcast(periods), self.period, "semi")
+            unchanged = summary.join(F.broadcast(periods), self.period, "anti")
+            return unchanged.unionByName(self.summarize(changed))
 
-def replay(job: StreamJob, data_dir: str, deliveries: int) -> DataFrame:
-    """Backfill a job from whole input tables, and return its target table.
-
-    All rows are dealt out to `deliveries` deliveries, without regard to time. These land one by
-    one, and for each the job is started anew from its saved progress.
-    """
-    scratch = Folder(job.spark, output_folder(job.spark, None))
-    in_parallel(
-        job.spark,
-        *[partial(_deal, job.spark, data_dir, name, scratch, deliveries) for name in job.inputs],
-    )
-    for delivery in range(deliveries):
-        for name in job.inputs:
-            scratch.create_folder(f"landing/{name}")
-            waiting = f"waiting/{name}/delivery={delivery}"
-            if scratch.exists(waiting):
-                scratch.move(waiting, f"landing/{name}/{delivery}")
-        job.start(f"{scratch.path}/landing").awaitTermination()
-    return job.target().create().read()
-
-
-def _deal(spark: SparkSession, data_dir: str, name: str, scratch: Folder, deliveries: int) -> None:
-    rows = read_input(spark, data_dir, name)
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
-    dealt.write.partitionBy("delivery").parquet(f"{scratch.path}/waiting/{name}")
+        self.target().merge(periods, refresh, batch_id)

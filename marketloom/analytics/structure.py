@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.arrays import gram_matrix
-from marketloom.operators.keys import lookup_join
+from marketloom.operators.keys import Lookup
 from marketloom.operators.kmeans import assign_clusters
 from marketloom.operators.neighbours import nearest_by_cosine
 from marketloom.operators.overlap import overlap_roots
@@ -46,7 +46,7 @@ def rename_groups(bars: DataFrame, min_days: int = 5) -> DataFrame:
         .join(followers, "symbol", "left")
         .selectExpr("symbol", "coalesce(group_symbol, symbol) AS group_symbol")
     )
-    return lookup_join(labelled, sizes, ["group_symbol"], "left").selectExpr(
+    return Lookup(sizes).join(labelled, ["group_symbol"], "left").selectExpr(
         "symbol", "group_symbol", "coalesce(group_size, 1) AS group_size"
     )
 

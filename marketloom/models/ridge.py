@@ -58,7 +58,8 @@ def fit(samples: DataFrame, alphas: Sequence[float] = (ALPHA,)) -> DataFrame:
     kept = [name for name in samples.columns if name != "train"]
     return (
         samples.select(*kept, solutions("train.z", "train.actual_return").alias("solutions"))
-        .selectExpr(*kept, "posexplode(solutions) AS (variant, terms)")
+        # An inner explode would add a test for empty arrays, which runs the function again.
+        .selectExpr(*kept, "posexplode_outer(solutions) AS (variant, terms)")
         .withColumn("label", F.expr(f"array({labels})[variant]"))
         .selectExpr(
             *kept,
@@ -77,7 +78,7 @@ def prediction() -> Column:
 
 def predict(fitted: DataFrame) -> DataFrame:
     """A row per fitted sample and test month, with `actual_return` and `prediction`."""
-    months = fitted.selectExpr("*", "inline(test)").drop("test")
+    months = fitted.selectExpr("* EXCEPT (test)", "inline_outer(test)").dropna(subset="month_end")
     return months.withColumn("prediction", prediction())
 
 

@@ -7,7 +7,7 @@ number of edges never grows, and a chain of n nodes takes about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.keys import lookup_join
+from marketloom.operators.keys import Lookup
 from marketloom.session import materialize_measured
 
 
@@ -35,7 +35,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its lower end, at that end's lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return lookup_join(edges, onward, ["root"], "left").selectExpr(
+    return Lookup(onward).join(edges, ["root"], "left").selectExpr(
         "node", "coalesce(lowest, root) AS root", "lowest IS NOT NULL AS moved"
     )
 
@@ -43,7 +43,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang a node's other lower neighbours on its lowest one."""
     return (
-        lookup_join(edges, _lowest_neighbours(edges), ["node"])
+        Lookup(_lowest_neighbours(edges)).join(edges, ["node"])
         .selectExpr(
             "IF(root = lowest, node, root) AS node",
             "lowest AS root",

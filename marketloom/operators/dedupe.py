@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.keys import with_keys
+from marketloom.operators.keys import Lookup
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -35,7 +35,7 @@ def set_aside(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) ->
         .agg(F.expr(f"count(*) > 1 OR NOT bool_and({complete}) AS doubtful"))
         .where("doubtful")
     )
-    rows = with_keys(hashed, doubtful.select("key_hash")).drop("key_hash")
+    rows = Lookup(doubtful.select("key_hash")).keep(hashed).drop("key_hash")
     winners = greatest_per_key(rows.where(complete), key, precedence)
     signed = rows.selectExpr("*", "1 AS copies").union(winners.selectExpr("*", "-1 AS copies"))
     return (

@@ -18,34 +18,36 @@ SALTS = 512
 _ENTRY_BYTES = 32
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join in which no task receives all rows of a hot key.
-
-    `lookup` has few rows per key. It is computed once and measured, and broadcast if it is small.
-    Otherwise a sketch finds the hot keys of `rows`, and only these are spread over salts.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
-    size = F.expr(f"coalesce(sum(octet_length(CAST(struct(*) AS STRING)) + {_ENTRY_BYTES}), 0)")
-    lookup, lookup_bytes = materialize_measured(lookup, size)
-    if lookup_bytes <= limit:
-        return rows.join(F.broadcast(lookup), list(on), how)
-
-    fingerprint = F.xxhash64(*on)
-    (hot,) = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    salts = F.when(fingerprint.isin(hot or []), SALTS).otherwise(1)
-    # The partition id tells identical copies apart, and is the same when a task is retried.
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
-
-
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of the distinct `keys` in all of its columns."""
-    return lookup_join(rows, keys, keys.columns, "left_semi").select(rows.columns)
-
-
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match none of the distinct `keys`. Rows with a null key stay."""
-    return lookup_join(rows, keys, keys.columns, "left_anti").select(rows.columns)
+class Lookup:
+    """A table with few rows per key, computed once and measured, to join large tables to."""
+
+    def __init__(self, entries: DataFrame):
+        limit = int(entries.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
+        size = f"coalesce(sum(octet_length(CAST(struct(*) AS STRING)) + {_ENTRY_BYTES}), 0)"
+        self.entries, measured = materialize_measured(entries, F.expr(size))
+        self._is_small = measured <= limit
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner or left join from `rows`, in which no task receives all rows of a hot key.
+
+        A small lookup is broadcast. Otherwise a sketch finds the hot keys of `rows`, and only
+        these are spread over salts.
+        """
+        if self._is_small:
+            return rows.join(F.broadcast(self.entries), list(on), how)
+        key_hash = F.xxhash64(*on)
+        (hot,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
+        salts = F.when(key_hash.isin(hot or []), SALTS).otherwise(1)
+        # The partition id tells identical copies apart.
+        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+        copied = self.entries.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = rows.withColumn("salt", salt).join(copied.hint("merge"), [*on, "salt"], how)
+        return joined.drop("salt")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that match an entry in all of its columns."""
+        return self.join(rows, self.entries.columns, "left_semi").select(rows.columns)
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows that match no entry. Rows with a null key stay."""
+        return self.join(rows, self.entries.columns, "left_anti").select(rows.columns)

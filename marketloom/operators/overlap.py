@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.components import component_roots
-from marketloom.operators.keys import lookup_join
+from marketloom.operators.keys import Lookup
 from marketloom.session import materialize, materialize_measured
 
 FIRST_ANCHORS = 4
@@ -33,7 +33,7 @@ def overlap_roots(
         .where("holders > 1")
         .withColumn("token", F.monotonically_increasing_id())
     )
-    contested = lookup_join(holdings, shared, token).selectExpr(
+    contested = Lookup(shared).join(holdings, token).selectExpr(
         f"{member} AS member",
         f"{member} AS family",
         "token",
@@ -88,7 +88,7 @@ def _proven_links(profiles: DataFrame, anchors: int, min_shared: int) -> DataFra
         "token", "member AS anchor", "family AS anchor_family"
     )
     candidates = (
-        lookup_join(probes.select("token", "member", "family"), drawn, ["token"])
+        Lookup(drawn).join(probes.select("token", "member", "family"), ["token"])
         .where("family != anchor_family")
         .select("member", "anchor")
         .distinct()
@@ -96,7 +96,7 @@ def _proven_links(profiles: DataFrame, anchors: int, min_shared: int) -> DataFra
     )
     anchor_tokens = profiles.selectExpr("member AS anchor", "tokens AS anchor_tokens")
     links = (
-        lookup_join(candidates, anchor_tokens, ["anchor"])
+        Lookup(anchor_tokens).join(candidates, ["anchor"])
         .where(f"size(array_intersect(tokens, anchor_tokens)) >= {min_shared}")
         .select("member", "anchor")
     )
@@ -124,4 +124,4 @@ def _still_contested(profiles: DataFrame, roots: DataFrame) -> DataFrame:
         .where("outsiders > 0")
     )
     is_outsider = F.expr("family != largest")
-    return lookup_join(holdings, tokens, ["token"]).withColumn("is_outsider", is_outsider)
+    return Lookup(tokens).join(holdings, ["token"]).withColumn("is_outsider", is_outsider)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.keys import lookup_join
+from marketloom.operators.keys import Lookup
 from marketloom.schemas import BIGINT, extend
 
 # A tile has about this many readings of each side at most, however hot its key is.
@@ -78,7 +78,7 @@ def _with_shards(readings: DataFrame, group: Sequence[str], tile_rows: int) -> D
     )
     spread = "explode(IF({0}, array(pmod(xxhash64(time, value), {1})), sequence(0, {1} - 1)))"
     return (
-        lookup_join(readings, oversized, group, "left")
+        Lookup(oversized).join(readings, group, "left")
         .fillna(1, ["left_shards", "right_shards"])
         .withColumn("left_shard", F.expr(spread.format("is_left", "left_shards")))
         .withColumn("right_shard", F.expr(spread.format("NOT is_left", "right_shards")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.analytics.market import closing_prices, month_end_returns
 from marketloom.operators.dedupe import greatest_per_key
-from marketloom.operators.keys import with_keys
+from marketloom.operators.keys import Lookup
 from marketloom.plans.ingest import decode_once, good_responses, latest_responses, raw_rows
 from marketloom.session import materialize
 from marketloom.sources.feeds import FRED, Feed
@@ -33,7 +33,7 @@ def upsert(target: Table, feed: Feed, decoded: DataFrame) -> DataFrame:
         END AS action"""
     compared = batch.join(stored, feed.key, "left").selectExpr(*target.schema.names, action)
     changes = materialize(compared.where("action IS NOT NULL"))
-    target.replace_keys(changes.select(feed.key), changes)
+    target.replace_keys(Lookup(changes.select(feed.key)), changes)
     return changes
 
 
@@ -45,7 +45,7 @@ def preview_macro_reload(observations: DataFrame, responses: DataFrame) -> DataF
         current = FRED.current_rows(rows.select(observations.columns))
         return current.selectExpr(*FRED.key, f"value AS {name}_value", f"true AS in_{name}")
 
-    old = side(with_keys(observations, latest.select(FRED.entity)), "old")
+    old = side(Lookup(latest.select(FRED.entity)).keep(observations), "old")
     new = side(raw_rows(FRED, latest), "new")
     change_type = """
         CASE WHEN in_old IS NULL THEN 'added'
@@ -65,9 +65,9 @@ def update_monthly_returns(stored: Table, raw: DataFrame, built_up_to: Column) -
     Only symbols with such prices are recomputed, each from its whole history, because a late or
     withdrawn price can move either end of its calendar. Returns the rows that changed.
     """
-    symbols = materialize(raw.where(F.col("ingested_at") > built_up_to).select("symbol").distinct())
-    rebuilt = materialize(month_end_returns(closing_prices(with_keys(raw, symbols))))
-    before = stored.read().join(symbols, "symbol", "left_semi")
+    symbols = Lookup(raw.where(F.col("ingested_at") > built_up_to).select("symbol").distinct())
+    rebuilt = materialize(month_end_returns(closing_prices(symbols.keep(raw))))
+    before = symbols.keep(stored.read())
     stored.replace_keys(symbols, rebuilt)
     return _changed_months(before, rebuilt)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.dedupe import greatest_per_key
+from marketloom.operators.keys import Lookup
 from marketloom.plans.warehouse import Warehouse
 from marketloom.session import in_parallel, materialize, spread
 from marketloom.sources.feeds import REQUEST_PRECEDENCE, Feed
@@ -80,13 +81,14 @@ def ingest(
         responses = responses.where(F.col(feed.entity).isin(list(entities)))
     decoded = decode_once(feed, responses)
     reloaded = good_responses(feed, decoded).select(feed.entity).distinct()
+    histories = raw_rows(feed, latest_responses(feed, decoded))
 
     raw = warehouse.create_raw(feed)
     quarantine = warehouse.table(f"quarantine.{feed.landed_table}")
     report = warehouse.table(f"reports.{feed.source}_load_counts")
     in_parallel(
         warehouse.spark,
-        lambda: raw.replace_keys(reloaded, raw_rows(feed, latest_responses(feed, decoded))),
+        lambda: raw.replace_keys(Lookup(reloaded), histories),
         lambda: quarantine.insert_absent(rejected_responses(decoded), "request_id"),
         lambda: report.replace(count_loads(feed, decoded)),
     )

@@ -11,6 +11,7 @@ Readers see the newest version, and nothing is ever deleted. A table has one wri
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.operators.keys import without_keys
+from marketloom.operators.keys import Lookup
 from marketloom.sources.files import Folder
 from marketloom.sources.formats import PARQUET, FileFormat
 
@@ -46,9 +47,12 @@ class Version:
 class Table:
     """A table with a declared schema at a location.
 
-    With `bucket_by`, rows are filed by the hash of these columns, and a merge rewrites only the
-    buckets that its changes fall in. Their number is fixed when the table is created: `buckets`,
-    or else the cluster's core count. New versions are signed with the name in `writer`.
+    With `bucket_by`, rows are filed by the hashes of these SQL expressions, and a merge rewrites
+    only the buckets that its changes fall in. Two expressions make a grid, so that both one day of
+    all symbols and all days of one symbol touch only a strip of it. The number of buckets is fixed
+    when the table is created: `buckets`, or else the cluster's core count.
+
+    New versions are signed with the name in `writer`.
     """
 
     def __init__(
@@ -134,12 +138,10 @@ class Table:
         kept = {folder: bucket for folder, bucket in base.folders.items() if folder not in touched}
         return self._write(base, kept, combine(self._scan(touched)), batch_id=batch_id)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> Table:
+    def replace_keys(self, keys: Lookup, rows: DataFrame) -> Table:
         """Put `rows` in place of all that is stored for `keys`. A key without rows is emptied."""
         rows = rows.select(self.schema.names)
-        if not self.version().folders:
-            return self.replace(rows)
-        return self.merge(keys, lambda stored: without_keys(stored, keys).unionByName(rows))
+        return self.merge(keys.entries, lambda stored: keys.drop(stored).union(rows))
 
     def insert_absent(self, rows: DataFrame, key: str) -> Table:
         """Add the rows whose key is not stored yet. Stored rows never change."""
@@ -157,15 +159,17 @@ class Table:
         return self._format.read(self.spark, [self._locate(f) for f in folders], self.schema)
 
     def _bucket(self, version: Version) -> Column:
-        typed = [F.col(name).cast(self.schema[name].dataType) for name in self._bucket_by]
-        return F.pmod(F.hash(*typed), version.buckets).alias("bucket")
+        side = math.ceil(version.buckets ** (1 / len(self._bucket_by)))
+        # Hashing the text gives equal numbers the same slot whatever their type.
+        slots = [f"pmod(hash(string({key})), {side})" for key in self._bucket_by]
+        place = " + ".join(f"{side**axis} * {slot}" for axis, slot in enumerate(slots))
+        return F.expr(f"{place} AS bucket")
 
     def _folders_around(self, keys: DataFrame, version: Version) -> Mapping[str, int | None]:
         touched = {None}
         if set(version.folders.values()) - touched:
-            buckets = keys.select(self._bucket(version))
-            found = buckets if keys.isLocal() else buckets.distinct()
-            touched.update(row.bucket for row in found.collect())
+            buckets = keys.select(self._bucket(version)).distinct()
+            touched.update(row.bucket for row in buckets.collect())
         return {folder: bucket for folder, bucket in version.folders.items() if bucket in touched}
 
     def _write(
@@ -193,9 +197,8 @@ class Table:
             *[f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
         )
         if self._bucket_by:
-            # The shuffle hashes as the buckets do. Unlike repartitioning, it splits a hot bucket.
-            spread = rows.hint("rebalance", base.buckets, *self._bucket_by)
-            rows = spread.select("*", self._bucket(base))
+            # Unlike repartitioning, rebalancing splits a hot bucket and joins small ones.
+            rows = rows.select("*", self._bucket(base)).hint("rebalance", 8 * base.buckets, "bucket")
         written = Observation()
         self._format.write(
             rows.observe(written, F.count("*").alias("rows")),

@@ -44,7 +44,8 @@ def stream_vendor_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Compare the closes that both vendors deliver within twelve hours of each other."""
-    return VendorMatch(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)
+    job = VendorMatch(spark, output_folder(spark, output_dir))
+    return job.backfill(data_dir, batches).drop("month_end")
 
 
 def stream_new_macro_values(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from marketloom import schemas
 from marketloom.operators.dedupe import greatest_per_key
+from marketloom.operators.keys import Lookup
 from marketloom.plans import ingest
 from marketloom.schemas import AMOUNT, BIGINT, DATE, STAMP, TEXT
 from marketloom.session import in_parallel, materialize
@@ -48,10 +49,9 @@ class FredIngest(StreamJob):
 
         def replace_series() -> None:
             in_force = loaded.merge(requests, newest).read()
-            winners = materialize(
-                ingest.latest_responses(FRED, decoded).join(in_force, in_force.columns, "left_semi")
-            )
-            self.target().replace_keys(winners.select("series_id"), ingest.raw_rows(FRED, winners))
+            series = Lookup(in_force.intersect(requests).select("series_id"))
+            winners = series.keep(ingest.latest_responses(FRED, decoded))
+            self.target().replace_keys(series, ingest.raw_rows(FRED, winners))
 
         in_parallel(
             self.spark,
@@ -63,10 +63,12 @@ class FredIngest(StreamJob):
 class NewMacroValues(StreamJob):
     """Publishes each figure and each revision once, however often reloads send it again.
 
-    Spark's state store remembers what was published, so the table is only ever appended to.
+    Spark's state store remembers what was published, so the table is only ever appended to. That
+    state grows with the data, and is therefore kept in RocksDB rather than on the heap.
     """
 
     inputs = (FRED.raw_table,)
+    state_store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
     def target(self) -> Table:
         return self.table("new_values", _FIGURES)

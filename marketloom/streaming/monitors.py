@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marketloom.analytics.vendors import MATCH_PARTS
-from marketloom.functions.errors import bias, mae, rmse
+from marketloom.operators.keys import Lookup
 from marketloom.operators.time_band import compare_in_band
 from marketloom.reports.forecasts import ENTRANT, current_forecasts
-from marketloom.schemas import AMOUNT, BIGINT, BOOLEAN, DATE, DOUBLE, STAMP, TEXT, struct
+from marketloom.schemas import AMOUNT, BIGINT, BOOLEAN, DATE, DOUBLE, INT, STAMP, TEXT, extend, struct
 from marketloom.session import materialize
 from marketloom.sources.feeds import PRICE_FEEDS, YAHOO, by_source
 from marketloom.sources.tables import Table
@@ -24,6 +24,10 @@ LATE_AFTER_DAYS = 3
 # Long enough to bridge a holiday weekend. It must not be shorter than a day.
 SESSION_GAP_HOURS = 120
 
+STUDY_SHARDS = 4096
+
+_MODEL_MONTH = struct(specification=TEXT, model=TEXT, month_end=DATE, n=BIGINT)
+
 
 class VendorMatch(SummaryJob):
     """Compares the closes that the two vendors deliver for a day within twelve hours.
@@ -33,9 +37,10 @@ class VendorMatch(SummaryJob):
     """
 
     inputs = tuple(feed.raw_table for feed in PRICE_FEEDS)
-    period = "price_date"
+    scope = ("symbol", "month_end")
     summary_schema = struct(
         symbol=TEXT,
+        month_end=DATE,
         price_date=DATE,
         pairs=BIGINT,
         mismatches=BIGINT,
@@ -44,12 +49,12 @@ class VendorMatch(SummaryJob):
 
     def prepare(self, *prices: DataFrame) -> DataFrame:
         tagged = by_source(dict(zip(PRICE_FEEDS, prices, strict=True)))
-        return tagged.select("source", "symbol", "price_date", "close", "ingested_at").dropna()
+        quotes = tagged.select("source", "symbol", "price_date", "close", "ingested_at").dropna()
+        return quotes.withColumn("month_end", F.last_day("price_date"))
 
-    def absorb(self, details: Table, batch: DataFrame, periods: DataFrame, batch_id: int) -> None:
-        quotes = batch.distinct()
-        unseen = quotes.join(details.read_around(periods), quotes.columns, "left_anti")
-        details.append(unseen, batch_id)
+    def absorb(self, details: Table, batch: DataFrame, touched: Lookup, batch_id: int) -> None:
+        seen = touched.keep(details.read_around(touched.entries))
+        details.append(batch.distinct().join(seen, batch.columns, "left_anti"), batch_id)
 
     def summarize(self, details: DataFrame) -> DataFrame:
         units = 10**AMOUNT.scale
@@ -62,7 +67,7 @@ class VendorMatch(SummaryJob):
         )
         totals = compare_in_band(readings, YAHOO.key, MATCH_REACH, MATCH_PARTS)
         exact = F.expr(f"CAST(max_difference AS DECIMAL(19, 0)) / {units}")
-        return totals.withColumn("max_difference", exact)
+        return totals.withColumns({"max_difference": exact, "month_end": F.last_day("price_date")})
 
 
 class QualityCounts(StreamJob):
@@ -96,7 +101,7 @@ class QualityCounts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         updated = materialize(batch)
-        self.target().replace_keys(updated.select("source", "load_date"), updated)
+        self.target().replace_keys(Lookup(updated.select("source", "load_date")), updated)
 
 
 class FeedSessions(StreamJob):
@@ -130,29 +135,45 @@ class FeedSessions(StreamJob):
 
 
 class ForecastErrors(SummaryJob):
-    """Monitors each model's error per month over all studies, as forecasts are logged anew."""
+    """Monitors each model's error per month over all studies, as forecasts are logged anew.
+
+    A study touches most months, so error sums are kept per shard of studies. A batch recomputes
+    its own shards and adds up all sums; nothing is ever subtracted, so no rounding error builds up.
+    """
 
     inputs = ("forecast_log",)
-    period = "month_end"
-    summary_schema = struct(
-        specification=TEXT,
-        model=TEXT,
-        month_end=DATE,
-        n=BIGINT,
-        bias=DOUBLE,
-        mae=DOUBLE,
-        rmse=DOUBLE,
-    )
+    scope = ("shard",)
+    summary_schema = extend(_MODEL_MONTH, shard=INT, plain=DOUBLE, absolute=DOUBLE, squared=DOUBLE)
+
+    def target(self) -> Table:
+        return self.table("errors", extend(_MODEL_MONTH, bias=DOUBLE, mae=DOUBLE, rmse=DOUBLE))
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        return log
+        return log.selectExpr("*", f"pmod(hash(study_id, symbol), {STUDY_SHARDS}) AS shard")
 
-    def absorb(self, details: Table, batch: DataFrame, periods: DataFrame, batch_id: int) -> None:
-        details.merge(periods, lambda stored: current_forecasts(stored.union(batch)), batch_id)
+    def absorb(self, details: Table, batch: DataFrame, touched: Lookup, batch_id: int) -> None:
+        details.merge(touched.entries, lambda old: current_forecasts(old.union(batch)), batch_id)
 
     def summarize(self, details: DataFrame) -> DataFrame:
-        measures = (F.count("*").alias("n"), bias(), mae(), rmse())
-        return details.groupBy(*ENTRANT, "month_end").agg(*measures)
+        misses = details.selectExpr("*", "prediction - actual_return AS miss")
+        return misses.groupBy(*ENTRANT, "month_end", "shard").agg(
+            F.expr("count(*) AS n"),
+            F.expr("sum(miss) AS plain"),
+            F.expr("sum(abs(miss)) AS absolute"),
+            F.expr("sum(miss * miss) AS squared"),
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch, batch_id)
+        sums = self.summary().read().groupBy(*ENTRANT, "month_end")
+        self.target().replace(
+            sums.agg(
+                F.expr("sum(n) AS n"),
+                F.expr("sum(plain) / sum(n) AS bias"),
+                F.expr("sum(absolute) / sum(n) AS mae"),
+                F.expr("sqrt(sum(squared) / sum(n)) AS rmse"),
+            )
+        )
 
 
 def _join_stretches(stretches: DataFrame) -> DataFrame:

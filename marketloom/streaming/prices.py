@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from marketloom import schemas
 from marketloom.functions.dates import date_key
 from marketloom.operators.dedupe import greatest_per_key
-from marketloom.operators.keys import lookup_join
+from marketloom.operators.keys import Lookup
 from marketloom.plans.dimensions import ASSETS, add_members
 from marketloom.plans.stars import MARKET_KEY
 from marketloom.plans.warehouse import Warehouse
@@ -23,7 +23,8 @@ from marketloom.streaming.running import StreamJob, SummaryJob
 class FactUpsert(StreamJob):
     """Upserts both vendors' prices into a fact table. An older row never displaces a newer one.
 
-    The facts are filed by date, so an ordinary day's batch rewrites little of the table.
+    The facts are filed by asset and month, so neither a day's prices nor a reloaded history
+    rewrites much of the table.
     """
 
     inputs = tuple(feed.raw_table for feed in PRICE_FEEDS)
@@ -37,7 +38,7 @@ class FactUpsert(StreamJob):
 
     def target(self) -> Table:
         schema = schemas.extend(schemas.FACT_MARKET, ingested_at=STAMP)
-        return self.table("fact_market", schema, bucket_by=["date_key"])
+        return self.table("fact_market", schema, bucket_by=["asset_key", "date_key DIV 100"])
 
     def quarantine(self) -> Table:
         """The rows that can become no fact, each with its reason."""
@@ -52,7 +53,7 @@ class FactUpsert(StreamJob):
             CASE WHEN symbol IS NULL OR price_date IS NULL THEN 'missing key'
                  WHEN asset_key IS NULL THEN 'unlisted symbol'
             END"""
-        rows = lookup_join(batch, self._asset_keys, ["symbol"], "left").withColumns(
+        rows = Lookup(self._asset_keys).join(batch, ["symbol"], "left").withColumns(
             {"date_key": date_key("price_date"), "reason": F.expr(reason)}
         )
         facts = self.target()
@@ -75,7 +76,7 @@ class MonthlyBars(SummaryJob):
     """
 
     inputs = (YAHOO.raw_table,)
-    period = "month_end"
+    scope = ("symbol", "month_end")
     summary_schema = schemas.struct(
         symbol=TEXT,
         month_end=DATE,
@@ -87,11 +88,11 @@ class MonthlyBars(SummaryJob):
     def prepare(self, prices: DataFrame) -> DataFrame:
         return YAHOO.keyed_rows(prices).withColumn("month_end", F.last_day("price_date"))
 
-    def absorb(self, details: Table, batch: DataFrame, periods: DataFrame, batch_id: int) -> None:
+    def absorb(self, details: Table, batch: DataFrame, touched: Lookup, batch_id: int) -> None:
         def newest(stored: DataFrame) -> DataFrame:
             return greatest_per_key(stored.union(batch), [*YAHOO.key, "month_end"], BAR_PRECEDENCE)
 
-        details.merge(periods, newest, batch_id)
+        details.merge(touched.entries, newest, batch_id)
 
     def summarize(self, details: DataFrame) -> DataFrame:
         edge = "{0}({1}, price_date) FILTER (WHERE {1} IS NOT NULL) AS {1}".format

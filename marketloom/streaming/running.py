@@ -9,16 +9,18 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketloom import schemas
+from marketloom.operators.keys import Lookup
 from marketloom.session import in_parallel
 from marketloom.sources.files import Folder
-from marketloom.sources.inputs import input_path, literal_rows, read_input
+from marketloom.sources.inputs import input_path, read_input
 from marketloom.sources.tables import Table
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 class StreamJob(ABC):
     """A job that follows folders of Parquet files and keeps its tables and progress under `root`.
@@ -29,6 +31,7 @@ class StreamJob(ABC):
 
     inputs: tuple[str, ...]
     output_mode = "append"
+    state_store: str | None = None
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
@@ -94,47 +97,50 @@ class StreamJob(ABC):
         return reader.parquet(location)
 
     def _launch(self, streams: Sequence[DataFrame], trigger: Mapping) -> StreamingQuery:
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings as it starts, so the session's own can go back.
+        usual_store = self.spark.conf.get(_STATE_STORE)
+        self.spark.conf.set(_STATE_STORE, self.state_store or usual_store)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_STATE_STORE, usual_store)
 
 
 class SummaryJob(StreamJob):
     """A job whose summary cannot be corrected from a batch alone, and so keeps the details too.
 
-    Both tables are filed by `period`. A batch goes into the details, and then only the periods
-    that it touches are summed up again.
+    Both tables have the `scope` columns and are filed by them. A batch goes into the details, and
+    then only the scopes that it touches are summed up again.
     """
 
-    period: str
+    scope: tuple[str, ...]
     summary_schema: StructType
 
     @abstractmethod
-    def absorb(self, details: Table, batch: DataFrame, periods: DataFrame, batch_id: int) -> None:
-        """Put a batch, which touches the given periods, into the details."""
+    def absorb(self, details: Table, batch: DataFrame, touched: Lookup, batch_id: int) -> None:
+        """Put a batch, which touches the given scopes, into the details."""
 
     @abstractmethod
     def summarize(self, details: DataFrame) -> DataFrame:
-        """The summary rows of whole periods."""
+        """The summary rows of whole scopes."""
+
+    def summary(self) -> Table:
+        """The table of summary rows."""
+        return self.table("summary", self.summary_schema, bucket_by=self.scope)
 
     def target(self) -> Table:
-        return self.table("summary", self.summary_schema, bucket_by=[self.period])
+        return self.summary()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Periods are dates, so the calendar bounds what is collected and broadcast here.
-        touched = batch.select(self.period).distinct()
-        periods = literal_rows(self.spark, touched.collect(), touched.schema)
-        details = self.table("details", batch.schema, bucket_by=[self.period])
-        self.absorb(details, batch, periods, batch_id)
-
-        def refresh(summary: DataFrame) -> DataFrame:
-            changed = details.read_around(periods).join(F.broadcast(periods), self.period, "semi")
-            unchanged = summary.join(F.broadcast(periods), self.period, "anti")
-            return unchanged.unionByName(self.summarize(changed))
-
-        self.target().merge(periods, refresh, batch_id)
+        touched = Lookup(batch.select(*self.scope).distinct())
+        details = self.table("details", batch.schema, bucket_by=self.scope)
+        self.absorb(details, batch, touched, batch_id)
+        changed = touched.keep(details.read_around(touched.entries))
+        self.summary().replace_keys(touched, self.summarize(changed))

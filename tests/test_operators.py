@@ -18,7 +18,7 @@ from marketloom.operators.constraints import (
     require_keys,
 )
 from marketloom.operators.dedupe import greatest_per_key, set_aside
-from marketloom.operators.keys import lookup_join
+from marketloom.operators.keys import Lookup
 from marketloom.operators.overlap import overlap_roots
 from marketloom.operators.ranking import exact_medians, number_rows
 from marketloom.operators.time_band import compare_in_band
@@ -74,12 +74,12 @@ def test_constraints(spark):
 def test_salted_join_equals_the_plain_one(spark, no_broadcasts, how):
     rows = spark.range(600).selectExpr("IF(id < 200, 0, nullif(id DIV 7, 30)) AS k", "id DIV 50 v")
     lookup = spark.range(100).selectExpr("id DIV 2 AS k", "id AS w")
-    assert rows_of(lookup_join(rows, lookup, ["k"], how)) == rows_of(rows.join(lookup, "k", how))
+    assert rows_of(Lookup(lookup).join(rows, ["k"], how)) == rows_of(rows.join(lookup, "k", how))
 
 
 def test_salted_join_spreads_identical_copies(spark, no_broadcasts, many_partitions):
     copies = spark.range(0, 6400, numPartitions=32).selectExpr("id DIV 6400 AS k")
-    joined = lookup_join(copies, spark.range(5).toDF("k"), ["k"])
+    joined = Lookup(spark.range(5).toDF("k")).join(copies, ["k"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6400 and max(sizes) < 3200
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom.operators.keys import Lookup
 from marketloom.schemas import BIGINT, DATE, DOUBLE, TEXT, struct
 from marketloom.sources.formats import CSV
 from marketloom.sources.inputs import literal_rows
@@ -30,7 +31,7 @@ def test_absent_table_is_an_error_until_created(spark, tmp_path):
 def test_replacing_keys_rewrites_only_their_buckets(spark, table):
     before, snapshot = set(table.locations()), table.read()
     keys = literal_rows(spark, [("key 1",), ("key 2",)], struct(k=TEXT))
-    table.replace_keys(keys, literal_rows(spark, [("key 1", 7)] * 2, SCHEMA))
+    table.replace_keys(Lookup(keys), literal_rows(spark, [("key 1", 7)] * 2, SCHEMA))
     assert_rows(table.read(), [START[0], ("key 1", 7), ("key 1", 7), *START[3:]])
     assert len(before & set(table.locations())) >= 2
     assert_rows(snapshot, START)

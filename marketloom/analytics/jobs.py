@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.analytics import macro, market, risk, rollup, structure, vendors, vintages
-from marketloom.quality.integrity import report_absent
+from marketloom.operators.constraints import report_absent
+from marketloom.operators.timeseries import pivot_entities
 from marketloom.session import output_folder
 from marketloom.sources.feeds import FRED, PRICE_FEEDS, YAHOO, Feed, by_source, read_raw
 from marketloom.sources.inputs import first_entries, read_input
@@ -24,7 +25,8 @@ def pivot_prices(
     spark: SparkSession, data_dir: str, symbols: Sequence[str] = (BENCHMARK, VOLATILITY_INDEX)
 ) -> DataFrame:
     """Lay the symbols' daily prices side by side, in date order."""
-    return market.price_columns(_prices(spark, data_dir), symbols).orderBy("full_date")
+    prices = _prices(spark, data_dir).withColumnRenamed(YAHOO.date, "full_date")
+    return pivot_entities(prices, "full_date", "symbol", "price", symbols).orderBy("full_date")
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +101,9 @@ def pivot_macro(
     spark: SparkSession, data_dir: str, series: Sequence[str] = MODEL_SERIES
 ) -> DataFrame:
     """Lay the series' values side by side in date order, and warn about any that has none."""
-    values = _values(spark, data_dir)
+    values = _values(spark, data_dir).withColumnRenamed(FRED.date, "full_date")
     report_absent(values, "series_id", series)
-    return macro.series_columns(values, series).orderBy("full_date")
+    return pivot_entities(values, "full_date", "series_id", "value", series).orderBy("full_date")
 
 
 def macro_monthly_filled(spark: SparkSession, data_dir: str) -> DataFrame:

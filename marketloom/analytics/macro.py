@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import shift_month_end
 from marketloom.functions.numbers import correlation, log_growth
+from marketloom.functions.text import slug
 from marketloom.operators.timeseries import fill_months, month_range, pivot_cells
 from marketloom.universe import MODEL_SERIES, RATE_SERIES
 
@@ -21,14 +22,6 @@ def by_month() -> WindowSpec:
     return Window.partitionBy("series_id").orderBy("month_end")
 
 
-def series_columns(values: DataFrame, series: Sequence[str] = MODEL_SERIES) -> DataFrame:
-    """A column per series, named by its id in lower case, on the dates that any of them has."""
-    chosen = values.where(F.col("series_id").isin(list(series)))
-    cells = {name.lower(): (F.col("series_id") == name, "value") for name in series}
-    dated = chosen.withColumnRenamed("observation_date", "full_date")
-    return pivot_cells(dated, ["full_date"], cells)
-
-
 def monthly_levels(values: DataFrame) -> DataFrame:
     """Each series' newest value at every month end, carried on to the last month of any series."""
     reported = values.groupBy("series_id", F.last_day("observation_date").alias("month_end")).agg(
@@ -59,13 +52,12 @@ def lagged_predictors(values: DataFrame) -> DataFrame:
 
     The lag stands in for publication delay: a month's figure is not known within that month.
     """
-    return monthly_predictors(
-        values, F.col("observation_date"), ["observation_date", "value"], lag_months=1
-    )
+    precedence = ["observation_date", "value"]
+    return monthly_predictors(values, "observation_date", precedence, lag_months=1)
 
 
 def monthly_predictors(
-    rows: DataFrame, counts_from: Column, precedence: Sequence[str], lag_months: int
+    rows: DataFrame, counts_from: str, precedence: Sequence[str], lag_months: int
 ) -> DataFrame:
     """One row per month, with `lag_level_<id>` and `lag_change_<id>` for each model series.
 
@@ -73,9 +65,9 @@ def monthly_predictors(
     `counts_from` date has come. The months span all rows, of model series or not.
     """
     months = month_range(rows, counts_from)
-    grid = months.withColumn("series_id", F.explode(F.lit(list(MODEL_SERIES))))
+    grid = months.selectExpr("month_end", f"explode(array{MODEL_SERIES!r}) AS series_id")
     arrivals = (
-        rows.where(F.col("series_id").isin(list(MODEL_SERIES)))
+        rows.where(f"series_id IN {MODEL_SERIES!r}")
         .groupBy("series_id", F.last_day(counts_from).alias("month_end"))
         .agg(F.max(F.struct(*precedence)).alias("newest"))
     )
@@ -83,14 +75,13 @@ def monthly_predictors(
         "carried", F.max("newest").over(by_month())["value"]
     )
     level, previous = (F.lag("carried", lag_months + n).over(by_month()) for n in (0, 1))
-    is_rate = F.col("series_id").isin(list(RATE_SERIES))
+    is_rate = F.expr(f"series_id IN {RATE_SERIES!r}")
     change = F.when(is_rate, level - previous).otherwise(log_growth(level, previous))
     long = levels.withColumns({"level": level.cast("double"), "change": change})
-    is_series = {name.lower(): F.col("series_id") == name for name in MODEL_SERIES}
     cells = {
-        f"lag_{measure}_{name}": (match, measure)
+        f"lag_{measure}_{slug(name)}": (f"series_id = '{name}'", measure)
         for measure in ("level", "change")
-        for name, match in is_series.items()
+        for name in MODEL_SERIES
     }
     return pivot_cells(long, ["month_end"], cells)
 

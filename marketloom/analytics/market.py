@@ -8,14 +8,14 @@ a single symbol is small enough to broadcast.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import simple_return
-from marketloom.operators.timeseries import attach_latest, fill_months, pivot_cells
+from marketloom.functions.text import slug
+from marketloom.operators.timeseries import attach_latest, fill_months
 from marketloom.sources.feeds import YAHOO
 from marketloom.universe import TRADING_DAYS_PER_MONTH, VOLATILITY_INDEX
 
@@ -38,16 +38,6 @@ def closing_prices(raw: DataFrame) -> DataFrame:
     return YAHOO.current_measures(raw).withColumnRenamed("adjusted_close", "price")
 
 
-def price_columns(prices: DataFrame, symbols: Sequence[str]) -> DataFrame:
-    """A column per symbol on the symbols' joint calendar. '^VIX' becomes the column `vix`."""
-    names = {re.sub(r"\W+", "_", symbol).strip("_").lower(): symbol for symbol in symbols}
-    if len(names) < len(set(symbols)):
-        raise ValueError(f"some of these symbols would share a column name: {list(symbols)}")
-    chosen = prices.where(F.col("symbol").isin(list(symbols)))
-    cells = {name: (F.col("symbol") == symbol, "price") for name, symbol in names.items()}
-    return pivot_cells(chosen.withColumnRenamed("price_date", "full_date"), ["full_date"], cells)
-
-
 def with_daily_returns(prices: DataFrame, index: str = VOLATILITY_INDEX) -> DataFrame:
     """Add `daily_return`, on the calendar that each symbol shares with the volatility index.
 
@@ -57,8 +47,8 @@ def with_daily_returns(prices: DataFrame, index: str = VOLATILITY_INDEX) -> Data
     sessions = prices.where(F.col("symbol") == index).selectExpr(
         "symbol AS timeline", "date_add(price_date, 1) AS since", "price_date AS value"
     )
-    dated = attach_latest(prices, "price_date", sessions, {"last_session": index})
-    missed_a_session = F.col("last_session") > F.lag("price_date").over(by_day())
+    dated = attach_latest(prices, "price_date", sessions, [index])
+    missed_a_session = F.col(slug(index)) > F.lag("price_date").over(by_day())
     previous = F.when(missed_a_session, None).otherwise(F.lag("price").over(by_day()))
     daily_return = simple_return(F.col("price"), previous).alias("daily_return")
     return dated.select("symbol", "price_date", "price", daily_return)

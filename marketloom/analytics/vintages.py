@@ -80,8 +80,7 @@ def known_at_month_ends(observations: DataFrame) -> DataFrame:
 
 def known_predictors(observations: DataFrame) -> DataFrame:
     """The macro predictors as they stood at each month end, which makes a further lag needless."""
-    arrival = F.to_date("ingested_at")
-    return monthly_predictors(observations.dropna(), arrival, KNOWN_PRECEDENCE, lag_months=0)
+    return monthly_predictors(observations.dropna(), "ingested_at", KNOWN_PRECEDENCE, lag_months=0)
 
 
 def with_known_values(
@@ -92,7 +91,7 @@ def with_known_values(
     timelines = _newest_known(chosen, F.date_add("ingested_at", 1)).selectExpr(
         "series_id AS timeline", "since", "known.value"
     )
-    return attach_latest(prices, "price_date", timelines, {name.lower(): name for name in series})
+    return attach_latest(prices, "price_date", timelines, series)
 
 
 def _newest_known(complete: DataFrame, since: Column) -> DataFrame:

@@ -1,19 +1,22 @@
-"""Calendar arithmetic. None of it goes through a timestamp, so the time zone never matters."""
+"""Calendar arithmetic on named columns.
+
+None of it goes through a timestamp, so the session's time zone never matters.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def date_key(date: Column | str) -> Column:
+def date_key(date: str) -> Column:
     """The date as the number YYYYMMDD."""
-    return F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)
+    return F.expr(f"year({date}) * 10000 + month({date}) * 100 + day({date})")
 
 
-def month_number(date: Column | str) -> Column:
+def month_number(date: str) -> Column:
     """A number that grows by one with every calendar month."""
-    return F.year(date) * 12 + F.month(date) - 1
+    return F.expr(f"year({date}) * 12 + month({date}) - 1")
 
 
-def shift_month_end(date: Column | str, months: Column | str | int) -> Column:
+def shift_month_end(date: str, months: str | int) -> Column:
     """The last day of the month that lies `months` after the date's own."""
-    return F.last_day(F.add_months(date, months))
+    return F.expr(f"last_day(add_months({date}, {months}))")

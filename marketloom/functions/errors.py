@@ -20,11 +20,6 @@ def mae(actual: str = "actual_return", predicted: str = "prediction") -> Column:
     return F.avg(F.abs(F.col(predicted) - F.col(actual))).alias("mae")
 
 
-def bias(actual: str = "actual_return", predicted: str = "prediction") -> Column:
-    """Mean error; positive when forecasts run high."""
-    return F.avg(F.col(predicted) - F.col(actual)).alias("bias")
-
-
 def r2(actual: str = "actual_return", predicted: str = "prediction") -> Column:
     """Out-of-sample R-squared, which is negative for a model worse than the mean of the actuals.
 

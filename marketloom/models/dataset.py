@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from marketloom.analytics.macro import lagged_predictors
 from marketloom.analytics.market import closing_prices, listed_assets, market_predictors
 from marketloom.models.design import FEATURES, TARGET
+from marketloom.operators.constraints import report_absent
 from marketloom.plans.stars import read_macro_history, read_market_history
 from marketloom.plans.warehouse import Warehouse
-from marketloom.quality.integrity import report_absent
 from marketloom.sources.feeds import FRED, YAHOO
 from marketloom.sources.inputs import read_input
 from marketloom.universe import MODEL_SERIES, VOLATILITY_INDEX

@@ -1,12 +1,11 @@
 """The study's features, feature sets and model names."""
 
-import re
-
+from marketloom.functions.text import slug
 from marketloom.universe import MODEL_SERIES
 
 MARKET_FEATURES = ("asset_return", "asset_volatility", "vix")
-LEVEL_FEATURES = tuple(f"lag_level_{name.lower()}" for name in MODEL_SERIES)
-CHANGE_FEATURES = tuple(f"lag_change_{name.lower()}" for name in MODEL_SERIES)
+LEVEL_FEATURES = tuple(f"lag_level_{slug(name)}" for name in MODEL_SERIES)
+CHANGE_FEATURES = tuple(f"lag_change_{slug(name)}" for name in MODEL_SERIES)
 FEATURES = (*MARKET_FEATURES, *LEVEL_FEATURES, *CHANGE_FEATURES)
 TARGET = "target_next_month_return"
 
@@ -29,4 +28,4 @@ def feature_positions(specification: str) -> list[int]:
 
 def prediction_column(specification: str, model: str) -> str:
     """A name such as `changes_growth_ridge_prediction`."""
-    return "_".join([*re.findall(r"\w+", specification.lower()), MODELS[model], "prediction"])
+    return f"{slug(specification)}_{MODELS[model]}_prediction"

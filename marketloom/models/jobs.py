@@ -8,7 +8,6 @@ and else from seeded random weights.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketloom.analytics.vintages import known_predictors
 from marketloom.functions.errors import mae, r2, rmse

@@ -69,8 +69,8 @@ def fit(samples: DataFrame, start: Weights, steps: int = perceptron.STEPS) -> Da
 
     @F.arrow_udf(_FIT)
     def train(specification: pa.Array, z: pa.Array, returns: pa.Array) -> pa.Array:
-        names = specification.to_pylist()
-        fits = list(zip(map(start.get, names), _inputs(names, z), split_lists(returns), strict=True))
+        names, targets = specification.to_pylist(), split_lists(returns)
+        fits = list(zip(map(start.get, names), _inputs(names, z), targets, strict=True))
         weights, losses = [None] * len(fits), np.empty((2, len(fits)))
         for length, stack in _stacks([x.shape for _, x, _ in fits]):
             trained, losses[:, stack] = _train_together([fits[i] for i in stack], length, steps)

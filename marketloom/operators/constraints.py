@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class KeyAudit:
@@ -68,3 +71,12 @@ def require_filled(rows: DataFrame, columns: Sequence[str]) -> None:
     nulls = rows.selectExpr(*[f"count_if({name} IS NULL) AS {name}" for name in columns]).first()
     if any(nulls):
         raise ConstraintError(f"the batch has nulls in required columns: {nulls.asDict()}")
+
+
+def report_absent(rows: DataFrame, column: str, expected: Sequence[str]) -> list[str]:
+    """Warn about, and return, the expected symbols or series that have no row."""
+    present = rows.where(F.col(column).isin(list(expected))).select(column).distinct().collect()
+    absent = [name for name in expected if (name,) not in present]
+    if absent:
+        log.warning("no data for %s: %s", column, ", ".join(absent))
+    return absent

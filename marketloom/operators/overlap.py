@@ -109,7 +109,7 @@ def _still_contested(profiles: DataFrame, roots: DataFrame) -> DataFrame:
     Any pair from two families includes someone outside the token's largest family, so only these
     outsiders ever need to be anchors.
     """
-    holdings = profiles.join(roots.withColumnRenamed("node", "member"), "member", "left").selectExpr(
+    holdings = profiles.join(roots.toDF("member", "root"), "member", "left").selectExpr(
         "member", "coalesce(root, member) AS family", "explode(tokens) AS token"
     )
     tokens = (

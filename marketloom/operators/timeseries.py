@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_number, shift_month_end
+from marketloom.functions.text import column_names, quoted
 
 
-def month_range(rows: DataFrame, date: Column | str) -> DataFrame:
+def month_range(rows: DataFrame, date: str) -> DataFrame:
     """Every `month_end` from the month of the earliest date to that of the latest."""
-    bounds = rows.agg(F.min(date).alias("earliest"), F.max(date).alias("latest"))
-    steps = F.sequence(F.lit(0), month_number("latest") - month_number("earliest"))
-    return bounds.select("earliest", F.explode(steps).alias("step")).select(
-        shift_month_end("earliest", "step").alias("month_end")
+    return (
+        rows.selectExpr(f"min({date}) AS earliest", f"max({date}) AS latest")
+        .withColumn("months", month_number("latest") - month_number("earliest"))
+        .selectExpr("earliest", "explode(sequence(0, months)) AS step")
+        .select(shift_month_end("earliest", "step").alias("month_end"))
     )
 
 
@@ -25,51 +27,55 @@ def fill_months(monthly: DataFrame, entity: str, until: Column | None = None) ->
     Repeats have `filled` set. An entity ends with its last row, or goes on to the month of
     `until`. Each row produces the months that follow it, so no join to a calendar is needed.
     """
-    this_month = month_number("month_end")
-    next_month = F.lead(this_month).over(Window.partitionBy(entity).orderBy("month_end"))
-    last_month = this_month if until is None else month_number(until)
+    before_next = f"add_months(lead(month_end) OVER (PARTITION BY {entity} ORDER BY month_end), -1)"
     return (
-        monthly.withColumn("repeats", F.coalesce(next_month - 1, last_month) - this_month)
-        .withColumn("step", F.expr("explode(sequence(0, repeats))"))
-        .withColumns(
-            {"month_end": shift_month_end("month_end", "step"), "filled": F.expr("step > 0")}
-        )
-        .drop("repeats", "step")
+        monthly.withColumn("until", F.col("month_end") if until is None else until)
+        .withColumn("until", F.expr(f"coalesce({before_next}, until)"))
+        .withColumn("repeats", month_number("until") - month_number("month_end"))
+        .selectExpr("*", "explode(sequence(0, repeats)) AS step")
+        .withColumn("month_end", shift_month_end("month_end", "step"))
+        .selectExpr("* EXCEPT (until, repeats, step)", "step > 0 AS filled")
     )
 
 
 def pivot_cells(
-    rows: DataFrame, keys: Sequence[str], cells: Mapping[str, tuple[Column, str]]
+    rows: DataFrame, keys: Sequence[str], cells: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
-    """One row per key, and per cell a column with the value of the row that meets its condition.
+    """One row per key, and per cell a column with the greatest value that meets its condition.
 
-    `cells` maps a column name to (condition, value column). This takes one shuffle, where
-    `DataFrame.pivot` takes two.
+    `cells` maps a column name to a SQL condition and a value column. This takes one shuffle,
+    where `DataFrame.pivot` takes two.
     """
-    return rows.groupBy(*keys).agg(
-        *[F.max(F.when(match, F.col(value))).alias(name) for name, (match, value) in cells.items()]
-    )
+    cell = "max({2}) FILTER (WHERE {1}) AS `{0}`".format
+    return rows.groupBy(*keys).agg(*[F.expr(cell(name, *rule)) for name, rule in cells.items()])
+
+
+def pivot_entities(
+    rows: DataFrame, date: str, entity: str, value: str, names: Sequence[str]
+) -> DataFrame:
+    """A column per named entity, on the dates that any of them has. Nothing is filled in."""
+    columns = column_names(names).items()
+    cells = {column: (f"{entity} = {quoted(name)}", value) for column, name in columns}
+    return pivot_cells(rows.where(F.col(entity).isin(list(names))), [date], cells)
 
 
 def attach_latest(
-    rows: DataFrame, date: str, timelines: DataFrame, columns: Mapping[str, str]
+    rows: DataFrame, date: str, timelines: DataFrame, names: Sequence[str]
 ) -> DataFrame:
-    """As-of join: give each row the values that were in force on its date.
+    """As-of join: give each row the value of each named timeline that was in force on its date.
 
     `timelines` has one row per `timeline` and `since` date, with a `value` that holds until the
-    next. `columns` maps each new column to its timeline. The timelines are unrolled to one row
-    per calendar day, a table whose size does not depend on `rows`, so it is broadcast and `rows`
-    is not shuffled.
+    next. They are unrolled to one row per calendar day, a table whose size does not depend on
+    `rows`, so it is broadcast and `rows` is not shuffled.
     """
-    last_change = timelines.agg(F.max("since")).scalar()
-    next_change = F.lead("since").over(Window.partitionBy("timeline").orderBy("since"))
+    last_change = timelines.selectExpr("max(since)").scalar()
+    before_next = F.expr("date_sub(lead(since) OVER (PARTITION BY timeline ORDER BY since), 1)")
     days = (
-        timelines.withColumn("until", F.coalesce(F.date_sub(next_change, 1), last_change))
+        timelines.withColumn("until", F.coalesce(before_next, last_change))
         .selectExpr("*", "explode(sequence(0, datediff(until, since))) AS step")
         .selectExpr("timeline", "value", "date_add(since, step) AS lookup_day")
     )
-    cells = {name: (F.col("timeline") == timeline, "value") for name, timeline in columns.items()}
-    lookup = pivot_cells(days, ["lookup_day"], cells)
+    lookup = pivot_entities(days, "lookup_day", "timeline", "value", names)
     return (
         rows.withColumn("lookup_day", F.least(date, last_change))
         .join(F.broadcast(lookup), "lookup_day", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,13 @@ from marketloom.functions.dates import date_key
 from marketloom.operators.constraints import require_filled
 from marketloom.operators.ranking import number_rows
 from marketloom.plans.warehouse import Warehouse
+from marketloom.session import in_parallel
 from marketloom.sources.feeds import PerFeed, by_source
 from marketloom.sources.inputs import first_entries
 
+# Both stars extend the date dimension, and may be loaded side by side.
+_one_date_writer = threading.Lock()
+
 
 @dataclass(frozen=True)
 class ListedDimension:
@@ -66,7 +71,8 @@ def calendar_rows(dates: DataFrame) -> DataFrame:
 def add_dates(warehouse: Warehouse, dates: DataFrame) -> DataFrame:
     """Store the dates that the date dimension lacks, and return the dimension."""
     table = warehouse.table("curated.dim_date")
-    return table.insert_absent(calendar_rows(dates), "date_key").read()
+    with _one_date_writer:
+        return table.insert_absent(calendar_rows(dates), "date_key").read()
 
 
 def add_members(warehouse: Warehouse, dimension: ListedDimension, listings: DataFrame) -> DataFrame:
@@ -80,8 +86,11 @@ def add_members(warehouse: Warehouse, dimension: ListedDimension, listings: Data
     unknown = first_entries(listings, dimension.natural_key).join(
         stored, dimension.natural_key, "left_anti"
     )
-    numbered = number_rows(unknown, ["listing_id", dimension.natural_key])
-    require_filled(numbered, dimension.required)
+    numbered, _ = in_parallel(
+        warehouse.spark,
+        lambda: number_rows(unknown, ["listing_id", dimension.natural_key]),
+        lambda: require_filled(unknown, dimension.required),
+    )
     last_key = F.coalesce(stored.agg(F.max(dimension.surrogate_key)).scalar(), F.lit(0))
     keyed = numbered.withColumn(dimension.surrogate_key, last_key + F.col("row_no"))
     return table.append(keyed).read()

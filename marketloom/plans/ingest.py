@@ -21,15 +21,8 @@ from marketloom.sources.feeds import REQUEST_PRECEDENCE, Feed
 def decode_once(feed: Feed, responses: DataFrame) -> DataFrame:
     """Decode responses for several readers. Only rejected ones keep their original content."""
     decoded = feed.decode(spread(responses))
-    rejected = F.isnotnull("reason")
-    return materialize(
-        decoded.withColumns(
-            {
-                feed.payload: F.when(rejected, F.col(feed.payload)),
-                "rows": F.when(~rejected, F.col("rows")),
-            }
-        )
-    )
+    kept_content = F.when(F.isnotnull("reason"), F.col(feed.payload))
+    return materialize(decoded.withColumn(feed.payload, kept_content))
 
 
 def rejected_responses(decoded: DataFrame) -> DataFrame:
@@ -49,8 +42,11 @@ def latest_responses(feed: Feed, decoded: DataFrame) -> DataFrame:
 
 def raw_rows(feed: Feed, responses: DataFrame) -> DataFrame:
     """The raw rows of good responses, with their `request_id` and `position` in it."""
-    return responses.selectExpr("*", "posexplode(rows) AS (position, row)").selectExpr(
-        "request_id", "position", feed.entity, "row.*", "requested_at AS ingested_at"
+    # An inner explode would add a test for empty arrays, which decodes each response again.
+    return (
+        responses.selectExpr("*", "posexplode_outer(rows) AS (position, row)")
+        .where("position IS NOT NULL")
+        .selectExpr("request_id", "position", feed.entity, "row.*", "requested_at AS ingested_at")
     )
 
 
@@ -69,6 +65,16 @@ def count_loads(feed: Feed, decoded: DataFrame) -> DataFrame:
     )
 
 
+def count_outcomes(feed: Feed, decoded: DataFrame) -> DataFrame:
+    """Per `outcome`, which is 'good' or a reason for rejection: how often and when it occurred."""
+    return decoded.groupBy(F.expr("coalesce(reason, 'good') AS outcome")).agg(
+        F.expr("count(*) AS responses"),
+        F.expr(f"count(DISTINCT {feed.entity}) AS entities"),
+        F.expr("min(requested_at) AS first_requested_at"),
+        F.expr("max(requested_at) AS last_requested_at"),
+    )
+
+
 def ingest(
     warehouse: Warehouse, feed: Feed, responses: DataFrame, entities: Sequence[str] | None = None
 ) -> DataFrame:

@@ -45,6 +45,21 @@ _STAGING_OFFERS = schemas.struct(
 )
 
 
+def fred_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the observations in every good macro response, without loading them."""
+    return _landed_rows(spark, data_dir, FRED)
+
+
+def tiingo_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the prices in every good Tiingo response, without loading them."""
+    return _landed_rows(spark, data_dir, TIINGO)
+
+
+def yahoo_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the bars of every good Yahoo download as raw price rows, without loading them."""
+    return _landed_rows(spark, data_dir, YAHOO)
+
+
 def ingest_fred(
     spark: SparkSession,
     data_dir: str,
@@ -77,8 +92,13 @@ def ingest_yahoo(
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count requests, rejections and loadable rows per symbol or series, so empty loads show."""
-    landed = {feed: spread(read_input(spark, data_dir, feed.landed_table)) for feed in FEEDS}
-    return by_source(landed, lambda feed, rows: ingest.count_loads(feed, feed.decode(rows)))
+    return by_source({feed: _decoded(spark, data_dir, feed) for feed in FEEDS}, ingest.count_loads)
+
+
+def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each vendor's responses by outcome, which tells an outage from a changed format."""
+    decoded = {feed: _decoded(spark, data_dir, feed) for feed in FEEDS}
+    return by_source(decoded, ingest.count_outcomes)
 
 
 def load_staging_market(
@@ -90,6 +110,11 @@ def load_staging_market(
     return warehouse.read("staging.market_prices")
 
 
+def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the raw prices that do not reach staging, with the reason and their number of copies."""
+    return staging.unstaged_prices(read_raw(spark, data_dir, PRICE_FEEDS))
+
+
 def strict_staging_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -164,8 +189,11 @@ def macro_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build both stars, and store and return the report of the four checks on them."""
     warehouse = _warehouse(spark, output_dir)
-    _curate_market(warehouse, data_dir)
-    _curate_macro(warehouse, data_dir)
+    in_parallel(
+        spark,
+        lambda: _curate_market(warehouse, data_dir),
+        lambda: _curate_macro(warehouse, data_dir),
+    )
     return run_quality_gate(warehouse)
 
 
@@ -262,6 +290,14 @@ def _announce(result: RefreshResult) -> None:
         log.error("run %d failed its quality checks; see the table reports.quality", result.run_id)
 
 
+def _decoded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return feed.decode(spread(read_input(spark, data_dir, feed.landed_table)))
+
+
+def _landed_rows(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return ingest.raw_rows(feed, _decoded(spark, data_dir, feed)).drop("position")
+
+
 def _ingest_feed(
     warehouse: Warehouse, data_dir: str, feed: Feed, entities: Sequence[str] | None
 ) -> DataFrame:

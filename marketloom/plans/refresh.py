@@ -114,7 +114,6 @@ QUALITY = Load(
     run=_check_quality,
 )
 
-# The stars share the date dimension, so they load one after the other.
 REBUILD = (STAGING, MARKET_STAR, MACRO_STAR, QUALITY)
 
 

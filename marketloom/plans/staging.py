@@ -25,6 +25,11 @@ def staged_prices(raw: PerFeed) -> DataFrame:
     return by_source(raw, Feed.current_rows).drop("ingested_at")
 
 
+def unstaged_prices(raw: PerFeed) -> DataFrame:
+    """All other raw rows: those without a key, and superseded ones."""
+    return by_source(raw, lambda feed, rows: set_aside(rows, feed.key, feed.precedence))
+
+
 def offer_to_staging(warehouse: Warehouse, batch: DataFrame) -> KeyAudit:
     """Replace staging by the batch if its keys are filled and unique; otherwise change nothing."""
     audits = []
@@ -40,9 +45,8 @@ def offer_to_staging(warehouse: Warehouse, batch: DataFrame) -> KeyAudit:
 
 def load_staging(warehouse: Warehouse, raw: PerFeed) -> None:
     """Rebuild staging in full. Rows without a key and superseded ones go to quarantine."""
-    unused = by_source(raw, lambda feed, rows: set_aside(rows, feed.key, feed.precedence))
     in_parallel(
         warehouse.spark,
         lambda: require_passed(offer_to_staging(warehouse, staged_prices(raw))),
-        lambda: warehouse.table("quarantine.market_prices").replace(unused),
+        lambda: warehouse.table("quarantine.market_prices").replace(unstaged_prices(raw)),
     )

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.sources.feeds import Feed
 
-log = logging.getLogger(__name__)
-
 
 def null_counts(feed: Feed, raw: DataFrame) -> DataFrame:
     """The nulls in each column of a raw table. Only those in its key fail."""
@@ -61,12 +56,3 @@ def unlisted_entities(feed: Feed, raw: DataFrame, listings: DataFrame) -> DataFr
             F.max(feed.date).alias("last_date"),
         )
     )
-
-
-def report_absent(rows: DataFrame, column: str, expected: Sequence[str]) -> list[str]:
-    """Warn about, and return, the expected symbols or series that have no row."""
-    present = rows.where(F.col(column).isin(list(expected))).select(column).distinct().collect()
-    absent = [name for name in expected if (name,) not in present]
-    if absent:
-        log.warning("no data for %s: %s", column, ", ".join(absent))
-    return absent

@@ -40,7 +40,7 @@ def comparison_table(metrics: DataFrame, contest: Sequence[str] = CONTEST) -> Da
         "*", F.posexplode(F.lit(list(SPECIFICATIONS))).alias("slot", "specification")
     )
     cells = {
-        f"{short}_{measure}": (F.expr(f"entered = specification AND model = '{model}'"), measure)
+        f"{short}_{measure}": (f"entered = specification AND model = '{model}'", measure)
         for measure in ("rmse", "r2")
         for model, short in MODELS.items()
     }

@@ -44,10 +44,10 @@ def prediction_columns(forecasts: DataFrame, contest: Sequence[str] = CONTEST) -
     standard = forecasts.where(
         F.col("specification").isin(list(SPECIFICATIONS)) & F.col("model").isin(list(MODELS))
     )
-    cells = {"actual_return": (F.lit(True), "actual_return")}
+    cells = {"actual_return": ("true", "actual_return")}
     for specification in SPECIFICATIONS:
         for model in MODELS:
-            is_entrant = F.expr(f"specification = '{specification}' AND model = '{model}'")
+            is_entrant = f"specification = '{specification}' AND model = '{model}'"
             cells[prediction_column(specification, model)] = (is_entrant, "prediction")
     return pivot_cells(standard.withColumnRenamed("month_end", "date"), [*contest, "date"], cells)
 
@@ -94,7 +94,7 @@ def difference_test(forecasts: DataFrame) -> DataFrame:
     This is the Diebold-Mariano test for one-step forecasts. A positive gap favours ridge.
     """
     losses = forecasts.withColumn("loss", squared_error())
-    cells = {MODELS[model]: (F.col("model") == model, "loss") for model in (NETWORK, RIDGE)}
+    cells = {short: (f"model = '{model}'", "loss") for model, short in MODELS.items()}
     gap = F.col(MODELS[NETWORK]) - F.col(MODELS[RIDGE])
     n, mean, spread = F.count("*"), F.avg(gap), F.stddev_samp(gap)
     t_statistic = F.when(spread >= _TIED_ERROR, mean * F.sqrt(n) / spread)

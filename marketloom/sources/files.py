@@ -35,10 +35,6 @@ class Folder:
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._child(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
-    def create_folder(self, name: str) -> None:
-        """Make a subfolder if it is absent."""
-        self._fs.mkdirs(self._child(name))
-
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._fs.open(self._child(name))

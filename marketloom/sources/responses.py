@@ -1,7 +1,7 @@
 """Decoding of landed vendor responses.
 
-Each decoder keeps one row per request and adds two columns: `rows`, the array of raw rows that the
-response holds, and `reason`, which says why it is rejected and is null if it is good. A response
+Each decoder keeps one row per request and adds two columns, of which one is null: `rows`, the array
+of raw rows in a good response, and `reason`, which says why a response is rejected. A response
 stands for a whole history, so one faulty element rejects all of it: loading the rest would erase
 stored rows unnoticed.
 
@@ -147,11 +147,8 @@ def _decode(
             f"zip_with(elements, typed, (sent, row) -> CASE {cases} END) AS faults",
             f"zip_with(elements, typed, (sent, row) -> IF({wanted}, row, NULL)) AS kept",
         )
-        .selectExpr(
-            "* EXCEPT (fault, faults, kept)",
-            "coalesce(fault, array_min(faults)) AS reason",
-            "array_compact(kept) AS rows",
-        )
+        .selectExpr("* EXCEPT (fault, faults)", "coalesce(fault, array_min(faults)) AS reason")
+        .selectExpr("* EXCEPT (kept)", "IF(reason IS NULL, array_compact(kept), NULL) AS rows")
     )
 
 

@@ -11,6 +11,7 @@ Readers see the newest version, and nothing is ever deleted. A table has one wri
 
 from __future__ import annotations
 
+import logging
 import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -25,6 +26,8 @@ from marketloom.operators.keys import Lookup
 from marketloom.sources.files import Folder
 from marketloom.sources.formats import PARQUET, FileFormat
 
+log = logging.getLogger(__name__)
+
 Check = Callable[[DataFrame], Any]
 
 
@@ -198,7 +201,9 @@ class Table:
         )
         if self._bucket_by:
             # Unlike repartitioning, rebalancing splits a hot bucket and joins small ones.
-            rows = rows.select("*", self._bucket(base)).hint("rebalance", 8 * base.buckets, "bucket")
+            # Spare partitions make it rare for two buckets to hash to the same one.
+            partitions = 8 * base.buckets
+            rows = rows.select("*", self._bucket(base)).hint("rebalance", partitions, "bucket")
         written = Observation()
         self._format.write(
             rows.observe(written, F.count("*").alias("rows")),
@@ -217,7 +222,9 @@ class Table:
 
 def publish(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
     """Store a result in place of the earlier one, and return it as read back."""
-    return Table(rows.sparkSession, path, rows.schema, file_format=file_format).replace(rows).read()
+    table = Table(rows.sparkSession, path, rows.schema, file_format=file_format).replace(rows)
+    log.info("stored %s as %s", path, ", ".join(table.locations()) or "an empty table")
+    return table.read()
 
 
 def read_published(

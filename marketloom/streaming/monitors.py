@@ -12,7 +12,18 @@ from marketloom.analytics.vendors import MATCH_PARTS
 from marketloom.operators.keys import Lookup
 from marketloom.operators.time_band import compare_in_band
 from marketloom.reports.forecasts import ENTRANT, current_forecasts
-from marketloom.schemas import AMOUNT, BIGINT, BOOLEAN, DATE, DOUBLE, INT, STAMP, TEXT, extend, struct
+from marketloom.schemas import (
+    AMOUNT,
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    INT,
+    STAMP,
+    TEXT,
+    extend,
+    struct,
+)
 from marketloom.session import materialize
 from marketloom.sources.feeds import PRICE_FEEDS, YAHOO, by_source
 from marketloom.sources.tables import Table
@@ -80,8 +91,15 @@ class QualityCounts(StreamJob):
     output_mode = "update"
 
     def target(self) -> Table:
-        counts = ("row_count", "null_key_rows", "not_positive_rows", "late_rows")
-        schema = struct(source=TEXT, load_date=DATE, **dict.fromkeys(counts, BIGINT), passed=BOOLEAN)
+        schema = struct(
+            source=TEXT,
+            load_date=DATE,
+            row_count=BIGINT,
+            null_key_rows=BIGINT,
+            not_positive_rows=BIGINT,
+            late_rows=BIGINT,
+            passed=BOOLEAN,
+        )
         return self.table("daily_counts", schema)
 
     def prepare(self, *prices: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(schemas.INPUTS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(location)
+        return reader.parquet(location, recursiveFileLookup=True)
 
     def _launch(self, streams: Sequence[DataFrame], trigger: Mapping) -> StreamingQuery:
         writer = (

@@ -44,7 +44,8 @@ def tiingo_body(*days):
 def odd_tables() -> dict[str, list[tuple]]:
     """Rows to add to each input table."""
     rng = random.Random(7)
-    symbols = ["NOISY", "SHORT", "FROZEN", "TWO", "THREE", "FOUR", "NEW", "EMPTIED", *LOOKALIKES[2:]]
+    symbols = ["NOISY", "SHORT", "FROZEN", "TWO", "THREE", "FOUR", "NEW", "EMPTIED"]
+    symbols += LOOKALIKES[2:]
     return {
         "yahoo_prices": _clashing_prices(rng) + _shaped_prices(rng) + _renamed_prices(),
         "tiingo_prices": _clashing_prices(rng) + _second_vendor_prices(),
@@ -53,20 +54,24 @@ def odd_tables() -> dict[str, list[tuple]]:
         "tiingo_payloads": _tiingo_payloads(),
         "fred_payloads": _fred_payloads(),
         "asset_listings": [
-            (number * (-1) ** number, symbol, rng.choice([None, 'A, "B"']), rng.choice([None, "ETF"]))
-            for number, symbol in enumerate(symbols * 2)
+            (n * (-1) ** n, symbol, rng.choice([None, 'A, "B"']), rng.choice([None, "ETF"]))
+            for n, symbol in enumerate(symbols * 2)
         ],
         "series_listings": [
             (number, series, "Name", "Category", rng.choice(["Annual", "Quarterly", "annual"]))
             for number, series in enumerate([*LOOKALIKES[1:], "UNSEEN", "FLAT"] * 2)
         ],
         "forecast_log": _forecasts(rng),
-        "network_weights": [("Levels", 4, 1, 0, 9.0), ("Levels", 1, 1, 11, 9.0), ("x", 1, 1, 1, 9.0)],
+        "network_weights": [
+            ("Levels", 4, 1, 0, 9.0),
+            ("Levels", 1, 1, 11, 9.0),
+            ("x", 1, 1, 1, 9.0),
+        ],
     }
 
 
 def _some_stamp(rng):
-    """Times that tie, straddle midnight, or lie exactly 12 or 120 hours apart over a clock change."""
+    """Times that tie, straddle midnight, or lie 12 or 120 hours apart over a clock change."""
     hours = rng.choice([0, 0, 12, 12, 24, 144, 3000, 7200, -9000])
     offset = datetime.timedelta(hours=hours, microseconds=rng.choice([0, 0, 0, 1, -1]))
     return rng.choice([None, *[stamp("2001-04-01") + offset] * 9])
@@ -135,7 +140,7 @@ def _second_vendor_prices():
 
 
 def _observations(rng):
-    dates = [None, *(f"{year}-{month:02d}-01" for year in (1997, 2000, 2001) for month in (1, 2, 8))]
+    dates = [None, *(f"{year}-0{month}-01" for year in (1997, 2000, 2001) for month in (1, 2, 8))]
     clashing = [
         (
             rng.choice([None, "fedfunds", *LOOKALIKES]),

@@ -83,7 +83,7 @@ def test_dataset_by_hand(spark, tmp_path):
         tmp_path,
         yahoo_prices=[bar("SPY", f"2020-{date}", price) for date, price in closes.items()]
         + [bar("^VIX", f"2020-{date}", 10 + n) for n, date in enumerate(closes)],
-        fred_observations=[observation(s, *entry) for s in MODEL_SERIES for entry in levels.items()],
+        fred_observations=[observation(s, *item) for s in MODEL_SERIES for item in levels.items()],
         asset_listings=[(1, "SPY", None, None), (2, "^VIX", None, None)],
     )
     january = [10.0 if name in RATE_SERIES else math.log(1.1) for name in MODEL_SERIES]
@@ -126,8 +126,8 @@ def test_ridge_alpha_search(spark, data_dir, fits):
         fitting, held = brute.split(train)
         if len(fitting):
             rmse = {
-                power: brute.errors(held, brute.ridge_forecast(fitting, held, features, 10**power))[0]
-                for power in range(-1, 4)
+                n: brute.errors(held, brute.ridge_forecast(fitting, held, features, 10**n))[0]
+                for n in range(-1, 4)
             }
             best = max(power for power in rmse if rmse[power] <= min(rmse.values()) + 1e-9)
             expected += [(symbol, name, power, rmse[power], power == best) for power in rmse]
@@ -164,8 +164,8 @@ def test_realtime_ridge_study(spark, data_dir):
         measured = levels[name] if name in RATE_SERIES else np.log(levels.where(levels > 0)[name])
         macro[f"lag_level_{name.lower()}"] = levels[name]
         macro[f"lag_change_{name.lower()}"] = measured.diff()
-    rows = sql_frame("market_features", data_dir).merge(macro.reset_index()).sort_values("month_end")
-    rows[TARGET] = rows.groupby("symbol").asset_return.shift(-1)
+    rows = sql_frame("market_features", data_dir).merge(macro.reset_index())
+    rows[TARGET] = rows.sort_values("month_end").groupby("symbol").asset_return.shift(-1)
     rows = rows[rows.symbol.isin(sql_frame("asset_dimension", data_dir).symbol)].dropna()
     expected = [
         (symbol, name, len(train), len(test))

@@ -130,5 +130,6 @@ def test_band_totals_equal_those_of_all_pairs(spark, tile_rows):
         (key, len(pairs), sum(4 * gap > size for gap, size in pairs), max(pairs)[0])
         for key, pairs in gaps.items()
     ]
-    readings, reach = frame(spark, rows, "k is_left time value"), datetime.timedelta(microseconds=10)
+    readings = frame(spark, rows, "k is_left time value")
+    reach = datetime.timedelta(microseconds=10)
     assert_rows(compare_in_band(readings, ["k"], reach, 4, tile_rows), expected)

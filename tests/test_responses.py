@@ -3,10 +3,11 @@
 import json
 
 from marketloom import schemas
+from marketloom.plans.jobs import response_outcomes
 from marketloom.sources.inputs import literal_rows
 from marketloom.sources.responses import decode_fred, decode_tiingo, decode_yahoo
 from tests.odd_rows import INF, NAN, fred_body
-from tests.support import amount, day, stamp
+from tests.support import amount, day, sql_frame, stamp
 
 DAY = day("2001-03-01")
 
@@ -25,7 +26,9 @@ def test_macro_responses(spark):
 
     bad_numbers = ["", " 1", "1\n", "1e3", ".5", "5.", "1,2", "NaN", "١", "..", 4.25, True, []]
     bad_numbers += ["999999999999.9999995", "1" * 60]
-    bad_dates = ["2001-02-29", "2001-3-1", "2001-03-01 ", "2001-03-01\n", "0000-01-01", "", 20010301]
+    bad_dates = ["2001-02-29", "2001-3-1", "2001-03-01 ", "2001-03-01\n", "0000-01-01", ""]
+    bad_dates += [20010301]
+    roomy = ' \n{"x": [1], "observations": [{"value": "\\u0031", "date": null, "y": {}}]} '
     cases = [
         (*figure("4.25"), [(DAY, amount("4.25"))]),
         (*figure("+007"), [(DAY, amount(7))]),
@@ -35,7 +38,7 @@ def test_macro_responses(spark):
         (*figure(None, None), [(None, None)]),
         (*figure(".", "not a date"), []),
         (200, fred_body(), []),
-        (200, ' \n{"x": [1], "observations": [{"value": "\\u0031", "date": null, "y": {}}]} ', [(None, 1)]),
+        (200, roomy, [(None, 1)]),
         *[(*figure(value), "invalid number") for value in bad_numbers],
         *[(*figure("1", date), "invalid date") for date in bad_dates],
         (200, '{"observations": [{"value": "."}]}', "missing field"),
@@ -80,7 +83,7 @@ def test_tiingo_responses(spark):
         *[(*body(adjusted=v), "invalid number") for v in ('"5"', "true", "[5]", "1e12", "1e999")],
         (*body(volume=2**63), "invalid number"),
         (*body("1999-12-31", volume='""'), "invalid number"),
-        *[(*body(date), "invalid date") for date in (None, "2001-02-30T00", "2001-3-1", 2001030100)],
+        *[(*body(v), "invalid date") for v in (None, "2001-02-30T00", "2001-3-1", 2001030100)],
         (*body(adjusted="NaN"), "malformed JSON"),
         (200, '[{"date": "2001-03-01"}]', "missing field"),
         (200, body()[1][1:-1], "no array of rows"),
@@ -109,3 +112,12 @@ def test_yahoo_downloads(spark):
         (None, "no response"),
     ]
     assert_decoded(spark, decode_yahoo, schemas.YAHOO_DOWNLOADS, cases)
+
+
+def test_outcomes_add_up_to_the_load_counts(spark, data_dir):
+    outcomes = response_outcomes(spark, data_dir).toPandas()
+    expected = sql_frame("load_counts", data_dir).groupby("source")
+    rejected = outcomes[outcomes.outcome != "good"]
+    assert outcomes.groupby("source").responses.sum().equals(expected.requests.sum())
+    assert rejected.groupby("source").responses.sum().equals(expected.rejected.sum())
+    assert {"HTTP status 503", "malformed JSON", "invalid volume"} <= set(rejected.outcome)

@@ -50,7 +50,8 @@ def test_empty_response_holds_off_an_older_one(spark, tmp_path, land):
     figures = fred_body(("2001-01-01", "1"))
     early, late = stamp("2002-01-01"), stamp("2002-01-02")
     job.start(land(fred_payloads=[(1, "A", late, 200, fred_body())])).awaitTermination()
-    payloads = [(2, "A", early, 200, figures), (3, "B", early, 200, figures), (4, "B", late, 503, "")]
+    payloads = [(2, "A", early, 200, figures), (3, "B", early, 200, figures)]
+    payloads.append((4, "B", late, 503, ""))
     run_with_a_crash(job, land(fred_payloads=payloads))
     assert_rows(job.target().read(), [("B", day("2001-01-01"), 1, 3)])
     assert_rows(job.quarantine().read().select("request_id", "reason"), [(4, "HTTP status 503")])
@@ -100,3 +101,23 @@ def test_counts_carry_on_from_the_command_line(spark, tmp_path, land):
     command = ["follow", "quality_counts", "--landing-dir", landing, "--output-dir", job.root]
     assert cli.main(command) == 0
     assert_rows(job.target().read(), [("yahoo", day("2001-01-05"), 2, 0, 1, 1, False)])
+
+
+def test_stopped_backfill_resumes_and_then_follows_new_files(spark, tmp_path, land, monkeypatch):
+    for number in range(3):
+        land(yahoo_prices=[bar("A", None, 1, f"2001-01-0{number + 1}")])
+    shutil.copytree(tmp_path / "landing/yahoo_prices", tmp_path / "stored/yahoo_prices.parquet")
+    job, applied = FeedSessions(spark, f"{tmp_path}/job"), []
+
+    def apply_until_crash(batch, batch_id):
+        applied.append(batch_id)
+        if applied == [0, 1]:
+            raise OSError("cluster lost")
+        FeedSessions.apply(job, batch, batch_id)
+
+    monkeypatch.setattr(job, "apply", apply_until_crash)
+    with pytest.raises(StreamingQueryException):
+        job.backfill(f"{tmp_path}/stored", batches=3)
+    assert job.backfill(f"{tmp_path}/stored", batches=3).first().row_count == 3
+    job.start(f"{tmp_path}/landing").awaitTermination()
+    assert applied == [0, 1, 1, 2, 3] and job.target().read().first().row_count == 6

@@ -1,7 +1,6 @@
 """Stored tables change all at once, rewrite only what they must, and delete nothing."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketloom.operators.keys import Lookup
 from marketloom.schemas import BIGINT, DATE, DOUBLE, TEXT, struct
@@ -42,7 +41,7 @@ def test_failed_write_and_failed_check_leave_the_table(table):
         raise ValueError(f"{drafted.count()} rows refused")
 
     with pytest.raises(Exception, match="task lost"):
-        table.replace(table.read().withColumn("v", F.expr("IF(v = 9, raise_error('task lost'), v)")))
+        table.replace(table.read().selectExpr("k", "IF(v = 9, raise_error('task lost'), v) AS v"))
     with pytest.raises(ValueError, match="3 rows refused"):
         table.replace(table.read().limit(3), refuse)
     assert_rows(table.read(), START)

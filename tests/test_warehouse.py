@@ -48,10 +48,8 @@ def test_dimension_keys_never_change(spark, tmp_path):
     for _ in range(2):
         listings = literal_rows(spark, later, schemas.ASSET_LISTINGS)
         assets = dimensions.add_members(warehouse, dimensions.ASSETS, listings)
-    assert_rows(
-        assets.drop("asset_name"),
-        [(1, "SPY", "ETF"), (2, "QQQ", "ETF"), (3, "^VIX", "Index"), (4, "ZZZ", None), (5, "AAA", None)],
-    )
+    unchanged = [(1, "SPY", "ETF"), (2, "QQQ", "ETF"), (3, "^VIX", "Index")]
+    assert_rows(assets.drop("asset_name"), [*unchanged, (4, "ZZZ", None), (5, "AAA", None)])
 
 
 def test_series_with_null_details_are_refused(spark, tmp_path):
@@ -171,7 +169,8 @@ class TestBuiltWarehouse:
 
     def test_sql_and_history_commands(self, warehouse, capsys):
         statement = """
-            SELECT symbol, count(*) FROM curated.fact_market JOIN curated.dim_asset USING (asset_key)
+            SELECT symbol, count(*)
+            FROM curated.fact_market JOIN curated.dim_asset USING (asset_key)
             WHERE symbol = 'FOUR' GROUP BY symbol"""
         assert cli.main(["sql", "--warehouse", warehouse.root, statement]) == 0
         assert cli.main(["history", "--warehouse", warehouse.root]) == 0

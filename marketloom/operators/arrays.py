@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A matrix this wide takes 128 MB. As months, that is more than three centuries.
+MAX_GRAM_WIDTH = 4096
+
 
 def flat_values(lists: pa.Array) -> np.ndarray:
     """All innermost values of an Arrow array of lists, nested to any depth."""
@@ -38,6 +41,8 @@ def gram_matrix(rows: DataFrame, vector: Column, width: int) -> np.ndarray:
 
     Tasks sum their own rows and Spark adds up the cells, so only the matrix is collected.
     """
+    if width > MAX_GRAM_WIDTH:
+        raise ValueError(f"vectors have {width} entries, but at most {MAX_GRAM_WIDTH} fit a matrix")
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))

@@ -1,18 +1,19 @@
 """Joining rows to a table of keys, when one key may hold much of the data."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.session import materialize_measured
+from marketloom.session import materialize_measured, task_count
 
 # The session setting that holds the largest lookup to broadcast, in bytes, and its default.
 BROADCAST_LIMIT = "spark.marketloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-HOT_SHARE = 0.001
-SALTS = 512
+# However many tasks there are, a key below this share of the rows is never split.
+_LEAST_HOT_SHARE = 1 / 5000
 
 # What a row costs in a hash table, besides its values.
 _ENTRY_BYTES = 32
@@ -35,9 +36,7 @@ class Lookup:
         """
         if self._is_small:
             return rows.join(F.broadcast(self.entries), list(on), how)
-        key_hash = F.xxhash64(*on)
-        (hot,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
-        salts = F.when(key_hash.isin(hot or []), SALTS).otherwise(1)
+        salts = _salts_per_key(rows, on)
         # The partition id tells identical copies apart.
         salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
         copied = self.entries.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -51,3 +50,14 @@ class Lookup:
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows that match no entry. Rows with a null key stay."""
         return self.join(rows, self.entries.columns, "left_anti").select(rows.columns)
+
+
+def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Into how many pieces to cut a row's key, so that none exceeds half of a task's fair share."""
+    pieces = min(2 * task_count(rows.sparkSession), int(1 / _LEAST_HOT_SHARE))
+    key_hash = f"xxhash64({', '.join(on)})"
+    sketch = f"approx_top_k({key_hash}, {pieces}, {20 * pieces})"
+    heaviest, total = rows.selectExpr(sketch, "count(*)").first()
+    hot = [(key, math.ceil(n * pieces / total)) for key, n in heaviest if n * pieces > total]
+    cases = " ".join(f"WHEN {key}L THEN {salts}" for key, salts in hot)
+    return F.expr(f"CASE {key_hash} {cases} ELSE 1 END" if hot else "1")

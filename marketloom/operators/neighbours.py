@@ -59,7 +59,8 @@ def _place(
     residents: DataFrame, visitors: DataFrame, landmarks: pa.Table, visits: int
 ) -> DataFrame:
     """Both roles in one table, with the `cells` that each row goes to."""
-    shared = visitors.sparkSession.sparkContext.broadcast(_directions(landmarks["vector"]))
+    distinct = np.unique(_directions(landmarks["vector"]), axis=0)
+    shared = visitors.sparkSession.sparkContext.broadcast(distinct)
 
     @F.arrow_udf("array<bigint>")
     def nearest_cells(vector: pa.Array) -> pa.Array:

@@ -177,13 +177,13 @@ def market_history(
 ) -> DataFrame:
     """Build the market star, and extract one vendor's adjusted closes from it in date order."""
     warehouse = _curate_market(_warehouse(spark, output_dir), data_dir)
-    return stars.read_market_history(warehouse, source, symbols).orderBy("full_date")
+    return stars.read_market_history(warehouse, source, symbols).orderBy("full_date", "symbol")
 
 
 def macro_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the macro star, and extract all observations from it in date order."""
     warehouse = _curate_macro(_warehouse(spark, output_dir), data_dir)
-    return stars.read_macro_history(warehouse).orderBy("full_date")
+    return stars.read_macro_history(warehouse).orderBy("full_date", "series_id")
 
 
 def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -152,6 +152,10 @@ class Table:
         absent = rows.join(self._scan(base.folders), key, "left_anti")
         return self._write(base, base.folders, absent)
 
+    def compact(self) -> Table:
+        """Rewrite the table in one piece, after many appends have left it in small files."""
+        return self.replace(self.read())
+
     def _locate(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 

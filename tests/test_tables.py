@@ -61,7 +61,7 @@ def test_second_writer_is_refused(table):
 
 def test_repeated_batch_counts_once(spark, table):
     row = literal_rows(spark, [("new", 1)], SCHEMA)
-    table.append(row, batch_id=0).replace(table.read()).append(row, batch_id=0)
+    table.append(row, batch_id=0).compact().append(row, batch_id=0)
     table.merge(row, row.union, batch_id=1).merge(row, row.union, batch_id=1)
     assert_rows(table.read(), [*START, ("new", 1), ("new", 1)])
 

@@ -16,9 +16,10 @@ import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -165,18 +166,18 @@ class Table:
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         return self._format.read(self.spark, [self._locate(f) for f in folders], self.schema)
 
-    def _bucket(self, version: Version) -> Column:
+    def _bucket(self, version: Version) -> str:
+        """SQL for a row's bucket."""
         side = math.ceil(version.buckets ** (1 / len(self._bucket_by)))
         # Hashing the text gives equal numbers the same slot whatever their type.
         slots = [f"pmod(hash(string({key})), {side})" for key in self._bucket_by]
-        place = " + ".join(f"{side**axis} * {slot}" for axis, slot in enumerate(slots))
-        return F.expr(f"{place} AS bucket")
+        return " + ".join(f"{side**axis} * {slot}" for axis, slot in enumerate(slots))
 
     def _folders_around(self, keys: DataFrame, version: Version) -> Mapping[str, int | None]:
+        """The folders that may hold rows of `keys`. One without a bucket may hold any."""
         touched = {None}
         if set(version.folders.values()) - touched:
-            buckets = keys.select(self._bucket(version)).distinct()
-            touched.update(row.bucket for row in buckets.collect())
+            touched |= _buckets_of(keys, self._bucket(version))
         return {folder: bucket for folder, bucket in version.folders.items() if bucket in touched}
 
     def _write(
@@ -206,8 +207,8 @@ class Table:
         if self._bucket_by:
             # Unlike repartitioning, rebalancing splits a hot bucket and joins small ones.
             # Spare partitions make it rare for two buckets to hash to the same one.
-            partitions = 8 * base.buckets
-            rows = rows.select("*", self._bucket(base)).hint("rebalance", partitions, "bucket")
+            filed = rows.selectExpr("*", f"{self._bucket(base)} AS bucket")
+            rows = filed.hint("rebalance", 8 * base.buckets, "bucket")
         written = Observation()
         self._format.write(
             rows.observe(written, F.count("*").alias("rows")),
@@ -224,6 +225,12 @@ class Table:
         self._folder.create_json(f"versions/{version.number:012d}.json", asdict(version))
 
 
+@lru_cache(maxsize=4)
+def _buckets_of(keys: DataFrame, bucket: str) -> frozenset[int]:
+    """Remembered briefly, because one batch is often merged into several tables."""
+    return frozenset(number for (number,) in keys.selectExpr(bucket).distinct().collect())
+
+
 def publish(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
     """Store a result in place of the earlier one, and return it as read back."""
     table = Table(rows.sparkSession, path, rows.schema, file_format=file_format).replace(rows)

@@ -9,7 +9,7 @@ from marketloom.operators.dedupe import greatest_per_key
 from marketloom.operators.keys import Lookup
 from marketloom.plans import ingest
 from marketloom.schemas import AMOUNT, BIGINT, DATE, STAMP, TEXT
-from marketloom.session import in_parallel, materialize
+from marketloom.session import in_parallel
 from marketloom.sources.feeds import FRED, REQUEST_PRECEDENCE
 from marketloom.sources.tables import Table
 from marketloom.streaming.running import StreamJob
@@ -40,22 +40,23 @@ class FredIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         decoded = ingest.decode_once(FRED, batch)
-        offered = ingest.good_responses(FRED, decoded)
-        requests = offered.drop("rows")
+        requests = ingest.good_responses(FRED, decoded).drop("rows")
         loaded = self.table("loaded_requests", _LOADED_REQUESTS, bucket_by=["series_id"])
 
         def newest(stored: DataFrame) -> DataFrame:
             return greatest_per_key(stored.union(requests), ["series_id"], REQUEST_PRECEDENCE)
 
         def replace_series() -> None:
-            in_force = loaded.merge(requests, newest).read()
-            series = Lookup(in_force.intersect(requests).select("series_id"))
-            winners = series.keep(ingest.latest_responses(FRED, decoded))
-            self.target().replace_keys(series, ingest.raw_rows(FRED, winners))
+            # The winners are the same whether or not `loaded` includes this batch yet.
+            winners = newest(loaded.read_around(requests)).intersect(requests)
+            series = Lookup(winners.select("series_id"))
+            responses = series.keep(ingest.latest_responses(FRED, decoded))
+            self.target().replace_keys(series, ingest.raw_rows(FRED, responses))
 
         in_parallel(
             self.spark,
             replace_series,
+            lambda: loaded.merge(requests, newest),
             lambda: self.quarantine().append(ingest.rejected_responses(decoded), batch_id),
         )
 
@@ -77,5 +78,9 @@ class NewMacroValues(StreamJob):
         return observations.select(_FIGURES.names).dropna().dropDuplicates()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Reading the batch to its end, even when it is a repeat, is what commits Spark's state.
-        self.target().append(materialize(batch), batch_id)
+        published = self.target()
+        if published.version().includes(batch_id):
+            # Spark commits its state only once the batch has been read to its end.
+            batch.count()
+        else:
+            published.append(batch, batch_id)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marketloom.analytics.vendors import MATCH_PARTS
+from marketloom.operators.dedupe import greatest_per_key
 from marketloom.operators.keys import Lookup
 from marketloom.operators.time_band import compare_in_band
 from marketloom.reports.forecasts import ENTRANT, current_forecasts
@@ -24,7 +25,6 @@ from marketloom.schemas import (
     extend,
     struct,
 )
-from marketloom.session import materialize
 from marketloom.sources.feeds import PRICE_FEEDS, YAHOO, by_source
 from marketloom.sources.tables import Table
 from marketloom.streaming.running import StreamJob, SummaryJob
@@ -84,7 +84,8 @@ class VendorMatch(SummaryJob):
 class QualityCounts(StreamJob):
     """Counts bad and late price rows per source and day of arrival.
 
-    The running counts live in Spark's state store, one entry per source and day.
+    The running counts live in Spark's state store, one entry per source and day. They only
+    grow, so the row with the greater count is the newer one.
     """
 
     inputs = tuple(feed.raw_table for feed in PRICE_FEEDS)
@@ -118,8 +119,10 @@ class QualityCounts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        updated = materialize(batch)
-        self.target().replace_keys(Lookup(updated.select("source", "load_date")), updated)
+        def newest(stored: DataFrame) -> DataFrame:
+            return greatest_per_key(stored.union(batch), ["source", "load_date"], ["row_count"])
+
+        self.target().merge(batch, newest)
 
 
 class FeedSessions(StreamJob):

@@ -34,7 +34,7 @@ class FactUpsert(StreamJob):
     ):
         super().__init__(spark, root, buckets)
         assets = add_members(Warehouse(spark, root), ASSETS, listings)
-        self._asset_keys = assets.select("symbol", "asset_key")
+        self._asset_keys = Lookup(assets.select("symbol", "asset_key"))
 
     def target(self) -> Table:
         schema = schemas.extend(schemas.FACT_MARKET, ingested_at=STAMP)
@@ -53,7 +53,7 @@ class FactUpsert(StreamJob):
             CASE WHEN symbol IS NULL OR price_date IS NULL THEN 'missing key'
                  WHEN asset_key IS NULL THEN 'unlisted symbol'
             END"""
-        rows = Lookup(self._asset_keys).join(batch, ["symbol"], "left").withColumns(
+        rows = self._asset_keys.join(batch, ["symbol"], "left").withColumns(
             {"date_key": date_key("price_date"), "reason": F.expr(reason)}
         )
         facts = self.target()

@@ -46,9 +46,8 @@ def rename_groups(bars: DataFrame, min_days: int = 5) -> DataFrame:
         .join(followers, "symbol", "left")
         .selectExpr("symbol", "coalesce(group_symbol, symbol) AS group_symbol")
     )
-    return Lookup(sizes).join(labelled, ["group_symbol"], "left").selectExpr(
-        "symbol", "group_symbol", "coalesce(group_size, 1) AS group_size"
-    )
+    sized = Lookup(sizes).join(labelled, ["group_symbol"], "left")
+    return sized.selectExpr("symbol", "group_symbol", "coalesce(group_size, 1) AS group_size")
 
 
 def risk_clusters(predictors: DataFrame, clusters: int = 5) -> DataFrame:

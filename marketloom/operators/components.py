@@ -35,7 +35,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its lower end, at that end's lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return Lookup(onward).join(edges, ["root"], "left").selectExpr(
+    joined = Lookup(onward).join(edges, ["root"], "left")
+    return joined.selectExpr(
         "node", "coalesce(lowest, root) AS root", "lowest IS NOT NULL AS moved"
     )
 
@@ -43,7 +44,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang a node's other lower neighbours on its lowest one."""
     return (
-        Lookup(_lowest_neighbours(edges)).join(edges, ["node"])
+        Lookup(_lowest_neighbours(edges))
+        .join(edges, ["node"])
         .selectExpr(
             "IF(root = lowest, node, root) AS node",
             "lowest AS root",

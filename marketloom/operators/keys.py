@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ class Lookup:
         size = f"coalesce(sum(octet_length(CAST(struct(*) AS STRING)) + {_ENTRY_BYTES}), 0)"
         self.entries, measured = materialize_measured(entries, F.expr(size))
         self._is_small = measured <= limit
+        # The entries are stored and cannot change, so each answer needs computing only once.
+        self.distinct_values = cache(partial(distinct_values, self.entries))
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or left join from `rows`, in which no task receives all rows of a hot key.
@@ -52,6 +55,13 @@ class Lookup:
         return self.join(rows, self.entries.columns, "left_anti").select(rows.columns)
 
 
+def distinct_values(rows: DataFrame | Lookup, expression: str) -> frozenset:
+    """Collect the values of a SQL expression that can take only a few, such as a bucket number."""
+    if isinstance(rows, Lookup):
+        return rows.distinct_values(expression)
+    return frozenset(value for (value,) in rows.selectExpr(expression).distinct().collect())
+
+
 def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
     """Into how many pieces to cut a row's key, so that none exceeds half of a task's fair share."""
     pieces = min(2 * task_count(rows.sparkSession), int(1 / _LEAST_HOT_SHARE))

@@ -33,7 +33,8 @@ def overlap_roots(
         .where("holders > 1")
         .withColumn("token", F.monotonically_increasing_id())
     )
-    contested = Lookup(shared).join(holdings, token).selectExpr(
+    held = Lookup(shared).join(holdings, token)
+    contested = held.selectExpr(
         f"{member} AS member",
         f"{member} AS family",
         "token",
@@ -88,7 +89,8 @@ def _proven_links(profiles: DataFrame, anchors: int, min_shared: int) -> DataFra
         "token", "member AS anchor", "family AS anchor_family"
     )
     candidates = (
-        Lookup(drawn).join(probes.select("token", "member", "family"), ["token"])
+        Lookup(drawn)
+        .join(probes.select("token", "member", "family"), ["token"])
         .where("family != anchor_family")
         .select("member", "anchor")
         .distinct()
@@ -96,7 +98,8 @@ def _proven_links(profiles: DataFrame, anchors: int, min_shared: int) -> DataFra
     )
     anchor_tokens = profiles.selectExpr("member AS anchor", "tokens AS anchor_tokens")
     links = (
-        Lookup(anchor_tokens).join(candidates, ["anchor"])
+        Lookup(anchor_tokens)
+        .join(candidates, ["anchor"])
         .where(f"size(array_intersect(tokens, anchor_tokens)) >= {min_shared}")
         .select("member", "anchor")
     )

@@ -78,7 +78,8 @@ def _with_shards(readings: DataFrame, group: Sequence[str], tile_rows: int) -> D
     )
     spread = "explode(IF({0}, array(pmod(xxhash64(time, value), {1})), sequence(0, {1} - 1)))"
     return (
-        Lookup(oversized).join(readings, group, "left")
+        Lookup(oversized)
+        .join(readings, group, "left")
         .fillna(1, ["left_shards", "right_shards"])
         .withColumn("left_shard", F.expr(spread.format("is_left", "left_shards")))
         .withColumn("right_shard", F.expr(spread.format("NOT is_left", "right_shards")))

@@ -1,4 +1,7 @@
-"""Input tables: one Parquet file or folder named `<table>.parquet` each, in a data folder."""
+"""Input tables: one Parquet file or folder named `<table>.parquet` each, in a data folder.
+
+A warehouse can stand in for a data folder. It supplies its raw tables, and its dimensions as lists.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -11,9 +14,18 @@ from pyspark.sql.types import StructType
 
 from marketloom import schemas, universe
 from marketloom.sources.files import Folder
+from marketloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_IN_A_WAREHOUSE = {
+    "yahoo_prices": ("raw/yahoo_prices", schemas.RAW_PRICES),
+    "tiingo_prices": ("raw/tiingo_prices", schemas.RAW_PRICES),
+    "fred_observations": ("raw/fred_observations", schemas.RAW_OBSERVATIONS),
+    "asset_listings": ("curated/dim_asset", schemas.DIM_ASSET),
+    "series_listings": ("curated/dim_macro_series", schemas.DIM_MACRO_SERIES),
+}
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Where an input table lies."""
@@ -21,13 +33,19 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
-    """Whether the data folder holds the table."""
+    """Whether the data folder holds the table as plain files."""
     return Folder(spark, input_path(data_dir, table)).exists()
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(schemas.INPUTS[table]).parquet(input_path(data_dir, table))
+    schema = schemas.INPUTS[table]
+    if table in _IN_A_WAREHOUSE and not has_input(spark, data_dir, table):
+        location, stored_schema = _IN_A_WAREHOUSE[table]
+        stored = Table(spark, f"{data_dir}/{location}", stored_schema)
+        if stored.exists():
+            return stored.read().toDF(*schema.names)
+    return spark.read.schema(schema).parquet(input_path(data_dir, table))
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:

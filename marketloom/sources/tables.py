@@ -16,20 +16,20 @@ import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.operators.keys import Lookup
+from marketloom.operators.keys import Lookup, distinct_values
 from marketloom.sources.files import Folder
 from marketloom.sources.formats import PARQUET, FileFormat
 
 log = logging.getLogger(__name__)
 
 Check = Callable[[DataFrame], Any]
+Keys = DataFrame | Lookup
 
 
 @dataclass(frozen=True)
@@ -101,10 +101,13 @@ class Table:
         return [self._locate(folder) for folder in self.version().folders]
 
     def unused_locations(self) -> list[str]:
-        """Superseded and unpublished writes, which a retention policy may clear while idle."""
-        used = {"/".join(folder.split("/")[:2]) for folder in self.version().folders}
-        written = (f"data/{name}" for name in self._folder.names("data"))
-        return [self._locate(folder) for folder in written if folder not in used]
+        """Superseded and unpublished folders, which a retention policy may clear while idle."""
+        used, unused = self.version().folders.keys(), []
+        for write in (f"data/{name}" for name in self._folder.names("data")):
+            if write not in used:
+                parts = {f"{write}/{name}" for name in self._folder.names(write)}
+                unused += sorted(parts - used) if parts & used else [write]
+        return [self._locate(folder) for folder in unused]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
@@ -113,7 +116,7 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self._scan(version.folders)
 
-    def read_around(self, keys: DataFrame) -> DataFrame:
+    def read_around(self, keys: Keys) -> DataFrame:
         """The current rows of those buckets that `keys` fall in."""
         return self._scan(self._folders_around(keys, self.version()))
 
@@ -129,10 +132,7 @@ class Table:
         return self._write(base, base.folders, rows, batch_id=batch_id)
 
     def merge(
-        self,
-        keys: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
+        self, keys: Keys, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> Table:
         """Replace the buckets that `keys` fall in by what `combine` makes of their rows."""
         base = self.version()
@@ -145,7 +145,7 @@ class Table:
     def replace_keys(self, keys: Lookup, rows: DataFrame) -> Table:
         """Put `rows` in place of all that is stored for `keys`. A key without rows is emptied."""
         rows = rows.select(self.schema.names)
-        return self.merge(keys.entries, lambda stored: keys.drop(stored).union(rows))
+        return self.merge(keys, lambda stored: keys.drop(stored).union(rows))
 
     def insert_absent(self, rows: DataFrame, key: str) -> Table:
         """Add the rows whose key is not stored yet. Stored rows never change."""
@@ -173,11 +173,11 @@ class Table:
         slots = [f"pmod(hash(string({key})), {side})" for key in self._bucket_by]
         return " + ".join(f"{side**axis} * {slot}" for axis, slot in enumerate(slots))
 
-    def _folders_around(self, keys: DataFrame, version: Version) -> Mapping[str, int | None]:
+    def _folders_around(self, keys: Keys, version: Version) -> Mapping[str, int | None]:
         """The folders that may hold rows of `keys`. One without a bucket may hold any."""
         touched = {None}
         if set(version.folders.values()) - touched:
-            touched |= _buckets_of(keys, self._bucket(version))
+            touched |= distinct_values(keys, self._bucket(version))
         return {folder: bucket for folder, bucket in version.folders.items() if bucket in touched}
 
     def _write(
@@ -225,12 +225,6 @@ class Table:
         self._folder.create_json(f"versions/{version.number:012d}.json", asdict(version))
 
 
-@lru_cache(maxsize=4)
-def _buckets_of(keys: DataFrame, bucket: str) -> frozenset[int]:
-    """Remembered briefly, because one batch is often merged into several tables."""
-    return frozenset(number for (number,) in keys.selectExpr(bucket).distinct().collect())
-
-
 def publish(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
     """Store a result in place of the earlier one, and return it as read back."""
     table = Table(rows.sparkSession, path, rows.schema, file_format=file_format).replace(rows)

@@ -25,7 +25,7 @@ from marketloom.schemas import (
     extend,
     struct,
 )
-from marketloom.sources.feeds import PRICE_FEEDS, YAHOO, by_source
+from marketloom.sources.feeds import PRICE_FEEDS, TIINGO, YAHOO, by_source
 from marketloom.sources.tables import Table
 from marketloom.streaming.running import StreamJob, SummaryJob
 
@@ -64,13 +64,16 @@ class VendorMatch(SummaryJob):
         return quotes.withColumn("month_end", F.last_day("price_date"))
 
     def absorb(self, details: Table, batch: DataFrame, touched: Lookup, batch_id: int) -> None:
-        seen = touched.keep(details.read_around(touched.entries))
+        seen = touched.keep(details.read_around(touched))
         details.append(batch.distinct().join(seen, batch.columns, "left_anti"), batch_id)
 
     def summarize(self, details: DataFrame) -> DataFrame:
+        # The second vendor covers far fewer symbols, and the others can have no pair.
+        second = details.where(F.col("source") == TIINGO.source)
+        covered = Lookup(second.select(*self.scope).distinct())
         units = 10**AMOUNT.scale
         since_date = "ingested_at - CAST(price_date AS TIMESTAMP_NTZ)"
-        readings = details.selectExpr(
+        readings = covered.keep(details).selectExpr(
             *YAHOO.key,
             f"source = '{YAHOO.source}' AS is_left",
             f"bigint(CAST({since_date} AS DECIMAL(18, 6)) * 1000000) AS time",
@@ -173,7 +176,7 @@ class ForecastErrors(SummaryJob):
         return log.selectExpr("*", f"pmod(hash(study_id, symbol), {STUDY_SHARDS}) AS shard")
 
     def absorb(self, details: Table, batch: DataFrame, touched: Lookup, batch_id: int) -> None:
-        details.merge(touched.entries, lambda old: current_forecasts(old.union(batch)), batch_id)
+        details.merge(touched, lambda old: current_forecasts(old.union(batch)), batch_id)
 
     def summarize(self, details: DataFrame) -> DataFrame:
         misses = details.selectExpr("*", "prediction - actual_return AS miss")

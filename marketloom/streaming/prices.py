@@ -92,7 +92,7 @@ class MonthlyBars(SummaryJob):
         def newest(stored: DataFrame) -> DataFrame:
             return greatest_per_key(stored.union(batch), [*YAHOO.key, "month_end"], BAR_PRECEDENCE)
 
-        details.merge(touched.entries, newest, batch_id)
+        details.merge(touched, newest, batch_id)
 
     def summarize(self, details: DataFrame) -> DataFrame:
         edge = "{0}({1}, price_date) FILTER (WHERE {1} IS NOT NULL) AS {1}".format

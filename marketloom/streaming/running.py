@@ -16,7 +16,7 @@ from marketloom import schemas
 from marketloom.operators.keys import Lookup
 from marketloom.session import in_parallel
 from marketloom.sources.files import Folder
-from marketloom.sources.inputs import input_path, read_input
+from marketloom.sources.inputs import has_input, input_path, read_input
 from marketloom.sources.tables import Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -78,10 +78,10 @@ class StreamJob(ABC):
         return self.target().create().read()
 
     def _stored(self, name: str, data_dir: str, batches: int) -> DataFrame:
-        """A stored table as a stream: in place, unless it has too few files to make the batches."""
+        """A stored table as a stream: in place if it is a folder of enough files, else a copy."""
         rows = read_input(self.spark, data_dir, name)
         location, files = input_path(data_dir, name), len(rows.inputFiles())
-        if files < batches:
+        if files < batches or not has_input(self.spark, data_dir, name):
             copies = Folder(self.spark, f"{self.root}/backfill")
             if not copies.exists(name):
                 draft, size = uuid.uuid4().hex, math.ceil(rows.count() / batches)
@@ -142,5 +142,5 @@ class SummaryJob(StreamJob):
         touched = Lookup(batch.select(*self.scope).distinct())
         details = self.table("details", batch.schema, bucket_by=self.scope)
         self.absorb(details, batch, touched, batch_id)
-        changed = touched.keep(details.read_around(touched.entries))
+        changed = touched.keep(details.read_around(touched))
         self.summary().replace_keys(touched, self.summarize(changed))

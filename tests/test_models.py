@@ -283,30 +283,32 @@ def test_compare_models_and_its_chart_tables(spark, data_dir, tmp_path, fits, ne
     assert results.where("axis_min <= axis_max").count() == len(metrics)
 
 
-def test_pooled_network_matches_brute_force_and_resumes(
-    spark, data_dir, tmp_path, dataset, starts, monkeypatch
-):
+def test_pooled_network(spark, data_dir, dataset, starts):
+    train, test = brute.pooled_split(dataset)
+    features, expected = SPECIFICATIONS[GROWTH], []
+    for step in range(0, 501, 100):
+        layers = brute.train_network(starts[GROWTH], train, features, step)
+        measures = [
+            brute.errors(rows, brute.network_forecast(layers, train, rows, features))[0]
+            for rows in (train, test)
+        ]
+        expected.append((step, len(train), len(test), *measures))
+    assert_rows(jobs.pooled_network(spark, data_dir), expected)
+
+
+def test_stopped_pooled_training_resumes_exactly(spark, data_dir, tmp_path, dataset, monkeypatch):
     monkeypatch.setattr(pooled, "MIN_TASK_ROWS", 40)
     pool = pooled.pool(StudyData.read(spark, data_dir).dataset())
-    start = np.concatenate([layer.ravel() for layer in starts[GROWTH]])
+    start = network.random_weights()[GROWTH]
 
     def train(folder, steps, weights=start):
         states = Table(spark, f"{tmp_path}/{folder}", pooled.NETWORK_STATES)
         return pooled.train_network(pool, GROWTH, weights, states, steps, save_every=5)
 
-    training, test = brute.pooled_split(dataset)
-    features, expected = SPECIFICATIONS[GROWTH], []
-    for step in (0, 5, 10):
-        layers = brute.train_network(starts[GROWTH], training, features, step)
-        measures = [
-            brute.errors(rows, brute.network_forecast(layers, training, rows, features))[0]
-            for rows in (training, test)
-        ]
-        expected.append((step, len(training), len(test), *measures))
     unbroken = train("unbroken", 10)
-    assert_rows(unbroken.select("step", "n_train", "n_test", "train_rmse", "test_rmse"), expected)
-    assert unbroken.first().center == pytest.approx(list(training[list(FEATURES)].mean()))
-
+    assert unbroken.first().center == pytest.approx(
+        list(brute.pooled_split(dataset)[0][list(FEATURES)].mean())
+    )
     assert train("stopped", 5).count() == 2
     assert rows_of(train("stopped", 10)) == rows_of(unbroken)
     assert train("stopped", 0, start / 2).first().weights == list(start / 2)

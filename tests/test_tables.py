@@ -33,6 +33,7 @@ def test_replacing_keys_rewrites_only_their_buckets(spark, table):
     table.replace_keys(Lookup(keys), literal_rows(spark, [("key 1", 7)] * 2, SCHEMA))
     assert_rows(table.read(), [START[0], ("key 1", 7), ("key 1", 7), *START[3:]])
     assert len(before & set(table.locations())) >= 2
+    assert set(table.unused_locations()) == before - set(table.locations())
     assert_rows(snapshot, START)
 
 

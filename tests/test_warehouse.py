@@ -11,6 +11,7 @@ from marketloom.plans.history import RunLog, table_origins
 from marketloom.plans.refresh import RefreshResult, refresh
 from marketloom.plans.warehouse import Warehouse
 from marketloom.quality.gate import QualityGateError, check_curated, require_passing
+from marketloom.quality.jobs import row_lineage
 from marketloom.sources.inputs import literal_rows, read_listings
 from marketloom.sources.tables import Table
 from marketloom.universe import MODEL_SERIES
@@ -167,6 +168,9 @@ class TestBuiltWarehouse:
         dataset = models.monthly_features(spark, warehouse.root)
         assert_matches_sql(dataset, "monthly_features", data_dir)
 
+    def test_other_jobs_read_the_raw_layer_and_the_dimensions(self, spark, warehouse, data_dir):
+        assert_matches_sql(row_lineage(spark, warehouse.root), "row_lineage", data_dir)
+
     def test_sql_and_history_commands(self, warehouse, capsys):
         statement = """
             SELECT symbol, count(*)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketloom.analytics.macro import monthly_predictors
 from marketloom.operators.timeseries import attach_latest, fill_months
+from marketloom.session import materialize
 from marketloom.universe import MODEL_SERIES
 
 OBSERVATION = ("series_id", "observation_date")
@@ -24,22 +25,21 @@ KNOWN_PRECEDENCE = ("observation_date", "ingested_at", "value")
 def vintages(observations: DataFrame) -> DataFrame:
     """Each value that an observation has had, with the interval in which it was the known one.
 
-    An observation can be sent any number of times, so unchanged values are dropped within each
-    day of arrival first. Only a row per day and the real changes reach its own window.
+    An observation can be sent and revised any number of times, so its releases are never put in
+    one window. Changes are found within each day of arrival, and one summary row per day carries
+    the numbering and the intervals across days.
     """
-    releases = (
-        observations.dropna()
-        .groupBy(*OBSERVATION, "ingested_at")
-        .agg(F.max("value").alias("value"))
-    )
-    changes = _value_changes(_value_changes(releases, F.to_date("ingested_at")))
-    in_order = Window.partitionBy(*OBSERVATION).orderBy("ingested_at")
-    return changes.select(
-        *OBSERVATION,
-        F.row_number().over(in_order).alias("vintage_no"),
-        "value",
-        F.col("ingested_at").alias("valid_from"),
-        F.lead("ingested_at").over(in_order).alias("valid_to"),
+    changes = materialize(_changes_within_days(observations))
+    return (
+        changes.join(_seams_between_days(changes), [*OBSERVATION, "day"])
+        .where("place > 1 OR NOT continues")
+        .selectExpr(
+            *OBSERVATION,
+            "int(counted_before + place) AS vintage_no",
+            "value",
+            "ingested_at AS valid_from",
+            "coalesce(next_that_day, next_on_later_day) AS valid_to",
+        )
     )
 
 
@@ -103,10 +103,40 @@ def _newest_known(complete: DataFrame, since: Column) -> DataFrame:
     return arrivals.select("series_id", "since", F.max("arrived").over(so_far).alias("known"))
 
 
-def _value_changes(releases: DataFrame, *within: Column) -> DataFrame:
-    in_order = Window.partitionBy(*OBSERVATION, *within).orderBy("ingested_at")
+def _changes_within_days(observations: DataFrame) -> DataFrame:
+    """Each day's first release of an observation, and those later that day that change it."""
+    in_order = Window.partitionBy(*OBSERVATION, "day").orderBy("ingested_at")
     return (
-        releases.withColumn("previous", F.lag("value").over(in_order))
+        observations.dropna()
+        .groupBy(*OBSERVATION, "ingested_at")
+        .agg(F.max("value").alias("value"))
+        .withColumn("day", F.to_date("ingested_at"))
+        .withColumn("previous", F.lag("value").over(in_order))
         .where("NOT value <=> previous")
         .drop("previous")
+        .withColumn("place", F.row_number().over(in_order))
+        .withColumn("next_that_day", F.lead("ingested_at").over(in_order))
+    )
+
+
+def _seams_between_days(changes: DataFrame) -> DataFrame:
+    """How each day joins its neighbours. It `continues` if it opens with the value in force."""
+    in_order = f"OVER (PARTITION BY {', '.join(OBSERVATION)} ORDER BY day)"
+    return (
+        changes.groupBy(*OBSERVATION, "day")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("min_by(value, place) AS opening"),
+            F.expr("max_by(value, place) AS closing"),
+            F.expr("min(ingested_at) AS opened"),
+            F.expr("min(next_that_day) AS changed"),
+        )
+        .selectExpr("*", f"opening <=> lag(closing) {in_order} AS continues")
+        .selectExpr(
+            *OBSERVATION,
+            "day",
+            "continues",
+            f"sum(n - int(continues)) {in_order} - n AS counted_before",
+            f"lead(IF(continues, changed, opened)) IGNORE NULLS {in_order} AS next_on_later_day",
+        )
     )

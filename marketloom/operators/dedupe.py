@@ -36,8 +36,8 @@ def set_aside(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) ->
         .where("doubtful")
     )
     rows = Lookup(doubtful.select("key_hash")).keep(hashed).drop("key_hash")
-    winners = greatest_per_key(rows.where(complete), key, precedence)
-    signed = rows.selectExpr("*", "1 AS copies").union(winners.selectExpr("*", "-1 AS copies"))
+    winners = greatest_per_key(rows, key, precedence).selectExpr("*", f"IF({complete}, -1, 0)")
+    signed = rows.selectExpr("*", "1 AS copies").union(winners)
     return (
         signed.groupBy(*rows.columns)
         .agg(F.sum("copies").alias("copies"))

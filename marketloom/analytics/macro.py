@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import shift_month_end
 from marketloom.functions.numbers import correlation, log_growth
-from marketloom.functions.text import slug
+from marketloom.functions.text import quoted_list, slug
 from marketloom.operators.timeseries import fill_months, month_range, pivot_cells
 from marketloom.universe import MODEL_SERIES, RATE_SERIES
 
@@ -64,10 +64,10 @@ def monthly_predictors(
     A series' level in a month is the value of its greatest row by `precedence` among those whose
     `counts_from` date has come. The months span all rows, of model series or not.
     """
-    months = month_range(rows, counts_from)
-    grid = months.selectExpr("month_end", f"explode(array{MODEL_SERIES!r}) AS series_id")
+    months, series = month_range(rows, counts_from), quoted_list(MODEL_SERIES)
+    grid = months.selectExpr("month_end", f"explode(array({series})) AS series_id")
     arrivals = (
-        rows.where(f"series_id IN {MODEL_SERIES!r}")
+        rows.where(f"series_id IN ({series})")
         .groupBy("series_id", F.last_day(counts_from).alias("month_end"))
         .agg(F.max(F.struct(*precedence)).alias("newest"))
     )
@@ -75,7 +75,7 @@ def monthly_predictors(
         "carried", F.max("newest").over(by_month())["value"]
     )
     level, previous = (F.lag("carried", lag_months + n).over(by_month()) for n in (0, 1))
-    is_rate = F.expr(f"series_id IN {RATE_SERIES!r}")
+    is_rate = F.expr(f"series_id IN ({quoted_list(RATE_SERIES)})")
     change = F.when(is_rate, level - previous).otherwise(log_growth(level, previous))
     long = levels.withColumns({"level": level.cast("double"), "change": change})
     cells = {

@@ -10,6 +10,11 @@ def quoted(text: str) -> str:
     return f"'{escaped}'"
 
 
+def quoted_list(texts: Iterable[str]) -> str:
+    """The texts as SQL string literals, to go inside `IN (...)` or `array(...)`."""
+    return ", ".join(map(quoted, texts))
+
+
 def slug(name: str) -> str:
     """A name in lower case with underscores: '^VIX' gives `vix`, and 'A/B' gives `a_b`."""
     return "_".join(re.findall(r"\w+", name.lower()))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,6 +49,11 @@ class StudyData:
             observations,
         )
 
+    def for_symbols(self, symbols: Sequence[str]) -> StudyData:
+        """The same data, to study only the given assets."""
+        needed = F.col("symbol").isin([*symbols, VOLATILITY_INDEX])
+        return replace(self, prices=self.prices.where(needed))
+
     def report_absent(self) -> list[str]:
         """Warn if the volatility index or a model series has no data: no row is then complete."""
         index = report_absent(self.prices, "symbol", [VOLATILITY_INDEX])

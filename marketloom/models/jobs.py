@@ -7,7 +7,10 @@ and else from seeded random weights.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.analytics.vintages import known_predictors
 from marketloom.functions.errors import mae, r2, rmse
@@ -74,15 +77,35 @@ def network_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.predict(fitted).select(*_PREDICTIONS)
 
 
-def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole study per asset, and export its metrics and test predictions as CSV."""
+def compare_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    symbols: Sequence[str] | None = None,
+    train_share: float = splits.TRAIN_SHARE,
+    alpha: float = ridge.ALPHA,
+) -> DataFrame:
+    """Run the whole study per asset, and export its metrics and test predictions as CSV.
+
+    Both models and all three feature sets are fitted and scored on the same months.
+    """
     root = output_folder(spark, output_dir)
+    data = StudyData.read(spark, data_dir)
+    if symbols is not None:
+        data = data.for_symbols(symbols)
     shared, start = in_parallel(
-        spark, lambda: materialize(_samples(spark, data_dir)), lambda: _weights(spark, data_dir)
+        spark,
+        lambda: materialize(samples.gather(splits.by_time(data.dataset(), train_share))),
+        lambda: _weights(spark, data_dir),
+    )
+    scored = {
+        RIDGE: ridge.predict(ridge.fit(shared, [alpha])),
+        NETWORK: network.predict(network.fit(shared, start)),
+    }
+    linear, neural = (
+        rows.select(*_PREDICTIONS, "n_train", "n_test", F.lit(model).alias("model"))
+        for model, rows in scored.items()
     )
-    columns = [*_PREDICTIONS, "n_train", "n_test"]
-    linear = ridge.predict(ridge.fit(shared)).selectExpr(*columns, f"'{RIDGE}' AS model")
-    neural = network.predict(network.fit(shared, start)).selectExpr(*columns, f"'{NETWORK}'")
     forecasts = materialize(linear.union(neural))
     fits = forecasts.groupBy("symbol", "specification", "model", "n_train", "n_test")
     metrics, _ = in_parallel(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.errors import rmse
+from marketloom.functions.text import quoted_list
 from marketloom.models.design import FEATURES, SPECIFICATIONS, feature_positions
 from marketloom.operators.arrays import split_lists, to_lists
 
@@ -84,14 +85,15 @@ def predict(fitted: DataFrame) -> DataFrame:
 
 def coefficient_rows(fitted: DataFrame) -> DataFrame:
     """Per-symbol fits in long form: the intercept and each feature that the specification uses."""
-    used = ", ".join(
-        f"'{name}', array{('intercept', *features)!r}" for name, features in SPECIFICATIONS.items()
-    )
-    terms = f"array{('intercept', *FEATURES)!r}"
+    terms = f"array({quoted_list(['intercept', *FEATURES])})"
     values = "array_prepend(coefficients, intercept)"
+    is_used = " OR ".join(
+        f"(specification = '{name}' AND term IN ('intercept', {quoted_list(features)}))"
+        for name, features in SPECIFICATIONS.items()
+    )
     return fitted.selectExpr(
         "symbol", "specification", f"inline(arrays_zip({terms}, {values})) AS (term, coefficient)"
-    ).where(f"array_contains(map({used})[specification], term)")
+    ).where(is_used)
 
 
 def search_alpha(samples: DataFrame, powers: Sequence[int] = (-1, 0, 1, 2, 3)) -> DataFrame:

@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.text import quoted_list
 from marketloom.models.design import FEATURES, TARGET
 from marketloom.operators.scaling import with_own_scaling
 
 _MONTH = f"struct(month_end, array({', '.join(FEATURES)}) AS x, {TARGET} AS actual_return)"
-_FEATURE_NAMES = f"array{FEATURES!r}"
+_FEATURE_NAMES = f"array({quoted_list(FEATURES)})"
 
 
 def gather(rows: DataFrame, keys: Sequence[str] = ("symbol",), min_train: int = 1) -> DataFrame:

@@ -6,7 +6,7 @@ for. Here clusters are opened one by one at the farthest point, then refined by
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 Centers = list[list[float]]
@@ -25,37 +25,47 @@ def assign_clusters(
     at most `tolerance` of the points lie nearer to another cluster's mean. Each pass is one
     aggregate over `points`, which should be materialized, and collects a row per cluster.
     """
-    point = f"array({', '.join(coordinates)})"
-    centers, earlier = [[0.0] * len(coordinates)], None
+    # `means` are those of the clusters around `centers`. While clusters are still being opened or
+    # have run empty, the two do not line up, and there are no `centers` to settle on.
+    centers, means = None, [[0.0] * len(coordinates)]
     for _ in range(max_passes):
-        found = sorted(
-            points.withColumn("nearest", _nearest(coordinates, centers))
-            .withColumn("before", _nearest(coordinates, earlier or centers))
-            .groupBy("nearest.cluster")
-            .agg(
-                F.expr("count(*) AS size"),
-                F.expr("count_if(nearest.cluster != before.cluster) AS moved"),
-                F.array(*map(F.avg, coordinates)).alias("mean"),
-                F.expr(f"min({point}) != max({point}) AS divisible"),
-                F.expr(f"max(struct(nearest.square, {point} AS point)) AS farthest"),
-            )
-            .collect()
-        )
+        found = _summarize(points, coordinates, means, centers or means)
         moved, total = sum(row.moved for row in found), sum(row.size for row in found)
-        if not found or (earlier and moved <= tolerance * total):
-            own_mean = f"{_literal(centers)}[cluster]"
-            return points.withColumn(
-                "cluster", _nearest(coordinates, earlier or centers)["cluster"]
-            ).withColumn("distance", F.sqrt(F.expr(_square(coordinates, own_mean))))
-        outposts = [row.farthest for row in found if row.divisible]
-        earlier, centers = centers, [row.mean for row in found]
-        if len(centers) < clusters and outposts:
-            centers.append(max(outposts).point)
-        if len(centers) != len(found) or len(centers) != len(earlier):
-            earlier = None
+        if not found or (centers and moved <= tolerance * total):
+            distance = F.sqrt(F.expr(_square(coordinates, f"{_literal(means)}[cluster]")))
+            cluster = _nearest(coordinates, centers or means)["cluster"]
+            return points.withColumn("cluster", cluster).withColumn("distance", distance)
+        centers = means if len(found) == len(means) else None
+        means = [row.mean for row in found]
+        outposts = [row.farthest for row in found if row.least != row.greatest]
+        if len(means) < clusters and outposts:
+            centers, means = None, [*means, max(outposts).point]
     raise RuntimeError(f"k-means did not settle within {max_passes} passes")
 
 
+def _summarize(
+    points: DataFrame, coordinates: Sequence[str], centers: Centers, before: Centers
+) -> list[Row]:
+    """The non-empty clusters around `centers`, and how many points `moved` since `before`."""
+    point = f"array({', '.join(coordinates)})"
+    # Rounding must not carry a mean outside its points, or near copies could never be parted.
+    mean = [f"greatest(min({name}), least(max({name}), avg({name})))" for name in coordinates]
+    return sorted(
+        points.withColumn("nearest", _nearest(coordinates, centers))
+        .withColumn("before", _nearest(coordinates, before))
+        .groupBy("nearest.cluster")
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("count_if(nearest.cluster != before.cluster) AS moved"),
+            F.expr(f"array({', '.join(mean)}) AS mean"),
+            F.expr(f"min({point}) AS least"),
+            F.expr(f"max({point}) AS greatest"),
+            F.expr(f"max(struct(nearest.square, {point} AS point)) AS farthest"),
+        )
+        .collect()
+    )
+
+
 def _nearest(coordinates: Sequence[str], centers: Centers) -> Column:
     candidate = f"struct({_square(coordinates, 'center')} AS square, i AS cluster)"
     return F.expr(f"array_min(transform({_literal(centers)}, (center, i) -> {candidate}))")

@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 Check = Callable[[DataFrame], Any]
 Keys = DataFrame | Lookup
 
+_BUCKET_PIECES = 4
+
 
 @dataclass(frozen=True)
 class Version:
@@ -205,10 +207,14 @@ class Table:
             *[f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
         )
         if self._bucket_by:
-            # Unlike repartitioning, rebalancing splits a hot bucket and joins small ones.
-            # Spare partitions make it rare for two buckets to hash to the same one.
-            filed = rows.selectExpr("*", f"{self._bucket(base)} AS bucket")
-            rows = filed.hint("rebalance", 8 * base.buckets, "bucket")
+            # Gathering a bucket keeps its files few. Rebalancing then splits the pieces that are
+            # too large for a task, and joins small ones.
+            piece = f"pmod(hash(*), {_BUCKET_PIECES}) AS piece"
+            rows = (
+                rows.selectExpr("*", f"{self._bucket(base)} AS bucket", piece)
+                .hint("rebalance", 2 * _BUCKET_PIECES * base.buckets, "bucket", "piece")
+                .drop("piece")
+            )
         written = Observation()
         self._format.write(
             rows.observe(written, F.count("*").alias("rows")),

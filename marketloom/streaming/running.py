@@ -104,13 +104,14 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
         )
-        # A query copies the session's settings as it starts, so the session's own can go back.
-        usual_store = self.spark.conf.get(_STATE_STORE)
-        self.spark.conf.set(_STATE_STORE, self.state_store or usual_store)
+        if not self.state_store or self.spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        # A query copies the session's settings as it starts, so the session need not keep this.
+        self.spark.conf.set(_STATE_STORE, self.state_store)
         try:
             return writer.start()
         finally:
-            self.spark.conf.set(_STATE_STORE, usual_store)
+            self.spark.conf.unset(_STATE_STORE)
 
 
 class SummaryJob(StreamJob):

@@ -99,6 +99,11 @@ def test_fewer_distinct_points_than_clusters(spark):
     assert result.agg(F.count_distinct("cluster"), F.max("distance")).first() == (3, 0.0)
 
 
+def test_points_that_differ_in_their_last_digit_are_parted(spark):
+    points = spark.range(70).selectExpr("0.1D + pmod(id, 4) * pow(2, -56) AS x", "0.3D AS y")
+    assert assign_clusters(points, ["x", "y"], 5).select("cluster").distinct().count() == 4
+
+
 def test_macro_factors(spark, data_dir):
     changes = sql_frame("macro_changes", data_dir)
     wide = changes.pivot(index="month_end", columns="series_id", values="difference").astype(float)

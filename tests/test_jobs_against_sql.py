@@ -23,3 +23,11 @@ def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(result, name, data_dir)
     order = [tuple(row.values()) for row in result.select(ORDERED_BY.get(name, [])).to_pylist()]
     assert order == sorted(order)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["ingest_fred", "quality_gate", "check_not_null", "forecast_metrics", "stream_monthly_bars"],
+)
+def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, name):
+    assert_matches_sql(catalog.jobs()[name](spark, empty_dir), name, empty_dir)

@@ -312,3 +312,20 @@ def test_stopped_pooled_training_resumes_exactly(spark, data_dir, tmp_path, data
     assert train("stopped", 5).count() == 2
     assert rows_of(train("stopped", 10)) == rows_of(unbroken)
     assert train("stopped", 0, start / 2).first().weights == list(start / 2)
+
+
+def test_study_of_one_asset_with_other_settings(spark, data_dir, dataset):
+    rows = brute.histories(dataset).get_group("SPY")
+    train, test = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+    expected = [
+        ("SPY", name, RIDGE, len(train), len(test))
+        + brute.errors(test, brute.ridge_forecast(train, test, features, alpha=30))
+        for name, features in SPECIFICATIONS.items()
+    ]
+    metrics = jobs.compare_models(spark, data_dir, symbols=["SPY"], train_share=0.5, alpha=30)
+    assert_rows(metrics.where(metrics.model == RIDGE), expected)
+
+
+@pytest.mark.parametrize("job", [jobs.compare_models, jobs.pooled_ridge, jobs.pooled_network])
+def test_no_data_gives_no_model(spark, empty_dir, job):
+    assert job(spark, empty_dir).isEmpty()

@@ -1,6 +1,7 @@
 """Stored tables change all at once, rewrite only what they must, and delete nothing."""
 
 import pytest
+from pyspark import TaskContext
 
 from marketloom.operators.keys import Lookup
 from marketloom.schemas import BIGINT, DATE, DOUBLE, TEXT, struct
@@ -50,6 +51,18 @@ def test_failed_write_and_failed_check_leave_the_table(table):
     assert table.spark.read.parquet(refused).count() == 3
 
 
+def test_retried_tasks_neither_lose_nor_double_rows(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 50_000, numPartitions=2).selectExpr("string(id) AS k", "id AS v")
+    stored = Table(spark, str(tmp_path), SCHEMA).replace(rows.mapInArrow(fail_once, SCHEMA))
+    assert stored.version().rows_written == 50_000
+    assert rows_of(stored.read()) == rows_of(rows)
+
+
 def test_second_writer_is_refused(table):
     def overtaken(stored):
         table.append(stored.where("v = 5"))

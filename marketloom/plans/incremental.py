@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.analytics.market import closing_prices, month_end_returns
 from marketloom.operators.dedupe import greatest_per_key
 from marketloom.operators.keys import Lookup
 from marketloom.plans.ingest import decode_once, good_responses, latest_responses, raw_rows
-from marketloom.session import materialize
+from marketloom.schemas import AMOUNT, DATE, DOUBLE, STAMP, TEXT, struct
+from marketloom.session import in_parallel, materialize
 from marketloom.sources.feeds import FRED, Feed
-from marketloom.sources.tables import Table
+from marketloom.sources.tables import Table, publish
+
+MONTHLY_RETURNS = struct(
+    symbol=TEXT, month_end=DATE, price_date=DATE, price=AMOUNT, monthly_return=DOUBLE
+)
 
 
 def upsert(target: Table, feed: Feed, decoded: DataFrame) -> DataFrame:
@@ -59,17 +64,37 @@ def preview_macro_reload(observations: DataFrame, responses: DataFrame) -> DataF
     )
 
 
-def update_monthly_returns(stored: Table, raw: DataFrame, built_up_to: Column) -> DataFrame:
-    """Bring stored monthly returns up to date with the prices ingested after `built_up_to`.
+def update_monthly_returns(root: str, raw: DataFrame, lookback_days: int) -> DataFrame:
+    """Bring the monthly returns stored under `root` up to date, and publish the changed rows.
 
-    Only symbols with such prices are recomputed, each from its whole history, because a late or
-    withdrawn price can move either end of its calendar. Returns the rows that changed.
+    A symbol is recomputed if it has loads in the last `lookback_days`, or since the previous
+    update if that was longer ago. It is recomputed from its whole history, because a late or
+    withdrawn price can move either end of its calendar. On the first run, the table is started
+    from the loads before these days.
     """
-    symbols = Lookup(raw.where(F.col("ingested_at") > built_up_to).select("symbol").distinct())
-    rebuilt = materialize(month_end_returns(closing_prices(symbols.keep(raw))))
-    before = symbols.keep(stored.read())
+    spark = raw.sparkSession
+    stored = Table(spark, f"{root}/monthly_returns", MONTHLY_RETURNS, bucket_by=["symbol"])
+    progress = Table(spark, f"{root}/progress", struct(ingested_at=STAMP)).create()
+    newest = materialize(raw.selectExpr("max(ingested_at) AS ingested_at"))
+    recent = newest.selectExpr(f"ingested_at - INTERVAL {lookback_days} DAYS AS ingested_at")
+    cutoff = recent.union(progress.read()).selectExpr("min(ingested_at)").scalar()
+    is_newer = F.coalesce(F.col("ingested_at") > cutoff, F.lit(False))
+
+    def start_table() -> None:
+        if not stored.exists():
+            progress.append(recent)
+            stored.replace(month_end_returns(closing_prices(raw.where(~is_newer))))
+
+    def recompute() -> tuple[Lookup, DataFrame]:
+        symbols = Lookup(raw.where(is_newer).select("symbol").distinct())
+        return symbols, materialize(month_end_returns(closing_prices(symbols.keep(raw))))
+
+    _, (symbols, rebuilt) = in_parallel(spark, start_table, recompute)
+    # Publishing comes first: once the table is updated, the changes cannot be found again.
+    changes = publish(_changed_months(symbols.keep(stored.read()), rebuilt), f"{root}/changes")
     stored.replace_keys(symbols, rebuilt)
-    return _changed_months(before, rebuilt)
+    progress.replace(newest)
+    return changes
 
 
 def _changed_months(old: DataFrame, new: DataFrame) -> DataFrame:

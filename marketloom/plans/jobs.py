@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom import schemas
-from marketloom.analytics.market import closing_prices, month_end_returns
 from marketloom.plans import dimensions, incremental, ingest, staging, stars
 from marketloom.plans.history import RunLog, table_origins
 from marketloom.plans.refresh import STAGING, RefreshResult, refresh, run_quality_gate
@@ -31,7 +30,7 @@ from marketloom.sources.feeds import (
     read_raw,
 )
 from marketloom.sources.inputs import literal_rows, read_input
-from marketloom.sources.tables import Table, publish
+from marketloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -265,20 +264,9 @@ def reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_returns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lookback_days: int = 90
 ) -> DataFrame:
-    """Apply the last `lookback_days` of loads to stored monthly returns, and publish the changes.
-
-    On the first run, the stored table is started from the loads before these days.
-    """
-    root = output_folder(spark, output_dir)
+    """Apply recent loads to stored monthly returns, and publish the rows that changed."""
     raw = read_input(spark, data_dir, YAHOO.raw_table)
-    cutoff = raw.agg(F.max("ingested_at") - F.make_dt_interval(F.lit(lookback_days))).scalar()
-    earlier = raw.where(F.isnull("ingested_at") | (F.col("ingested_at") <= cutoff))
-    initial = month_end_returns(closing_prices(earlier))
-    stored = Table(spark, f"{root}/monthly_returns", initial.schema, bucket_by=["symbol"])
-    if not stored.exists():
-        stored.replace(initial)
-    changes = incremental.update_monthly_returns(stored, raw, cutoff)
-    return publish(changes, f"{root}/monthly_return_changes")
+    return incremental.update_monthly_returns(output_folder(spark, output_dir), raw, lookback_days)
 
 
 def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:

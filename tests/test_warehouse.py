@@ -8,6 +8,7 @@ from marketloom.operators.constraints import ConstraintError
 from marketloom.plans import dimensions, jobs, stars
 from marketloom.plans import refresh as refreshing
 from marketloom.plans.history import RunLog, table_origins
+from marketloom.plans.incremental import MONTHLY_RETURNS
 from marketloom.plans.refresh import RefreshResult, refresh
 from marketloom.plans.warehouse import Warehouse
 from marketloom.quality.gate import QualityGateError, check_curated, require_passing
@@ -137,8 +138,17 @@ def test_updated_monthly_returns_equal_a_rebuild(spark, data_dir, tmp_path):
     first, second = (jobs.refresh_monthly_returns(spark, data_dir, str(tmp_path)) for _ in range(2))
     assert rows_of(first.select("action").distinct()) == [("delete",), ("insert",), ("update",)]
     assert second.isEmpty()
-    locations = Table(spark, f"{tmp_path}/monthly_returns", schemas.struct()).locations()
-    assert_matches_sql(spark.read.parquet(*locations), "monthly_returns", data_dir)
+    stored = Table(spark, f"{tmp_path}/monthly_returns", MONTHLY_RETURNS).read()
+    assert_matches_sql(stored, "monthly_returns", data_dir)
+
+
+def test_monthly_returns_miss_no_load_after_a_long_pause(spark, tmp_path):
+    prices = [bar("A", "2001-01-02", 4, "2001-01-02")]
+    later = [bar("A", "2001-02-02", 5, "2001-02-02"), bar("B", "2003-01-02", 1, "2003-01-02")]
+    for number, rows in enumerate([prices, prices + later]):
+        folder = write_tables(tmp_path / f"in-{number}", yahoo_prices=rows)
+        changes = jobs.refresh_monthly_returns(spark, folder, f"{tmp_path}/out")
+    assert_rows(changes.select("symbol", "monthly_return"), [("A", 0.25), ("B", None)])
 
 
 class TestBuiltWarehouse:

@@ -7,7 +7,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.session import materialize_measured, task_count
+from marketloom.session import materialize_measured, shuffle_partitions
 
 # The session setting that holds the largest lookup to broadcast, in bytes, and its default.
 BROADCAST_LIMIT = "spark.marketloom.broadcastBytes"
@@ -64,7 +64,7 @@ def distinct_values(rows: DataFrame | Lookup, expression: str) -> frozenset:
 
 def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
     """Into how many pieces to cut a row's key, so that none exceeds half of a task's fair share."""
-    pieces = min(2 * task_count(rows.sparkSession), int(1 / _LEAST_HOT_SHARE))
+    pieces = min(2 * shuffle_partitions(rows.sparkSession), int(1 / _LEAST_HOT_SHARE))
     key_hash = f"xxhash64({', '.join(on)})"
     sketch = f"approx_top_k({key_hash}, {pieces}, {20 * pieces})"
     heaviest, total = rows.selectExpr(sketch, "count(*)").first()

@@ -6,8 +6,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -48,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _checkpoint_lock:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not folder and not _is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="marketloom-"))
         return context.getCheckpointDir()
@@ -78,18 +79,39 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a stage whose rows are small but costly.
+    """How many tasks keep the session busy, for work that cannot be sized by its bytes.
 
-    Adaptive execution sizes tasks by bytes, and would merge such a stage into a few of them.
+    A cluster may still grow, so there its shuffle partitions count as well as its present cores.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, shuffle_partitions(spark))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of costly rows that come from only a few files."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """Give every task a share of costly rows that come from only a few files."""
+    tasks = task_count(rows.sparkSession)
+    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for a while, and then put the earlier ones back."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -97,3 +119,7 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.operators.keys import Lookup, distinct_values
+from marketloom.session import task_count
 from marketloom.sources.files import Folder
 from marketloom.sources.formats import PARQUET, FileFormat
 
@@ -56,7 +57,7 @@ class Table:
     With `bucket_by`, rows are filed by the hashes of these SQL expressions, and a merge rewrites
     only the buckets that its changes fall in. Two expressions make a grid, so that both one day of
     all symbols and all days of one symbol touch only a strip of it. The number of buckets is fixed
-    when the table is created: `buckets`, or else the cluster's core count.
+    when the table is created: `buckets`, or else the session's `task_count`.
 
     New versions are signed with the name in `writer`.
     """
@@ -76,7 +77,7 @@ class Table:
         self.path = path.rstrip("/")
         self._folder = Folder(spark, path)
         self._bucket_by = tuple(bucket_by)
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._buckets = buckets or task_count(spark)
         self._format = file_format
         self._writer = writer
 

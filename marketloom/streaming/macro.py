@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from marketloom import schemas
@@ -14,6 +16,8 @@ from marketloom.sources.feeds import FRED, REQUEST_PRECEDENCE
 from marketloom.sources.tables import Table
 from marketloom.streaming.running import StreamJob
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _FIGURES = schemas.struct(series_id=TEXT, observation_date=DATE, value=AMOUNT)
 _LOADED_REQUESTS = schemas.struct(series_id=TEXT, requested_at=STAMP, request_id=BIGINT)
 
@@ -69,7 +73,12 @@ class NewMacroValues(StreamJob):
     """
 
     inputs = (FRED.raw_table,)
-    state_store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+    def settings(self) -> Mapping[str, str]:
+        return {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.shuffle.partitions": str(self.buckets),
+        }
 
     def target(self) -> Table:
         return self.table("new_values", _FIGURES)

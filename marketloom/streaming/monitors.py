@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,6 +95,10 @@ class QualityCounts(StreamJob):
     inputs = tuple(feed.raw_table for feed in PRICE_FEEDS)
     output_mode = "update"
 
+    def settings(self) -> Mapping[str, str]:
+        # Every state partition costs a file per batch, and this state is small at any scale.
+        return {"spark.sql.shuffle.partitions": "4"}
+
     def target(self) -> Table:
         schema = struct(
             source=TEXT,

@@ -14,13 +14,11 @@ from pyspark.sql.types import StructType
 
 from marketloom import schemas
 from marketloom.operators.keys import Lookup
-from marketloom.session import in_parallel
+from marketloom.session import in_parallel, task_count, using_settings
 from marketloom.sources.files import Folder
 from marketloom.sources.inputs import has_input, input_path, read_input
 from marketloom.sources.tables import Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
 
 class StreamJob(ABC):
     """A job that follows folders of Parquet files and keeps its tables and progress under `root`.
@@ -31,12 +29,11 @@ class StreamJob(ABC):
 
     inputs: tuple[str, ...]
     output_mode = "append"
-    state_store: str | None = None
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root
-        self._buckets = buckets
+        self.buckets = buckets or task_count(spark)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -50,9 +47,13 @@ class StreamJob(ABC):
     def target(self) -> Table:
         """The table that the job exists to maintain."""
 
+    def settings(self) -> Mapping[str, str]:
+        """The Spark settings in which the job's query differs from the session."""
+        return {}
+
     def table(self, name: str, schema: StructType, bucket_by: Sequence[str] = ()) -> Table:
         """One of the job's tables. `bucket_by` names what a batch usually touches little of."""
-        return Table(self.spark, f"{self.root}/{name}", schema, bucket_by, self._buckets)
+        return Table(self.spark, f"{self.root}/{name}", schema, bucket_by, self.buckets)
 
     def start(
         self, landing_dir: str, interval: str | None = None, files_per_batch: int | None = None
@@ -104,14 +105,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
         )
-        if not self.state_store or self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        # A query copies the session's settings as it starts, so the session need not keep this.
-        self.spark.conf.set(_STATE_STORE, self.state_store)
-        try:
+        # A query copies the session's settings as it starts, so the session need not keep them.
+        with using_settings(self.spark, self.settings()):
             return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
 
 
 class SummaryJob(StreamJob):

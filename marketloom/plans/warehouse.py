@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom import schemas
 from marketloom.schemas import BIGINT, BOOLEAN, TEXT
 from marketloom.sources.feeds import FEEDS, Feed, PerFeed
-from marketloom.sources.files import Folder
 from marketloom.sources.inputs import has_input, input_path
 from marketloom.sources.tables import Table
 
@@ -101,14 +100,9 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Let SQL read the current layer tables under names such as `curated.fact_market`."""
-        for name, schema in LAYER_TABLES.items():
-            nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in schema]
-            parts = [f"SELECT {', '.join(nulls)} WHERE false"]
-            for location in self.table(name).locations():
-                uri = Folder(self.spark, location).uri().replace("`", "``")
-                parts.append(f"SELECT {', '.join(schema.names)} FROM parquet.`{uri}`")
+        for name in LAYER_TABLES:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self.table(name).as_sql()}")
 
     def control_totals(self) -> DataFrame:
         """Each layer table's row count and the exact sum of its prices or values."""

@@ -20,6 +20,9 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _list(self, name: str):
+        return self._fs.listStatus(self._child(name)) if self.exists(name) else []
+
     def uri(self) -> str:
         """The folder's absolute location, with its scheme."""
         return self._fs.makeQualified(self._child("")).toString()
@@ -30,11 +33,13 @@ class Folder:
 
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of the folder or of a subfolder, without those that Spark hides."""
-        if not self.exists(name):
-            return []
-        entries = (status.getPath().getName() for status in self._fs.listStatus(self._child(name)))
+        entries = (status.getPath().getName() for status in self._list(name))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
+    def count(self, name: str = "") -> int:
+        """How many entries there are. For a large folder this is far quicker than `names`."""
+        return len(self._list(name))
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._fs.open(self._child(name))

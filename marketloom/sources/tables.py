@@ -83,7 +83,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self._folder.names("versions"))
+        return self._folder.count("versions") > 0
 
     def create(self, existing_files: str | None = None) -> Table:
         """Create the table if it is absent: empty, or over files that stay where they are."""
@@ -94,10 +94,14 @@ class Table:
 
     def version(self) -> Version:
         """The newest version; number 0 while the table is absent."""
-        names = self._folder.names("versions")
-        if not names:
+        number = self._folder.count("versions")
+        if number == 0:
             return Version(0, self._buckets)
-        return Version(**self._folder.read_json(f"versions/{names[-1]}"))
+        # The count is the newest number, unless old version files have been cleared.
+        exists = self._folder.exists
+        if exists(_version_file(number + 1)) or not exists(_version_file(number)):
+            number = int(self._folder.names("versions")[-1].removesuffix(".json"))
+        return Version(**self._folder.read_json(_version_file(number)))
 
     def locations(self) -> list[str]:
         """The folders that hold the current rows, for tools other than this library."""
@@ -119,6 +123,16 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self._scan(version.folders)
 
+    def as_sql(self) -> str:
+        """A query for the current rows of a Parquet table, to define a view by."""
+        folders = self.version().folders
+        own = [folder for folder in folders if folder.startswith("data/")]
+        paths = sorted(folders.keys() - own)
+        if own:
+            paths.append(f"{self._folder.uri()}/{{{','.join(own)}}}")
+        scans = [f"SELECT {', '.join(self.schema.names)} FROM parquet.`{path}`" for path in paths]
+        return " UNION ALL ".join(scans) or self._no_rows()
+
     def read_around(self, keys: Keys) -> DataFrame:
         """The current rows of those buckets that `keys` fall in."""
         return self._scan(self._folders_around(keys, self.version()))
@@ -165,10 +179,13 @@ class Table:
 
     def _scan(self, folders: Mapping[str, int | None]) -> DataFrame:
         if not folders:
-            nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+            return self.spark.sql(self._no_rows())
         return self._format.read(self.spark, [self._locate(f) for f in folders], self.schema)
 
+    def _no_rows(self) -> str:
+        nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
+        return f"SELECT {', '.join(nulls)} WHERE false"
+
     def _bucket(self, version: Version) -> str:
         """SQL for a row's bucket."""
         side = math.ceil(version.buckets ** (1 / len(self._bucket_by)))
@@ -229,7 +246,7 @@ class Table:
         return {f"{draft}/{name}": int(name.removeprefix("bucket=")) for name in names}, count
 
     def _publish(self, version: Version) -> None:
-        self._folder.create_json(f"versions/{version.number:012d}.json", asdict(version))
+        self._folder.create_json(_version_file(version.number), asdict(version))
 
 
 def publish(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
@@ -245,3 +262,7 @@ def read_published(
     """Read a result stored by `publish`, or plain files that another tool put at `path`."""
     table = Table(spark, path, schema, file_format=file_format)
     return table.read() if table.exists() else file_format.read(spark, [path], schema)
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:012d}.json"

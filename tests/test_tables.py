@@ -36,6 +36,7 @@ def test_replacing_keys_rewrites_only_their_buckets(spark, table):
     assert len(before & set(table.locations())) >= 2
     assert set(table.unused_locations()) == before - set(table.locations())
     assert_rows(snapshot, START)
+    assert rows_of(spark.sql(table.as_sql())) == rows_of(table.read())
 
 
 def test_failed_write_and_failed_check_leave_the_table(table):
@@ -63,6 +64,16 @@ def test_retried_tasks_neither_lose_nor_double_rows(spark, tmp_path):
     assert rows_of(stored.read()) == rows_of(rows)
 
 
+def test_newest_version_is_found_even_if_old_ones_are_cleared(spark, tmp_path):
+    growing = Table(spark, str(tmp_path), SCHEMA)
+    for row in START[:12]:
+        growing.append(literal_rows(spark, [row], SCHEMA))
+    for old in sorted(tmp_path.glob("versions/*.json"))[:-1]:
+        assert growing.version().number == 12
+        old.unlink()
+    assert_rows(growing.read(), START[:12])
+
+
 def test_second_writer_is_refused(table):
     def overtaken(stored):
         table.append(stored.where("v = 5"))

@@ -1,7 +1,7 @@
 """Entry points of the warehouse loads.
 
-Each reads input tables from `data_dir` and keeps its warehouse in `output_dir`, by default a new
-folder under `spark.checkpoint.dir`. What it returns is read from the stored tables.
+Each reads input tables from `data_dir`. Those that load keep their warehouse in `output_dir`, by
+default a new folder under `spark.checkpoint.dir`, and return what they then read back from it.
 """
 
 from __future__ import annotations

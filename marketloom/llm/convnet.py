@@ -21,15 +21,12 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _WORD_BYTES = np.array([n >= 0x80 or chr(n).isalnum() for n in range(256)])
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
-# So many documents of the usual class mix are added to a word's own before it counts as evidence.
-_PRIOR_DOCUMENTS = 10
-
 
 @dataclass(frozen=True)
 class Architecture:
-    """The network's sizes, and how it is trained."""
+    """The network's sizes, and how it is trained. `label_noise` is the share of wrong labels."""
 
-    stem_bytes: tuple[int, ...] = (4, 5)
+    stem_bytes: tuple[int, ...] = (5, 7)
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 4
@@ -38,6 +35,7 @@ class Architecture:
     batch_rows: int = 32
     rate: float = 0.1
     embedding_rate: float = 0.02
+    label_noise: float = 0.05
     seed: int = 0
 
 
@@ -138,7 +136,11 @@ class ConvNet:
         peak_places = np.array([start + responses[:, start:end].argmax(1) for start, end in spans])
         hidden, scores = self._decide(responses[np.arange(len(responses)), peak_places])
 
-        errors = (scores - labels) / len(labels)
+        # A label is taken to be wrong now and then, so one that nothing explains is given up on.
+        trust = 1 - 2 * self.shape.label_noise
+        expected = self.shape.label_noise + trust * scores
+        damping = trust * scores * (1 - scores) / (expected * (1 - expected))
+        errors = damping * (expected - labels) / len(labels)
         peak_slopes = np.outer(errors, self.weights) * (hidden > 0)
         # Max pooling passes a slope on to the winning window alone. Axes: tap, text, filter.
         windows = np.minimum(peak_places + np.arange(len(self._taps))[:, None, None], ends[-1] - 1)
@@ -176,17 +178,19 @@ def _scramble(keys: np.ndarray) -> np.ndarray:
 
 
 def _evidence(documents: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes found in several documents, and how far each is confined to those of class 1.
+    """The hashes found in several documents, and how surely each is confined to those of class 1.
 
     From a random start, max pooling seldom lands on the one telling word of a long text, and the
-    network memorises instead. Starting one dimension from this log ratio shows it where to look.
+    network memorises instead. Starting one dimension from this evidence shows it where to look.
     """
     distinct = [np.unique(document) for document in documents]
     flags = np.repeat(labels, [len(hashes) for hashes in distinct])
-    hashes, uses, seen = np.unique(np.concatenate(distinct), return_inverse=True, return_counts=True)
-    flagged, share = np.bincount(uses, flags), flags.mean()
-    # One document alone proves nothing about a word.
-    pro = np.log1p(np.maximum(flagged - 1, 0) / (_PRIOR_DOCUMENTS * share))
-    evidence = np.maximum(pro - np.log1p((seen - flagged) / (1 - share)), 0)
+    hashes, uses, seen = np.unique(np.hstack(distinct), return_inverse=True, return_counts=True)
+    rate, usual = np.clip(np.bincount(uses, flags) / seen, 1e-9, 1 - 1e-9), flags.mean()
+    surprise = seen * (rate * np.log(rate / usual) + (1 - rate) * np.log((1 - rate) / (1 - usual)))
+    # Among many words that are at least as frequent, some surprise is to be expected by chance.
+    rivals = len(seen) - np.searchsorted(np.sort(seen), seen)
+    purity = np.maximum((rate - usual) / (1 - usual), 0)
+    evidence = purity**2 * np.log1p(np.logaddexp(0, surprise - np.log(rivals / seen)))
     evidence[0] = 0
     return hashes[seen > 1], evidence[seen > 1]

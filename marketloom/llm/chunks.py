@@ -14,6 +14,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketloom.llm.corpus import batch_function
+
 # The hash has one bit for each byte of its window. It is short so that short texts realign soon.
 WINDOW = 16
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([n])) % 2**WINDOW for n in range(256)], np.uint16)
@@ -80,7 +82,7 @@ def chunk_fingerprint(text: Column, chunking: Chunking | None = None) -> Column:
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([entries(one.as_py() or b"") for one in texts], pa.list_(pa.int64()))
 
-    return F.arrow_udf(fingerprints, "array<long>")(text.cast("binary"))
+    return batch_function(fingerprints, "array<long>")(text.cast("binary"))
 
 
 def containment(fingerprint: Column, other: Column) -> Column:

@@ -3,7 +3,7 @@
 Every row is a document of its own, even if its id is null or repeated. A null text is an empty one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,9 @@ TABLES = {
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 6 * 10**6
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The declared columns of a corpus table."""
@@ -50,6 +53,18 @@ def source_key(column: str = "source") -> Column:
     return F.coalesce(F.concat(F.lit("+"), F.col(column)), F.lit("~"))
 
 
+def batch_function(function: Callable, returns: str) -> Callable[..., Column]:
+    """`arrow_udf`, for functions of large values."""
+    _prefer_small_batches(SparkSession.active())
+    return F.arrow_udf(function, returns)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """`mapInArrow`, for rows with large values."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Runs of whole texts that hold at most `max_bytes`, or else a single text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
@@ -66,3 +81,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it has a limit of its own.
+
+    Several copies of a batch lie outside the heap at once, and texts fill Spark's 64 MB every time.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import text_or_empty
+from marketloom.llm.corpus import batch_function, map_batches, text_or_empty
 from marketloom.llm.main_text import article_blocks
 from marketloom.llm.markup import read_page
 from marketloom.llm.wrappers import Term
@@ -41,7 +41,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
     `max_terms` stays out of it; `extract_main_text` aligns such pages one by one instead.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), text_or_empty("html").alias("html"))
-    partial = hosted.where("host != '' AND html != ''").mapInArrow(_merge_equal_shapes, _PARTIAL)
+    partial = map_batches(hosted.where("host != '' AND html != ''"), _merge_equal_shapes, _PARTIAL)
     for branches in _MERGE_LEVELS:
         partial = (
             partial.withColumn("branch", F.pmod("shape", F.lit(branches)))
@@ -68,7 +68,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
             yield pa.array([text.encode() for text in texts], pa.string())
 
     hosted = pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"))
-    text = F.arrow_udf(extract, "string")(text_or_empty("page.html"), "wrapper")
+    text = batch_function(extract, "string")(text_or_empty("page.html"), "wrapper")
     return Lookup(wrappers).join(hosted, ["host"], "left").select("page", text.alias("text"))
 
 

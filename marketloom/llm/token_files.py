@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import slices
+from marketloom.llm.corpus import map_batches, slices
 from marketloom.llm.parts import PART_BYTES, sorted_parts, with_starts, write_starts
 from marketloom.llm.tokens import BATCH_BYTES, Encoder, share_vocabulary
 
@@ -22,7 +22,7 @@ _ENCODED = "doc_id long, start_in_part long, n_tokens long, ids array<int>"
 
 @dataclass(frozen=True)
 class OrcLayout:
-    """The sizes of files, stripes and row groups, and how often a Bloom filter may err."""
+    """The sizes of files, stripes and row groups (1,000 rows or more), and of Bloom filters."""
 
     text_bytes_per_file: int = PART_BYTES
     stripe_bytes: int = 16 * 2**20
@@ -71,9 +71,9 @@ def write_token_files(
                     }
                 )
 
+    parts = sorted_parts(docs, [F.col("doc_id")], layout.text_bytes_per_file)
     (
-        sorted_parts(docs, [F.col("doc_id")], layout.text_bytes_per_file)
-        .mapInArrow(encode, _ENCODED)
+        map_batches(parts, encode, _ENCODED)
         .withColumn("part", F.spark_partition_id())
         .write.options(**layout.options())
         .orc(f"{path}/tokens")

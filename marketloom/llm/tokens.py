@@ -10,10 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketloom.llm.corpus import utf8_bytes
+from marketloom.llm.corpus import batch_function, utf8_bytes
 
 # How much text to encode at once. The work needs about twenty times as much memory.
 BATCH_BYTES = 3 * 2**20
@@ -46,7 +45,7 @@ def ids_crc32(ids: str) -> Column:
         bounds = pairwise(lists.offsets.to_pylist())
         return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
 
-    return F.arrow_udf(checksums, "long")(ids)
+    return batch_function(checksums, "long")(ids)
 
 
 class Encoder:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.convnet import Architecture, ConvNet
-from marketloom.llm.corpus import source_key, text_or_empty
+from marketloom.llm.corpus import batch_function, source_key, text_or_empty
 from marketloom.operators.keys import Lookup
 
 DEFAULT_THRESHOLD = 0.7
@@ -140,4 +140,4 @@ def _score(network: ConvNet) -> Column:
         return pa.array(network.score(texts))
 
     # Marked so that a filter on the score reuses it, and does not compute it a second time.
-    return F.arrow_udf(score, "double").asNondeterministic()(text_or_empty())
+    return batch_function(score, "double").asNondeterministic()(text_or_empty())

@@ -21,6 +21,8 @@ _PROSE = HEADINGS | {TEXT, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 
 # A text is template if it never varies on this many pages, and on over half of its host's.
 _LEAST_PAGES = 3
+# The share of the text that must vary before constant texts are taken for template.
+_VARYING_SHARE = 0.25
 # The share of links that makes a slot a menu.
 _MENU_LINKS = 0.8
 # The share of the text that leads into an `article` or `main` element, and into any other.
@@ -30,12 +32,11 @@ _CONTAINER_SHARE = 0.8
 
 def article_blocks(page: Term) -> list[int]:
     """The numbers of the article's blocks, given a page that has absorbed its host's wrapper."""
-    pages = max(_LEAST_PAGES, page.pages // 2 + 1)
     content = _without_furniture(page, _weight(page), in_article=False)
-    varying = _without_template(content, pages)
-    # If most of the text never varies, the host's pages are copies of one article.
-    if _weight(varying) >= _LANDMARK_SHARE * _weight(content):
-        content = varying
+    # If next to nothing varies, the host's pages are copies of one article and show no template.
+    in_slots = sum(_weight(t) for t in content.walk() if t.label == TEXT and t.digest is None)
+    if in_slots > _VARYING_SHARE * _weight(content):
+        content = _without_template(content, max(_LEAST_PAGES, page.pages // 2 + 1))
     return sorted(number for term in _region(content).walk() for number in term.blocks)
 
 

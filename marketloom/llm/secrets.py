@@ -95,8 +95,10 @@ class SecretScanner:
         return redacted.select(doc.alias("doc")).select("doc.*")
 
     def _is_random(self, token: Column) -> Column:
+        # A ruler such as "------" is unlike any identifier, but not random: runs count once.
+        squeezed = F.regexp_replace(token, r"(.)\1++", "$1")
         needed = F.greatest(F.lit(self.least_nats), self.least_nats_per_char * F.length(token))
-        return self.model.log_likelihood_ratio(token) >= needed
+        return self.model.log_likelihood_ratio(squeezed) >= needed
 
 
 def span_list(spans: Column) -> Column:

@@ -5,9 +5,9 @@ of raw rows in a good response, and `reason`, which says why a response is rejec
 stands for a whole history, so one faulty element rejects all of it: loading the rest would erase
 stored rows unnoticed.
 
-`from_json` cannot tell an absent field from a null one, or a number from text. So bodies are
-parsed as VARIANT, and each field is looked at as JSON text: `4.25`, `"4.25"`, `null`, or a SQL
-null if it is absent.
+A typed field cannot tell absent from null, or a number from text. So the fields that are read are
+parsed as VARIANT and looked at as JSON text: `4.25`, `"4.25"`, `null`, or a SQL null if absent. Of
+a repeated field the last counts. All other fields are skipped, whatever they hold.
 """
 
 from __future__ import annotations
@@ -37,7 +37,11 @@ YAHOO_PRICES = {**TIINGO_PRICES, "adjusted_close": "adj_close"}
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _NUMBER = "[+-]?[0-9]+(?:[.][0-9]+)?"
 
-_END_MARK = "end of the response body"
+# Strict JSON, with no limit on the length of a value.
+_JSON_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}',
+    'columnNameOfCorruptRecord', 'unparsed')"""
 
 
 def decode_fred(responses: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def decode_fred(responses: DataFrame) -> DataFrame:
     """
     has_figure = f"""sent.value != '"{MISSING_MARKER}"'"""
     return _decode(
-        _parse_body(responses, ".observations", ["date", "value"]),
+        _parse_body(responses, "observations", ["date", "value"]),
         row={
             "observation_date": f"""try_cast({_quoted("sent.date", _DATE, '"')} AS DATE)""",
             "value": _amount(_quoted("sent.value", _NUMBER, '"')),
@@ -71,7 +75,7 @@ def decode_tiingo(responses: DataFrame, since: datetime.date = FIRST_PRICE_DATE)
     numbers = {**TIINGO_PRICES, "volume": "volume"}
     fields = ["date", *numbers.values()]
     return _decode(
-        _parse_body(responses, "", fields),
+        _parse_body(responses, None, fields),
         row={
             "price_date": f"try_cast({_quoted('sent.date', _DATE)} AS DATE)",
             **{column: _amount(f"sent.{field}") for column, field in TIINGO_PRICES.items()},
@@ -107,29 +111,48 @@ def decode_yahoo(downloads: DataFrame, since: datetime.date = FIRST_PRICE_DATE)
     )
 
 
-def _parse_body(responses: DataFrame, path: str, fields: Sequence[str]) -> DataFrame:
-    """Add the array at `path` as `elements`, and any `fault` of the response as a whole."""
-    # The parser stops after the first value. A mark behind the body shows that no text is left.
-    document = f"""try_parse_json(concat('[', body, ',"{_END_MARK}"]'))"""
-    shape = f"array<struct<{', '.join(f'{field}: variant' for field in fields)}>>"
+def _parse_body(responses: DataFrame, member: str | None, fields: Sequence[str]) -> DataFrame:
+    """Add the body's array, or that of its `member`, as `elements`, and any `fault` of the whole."""
+
+    def array_of(element: str) -> str:
+        if member:
+            return f"{_whole_body(f'struct<{member}: array<{element}>>')}[0].{member}"
+        return f"{_whole_body(f'array<{element}>')}[0]"
+
+    objects = array_of(f"struct<{', '.join(f'{field}: variant' for field in fields)}>")
     as_text = ", ".join(f"to_json(e.{field}) AS {field}" for field in fields)
     return (
-        responses.selectExpr("*", f"IF(http_status = 200, {document}, NULL) AS document")
-        .selectExpr("*", f"try_variant_get(document, '$[0]{path}', '{shape}') AS objects")
+        responses.selectExpr("*", "hex(xxhash64(body)) AS mark")
+        .selectExpr("*", f"IF(http_status = 200, {objects}, NULL) AS objects")
         .selectExpr(
             *responses.columns,
             f"transform(objects, e -> IF(e IS NULL, NULL, struct({as_text}))) AS elements",
             f"""
-            CASE WHEN http_status != 200 THEN concat('HTTP status ', http_status)
+            CASE WHEN objects IS NOT NULL THEN NULL
+                 WHEN http_status != 200 THEN concat('HTTP status ', http_status)
                  WHEN http_status IS NULL OR body IS NULL THEN 'no response'
-                 WHEN NOT try_variant_get(document, '$[1]', 'string') <=> '{_END_MARK}'
-                     THEN 'malformed JSON'
-                 WHEN objects IS NULL THEN 'no array of rows'
+                 WHEN {_whole_body("string")} IS NULL THEN 'malformed JSON'
+                 WHEN {array_of("string")} IS NULL THEN 'no array of rows'
+                 ELSE 'element is not an object'
             END AS fault""",
         )
     )
 
 
+def _whole_body(shape: str) -> str:
+    """SQL for an array that starts with the body; null unless that is one value of this shape.
+
+    The parser stops after the first value, so the body goes between two marks that must both be
+    found. A mark is the body's own hash, which its text cannot anticipate.
+    """
+    wrapped = """concat('{"parts":{"', mark, '":', body, ',"/', mark, '":null}}')"""
+    schema = f"parts map<string, {shape}>, unparsed string"
+    is_whole = "w.unparsed IS NULL AND map_keys(w.parts) = array(mark, concat('/', mark))"
+    return f"""transform(
+        array(from_json({wrapped}, '{schema}', {_JSON_OPTIONS})),
+        w -> IF({is_whole}, map_values(w.parts), NULL))[0]"""
+
+
 def _decode(
     parsed: DataFrame, row: Mapping[str, str], wanted: str, faults: Mapping[str, str]
 ) -> DataFrame:

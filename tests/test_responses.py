@@ -11,13 +11,23 @@ from tests.support import amount, day, sql_frame, stamp
 
 DAY = day("2001-03-01")
 
+# Text after a sound body that tries to close or continue whatever the body is wrapped in.
+FORGED_TAILS = [
+    ',"end of the response body"] <html>',
+    "}} <html>",
+    ',"more":null',
+    '},"parts":{"":null',
+    '},"other":{"":null',
+]
+
 
 def assert_decoded(spark, decode, schema, cases):
     """Each case is the landed columns, and then the expected rows or reason."""
     landed = [(n, "KEY", stamp("2002-01-01"), *case[:-1]) for n, case in enumerate(cases)]
     decoded = sorted(decode(literal_rows(spark, landed, schema)).collect())
     for case, response in zip(cases, decoded, strict=True):
-        assert (response.reason or [tuple(row) for row in response.rows]) == case[-1], case
+        outcome = response.reason or [tuple(row) for row in response.rows]
+        assert outcome == case[-1], str(case)[:200]
 
 
 def test_macro_responses(spark):
@@ -53,6 +63,10 @@ def test_macro_responses(spark):
         (200, f"{fred_body()},{fred_body()}", "malformed JSON"),
         (200, "{'observations': []}", "malformed JSON"),
         (200, "", "malformed JSON"),
+        *[(200, fred_body() + tail, "malformed JSON") for tail in FORGED_TAILS],
+        (200, '{"note": 1, "note": {"a": 1, "a": 2}, "observations": []}', []),
+        (200, '{"observations": [{"date": null, "value": "1", "value": "2"}]}', [(None, 2)]),
+        (200, json.dumps({"note": "x" * 21_000_000, "observations": []}), []),
         (429, fred_body(), "HTTP status 429"),
         (None, fred_body(), "no response"),
         (200, None, "no response"),
@@ -85,6 +99,8 @@ def test_tiingo_responses(spark):
         (*body("1999-12-31", volume='""'), "invalid number"),
         *[(*body(v), "invalid date") for v in (None, "2001-02-30T00", "2001-3-1", 2001030100)],
         (*body(adjusted="NaN"), "malformed JSON"),
+        *[(200, "[]" + tail, "malformed JSON") for tail in FORGED_TAILS],
+        (*body(volume='6, "split": 1, "split": 2'), row()),
         (200, '[{"date": "2001-03-01"}]', "missing field"),
         (200, body()[1][1:-1], "no array of rows"),
     ]

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import simple_return
 from marketloom.functions.text import slug
-from marketloom.operators.timeseries import attach_latest, fill_months
+from marketloom.operators.as_of import attach_latest
+from marketloom.operators.timeseries import fill_months
 from marketloom.sources.feeds import YAHOO
 from marketloom.universe import TRADING_DAYS_PER_MONTH, VOLATILITY_INDEX
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.analytics.macro import monthly_predictors
-from marketloom.operators.timeseries import attach_latest, fill_months
+from marketloom.operators.as_of import attach_latest
+from marketloom.operators.timeseries import fill_months
 from marketloom.session import materialize
 from marketloom.universe import MODEL_SERIES
 

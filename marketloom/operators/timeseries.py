@@ -1,4 +1,4 @@
-"""Calendars, gap filling, pivots and as-of lookups for long tables of dated rows."""
+"""Calendars, gap filling and pivots for long tables of dated rows."""
 
 from __future__ import annotations
 
@@ -57,27 +57,3 @@ def pivot_entities(
     columns = column_names(names).items()
     cells = {column: (f"{entity} = {quoted(name)}", value) for column, name in columns}
     return pivot_cells(rows.where(F.col(entity).isin(list(names))), [date], cells)
-
-
-def attach_latest(
-    rows: DataFrame, date: str, timelines: DataFrame, names: Sequence[str]
-) -> DataFrame:
-    """As-of join: give each row the value of each named timeline that was in force on its date.
-
-    `timelines` has one row per `timeline` and `since` date, with a `value` that holds until the
-    next. They are unrolled to one row per calendar day, a table whose size does not depend on
-    `rows`, so it is broadcast and `rows` is not shuffled.
-    """
-    last_change = timelines.selectExpr("max(since)").scalar()
-    before_next = F.expr("date_sub(lead(since) OVER (PARTITION BY timeline ORDER BY since), 1)")
-    days = (
-        timelines.withColumn("until", F.coalesce(before_next, last_change))
-        .selectExpr("*", "explode(sequence(0, datediff(until, since))) AS step")
-        .selectExpr("timeline", "value", "date_add(since, step) AS lookup_day")
-    )
-    lookup = pivot_entities(days, "lookup_day", "timeline", "value", names)
-    return (
-        rows.withColumn("lookup_day", F.least(date, last_change))
-        .join(F.broadcast(lookup), "lookup_day", "left")
-        .drop("lookup_day")
-    )

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom.operators.as_of import attach_latest
 from marketloom.operators.components import component_roots
 from marketloom.operators.constraints import (
     ConstraintError,
@@ -60,6 +61,26 @@ def test_kept_and_set_aside_rows_add_up(spark):
     )
 
 
+def test_as_of_join_finds_the_value_in_force_from_one_entry_per_month(spark):
+    rng, start = random.Random(1), datetime.date(2001, 1, 1)
+    days = [start + datetime.timedelta(n) for n in range(900)]
+    changes = [("a", day, n) for n, day in enumerate(days[50:130] + days[700:800:31])]
+    changes += [("b", day, n) for n, day in enumerate(rng.sample(days[100:], 6))]
+    changes.append(("b", datetime.date.max, -1))
+    days += [datetime.date(1650, 1, 1), datetime.date(5000, 1, 1), datetime.date.max]
+
+    def in_force(name, day):
+        known = [(since, value) for line, since, value in changes if line == name and since <= day]
+        return max(known, default=[None])[-1]
+
+    dates, timelines = frame(spark, zip(days), "day"), frame(spark, changes, "timeline since value")
+    joined = attach_latest(dates, "day", timelines, ["a", "b"])
+    assert_rows(joined, [(day, in_force("a", day), in_force("b", day)) for day in days])
+    lookup = joined._jdf.queryExecution().optimizedPlan().collectLeaves().last()
+    assert lookup.rdd().count() == len({(day.year, day.month) for _, day, _ in changes})
+    assert attach_latest(dates, "day", timelines.limit(0), ["a"]).dropna().isEmpty()
+
+
 def test_constraints(spark):
     rows = frame(spark, [(1, 1), (1, 1), (1, 1), (2, 1), (None, 1), (None, 1), (1, 2)], "a b")
     parents = {"a": frame(spark, [(1,)], "a")}

@@ -50,6 +50,13 @@ def test_as_of_join_leaves_the_prices_in_place(spark, sample_dir, capsys):
     assert re.findall(r"\w+Join|CartesianProduct", plan) == ["BroadcastHashJoin"]
 
 
+@pytest.mark.parametrize("job", [analytics.daily_returns, models.ridge_predict])
+def test_all_prices_are_scanned_once(spark, sample_dir, capsys, job):
+    scans = re.findall("FileScan.*yahoo_prices.*", plan_of(job(spark, sample_dir), capsys))
+    whole = [scan for scan in scans if not re.search(r"[\[ ]EqualTo\(symbol,\^VIX", scan)]
+    assert len(whole) == 1 and len(scans) <= 2
+
+
 @pytest.mark.parametrize("job", [models.ridge_predict, models.rolling_origin_ridge])
 def test_ridge_is_fitted_once_and_scored_without_a_shuffle(spark, sample_dir, capsys, job):
     plan = plan_of(job(spark, sample_dir), capsys)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketloom.analytics import macro, market, risk, rollup, structure, vendors, vintages
 from marketloom.operators.constraints import report_absent
+from marketloom.operators.neighbours import Cells
 from marketloom.operators.timeseries import pivot_entities
 from marketloom.session import output_folder
 from marketloom.sources.feeds import FRED, PRICE_FEEDS, YAHOO, Feed, by_source, read_raw
@@ -161,15 +162,25 @@ def renamed_symbol_groups(spark: SparkSession, data_dir: str, min_days: int = 5)
     return structure.rename_groups(bars, min_days)
 
 
-def asset_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
-    """Group assets into clusters of similar return and risk."""
-    return structure.risk_clusters(market_features(spark, data_dir), clusters)
+def asset_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 5, tolerance: float = 0.0
+) -> DataFrame:
+    """Group assets into clusters of similar return and risk.
+
+    Refining goes on until no asset, or at most the share `tolerance`, would still change cluster.
+    """
+    return structure.risk_clusters(market_features(spark, data_dir), clusters, tolerance)
 
 
-def approx_similar_assets(spark: SparkSession, data_dir: str, peers: int = 5) -> DataFrame:
-    """Find for every asset the peers whose monthly returns move most like its own."""
+def approx_similar_assets(
+    spark: SparkSession, data_dir: str, peers: int = 5, probes: int = Cells.probes
+) -> DataFrame:
+    """Find for every asset the peers whose monthly returns move most like its own.
+
+    Each asset is compared with `probes` cells of about a thousand others.
+    """
     monthly = monthly_returns(spark, data_dir).where(F.col("symbol") != VOLATILITY_INDEX)
-    return structure.similar_assets(monthly, peers)
+    return structure.similar_assets(monthly, peers, Cells(probes))
 
 
 def macro_factors(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import datetime
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.arrays import gram_matrix
 from marketloom.operators.keys import Lookup
 from marketloom.operators.kmeans import assign_clusters
-from marketloom.operators.neighbours import nearest_by_cosine
+from marketloom.operators.neighbours import Cells, nearest_by_cosine
 from marketloom.operators.overlap import overlap_roots
 from marketloom.operators.scaling import FLAT, Scaling
-from marketloom.schemas import DATE, DOUBLE, INT, struct
-from marketloom.session import materialize
+from marketloom.operators.spectrum import leading_directions
+from marketloom.schemas import DOUBLE, INT, struct
+from marketloom.session import materialize, materialize_measured
 from marketloom.sources.inputs import literal_rows
 
 MIN_MONTHS = 12
@@ -26,7 +24,7 @@ _TRADED = ("open", "high", "low", "close", "volume")
 # A factor this much weaker than the first is numerical noise.
 _NEGLIGIBLE = 1e-6
 
-_FACTORS = struct(component=INT, month_end=DATE, score=DOUBLE, explained_share=DOUBLE)
+_FACTORS = struct(component=INT, month_end=INT, score=DOUBLE, explained_share=DOUBLE)
 
 
 def rename_groups(bars: DataFrame, min_days: int = 5) -> DataFrame:
@@ -50,7 +48,7 @@ def rename_groups(bars: DataFrame, min_days: int = 5) -> DataFrame:
     return sized.selectExpr("symbol", "group_symbol", "coalesce(group_size, 1) AS group_size")
 
 
-def risk_clusters(predictors: DataFrame, clusters: int = 5) -> DataFrame:
+def risk_clusters(predictors: DataFrame, clusters: int = 5, tolerance: float = 0.0) -> DataFrame:
     """Cluster assets by their standardized mean monthly return and volatility.
 
     Clusters are numbered in the order of their first symbols.
@@ -67,17 +65,22 @@ def risk_clusters(predictors: DataFrame, clusters: int = 5) -> DataFrame:
     )
     measures = ["mean_return", "mean_volatility"]
     x, y = Scaling.fit(means, measures).z_scores()
-    assigned = assign_clusters(means.withColumns({"x": x, "y": y}), ["x", "y"], clusters)
+    points = means.withColumns({"x": x, "y": y})
+    assigned = assign_clusters(points, ["x", "y"], clusters, tolerance)
     firsts = assigned.groupBy("cluster").agg(F.min("symbol").alias("symbol"))
     in_order = firsts.agg(F.expr("sort_array(collect_list(struct(symbol, cluster))).cluster"))
     cluster_no = F.array_position(in_order.scalar(), F.col("cluster")).cast("int")
     return assigned.select("symbol", *measures, cluster_no.alias("cluster_no"), "distance")
 
 
-def similar_assets(monthly: DataFrame, peers: int = 5) -> DataFrame:
+def similar_assets(monthly: DataFrame, peers: int = 5, cells: Cells | None = None) -> DataFrame:
     """Each symbol's `peers` whose monthly returns, less their mean, move most like its own."""
-    profiles, _ = _monthly_profiles(monthly, "symbol", "monthly_return")
-    return nearest_by_cosine(profiles, peers).selectExpr(
+    profiles = materialize(_monthly_profiles(monthly, "symbol", "monthly_return"))
+    reading = "coalesce(get(readings, int(array_position(places, day)) - 1), 0D)"
+    vectors = profiles.withColumn("axis", _axis(profiles).scalar()).selectExpr(
+        "id", f"transform(axis, day -> {reading}) AS vector"
+    )
+    return nearest_by_cosine(vectors, peers, cells).selectExpr(
         "id AS symbol", "rank_no", "neighbour AS peer", "similarity"
     )
 
@@ -85,44 +88,50 @@ def similar_assets(monthly: DataFrame, peers: int = 5) -> DataFrame:
 def common_factors(changes: DataFrame, components: int = 3) -> DataFrame:
     """The leading principal components of all series' standardized monthly differences.
 
-    Series are many and months are few, so Spark sums the month-by-month Gram matrix over all
-    series, and only that is decomposed. Each factor is signed so that its largest move is up.
+    Each factor is signed so that its largest move is up.
     """
-    profiles, months = _monthly_profiles(changes, "series_id", "difference")
+    # Standardized readings have a mean square of one, so their number is their sum of squares.
+    profiles, total = materialize_measured(
+        _monthly_profiles(changes, "series_id", "difference"), F.sum(F.size("readings"))
+    )
     rows = []
-    if months:
-        gram = gram_matrix(profiles, F.col("vector"), len(months))
-        squares, vectors = np.linalg.eigh(gram)
-        strong = np.flatnonzero(squares >= _NEGLIGIBLE**2 * squares[-1])[::-1][:components]
-        for component, index in enumerate(strong, start=1):
+    if total:
+        (months,) = _axis(profiles).first()
+        squares, vectors = leading_directions(profiles, np.array(months), components)
+        for index in np.flatnonzero(squares >= _NEGLIGIBLE**2 * squares[0]):
             scores = vectors[:, index] * np.sqrt(squares[index])
-            largest = np.isclose(np.abs(scores), np.abs(scores).max(), rtol=1e-10, atol=0)
+            largest = np.isclose(np.abs(scores), np.abs(scores).max(), rtol=1e-9, atol=0)
             scores *= np.sign(scores[largest][0])
-            share = squares[index] / np.trace(gram)
-            rows += [(component, *entry, share) for entry in zip(months, scores, strict=True)]
-    return literal_rows(changes.sparkSession, rows, _FACTORS)
+            share = squares[index] / total
+            rows += [(index + 1, *entry, share) for entry in zip(months, scores, strict=True)]
+    factors = literal_rows(changes.sparkSession, rows, _FACTORS)
+    return factors.withColumn("month_end", F.date_from_unix_date("month_end"))
 
 
-def _monthly_profiles(
-    monthly: DataFrame, entity: str, measure: str
-) -> tuple[DataFrame, list[datetime.date]]:
-    """A standardized `vector` per entity `id`, with 0 for months it lacks; and these months.
+def _monthly_profiles(monthly: DataFrame, entity: str, measure: str) -> DataFrame:
+    """Per entity `id`, its standardized `readings` and their `places`: month ends as day numbers.
 
     Entities with a short or flat history are left out.
     """
-    histories = materialize(
+    return (
         monthly.where(F.isnotnull(measure))
         .selectExpr(f"{entity} AS id", "month_end", f"CAST({measure} AS DOUBLE) AS reading")
         .groupBy("id")
         .agg(
-            F.expr("map_from_entries(collect_list(struct(month_end, reading))) AS readings"),
+            F.expr("collect_list(struct(unix_date(month_end) AS place, reading)) AS months"),
             F.avg("reading").alias("center"),
             F.stddev_pop("reading").alias("scale"),
         )
-        .where(f"size(readings) >= {MIN_MONTHS} AND scale >= {FLAT}")
+        .where(f"size(months) >= {MIN_MONTHS} AND scale >= {FLAT}")
+        .selectExpr(
+            "id",
+            "months.place AS places",
+            "transform(months.reading, reading -> (reading - center) / scale) AS readings",
+        )
     )
-    calendar = histories.selectExpr("explode(map_keys(readings))").distinct()
-    months = sorted(month for (month,) in calendar.collect())
-    axis = f"CAST(array({', '.join(repr(str(month)) for month in months)}) AS ARRAY<DATE>)"
-    vector = f"transform({axis}, month -> coalesce((readings[month] - center) / scale, 0D))"
-    return histories.selectExpr("id", f"{vector} AS vector"), months
+
+
+def _axis(profiles: DataFrame) -> DataFrame:
+    """One row with the sorted places that any profile has."""
+    places = profiles.selectExpr("explode(places) AS place").distinct()
+    return places.selectExpr("sort_array(collect_list(place))")

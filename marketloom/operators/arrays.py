@@ -1,6 +1,6 @@
-"""Moving array columns between Arrow and NumPy, and summing their outer products on Spark."""
+"""Moving array columns between Arrow and NumPy, and summing NumPy results over tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A matrix this wide takes 128 MB. As months, that is more than three centuries.
-MAX_GRAM_WIDTH = 4096
-
 
 def flat_values(lists: pa.Array) -> np.ndarray:
     """All innermost values of an Arrow array of lists, nested to any depth."""
@@ -37,27 +34,33 @@ def to_lists(values: np.ndarray) -> pa.Array:
 
 
 def gram_matrix(rows: DataFrame, vector: Column, width: int) -> np.ndarray:
-    """The sum of every row's outer product with itself, a `width` by `width` matrix.
+    """The sum of every row's outer product with itself, for vectors of a few features."""
+
+    def subtotal(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        blocks = (flat_values(batch.column(0)).reshape(-1, width) for batch in batches)
+        return sum((block.T @ block for block in blocks), np.zeros((width, width)))
+
+    return summed_over_tasks(rows.select(vector.alias("vector")), subtotal, (width, width))
+
 
-    Tasks sum their own rows and Spark adds up the cells, so only the matrix is collected.
-    """
-    if width > MAX_GRAM_WIDTH:
-        raise ValueError(f"vectors have {width} entries, but at most {MAX_GRAM_WIDTH} fit a matrix")
+def summed_over_tasks(
+    rows: DataFrame,
+    subtotal: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    shape: tuple[int, ...],
+) -> np.ndarray:
+    """The sum of each task's `subtotal`. Spark adds up the cells, so only the sum is collected."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            block = flat_values(batch.column(0)).reshape(-1, width)
-            total += block.T @ block
-        yield pa.record_batch({"cell": np.arange(total.size), "total": total.ravel()})
+    def as_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = subtotal(batches).ravel()
+        filled = np.flatnonzero(total)
+        yield pa.record_batch({"cell": filled, "total": total[filled]})
 
     cells = (
-        rows.select(vector.alias("vector"))
-        .mapInArrow(partial_sums, "cell bigint, total double")
+        rows.mapInArrow(as_cells, "cell bigint, total double")
         .groupBy("cell")
         .agg(F.sum("total").alias("total"))
         .toArrow()
     )
-    matrix = np.zeros(width * width)
-    matrix[cells["cell"].to_numpy()] = cells["total"].to_numpy()
-    return matrix.reshape(width, width)
+    total = np.zeros(shape)
+    total.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
+    return total

@@ -13,34 +13,32 @@ Centers = list[list[float]]
 
 
 def assign_clusters(
-    points: DataFrame,
-    coordinates: Sequence[str],
-    clusters: int,
-    tolerance: float = 0.02,
-    max_passes: int = 200,
+    points: DataFrame, coordinates: Sequence[str], clusters: int, tolerance: float = 0.0
 ) -> DataFrame:
     """Add each point's `cluster`, and its `distance` from that cluster's mean.
 
     There are `clusters` clusters, or one per distinct point if that is fewer. Refining stops once
-    at most `tolerance` of the points lie nearer to another cluster's mean. Each pass is one
-    aggregate over `points`, which should be materialized, and collects a row per cluster.
+    no point, or at most `tolerance` of them, lies nearer to another cluster's mean. Each pass is
+    one aggregate over `points`, which should be materialized, and collects a row per cluster.
     """
     # `means` are those of the clusters around `centers`. While clusters are still being opened or
     # have run empty, the two do not line up, and there are no `centers` to settle on.
     centers, means = None, [[0.0] * len(coordinates)]
-    for _ in range(max_passes):
+    tried = []
+    while True:
         found = _summarize(points, coordinates, means, centers or means)
         moved, total = sum(row.moved for row in found), sum(row.size for row in found)
-        if not found or (centers and moved <= tolerance * total):
+        # Only rounding can lead back to earlier centers, by moving a tied point to and fro.
+        if not found or (centers and (moved <= tolerance * total or centers in tried)):
             distance = F.sqrt(F.expr(_square(coordinates, f"{_literal(means)}[cluster]")))
             cluster = _nearest(coordinates, centers or means)["cluster"]
             return points.withColumn("cluster", cluster).withColumn("distance", distance)
+        tried.append(centers)
         centers = means if len(found) == len(means) else None
         means = [row.mean for row in found]
         outposts = [row.farthest for row in found if row.least != row.greatest]
         if len(means) < clusters and outposts:
             centers, means = None, [*means, max(outposts).point]
-    raise RuntimeError(f"k-means did not settle within {max_passes} passes")
 
 
 def _summarize(

@@ -1,11 +1,14 @@
 """Approximate nearest neighbours by cosine, with an inverted file of landmark cells.
 
-About the square root of all vectors serve as landmarks. Every vector resides in the cell of its
-nearest landmark and visits the cells of its few nearest. Within a cell the search is exact, and
-only each visitor's best matches leave the task, so pairs are never shuffled.
+A sample of the vectors serve as landmarks, so many that their cells have a fixed size. Every vector
+resides in the cell of its nearest landmark and visits a fixed number of cells. Within a cell the
+search is exact, and only each visitor's best matches leave the task, so pairs are never shuffled.
+The nearest landmarks are found in the same way, level upon level, until few enough are left to
+broadcast. The work for one vector therefore grows only with the number of levels.
 """
 
-import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,65 +16,75 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.arrays import flat_values, to_lists
+from marketloom.operators.arrays import flat_values
+from marketloom.operators.keys import Lookup
 from marketloom.session import materialize, materialize_counted, task_count
 
-MAX_LANDMARKS = 2**15
-
-# A task sees about this many residents and as many visitors at most, however crowded a cell is.
-TILE_ROWS = 8192
-
 _VISITORS_AT_ONCE = 256
 _MATCHES = "id string, neighbour string, similarity double"
 
 
-def nearest_by_cosine(vectors: DataFrame, count: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+@dataclass(frozen=True)
+class Cells:
+    """How many cells a vector visits, and how many residents they have on average.
+
+    More `probes` find better neighbours, and each costs one more shuffled copy of the vectors.
+    However crowded a cell is, a task sees about `tile_rows` residents and as many visitors at most.
+    """
+
+    probes: int = 16
+    rows: int = 1024
+    tile_rows: int = 8192
+
+
+def nearest_by_cosine(vectors: DataFrame, count: int, cells: Cells | None = None) -> DataFrame:
     """For rows of a text `id` and a non-zero `vector`: `count` neighbours each, with `rank_no`.
 
     The `similarity` is the true cosine. Ties go to the neighbour whose id sorts first.
     """
-    vectors, total = materialize_counted(vectors.select("id", "vector"))
+    vectors = materialize(vectors.select("id", "vector"))
     # Of identical vectors only the first few can ever be chosen, so the others need not reside.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     residents = vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1)
+    # One match more than wanted, as a vector may meet itself.
+    matches = _matches(vectors, residents.drop("copy_no"), count + 1, cells or Cells())
+    return _ranked(matches.where("id != neighbour"), count)
 
-    cells = min(max(math.isqrt(total), count + 1), MAX_LANDMARKS)
-    landmarks = vectors.orderBy(F.xxhash64("id"), "id").limit(cells).toArrow()
-    visits = max(count + 1, math.ceil(1.5 * math.sqrt(cells)))
-    placed = _place(residents, vectors, landmarks, visits)
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _best_matches(tile, count)
-
-    tile = ["cell", "resident_shard", "visitor_shard"]
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
     best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
-    return (
-        _tiles(materialize(placed), tile_rows)
-        .repartition(task_count(vectors.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(search, _MATCHES)
-        .withColumn("rank_no", F.row_number().over(best_first))
-        .where(F.col("rank_no") <= count)
-    )
+    return matches.withColumn("rank_no", F.row_number().over(best_first)).where(f"rank_no <= {count}")
 
 
-def _place(
-    residents: DataFrame, visitors: DataFrame, landmarks: pa.Table, visits: int
-) -> DataFrame:
-    """Both roles in one table, with the `cells` that each row goes to."""
-    distinct = np.unique(_directions(landmarks["vector"]), axis=0)
-    shared = visitors.sparkSession.sparkContext.broadcast(distinct)
+def _matches(seekers: DataFrame, targets: DataFrame, count: int, cells: Cells) -> DataFrame:
+    """Each seeker's best `count` targets in every cell that it visits."""
+    targets, total = materialize_counted(targets)
+    probes = max(cells.probes, count)
+    if total <= 1.5 * probes * cells.rows:
+        # The probes would reach most of these targets anyway.
+        shared = targets.sparkSession.sparkContext.broadcast(targets.toArrow())
 
-    @F.arrow_udf("array<bigint>")
-    def nearest_cells(vector: pa.Array) -> pa.Array:
-        return to_lists(_top_matches(_directions(vector), shared.value, visits)[0])
+        def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _best_matches(pa.table(batch), shared.value, count).to_batches()
 
-    return (
-        residents.selectExpr("id", "vector", "true AS resides")
-        .union(visitors.selectExpr("id", "vector", "false AS resides"))
-        .withColumn("cells", nearest_cells("vector"))
-        .withColumn("cells", F.expr("IF(resides, slice(cells, 1, 1), cells)"))
-    )
+        return seekers.mapInArrow(search_all, _MATCHES)
+
+    landmarks = targets.where(F.pmod(F.xxhash64("id", F.lit(total)), F.lit(cells.rows)) == 0)
+
+    def placed(rows: DataFrame, visits: int, resides: bool) -> DataFrame:
+        nearest = _ranked(_matches(rows, landmarks, visits, cells), visits)
+        chosen = nearest.groupBy("id").agg(F.collect_list("neighbour").alias("cells"))
+        return rows.join(chosen, "id").withColumn("resides", F.lit(resides))
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        resides = tile["resides"]
+        return _best_matches(tile.filter(pc.invert(resides)), tile.filter(resides), count)
+
+    both = materialize(placed(targets, 1, True).union(placed(seekers, probes, False)))
+    tile = ["cell", "resident_shard", "visitor_shard"]
+    tiles = _tiles(both, cells.tile_rows).repartition(task_count(seekers.sparkSession), *tile)
+    return tiles.groupBy(*tile).applyInArrow(search_tile, _MATCHES)
 
 
 def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
@@ -83,27 +96,25 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
     )
     spread = "explode(IF({0}, array(pmod(xxhash64(id), {1})), sequence(0, {1} - 1)))".format
     return (
-        rows.join(F.broadcast(shards.where("least(resident_shards, visitor_shards) > 0")), "cell")
+        Lookup(shards.where("least(resident_shards, visitor_shards) > 0"))
+        .join(rows, ["cell"])
         .withColumn("resident_shard", F.expr(spread("resides", "resident_shards")))
         .withColumn("visitor_shard", F.expr(spread("NOT resides", "visitor_shards")))
     )
 
 
-def _best_matches(tile: pa.Table, count: int) -> pa.Table:
-    residents = tile.filter(tile["resides"]).sort_by("id")
-    visitors = tile.filter(pc.invert(tile["resides"]))
-    # One match more than wanted, as a visitor may meet itself.
+def _best_matches(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
+    residents = residents.sort_by("id")
     chosen, similarity = _top_matches(
-        _directions(visitors["vector"]), _directions(residents["vector"]), count + 1
+        _directions(visitors["vector"]), _directions(residents["vector"]), count
     )
-    matches = pa.table(
+    return pa.table(
         {
             "id": visitors["id"].take(np.arange(len(visitors)).repeat(chosen.shape[1])),
             "neighbour": residents["id"].take(chosen.ravel()),
             "similarity": similarity.ravel(),
         }
     )
-    return matches.filter(pc.not_equal(matches["id"], matches["neighbour"]))
 
 
 def _top_matches(

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from marketloom.analytics import jobs as analytics
 from marketloom.analytics.market import return_quantiles
+from marketloom.operators import spectrum
 from marketloom.operators.kmeans import assign_clusters
-from marketloom.operators.neighbours import nearest_by_cosine
+from marketloom.operators.neighbours import Cells, nearest_by_cosine
 from marketloom.quality import jobs as quality
 from marketloom.quality import monitoring
 from marketloom.sources.feeds import YAHOO
-from tests.support import assert_rows, rows_of, sql_frame
+from tests.odd_rows import observation
+from tests.support import assert_rows, rows_of, sql_frame, write_tables
 
 
 def assert_quantiles(result: pd.DataFrame, returns: pd.DataFrame):
@@ -104,11 +106,11 @@ def test_points_that_differ_in_their_last_digit_are_parted(spark):
     assert assign_clusters(points, ["x", "y"], 5).select("cluster").distinct().count() == 4
 
 
-def test_macro_factors(spark, data_dir):
-    changes = sql_frame("macro_changes", data_dir)
+def assert_factors(spark, data_dir: str, changes: pd.DataFrame):
     wide = changes.pivot(index="month_end", columns="series_id", values="difference").astype(float)
     wide = wide.loc[:, (wide.count() >= 12) & (wide.std(ddof=0) >= 1e-9)].dropna(how="all")
-    left, singular, _ = np.linalg.svd(((wide - wide.mean()) / wide.std(ddof=0)).fillna(0))
+    standardized = ((wide - wide.mean()) / wide.std(ddof=0)).fillna(0)
+    left, singular, _ = np.linalg.svd(standardized, full_matrices=False)
     expected = []
     for n in range(3):
         scores = left[:, n] * singular[n]
@@ -118,6 +120,30 @@ def test_macro_factors(spark, data_dir):
     assert_rows(analytics.macro_factors(spark, data_dir), expected, absolute=1e-8)
 
 
+def test_macro_factors(spark, data_dir):
+    assert_factors(spark, data_dir, sql_frame("macro_changes", data_dir))
+
+
+def test_macro_factors_with_stray_dates(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    dates = [f"{year}-{month:02}-01" for year in (2000, 2001) for month in range(1, 13)]
+    rows = [observation(name, date, rng.normal()) for name in "ABC" for date in dates]
+    rows += [observation("A", "1650-01-01", 1), observation("B", "9999-01-01", 1)]
+    folder = write_tables(tmp_path, fred_observations=rows)
+    assert_factors(spark, folder, analytics.macro_changes(spark, folder).toArrow().to_pandas())
+
+
+def test_singular_vectors_converge_on_noise_with_thin_blocks(spark, monkeypatch):
+    monkeypatch.setattr(spectrum, "_BLOCK_VALUES", 0)
+    matrix = np.random.default_rng(6).normal(size=(60, 150))
+    rows = pa.table({"places": [np.arange(150)] * 60, "readings": list(matrix)})
+    frame = spark.createDataFrame(rows).coalesce(2)
+    squares, vectors = spectrum.leading_directions(frame, np.arange(150), 3)
+    _, singular, right = np.linalg.svd(matrix)
+    np.testing.assert_allclose(squares, singular[:3] ** 2)
+    np.testing.assert_allclose(np.abs(vectors), np.abs(right[:3].T), atol=1e-9)
+
+
 def assert_peers(result: pd.DataFrame, vectors: pd.DataFrame):
     """Five true cosines per symbol, in order, and mostly as good as the true fifth best."""
     unit = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
@@ -146,5 +172,16 @@ def test_neighbours_among_noise_and_copies(spark, distinct, copies):
     noise = np.random.default_rng(3).normal(size=(distinct, 60))
     vectors = pd.DataFrame(np.vstack([noise, noise[[0] * copies]])).rename(index=str)
     rows = spark.createDataFrame(pa.table({"id": vectors.index, "vector": list(vectors.values)}))
-    found = nearest_by_cosine(rows, 5, tile_rows=20).toDF("symbol", "peer", "similarity", "rank_no")
-    assert_peers(found.toPandas(), vectors)
+    found = nearest_by_cosine(rows, 5, Cells(probes=10, rows=30, tile_rows=20))
+    assert_peers(found.toDF("symbol", "peer", "similarity", "rank_no").toPandas(), vectors)
+
+
+def test_peer_bound_holds_for_many_vectors(spark):
+    vectors = np.random.default_rng(4).normal(size=(40_000, 60))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = pa.table({"id": np.arange(len(vectors)).astype(str), "vector": list(vectors)})
+    found = nearest_by_cosine(spark.createDataFrame(rows), 5).toPandas().astype({"id": int})
+    assert len(found) == 5 * len(vectors)
+    sampled = found[found.id < 300]
+    fifth_best = np.sort(vectors[:300] @ vectors.T)[:, -6]
+    assert (sampled.similarity >= fifth_best[sampled.id] - 0.05).mean() >= 0.95

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import slices
+from marketloom.llm.corpus import map_batches, slices
 from marketloom.llm.parts import PART_BYTES, sorted_parts, with_starts, write_starts
 from marketloom.llm.tokens import BATCH_BYTES, Encoder, share_vocabulary
 
@@ -54,9 +54,9 @@ def write_sequences(
                 ids = encoder.encode(batch["text"][rows])
                 yield _pieces(batch["doc_id"][rows], ids, max_length, bucket_sizes)
 
+    parts = sorted_parts(docs, order or [F.col("doc_id")], PART_BYTES)
     (
-        sorted_parts(docs, order or [F.col("doc_id")], PART_BYTES)
-        .mapInArrow(cut, _PIECES)
+        map_batches(parts, cut, _PIECES)
         .withColumn("part", F.spark_partition_id())
         .write.parquet(f"{path}/sequences", partitionBy="length", compression="zstd")
     )

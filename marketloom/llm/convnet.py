@@ -33,6 +33,7 @@ class Architecture:
     epochs: int = 6
     least_steps: int = 300
     batch_rows: int = 32
+    spread: float = 0.1
     rate: float = 0.1
     embedding_rate: float = 0.02
     label_noise: float = 0.05
@@ -103,9 +104,12 @@ class ConvNet:
         for rows in slices(texts, _BATCH_BYTES):
             words, starts = hashed_words(texts[rows], shape)
             documents += np.split(words, starts[1:], axis=1)
-        self.hashes, evidence = _evidence(documents, labels)
-        self.embeddings = np.zeros((len(self.hashes), shape.dimensions), np.float32)
+        self.hashes, seen, evidence = _evidence(documents, labels)
+        # Random starts let filters find phrases. Rare words start near zero, as unknown ones are.
+        noise = self._rng.normal(0, shape.spread, (len(self.hashes), shape.dimensions))
+        self.embeddings = (noise * np.sqrt(seen / len(labels))[:, None]).astype(np.float32)
         self.embeddings[:, 0] = evidence
+        self.embeddings[0] = 0
         ends = np.cumsum([document.shape[1] for document in documents])
         documents = np.split(self.rows_of(np.concatenate(documents, axis=1)), ends[:-1], axis=1)
 
@@ -177,8 +181,8 @@ def _scramble(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> 32
 
 
-def _evidence(documents: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes found in several documents, and how surely each is confined to those of class 1.
+def _evidence(documents: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hashes found in several documents, in how many, and how surely only in those of class 1.
 
     From a random start, max pooling seldom lands on the one telling word of a long text, and the
     network memorises instead. Starting one dimension from this evidence shows it where to look.
@@ -192,5 +196,4 @@ def _evidence(documents: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarr
     rivals = len(seen) - np.searchsorted(np.sort(seen), seen)
     purity = np.maximum((rate - usual) / (1 - usual), 0)
     evidence = purity**2 * np.log1p(np.logaddexp(0, surprise - np.log(rivals / seen)))
-    evidence[0] = 0
-    return hashes[seen > 1], evidence[seen > 1]
+    return hashes[seen > 1], seen[seen > 1], evidence[seen > 1]

@@ -5,13 +5,13 @@ only the chunks around it. Chunk sizes are normalised as in Xia et al., "FastCDC
 is hard to find before the normal size and easy after it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import batch_function
@@ -94,6 +94,25 @@ def containment(fingerprint: Column, other: Column) -> Column:
     return F.coalesce(share, (F.size(other) == 0).cast("double"))
 
 
+def compare_texts(
+    rows: DataFrame, others: Sequence[str], chunking: Chunking | None = None
+) -> DataFrame:
+    """Add the `fingerprint` of `text`, and compare it with those of other text columns.
+
+    Each of these adds `<name>_fingerprint`, and as `near_<name>` the `containment` of `text` in it.
+    Columns of these names are replaced, and every row is kept, repeated or not.
+    """
+    prints = {"fingerprint": "text"} | {f"{name}_fingerprint": name for name in others}
+    return rows.withColumns(
+        {name: chunk_fingerprint(F.col(text), chunking) for name, text in prints.items()}
+    ).withColumns(
+        {
+            f"near_{name}": containment(F.col("fingerprint"), F.col(f"{name}_fingerprint"))
+            for name in others
+        }
+    )
+
+
 def fingerprint_string(fingerprint: Column) -> Column:
     """A fingerprint's entries in hexadecimal, joined by commas."""
     return F.lower(F.array_join(F.transform(fingerprint, lambda entry: F.hex(entry)), ","))

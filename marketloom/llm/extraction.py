@@ -21,8 +21,8 @@ from marketloom.llm.markup import read_page
 from marketloom.llm.wrappers import Term
 from marketloom.operators.keys import Lookup
 
-# How many partial wrappers a host has after each level of merges.
-_MERGE_LEVELS = (256, 1)
+# Among how many tasks one shape, and then all shapes of one host, are shared.
+_BRANCHES = 256
 _ROWS_AT_ONCE = 1000
 
 _PARTIAL = "host string, shape long, wrapper string"
@@ -42,10 +42,16 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), text_or_empty("html").alias("html"))
     partial = map_batches(hosted.where("host != '' AND html != ''"), _merge_equal_shapes, _PARTIAL)
-    for branches in _MERGE_LEVELS:
+    # Equal shapes merge alike in any order, so only the first level may depend on partitions.
+    levels = [
+        (F.col("shape"), F.spark_partition_id() % _BRANCHES),
+        (F.col("shape") % _BRANCHES, F.lit(0)),
+        (F.lit(0), F.lit(0)),
+    ]
+    for branch, salt in levels:
         partial = (
-            partial.withColumn("branch", F.pmod("shape", F.lit(branches)))
-            .repartition("host", "branch")
+            partial.withColumns({"branch": branch, "salt": salt})
+            .repartition("host", "branch", "salt")
             .sortWithinPartitions("host", "branch", "shape")
             .mapInArrow(lambda batches: _merge_branches(batches, max_terms), _PARTIAL)
         )

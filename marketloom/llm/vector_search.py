@@ -24,6 +24,24 @@ from marketloom.session import output_folder
 _PAGES = "ids array<long>, marks binary, cells binary, exact binary"
 _HITS = "query_no long, query_id long, vec_id long, score long"
 
+# The default search by brute force, for DuckDB. The tests hold the job to it.
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+)
+SELECT query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors AS q JOIN vectors AS v ON q.vec_id != v.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+QUALIFY rank <= 5
+"""
+
 _QUERIES_AT_ONCE = 128
 _LARGEST_READ = 256
 _NO_SCORE = np.iinfo(np.int64).min

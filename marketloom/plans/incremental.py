@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.analytics.market import closing_prices, month_end_returns
@@ -10,13 +12,17 @@ from marketloom.operators.dedupe import greatest_per_key
 from marketloom.operators.keys import Lookup
 from marketloom.plans.ingest import decode_once, good_responses, latest_responses, raw_rows
 from marketloom.schemas import AMOUNT, DATE, DOUBLE, STAMP, TEXT, struct
-from marketloom.session import in_parallel, materialize
+from marketloom.session import materialize
 from marketloom.sources.feeds import FRED, Feed
-from marketloom.sources.tables import Table, publish
+from marketloom.sources.layout import Layout
+from marketloom.sources.tables import Table
 
 MONTHLY_RETURNS = struct(
     symbol=TEXT, month_end=DATE, price_date=DATE, price=AMOUNT, monthly_return=DOUBLE
 )
+_CHANGES = struct(symbol=TEXT, month_end=DATE, action=TEXT, price=AMOUNT, monthly_return=DOUBLE)
+
+_MONTH = ["symbol", "month_end"]
 
 
 def upsert(target: Table, feed: Feed, decoded: DataFrame) -> DataFrame:
@@ -67,49 +73,65 @@ def preview_macro_reload(observations: DataFrame, responses: DataFrame) -> DataF
 def update_monthly_returns(root: str, raw: DataFrame, lookback_days: int) -> DataFrame:
     """Bring the monthly returns stored under `root` up to date, and publish the changed rows.
 
-    A symbol is recomputed if it has loads in the last `lookback_days`, or since the previous
-    update if that was longer ago. It is recomputed from its whole history, because a late or
-    withdrawn price can move either end of its calendar. On the first run, the table is started
-    from the loads before these days.
+    Daily prices are reduced again only for the months that have loads since the previous update,
+    and only changed months are rewritten. On the first run, the table is started from the loads
+    before the last `lookback_days`.
+
+    Each update's changes are kept at `<root>/changes/<its newest load time>`. They are published
+    before they are applied and never replaced, so a rerun returns the same ones.
     """
     spark = raw.sparkSession
-    stored = Table(spark, f"{root}/monthly_returns", MONTHLY_RETURNS, bucket_by=["symbol"])
-    progress = Table(spark, f"{root}/progress", struct(ingested_at=STAMP)).create()
+    layout = Layout.monthly("month_end", "symbol")
+    stored = Table(spark, f"{root}/monthly_returns", MONTHLY_RETURNS, layout)
+    progress = Table(spark, f"{root}/progress", struct(ingested_at=STAMP))
     newest = materialize(raw.selectExpr("max(ingested_at) AS ingested_at"))
-    recent = newest.selectExpr(f"ingested_at - INTERVAL {lookback_days} DAYS AS ingested_at")
-    cutoff = recent.union(progress.read()).selectExpr("min(ingested_at)").scalar()
-    is_newer = F.coalesce(F.col("ingested_at") > cutoff, F.lit(False))
-
-    def start_table() -> None:
-        if not stored.exists():
-            progress.append(recent)
-            stored.replace(month_end_returns(closing_prices(raw.where(~is_newer))))
-
-    def recompute() -> tuple[Lookup, DataFrame]:
-        symbols = Lookup(raw.where(is_newer).select("symbol").distinct())
-        return symbols, materialize(month_end_returns(closing_prices(symbols.keep(raw))))
-
-    _, (symbols, rebuilt) = in_parallel(spark, start_table, recompute)
-    # Publishing comes first: once the table is updated, the changes cannot be found again.
-    changes = publish(_changed_months(symbols.keep(stored.read()), rebuilt), f"{root}/changes")
-    stored.replace_keys(symbols, rebuilt)
-    progress.replace(newest)
-    return changes
-
+    if not progress.exists():
+        first_cutoff = f"ingested_at - INTERVAL {lookback_days} DAYS AS ingested_at"
+        progress.replace(newest.selectExpr(first_cutoff))
+    (cutoff,) = progress.read().selectExpr("string(ingested_at)").first()
+    (until,) = newest.selectExpr("string(ingested_at)").first()
+    is_newer = F.isnotnull("ingested_at")
+    if cutoff:
+        is_newer &= F.col("ingested_at") > F.lit(cutoff).cast(STAMP)
+    if not stored.exists():
+        stored.replace(month_end_returns(closing_prices(raw.where(~is_newer))))
+
+    changes = Table(spark, f"{root}/changes/{re.sub('[ :]', '-', until or 'undated')}", _CHANGES)
+    if cutoff != until:
+        differing = materialize(_differing_months(stored.read(), raw, is_newer))
+        if not changes.exists():
+            changes.replace(differing.where("action IS NOT NULL"))
+        remaining = differing.where("action IS DISTINCT FROM 'delete'")
+        stored.replace_keys(Lookup(differing.select(_MONTH)), remaining)
+        progress.replace(newest)
+    return changes.create().read()
+
+
+def _differing_months(old: DataFrame, raw: DataFrame, is_newer: Column) -> DataFrame:
+    """The stored rows that the newer loads alter. `action` is null if only a price's date moves.
+
+    Months are compared by the two exact prices behind their return, not by the quotient.
+    """
+    dated = raw.withColumn("month_end", F.last_day("price_date"))
+    touched = Lookup(dated.where(is_newer).select(_MONTH).distinct())
+    first_day = touched.entries.selectExpr("trunc(min(month_end), 'MM')").scalar()
+    fresh = closing_prices(touched.keep(dated.where(F.col("price_date") >= first_day)))
+    # A symbol without any older row has had its history replaced, and keeps no stored month.
+    continuing = raw.where(~is_newer).select("symbol").distinct()
+    kept = touched.drop(old.where("price IS NOT NULL")).join(continuing, "symbol", "left_semi")
+    new = month_end_returns(kept.select(fresh.columns).union(fresh))
 
-def _changed_months(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Months are compared by the two exact prices behind their return, not by the quotient."""
     previous = F.lag("price").over(Window.partitionBy("symbol").orderBy("month_end"))
     prices = F.struct("price", previous.alias("previous"))
-    key = ["symbol", "month_end"]
     action = """
         CASE WHEN old_prices IS NULL THEN 'insert'
              WHEN new_prices IS NULL THEN 'delete'
              WHEN NOT old_prices <=> new_prices THEN 'update'
-        END AS action"""
+        END"""
     return (
-        old.select(*key, prices.alias("old_prices"))
-        .join(new.withColumn("new_prices", prices), key, "full")
-        .selectExpr(*key, action, "price", "monthly_return")
-        .where("action IS NOT NULL")
+        old.select(*_MONTH, prices.alias("old_prices"), F.col("price_date").alias("old_date"))
+        .join(new.withColumn("new_prices", prices), _MONTH, "full")
+        .withColumn("action", F.expr(action))
+        .where("action IS NOT NULL OR NOT old_date <=> price_date")
+        .select(*MONTHLY_RETURNS.names, "action")
     )

@@ -85,17 +85,21 @@ def ingest(
     """
     if entities is not None:
         responses = responses.where(F.col(feed.entity).isin(list(entities)))
-    decoded = decode_once(feed, responses)
+    return load_decoded(warehouse, feed, decode_once(feed, responses))
+
+
+def load_decoded(warehouse: Warehouse, feed: Feed, decoded: DataFrame) -> DataFrame:
+    """`ingest` for the result of `decode_once`. The counts are published only after the rows."""
     reloaded = good_responses(feed, decoded).select(feed.entity).distinct()
     histories = raw_rows(feed, latest_responses(feed, decoded))
 
     raw = warehouse.create_raw(feed)
     quarantine = warehouse.table(f"quarantine.{feed.landed_table}")
     report = warehouse.table(f"reports.{feed.source}_load_counts")
-    in_parallel(
+    *_, publish_report = in_parallel(
         warehouse.spark,
         lambda: raw.replace_keys(Lookup(reloaded), histories),
         lambda: quarantine.insert_absent(rejected_responses(decoded), "request_id"),
-        lambda: report.replace(count_loads(feed, decoded)),
+        lambda: report.prepare(count_loads(feed, decoded)),
     )
-    return report.read()
+    return publish_report().read()

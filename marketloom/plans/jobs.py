@@ -2,6 +2,7 @@
 
 Each reads input tables from `data_dir`. Those that load keep their warehouse in `output_dir`, by
 default a new folder under `spark.checkpoint.dir`, and return what they then read back from it.
+`buckets` is how many a new table starts with; their number then follows its size.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom import schemas
-from marketloom.plans import dimensions, incremental, ingest, staging, stars
+from marketloom.plans import deliveries, dimensions, incremental, ingest, staging, stars
 from marketloom.plans.history import RunLog, table_origins
-from marketloom.plans.refresh import STAGING, RefreshResult, refresh, run_quality_gate
+from marketloom.plans.refresh import STAGING, refresh, run_quality_gate
 from marketloom.plans.warehouse import Warehouse
 from marketloom.schemas import BIGINT, BOOLEAN, INT
 from marketloom.session import in_parallel, output_folder, spread
@@ -30,6 +31,7 @@ from marketloom.sources.feeds import (
     read_raw,
 )
 from marketloom.sources.inputs import literal_rows, read_input
+from marketloom.sources.layout import Layout
 from marketloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -64,9 +66,10 @@ def ingest_fred(
     data_dir: str,
     output_dir: str | None = None,
     series: Sequence[str] | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Replace each requested series' raw history by its latest good response."""
-    return _ingest_feed(_warehouse(spark, output_dir), data_dir, FRED, series)
+    return _ingest_feed(_warehouse(spark, output_dir, buckets), data_dir, FRED, series)
 
 
 def ingest_tiingo(
@@ -74,9 +77,10 @@ def ingest_tiingo(
     data_dir: str,
     output_dir: str | None = None,
     symbols: Sequence[str] | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Replace each requested symbol's raw Tiingo prices by its latest good response."""
-    return _ingest_feed(_warehouse(spark, output_dir), data_dir, TIINGO, symbols)
+    return _ingest_feed(_warehouse(spark, output_dir, buckets), data_dir, TIINGO, symbols)
 
 
 def ingest_yahoo(
@@ -84,9 +88,10 @@ def ingest_yahoo(
     data_dir: str,
     output_dir: str | None = None,
     symbols: Sequence[str] | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Replace each requested symbol's raw Yahoo prices by its latest good download."""
-    return _ingest_feed(_warehouse(spark, output_dir), data_dir, YAHOO, symbols)
+    return _ingest_feed(_warehouse(spark, output_dir, buckets), data_dir, YAHOO, symbols)
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,14 +179,24 @@ def market_history(
     source: str = YAHOO.source,
     symbols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Build the market star, and extract one vendor's adjusted closes from it in date order."""
-    warehouse = _curate_market(_warehouse(spark, output_dir), data_dir)
+    """Extract one vendor's adjusted closes from the market star, in date order.
+
+    If `data_dir` is a warehouse, its star is read as it is. Otherwise one is built first.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.has("curated.fact_market"):
+        warehouse = _curate_market(_warehouse(spark, output_dir), data_dir)
     return stars.read_market_history(warehouse, source, symbols).orderBy("full_date", "symbol")
 
 
 def macro_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the macro star, and extract all observations from it in date order."""
-    warehouse = _curate_macro(_warehouse(spark, output_dir), data_dir)
+    """Extract all observations from the macro star, in date order.
+
+    If `data_dir` is a warehouse, its star is read as it is. Otherwise one is built first.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.has("curated.fact_macro"):
+        warehouse = _curate_macro(_warehouse(spark, output_dir), data_dir)
     return stars.read_macro_history(warehouse).orderBy("full_date", "series_id")
 
 
@@ -199,10 +214,25 @@ def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run a whole refresh, and return control totals for the nine tables."""
     warehouse = _warehouse(spark, output_dir)
-    _announce(refresh(warehouse, data_dir))
+    refresh(warehouse, data_dir)
     return warehouse.control_totals()
 
 
+def update_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Apply each new day's responses to a warehouse, and count the facts that they changed.
+
+    If `output_dir` holds no warehouse yet, one is first built from the raw tables alone.
+    """
+    warehouse = _warehouse(spark, output_dir, buckets)
+    if not warehouse.has("reports.quality"):
+        refresh(warehouse, data_dir, ingest_landed=False)
+    counts = deliveries.apply_deliveries(warehouse, data_dir)
+    run_quality_gate(warehouse)
+    return counts
+
+
 def resume_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -211,7 +241,7 @@ def resume_warehouse(
     refresh(Warehouse(spark, root), data_dir, ingest_landed=False)
     refresh(Warehouse(spark, root), data_dir, stop_after=STAGING.name)
     restarted = Warehouse(spark, root)
-    _announce(refresh(restarted, data_dir))
+    refresh(restarted, data_dir)
     return stars.yearly_totals(restarted)
 
 
@@ -221,7 +251,7 @@ def run_history(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     `is_current` marks the versions now in force, which traces each table to the run behind it.
     """
     warehouse = _warehouse(spark, output_dir)
-    _announce(refresh(warehouse, data_dir))
+    refresh(warehouse, data_dir)
     current = table_origins(warehouse).selectExpr("table_name", "version", "true AS is_current")
     attempts = RunLog(warehouse).read()
     return (
@@ -231,13 +261,16 @@ def run_history(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
 
 
-def upsert_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Merge landed Tiingo prices into a table by symbol and date, and say what each row got.
 
     On the first run, the table is started from the current raw rows.
     """
     warehouse = _warehouse(spark, output_dir)
-    target = Table(spark, f"{warehouse.root}/merged/tiingo_prices", schemas.RAW_PRICES, ["symbol"])
+    layout = Layout.monthly(TIINGO.date, TIINGO.entity, buckets)
+    target = Table(spark, f"{warehouse.root}/merged/tiingo_prices", schemas.RAW_PRICES, layout)
     quarantine = warehouse.table(f"quarantine.{TIINGO.landed_table}")
 
     def start_target() -> None:
@@ -269,13 +302,8 @@ def refresh_monthly_returns(
     return incremental.update_monthly_returns(output_folder(spark, output_dir), raw, lookback_days)
 
 
-def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
-    return Warehouse(spark, output_folder(spark, output_dir))
-
-
-def _announce(result: RefreshResult) -> None:
-    if not result.passed:
-        log.error("run %d failed its quality checks; see the table reports.quality", result.run_id)
+def _warehouse(spark: SparkSession, root: str | None, buckets: int | None = None) -> Warehouse:
+    return Warehouse(spark, output_folder(spark, root), buckets)
 
 
 def _decoded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -29,6 +29,14 @@ from marketloom.sources.inputs import input_path, read_input, read_listings
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """The data folder, and whether the starter entries stand in for its lists."""
+
+    data_dir: str
+    starter_lists: bool = False
+
+
 @dataclass(frozen=True)
 class Load:
     """One step of a refresh. Warehouse tables have a dot in their names, input tables do not."""
@@ -36,7 +44,7 @@ class Load:
     name: str
     reads: tuple[str, ...]
     writes: tuple[str, ...]
-    run: Callable[[Warehouse, str], object]
+    run: Callable[[Warehouse, Inputs], object]
 
 
 @dataclass(frozen=True)
@@ -53,25 +61,29 @@ def run_quality_gate(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("reports.quality").replace(checks).read()
 
 
-def _ingest(feed: Feed, warehouse: Warehouse, data_dir: str) -> None:
-    ingest(warehouse, feed, read_input(warehouse.spark, data_dir, feed.landed_table))
+def _ingest(feed: Feed, warehouse: Warehouse, inputs: Inputs) -> None:
+    ingest(warehouse, feed, read_input(warehouse.spark, inputs.data_dir, feed.landed_table))
 
 
-def _stage(warehouse: Warehouse, data_dir: str) -> None:
+def _stage(warehouse: Warehouse, inputs: Inputs) -> None:
     load_staging(warehouse, warehouse.read_raw(PRICE_FEEDS))
 
 
-def _curate_market(warehouse: Warehouse, data_dir: str) -> None:
-    listings = read_listings(warehouse.spark, data_dir, "asset_listings")
+def _listings(warehouse: Warehouse, inputs: Inputs, table: str) -> DataFrame:
+    return read_listings(warehouse.spark, inputs.data_dir, table, inputs.starter_lists)
+
+
+def _curate_market(warehouse: Warehouse, inputs: Inputs) -> None:
+    listings = _listings(warehouse, inputs, "asset_listings")
     load_market_star(warehouse, warehouse.read("staging.market_prices"), listings)
 
 
-def _curate_macro(warehouse: Warehouse, data_dir: str) -> None:
-    listings = read_listings(warehouse.spark, data_dir, "series_listings")
+def _curate_macro(warehouse: Warehouse, inputs: Inputs) -> None:
+    listings = _listings(warehouse, inputs, "series_listings")
     load_macro_star(warehouse, warehouse.read("raw.fred_observations"), listings)
 
 
-def _check_quality(warehouse: Warehouse, data_dir: str) -> None:
+def _check_quality(warehouse: Warehouse, inputs: Inputs) -> None:
     require_passing(run_quality_gate(warehouse))
 
 
@@ -118,12 +130,17 @@ REBUILD = (STAGING, MARKET_STAR, MACRO_STAR, QUALITY)
 
 
 def refresh(
-    warehouse: Warehouse, data_dir: str, ingest_landed: bool = True, stop_after: str | None = None
+    warehouse: Warehouse,
+    data_dir: str,
+    ingest_landed: bool = True,
+    stop_after: str | None = None,
+    starter_lists: bool = False,
 ) -> RefreshResult:
     """Continue the warehouse's unfinished run, or start a new one.
 
     Without `ingest_landed`, the later layers are rebuilt from the raw layer as it is. `stop_after`
     names a load after which to pause, for instance to look at staging before facts are replaced.
+    A missing list is an error, unless `starter_lists` asks for the starter entries instead.
     """
     if stop_after not in (None, *(load.name for load in REBUILD)):
         raise ValueError(f"a refresh cannot stop after {stop_after!r}")
@@ -138,7 +155,7 @@ def refresh(
         if load.name in finished:
             log.info("run %d: %s has finished already", run_id, load.name)
         else:
-            _attempt(warehouse, data_dir, run_id, load)
+            _attempt(warehouse, Inputs(data_dir, starter_lists), run_id, load)
 
     if ingest_landed and STAGING.name not in finished:
         in_parallel(warehouse.spark, *[partial(run, load) for load in INGESTS])
@@ -147,15 +164,17 @@ def refresh(
         if load.name == stop_after:
             break
     verdict = run_log.outcomes(run_id).get(QUALITY.name)
+    if verdict == history.CHECKS_FAILED:
+        log.error("run %d failed its quality checks; see the table reports.quality", run_id)
     return RefreshResult(run_id, None if verdict is None else verdict == history.SUCCEEDED)
 
 
-def _attempt(warehouse: Warehouse, data_dir: str, run_id: int, load: Load) -> None:
+def _attempt(warehouse: Warehouse, given: Inputs, run_id: int, load: Load) -> None:
     """Run a load once, and record its start and its end."""
     run_log = RunLog(warehouse)
     attempt = run_log.attempts(run_id, load.name) + 1
     signed = dataclasses.replace(warehouse, writer=f"run {run_id}, {load.name}, attempt {attempt}")
-    inputs = _inputs(signed, data_dir, load.reads)
+    inputs = _inputs(signed, given.data_dir, load.reads)
     event = dict(run_id=run_id, load=load.name, attempt=attempt, started_at=history.utc_now())
     run_log.record({**event, "status": history.STARTED, "tables": inputs})
     began = time.monotonic()
@@ -167,7 +186,7 @@ def _attempt(warehouse: Warehouse, data_dir: str, run_id: int, load: Load) -> No
         run_log.record({**event, **ending, "tables": inputs + _outputs(signed, load.writes)})
 
     try:
-        load.run(signed, data_dir)
+        load.run(signed, given)
     except QualityGateError as error:
         finish(history.CHECKS_FAILED, error)
     except Exception as error:

@@ -45,8 +45,9 @@ def offer_to_staging(warehouse: Warehouse, batch: DataFrame) -> KeyAudit:
 
 def load_staging(warehouse: Warehouse, raw: PerFeed) -> None:
     """Rebuild staging in full. Rows without a key and superseded ones go to quarantine."""
-    in_parallel(
+    _, publish_quarantine = in_parallel(
         warehouse.spark,
         lambda: require_passed(offer_to_staging(warehouse, staged_prices(raw))),
-        lambda: warehouse.table("quarantine.market_prices").replace(unstaged_prices(raw)),
+        lambda: warehouse.table("quarantine.market_prices").prepare(unstaged_prices(raw)),
     )
+    publish_quarantine()

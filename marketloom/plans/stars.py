@@ -67,17 +67,18 @@ def load_macro_star(warehouse: Warehouse, observations: DataFrame, listings: Dat
     """
     facts = warehouse.table("curated.fact_macro").create()
     quarantine = warehouse.table("quarantine.fred_observations")
-    calendar, series, _ = in_parallel(
+    calendar, series, publish_quarantine = in_parallel(
         warehouse.spark,
         lambda: add_dates(warehouse, macro_dates(observations)),
         lambda: add_members(warehouse, SERIES, listings),
-        lambda: quarantine.replace(set_aside(observations, FRED.key, FRED.precedence)),
+        lambda: quarantine.prepare(set_aside(observations, FRED.key, FRED.precedence)),
     )
     parents = {"date_key": calendar, "macro_series_key": series}
     facts.replace(
         with_surrogate_keys(FRED.current_rows(observations), FRED.date, SERIES, series),
         check=lambda drafted: require_keys(drafted, MACRO_KEY, parents),
     )
+    publish_quarantine()
 
 
 def read_market_history(
@@ -85,20 +86,20 @@ def read_market_history(
 ) -> DataFrame:
     """One vendor's daily adjusted closes, for all assets or the given symbols."""
     assets = warehouse.read(ASSETS.table)
+    facts = warehouse.table("curated.fact_market").read_partition(source)
     if symbols is not None:
         assets = assets.where(F.col("symbol").isin(list(symbols)))
-    return (
-        _dated_facts(warehouse, "curated.fact_market")
-        .where(F.col("source") == source)
-        .join(assets, "asset_key")
-        .select("full_date", "symbol", "source", "adjusted_close")
-    )
+        # As literals, these few keys reach the scan and skip the row groups of other assets.
+        keys = [key for (key,) in assets.select("asset_key").collect()]
+        facts = facts.where(F.col("asset_key").isin(keys))
+    dated = _with_calendar(warehouse, facts)
+    return dated.join(assets, "asset_key").select("full_date", "symbol", "source", "adjusted_close")
 
 
 def read_macro_history(warehouse: Warehouse) -> DataFrame:
     """Every macro fact, by date and series id."""
     return (
-        _dated_facts(warehouse, "curated.fact_macro")
+        _with_calendar(warehouse, warehouse.read("curated.fact_macro"))
         .join(warehouse.read(SERIES.table), "macro_series_key")
         .select("full_date", "series_id", "value")
     )
@@ -106,10 +107,10 @@ def read_macro_history(warehouse: Warehouse) -> DataFrame:
 
 def yearly_totals(warehouse: Warehouse) -> DataFrame:
     """Per source and year: facts, distinct members and the exact sum of prices or values."""
-    market = _dated_facts(warehouse, "curated.fact_market").selectExpr(
+    market = _with_calendar(warehouse, warehouse.read("curated.fact_market")).selectExpr(
         "source", "year", "asset_key AS member", "adjusted_close AS value"
     )
-    macro = _dated_facts(warehouse, "curated.fact_macro").selectExpr(
+    macro = _with_calendar(warehouse, warehouse.read("curated.fact_macro")).selectExpr(
         f"'{FRED.source}' AS source", "year", "macro_series_key AS member", "value"
     )
     return (
@@ -123,6 +124,6 @@ def yearly_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _dated_facts(warehouse: Warehouse, table: str) -> DataFrame:
+def _with_calendar(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Facts with their calendar fields. The date dimension has at most a row per calendar day."""
-    return warehouse.read(table).join(F.broadcast(warehouse.read("curated.dim_date")), "date_key")
+    return facts.join(F.broadcast(warehouse.read("curated.dim_date")), "date_key")

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import schemas
-from marketloom.schemas import BIGINT, BOOLEAN, TEXT
+from marketloom.schemas import BIGINT, BOOLEAN, DATE, TEXT
 from marketloom.sources.feeds import FEEDS, Feed, PerFeed
 from marketloom.sources.inputs import has_input, input_path
+from marketloom.sources.layout import Layout
 from marketloom.sources.tables import Table
 
 LAYER_TABLES = {
@@ -42,18 +43,36 @@ SIDE_TABLES = {
         schemas.RAW_OBSERVATIONS, copies=BIGINT, reason=TEXT
     ),
     **{f"reports.{feed.source}_load_counts": _LOAD_COUNTS for feed in FEEDS},
+    "reports.deliveries": schemas.struct(
+        source=TEXT,
+        delivery_date=DATE,
+        **dict.fromkeys(("reloaded", "inserted", "updated", "deleted", "fact_rows"), BIGINT),
+    ),
     "reports.quality": schemas.struct(
         check_name=TEXT, observed=BIGINT, expected=BIGINT, passed=BOOLEAN
     ),
 }
 
-# A reload replaces whole histories, so raw tables are filed by symbol or series.
-_BUCKET_BY = {f"raw.{feed.raw_table}": [feed.entity] for feed in FEEDS}
+# A reload replaces whole histories, so tables are filed by symbol or series.
+_BY_SYMBOL = Layout("source", "symbol", buckets=2, on_merge=True)
+_LAYOUTS = {
+    **{f"raw.{feed.raw_table}": Layout(bucket_by=feed.entity) for feed in FEEDS},
+    "staging.market_prices": _BY_SYMBOL,
+    "quarantine.market_prices": _BY_SYMBOL,
+    "quarantine.fred_observations": Layout(None, "series_id", buckets=2, on_merge=True),
+    "curated.fact_market": Layout("source", "asset_key", ("asset_key", "date_key"), on_merge=True),
+    "curated.fact_macro": Layout(
+        None, "macro_series_key", ("macro_series_key", "date_key"), on_merge=True
+    ),
+}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under one root folder, each at `<root>/<layer>/<table>`."""
+    """The tables under one root folder, each at `<root>/<layer>/<table>`.
+
+    `buckets` is how many a table starts with; their number then follows its size.
+    """
 
     spark: SparkSession
     root: str
@@ -62,15 +81,19 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table with a name such as 'curated.fact_market'."""
+        layout = _LAYOUTS.get(name, Layout())
         return Table(
             self.spark,
             f"{self.root}/{name.replace('.', '/')}",
             {**LAYER_TABLES, **SIDE_TABLES}[name],
-            bucket_by=_BUCKET_BY.get(name, ()),
-            buckets=self.buckets,
-            writer=self.writer,
+            replace(layout, buckets=self.buckets or layout.buckets),
+            self.writer,
         )
 
+    def has(self, name: str) -> bool:
+        """Whether the table has been created."""
+        return self.table(name).exists()
+
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
         return self.table(name).read()

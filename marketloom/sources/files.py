@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,6 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -31,6 +34,18 @@ class Folder:
         """Whether the folder, or the named entry in it, exists."""
         return self._fs.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._fs.isFile(self._child(""))
+
+    def size(self, name: str = "") -> int:
+        """The bytes in the folder, or in the named entry."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
+    def modified(self) -> int:
+        """When the path was last changed, in milliseconds."""
+        return self._fs.getFileStatus(self._child("")).getModificationTime()
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of the folder or of a subfolder, without those that Spark hides."""
         entries = (status.getPath().getName() for status in self._list(name))
@@ -51,12 +66,34 @@ class Folder:
     def create_json(self, name: str, content: Any) -> None:
         """Write a new JSON file that appears whole or not at all."""
         draft = f"_{uuid.uuid4().hex}.json"
-        stream = self._fs.create(self._child(draft), False)
+        self.write_text(draft, json.dumps(content))
+        self.move(draft, name)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Give a file this content."""
+        stream = self._fs.create(self._child(name), True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
+
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """The name of a new subfolder that Spark's readers skip. It is removed after use."""
+        name = f"_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._child(name), True)
+
+    def move_over(self, name: str, new_name: str) -> None:
+        """Rename a file, in one step even if it replaces another."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        source, target = (self._fs.makeQualified(self._child(n)) for n in (name, new_name))
+        files = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        files.rename(source, target, options)
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry. An existing one is never overwritten."""

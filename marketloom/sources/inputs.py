@@ -3,7 +3,6 @@
 A warehouse can stand in for a data folder. It supplies its raw tables, and its dimensions as lists.
 """
 
-import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -16,8 +15,6 @@ from marketloom import schemas, universe
 from marketloom.sources.files import Folder
 from marketloom.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 _IN_A_WAREHOUSE = {
     "yahoo_prices": ("raw/yahoo_prices", schemas.RAW_PRICES),
     "tiingo_prices": ("raw/tiingo_prices", schemas.RAW_PRICES),
@@ -54,11 +51,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructTy
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def read_listings(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """`asset_listings` or `series_listings`; the starter entries if the team keeps no list yet."""
-    if has_input(spark, data_dir, table):
-        return read_input(spark, data_dir, table)
-    log.warning("there is no %s in %s; using the starter entries", table, data_dir)
+def starter_listings(spark: SparkSession, table: str) -> DataFrame:
+    """The `asset_listings` or `series_listings` of a team that keeps no list of its own yet."""
     entries = {
         "asset_listings": universe.STARTER_ASSETS,
         "series_listings": universe.STARTER_SERIES,
@@ -67,6 +61,11 @@ def read_listings(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return literal_rows(spark, numbered, schemas.INPUTS[table])
 
 
+def read_listings(spark: SparkSession, data_dir: str, table: str, starter: bool) -> DataFrame:
+    """The data folder's list, or with `starter` the starter entries instead."""
+    return starter_listings(spark, table) if starter else read_input(spark, data_dir, table)
+
+
 def first_entries(listings: DataFrame, key: str) -> DataFrame:
     """Each key's earliest entry in a hand-kept list. Entering it again changes nothing."""
     details = [name for name in listings.columns if name not in (key, "listing_id")]

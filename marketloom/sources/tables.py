@@ -3,7 +3,7 @@
 Spark's own overwrite deletes the old files before the new ones exist, so a stopped job loses the
 table. Here every write goes to a new folder and takes effect when a small version file names it:
 
-    <table>/data/<write id>/[bucket=<n>/]part-*
+    <table>/data/<write id>/[cell=<partition>_<bucket>/]part-*
     <table>/versions/<number>.json
 
 Readers see the newest version, and nothing is ever deleted. A table has one writer at a time.
@@ -12,36 +12,35 @@ Readers see the newest version, and nothing is ever deleted. A table has one wri
 from __future__ import annotations
 
 import logging
-import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.operators.keys import Lookup, distinct_values
-from marketloom.session import task_count
 from marketloom.sources.files import Folder
-from marketloom.sources.formats import PARQUET, FileFormat
+from marketloom.sources.layout import Cell, Layout, parse_cell_name
 
 log = logging.getLogger(__name__)
 
 Check = Callable[[DataFrame], Any]
 Keys = DataFrame | Lookup
+Folders = Mapping[str, Cell]
 
 _BUCKET_PIECES = 4
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `folders` maps each of its data folders to a bucket, or to None."""
+    """One state of a table. `folders` maps each of its data folders to what that holds."""
 
     number: int
-    buckets: int
-    folders: Mapping[str, int | None] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     rows_written: int = 0
     written_by: str | None = None
     last_batch: int | None = None
@@ -54,12 +53,8 @@ class Version:
 class Table:
     """A table with a declared schema at a location.
 
-    With `bucket_by`, rows are filed by the hashes of these SQL expressions, and a merge rewrites
-    only the buckets that its changes fall in. Two expressions make a grid, so that both one day of
-    all symbols and all days of one symbol touch only a strip of it. The number of buckets is fixed
-    when the table is created: `buckets`, or else the session's `task_count`.
-
-    New versions are signed with the name in `writer`.
+    A merge rewrites only the folders of the `layout` that its changes fall in. New versions are
+    signed with the name in `writer`.
     """
 
     def __init__(
@@ -67,18 +62,14 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        bucket_by: Sequence[str] = (),
-        buckets: int | None = None,
-        file_format: FileFormat = PARQUET,
+        layout: Layout | None = None,
         writer: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.path = path.rstrip("/")
         self._folder = Folder(spark, path)
-        self._bucket_by = tuple(bucket_by)
-        self._buckets = buckets or task_count(spark)
-        self._format = file_format
+        self._layout = layout or Layout()
         self._writer = writer
 
     def exists(self) -> bool:
@@ -88,20 +79,22 @@ class Table:
     def create(self, existing_files: str | None = None) -> Table:
         """Create the table if it is absent: empty, or over files that stay where they are."""
         if not self.exists():
-            folders = {Folder(self.spark, existing_files).uri(): None} if existing_files else {}
-            self._publish(Version(1, self._buckets, folders))
+            adopted = [Folder(self.spark, existing_files)] if existing_files else []
+            self._publish(Version(1, {files.uri(): Cell(size=files.size()) for files in adopted}))
         return self
 
     def version(self) -> Version:
         """The newest version; number 0 while the table is absent."""
         number = self._folder.count("versions")
         if number == 0:
-            return Version(0, self._buckets)
+            return Version(0)
         # The count is the newest number, unless old version files have been cleared.
         exists = self._folder.exists
         if exists(_version_file(number + 1)) or not exists(_version_file(number)):
             number = int(self._folder.names("versions")[-1].removesuffix(".json"))
-        return Version(**self._folder.read_json(_version_file(number)))
+        stored = self._folder.read_json(_version_file(number))
+        folders = {folder: Cell(*cell) for folder, cell in stored.pop("folders").items()}
+        return Version(folders=folders, **stored)
 
     def locations(self) -> list[str]:
         """The folders that hold the current rows, for tools other than this library."""
@@ -133,38 +126,52 @@ class Table:
         scans = [f"SELECT {', '.join(self.schema.names)} FROM parquet.`{path}`" for path in paths]
         return " UNION ALL ".join(scans) or self._no_rows()
 
+    def read_partition(self, value: str) -> DataFrame:
+        """The current rows of one partition. The folders of the others are not even listed."""
+        folders = self.version().folders
+        own = {folder: cell for folder, cell in folders.items() if cell.partition in (value, None)}
+        return self._scan(own).where(F.expr(self._layout.partition_by) == value)
+
     def read_around(self, keys: Keys) -> DataFrame:
-        """The current rows of those buckets that `keys` fall in."""
+        """The current rows of those folders that `keys` fall in."""
         return self._scan(self._folders_around(keys, self.version()))
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> Table:
         """Replace all rows. If `check` raises on the drafted rows, the table stays as it was."""
-        return self._write(self.version(), {}, rows, check=check)
+        return self.prepare(rows, check)()
+
+    def prepare(self, rows: DataFrame, check: Check | None = None) -> Callable[[], Table]:
+        """Write and check a replacement, and return the step that makes it take effect."""
+        base = self.version()
+        drafted, count = self._draft(base, rows, gather=not self._layout.on_merge)
+        if check:
+            check(self._scan(drafted))
+        return lambda: self._commit(base, drafted, count)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Table:
         """Add rows. With a stream's `batch_id`, a batch that is delivered twice counts once."""
         base = self.version()
         if base.includes(batch_id):
             return self
-        return self._write(base, base.folders, rows, batch_id=batch_id)
+        return self._write(base, base.folders, rows, batch_id)
 
     def merge(
         self, keys: Keys, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> Table:
-        """Replace the buckets that `keys` fall in by what `combine` makes of their rows."""
+        """Replace the folders that `keys` fall in by what `combine` makes of their rows."""
         base = self.version()
         if base.includes(batch_id):
             return self
         touched = self._folders_around(keys, base)
-        kept = {folder: bucket for folder, bucket in base.folders.items() if folder not in touched}
-        return self._write(base, kept, combine(self._scan(touched)), batch_id=batch_id)
+        kept = {folder: cell for folder, cell in base.folders.items() if folder not in touched}
+        return self._write(base, kept, combine(self._scan(touched)), batch_id)
 
     def replace_keys(self, keys: Lookup, rows: DataFrame) -> Table:
         """Put `rows` in place of all that is stored for `keys`. A key without rows is emptied."""
         rows = rows.select(self.schema.names)
         return self.merge(keys, lambda stored: keys.drop(stored).union(rows))
 
-    def insert_absent(self, rows: DataFrame, key: str) -> Table:
+    def insert_absent(self, rows: DataFrame, key: str | list[str]) -> Table:
         """Add the rows whose key is not stored yet. Stored rows never change."""
         base = self.version()
         absent = rows.join(self._scan(base.folders), key, "left_anti")
@@ -177,92 +184,84 @@ class Table:
     def _locate(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
-    def _scan(self, folders: Mapping[str, int | None]) -> DataFrame:
+    def _scan(self, folders: Folders) -> DataFrame:
         if not folders:
             return self.spark.sql(self._no_rows())
-        return self._format.read(self.spark, [self._locate(f) for f in folders], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._locate, folders))
 
     def _no_rows(self) -> str:
         nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
         return f"SELECT {', '.join(nulls)} WHERE false"
 
-    def _bucket(self, version: Version) -> str:
-        """SQL for a row's bucket."""
-        side = math.ceil(version.buckets ** (1 / len(self._bucket_by)))
-        # Hashing the text gives equal numbers the same slot whatever their type.
-        slots = [f"pmod(hash(string({key})), {side})" for key in self._bucket_by]
-        return " + ".join(f"{side**axis} * {slot}" for axis, slot in enumerate(slots))
-
-    def _folders_around(self, keys: Keys, version: Version) -> Mapping[str, int | None]:
-        """The folders that may hold rows of `keys`. One without a bucket may hold any."""
-        touched = {None}
-        if set(version.folders.values()) - touched:
-            touched |= distinct_values(keys, self._bucket(version))
-        return {folder: bucket for folder, bucket in version.folders.items() if bucket in touched}
+    def _folders_around(self, keys: Keys, version: Version) -> Folders:
+        """The folders that may hold rows of `keys`."""
+        counts = {cell.buckets for cell in version.folders.values() if cell.partition is not None}
+        names = distinct_values(keys, self._layout.cell_name(max(counts))) if counts else ()
+        # Each number of buckets in use divides the greatest.
+        touched = {
+            (partition, bucket % buckets, buckets)
+            for partition, bucket in map(parse_cell_name, names)
+            for buckets in counts
+        }
+        return {
+            folder: cell
+            for folder, cell in version.folders.items()
+            if cell.partition is None or (cell.partition, cell.bucket, cell.buckets) in touched
+        }
 
     def _write(
-        self,
-        base: Version,
-        kept: Mapping[str, int | None],
-        rows: DataFrame,
-        check: Check | None = None,
-        batch_id: int | None = None,
+        self, base: Version, kept: Folders, rows: DataFrame, batch_id: int | None = None
+    ) -> Table:
+        drafted, count = self._draft(base, rows, gather=True)
+        return self._commit(base, {**kept, **drafted}, count, batch_id)
+
+    def _commit(
+        self, base: Version, folders: Folders, count: int, batch_id: int | None = None
     ) -> Table:
-        drafted, count = self._draft(base, rows)
-        if check:
-            check(self._scan(drafted))
-        folders = {**kept, **drafted}
         if base.number == 0 or folders != base.folders:
             last_batch = base.last_batch if batch_id is None else batch_id
-            self._publish(
-                Version(base.number + 1, base.buckets, folders, count, self._writer, last_batch)
-            )
+            self._publish(Version(base.number + 1, folders, count, self._writer, last_batch))
         return self
 
-    def _draft(self, base: Version, rows: DataFrame) -> tuple[dict[str, int | None], int]:
-        draft = f"data/{uuid.uuid4().hex}"
+    def _draft(self, base: Version, rows: DataFrame, gather: bool) -> tuple[Folders, int]:
+        layout, draft = self._layout, f"data/{uuid.uuid4().hex}"
+        buckets = layout.buckets_for(base.folders.values()) if gather else 1
+        cell = ["cell"] if layout.partition_by or buckets > 1 else []
         rows = rows.selectExpr(
-            *[f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
+            *[f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema],
         )
-        if self._bucket_by:
-            # Gathering a bucket keeps its files few. Rebalancing then splits the pieces that are
-            # too large for a task, and joins small ones.
-            piece = f"pmod(hash(*), {_BUCKET_PIECES}) AS piece"
-            rows = (
-                rows.selectExpr("*", f"{self._bucket(base)} AS bucket", piece)
-                .hint("rebalance", 2 * _BUCKET_PIECES * base.buckets, "bucket", "piece")
-                .drop("piece")
-            )
+        if cell:
+            rows = rows.withColumn("cell", F.expr(layout.cell_name(buckets)))
+        if cell and gather:
+            # Gathering a cell keeps its files few. Rebalancing then splits the pieces that are too
+            # large for a task, and joins small ones.
+            pieces = 1 if layout.partition_by else _BUCKET_PIECES
+            pieced = rows.selectExpr("*", f"pmod(hash(*), {pieces}) AS piece")
+            rows = pieced.hint("rebalance", "cell", "piece").drop("piece")
         written = Observation()
-        self._format.write(
-            rows.observe(written, F.count("*").alias("rows")),
-            self._locate(draft),
-            partition_by=["bucket"] if self._bucket_by else None,
-        )
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*cell, *layout.sort_by)
+        rows.write.parquet(self._locate(draft), partitionBy=cell)
         count = written.get["rows"]
-        if not self._bucket_by:
-            return ({draft: None} if count else {}), count
-        names = self._folder.names(draft)
-        return {f"{draft}/{name}": int(name.removeprefix("bucket=")) for name in names}, count
+        if not cell:
+            return ({draft: Cell(size=self._folder.size(draft))} if count else {}), count
+        cells = {f"{draft}/{name}": name.partition("=")[2] for name in self._folder.names(draft)}
+        return {
+            folder: Cell(*parse_cell_name(unquote(name)), buckets, self._folder.size(folder))
+            for folder, name in cells.items()
+        }, count
 
     def _publish(self, version: Version) -> None:
         self._folder.create_json(_version_file(version.number), asdict(version))
 
 
-def publish(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
+def publish(rows: DataFrame, path: str) -> DataFrame:
     """Store a result in place of the earlier one, and return it as read back."""
-    table = Table(rows.sparkSession, path, rows.schema, file_format=file_format).replace(rows)
+    table = Table(rows.sparkSession, path, rows.schema).replace(rows)
     log.info("stored %s as %s", path, ", ".join(table.locations()) or "an empty table")
     return table.read()
 
 
-def read_published(
-    spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = PARQUET
-) -> DataFrame:
-    """Read a result stored by `publish`, or plain files that another tool put at `path`."""
-    table = Table(spark, path, schema, file_format=file_format)
-    return table.read() if table.exists() else file_format.read(spark, [path], schema)
-
-
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"

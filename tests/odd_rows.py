@@ -41,6 +41,12 @@ def tiingo_body(*days):
     )
 
 
+def three_years() -> list[tuple]:
+    """Two prices a month from 2001 to 2003, for the five symbols A to E."""
+    dates = [datetime.date(2001 + n // 12, n % 12 + 1, d) for n in range(36) for d in (10, 20)]
+    return [bar(symbol, date, 1) for symbol in "ABCDE" for date in dates]
+
+
 def odd_tables() -> dict[str, list[tuple]]:
     """Rows to add to each input table."""
     rng = random.Random(7)

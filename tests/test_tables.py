@@ -1,13 +1,16 @@
 """Stored tables change all at once, rewrite only what they must, and delete nothing."""
 
+import csv
+
 import pytest
 from pyspark import TaskContext
 
 from marketloom.operators.keys import Lookup
 from marketloom.schemas import BIGINT, DATE, DOUBLE, TEXT, struct
-from marketloom.sources.formats import CSV
+from marketloom.sources.exports import export_csv, read_csv
 from marketloom.sources.inputs import literal_rows
-from marketloom.sources.tables import Table, publish, read_published
+from marketloom.sources.layout import Layout
+from marketloom.sources.tables import Table
 from tests.support import assert_rows, day, rows_of
 
 SCHEMA = struct(k=TEXT, v=BIGINT)
@@ -16,7 +19,7 @@ START = [(f"key {n}", n) for n in range(20)] + [(None, 0)]
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = Table(spark, str(tmp_path / "table"), SCHEMA, bucket_by=["k"], buckets=4)
+    stored = Table(spark, str(tmp_path / "table"), SCHEMA, Layout(bucket_by="k", buckets=4))
     return stored.replace(literal_rows(spark, START, SCHEMA))
 
 
@@ -39,6 +42,19 @@ def test_replacing_keys_rewrites_only_their_buckets(spark, table):
     assert rows_of(spark.sql(table.as_sql())) == rows_of(table.read())
 
 
+def test_buckets_follow_the_size_and_split_as_they_are_rewritten(spark, tmp_path):
+    growing = Table(spark, str(tmp_path), SCHEMA, Layout(bucket_by="k", buckets=2, bucket_bytes=5000))
+    rows = spark.range(4000).selectExpr("string(id) AS k", "id AS v")
+    growing.replace(rows)
+    for value in (-1, -2):
+        change = literal_rows(spark, [("7", value)], SCHEMA)
+        growing.replace_keys(Lookup(change.select("k")), change)
+    counts = {cell.buckets for cell in growing.version().folders.values()}
+    assert min(counts) == 2 and max(counts) >= 8
+    assert growing.version().rows_written < 4000 / 6
+    assert rows_of(growing.read()) == rows_of(rows.selectExpr("k", "IF(v = 7, -2, v) AS v"))
+
+
 def test_failed_write_and_failed_check_leave_the_table(table):
     def refuse(drafted):
         raise ValueError(f"{drafted.count()} rows refused")
@@ -93,17 +109,32 @@ def test_repeated_batch_counts_once(spark, table):
 
 def test_csv_reads_back_exactly_and_is_replaced(spark, tmp_path):
     schema = struct(name=TEXT, number=DOUBLE, date=DATE)
-    names = ["", None, " padded ", 'a,"b"', "two\r\nlines", "\\", "#x", "null", "株"]
+    names = ["", None, " padded ", 'a,"b"', "two\r\nlines", "\\", "#x", "null", "株", "\0", "a\0b"]
     rows = [(name, 0.1 + 0.2, day("2000-02-29")) for name in names] + [("z", None, None)]
     written = literal_rows(spark, rows, schema)
-    publish(written.limit(2), str(tmp_path), CSV)
-    publish(written, str(tmp_path), CSV)
-    assert rows_of(read_published(spark, str(tmp_path), schema, CSV)) == rows_of(written)
+    export_csv(written.limit(2), str(tmp_path))
+    assert rows_of(export_csv(written, str(tmp_path))) == rows_of(written)
+
+
+def test_any_csv_reader_sees_only_the_latest_export(spark, tmp_path):
+    def lines() -> list[list[str]]:
+        files = sorted(tmp_path.rglob("*.csv"))
+        return [line for file in files for line in csv.reader(file.read_text().splitlines())]
+
+    rows = spark.range(0, 9, 1, 3).selectExpr("'old' AS k", "id AS v")
+    export_csv(rows, str(tmp_path))
+    with pytest.raises(Exception, match="task lost"):
+        export_csv(rows.selectExpr("k", "IF(v = 8, raise_error('task lost'), 0) v"), str(tmp_path))
+    assert rows_of(read_csv(spark, str(tmp_path), SCHEMA)) == rows_of(rows)
+    export_csv(literal_rows(spark, [("new", 1)], SCHEMA), str(tmp_path))
+    assert_rows(spark.read.csv(str(tmp_path), header=True), [("new", "1")])
+    assert export_csv(rows.where("false"), str(tmp_path)).isEmpty()
+    assert lines() == [["k", "v"]] * 3
 
 
 def test_plain_csv_file_must_have_the_declared_header(spark, tmp_path):
     (tmp_path / "good.csv").write_text("k,v\na,1\n")
     (tmp_path / "swapped.csv").write_text("v,k\n1,2\n")
-    assert_rows(read_published(spark, f"{tmp_path}/good.csv", SCHEMA, CSV), [("a", 1)])
+    assert_rows(read_csv(spark, f"{tmp_path}/good.csv", SCHEMA), [("a", 1)])
     with pytest.raises(Exception, match="header"):
-        read_published(spark, f"{tmp_path}/swapped.csv", SCHEMA, CSV).collect()
+        read_csv(spark, f"{tmp_path}/swapped.csv", SCHEMA).collect()

@@ -1,9 +1,13 @@
 """How loads behave over time: reruns, failures, restarts and what they set aside."""
 
+import re
+
+import pandas as pd
 import pytest
 
 from marketloom import cli, schemas
 from marketloom.models import jobs as models
+from marketloom.models.design import MODELS, prediction_column
 from marketloom.operators.constraints import ConstraintError
 from marketloom.plans import dimensions, jobs, stars
 from marketloom.plans import refresh as refreshing
@@ -13,15 +17,28 @@ from marketloom.plans.refresh import RefreshResult, refresh
 from marketloom.plans.warehouse import Warehouse
 from marketloom.quality.gate import QualityGateError, check_curated, require_passing
 from marketloom.quality.jobs import row_lineage
-from marketloom.sources.inputs import literal_rows, read_listings
+from marketloom.session import using_settings
+from marketloom.sources.inputs import literal_rows, read_listings, starter_listings
 from marketloom.sources.tables import Table
 from marketloom.universe import MODEL_SERIES
-from tests.odd_rows import bar, fred_body, observation, tiingo_body
-from tests.support import assert_matches_sql, assert_rows, rows_of, stamp, write_tables
+from tests.odd_rows import bar, fred_body, observation, three_years, tiingo_body
+from tests.support import assert_matches_sql, assert_rows, day, rows_of, stamp, write_tables
 
 LANDED = stamp("2003-01-01")
 
 
+def stop_at_commit(patch: pytest.MonkeyPatch, table: str) -> None:
+    """Make the next commit of a table that already has rows fail."""
+    publish = Table._publish
+
+    def publish_or_stop(self, version):
+        if self.path.endswith(table) and self.version().folders:
+            raise OSError("cluster lost")
+        publish(self, version)
+
+    patch.setattr(Table, "_publish", publish_or_stop)
+
+
 def test_ingest_is_repeatable_and_keeps_to_its_list(spark, tmp_path):
     folder = write_tables(
         tmp_path / "in",
@@ -42,9 +59,32 @@ def test_ingest_is_repeatable_and_keeps_to_its_list(spark, tmp_path):
     assert_rows(warehouse.read("reports.fred_load_counts"), counts)
 
 
+def test_a_failed_load_publishes_neither_report_nor_quarantine(spark, tmp_path, monkeypatch):
+    folder = write_tables(
+        tmp_path / "in",
+        yahoo_prices=[bar("A", "2001-01-02", 5)] * 2,
+        fred_payloads=[(1, "A", LANDED, 200, fred_body(("2001-02-01", "2")))],
+    )
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    jobs.load_staging_market(spark, folder, warehouse.root)
+    stop_at_commit(monkeypatch, "raw/fred_observations")
+    stop_at_commit(monkeypatch, "staging/market_prices")
+    for job in (jobs.ingest_fred, jobs.load_staging_market):
+        with pytest.raises(OSError, match="cluster lost"):
+            job(spark, folder, warehouse.root)
+    assert not warehouse.has("reports.fred_load_counts")
+    assert warehouse.table("quarantine.market_prices").version().number == 1
+
+
+def test_a_missing_list_is_an_error_unless_the_starter_entries_are_wanted(spark, tmp_path):
+    assert read_listings(spark, str(tmp_path), "asset_listings", starter=True).count() == 3
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_listings(spark, str(tmp_path), "asset_listings", starter=False)
+
+
 def test_dimension_keys_never_change(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    starters = read_listings(spark, str(tmp_path), "asset_listings")
+    starters = starter_listings(spark, "asset_listings")
     dimensions.add_members(warehouse, dimensions.ASSETS, starters)
     later = [(-9, "QQQ", "Renamed", "Fund"), (-5, "ZZZ", None, None), (-1, "AAA", None, None)]
     for _ in range(2):
@@ -64,7 +104,7 @@ def test_series_with_null_details_are_refused(spark, tmp_path):
 
 def test_facts_survive_a_load_that_breaks_their_keys(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    listings = read_listings(spark, str(tmp_path), "asset_listings")
+    listings = starter_listings(spark, "asset_listings")
     rows = [(source, *bar("SPY", "2001-01-02", 5)[:-1]) for source in ("yahoo", "tiingo")]
     staged = literal_rows(spark, rows, schemas.STAGED_PRICES)
     stars.load_market_star(warehouse, staged, listings)
@@ -137,7 +177,7 @@ def test_merging_a_batch_again_changes_nothing(spark, data_dir, tmp_path):
 def test_updated_monthly_returns_equal_a_rebuild(spark, data_dir, tmp_path):
     first, second = (jobs.refresh_monthly_returns(spark, data_dir, str(tmp_path)) for _ in range(2))
     assert rows_of(first.select("action").distinct()) == [("delete",), ("insert",), ("update",)]
-    assert second.isEmpty()
+    assert rows_of(second) == rows_of(first)
     stored = Table(spark, f"{tmp_path}/monthly_returns", MONTHLY_RETURNS).read()
     assert_matches_sql(stored, "monthly_returns", data_dir)
 
@@ -151,6 +191,93 @@ def test_monthly_returns_miss_no_load_after_a_long_pause(spark, tmp_path):
     assert_rows(changes.select("symbol", "monthly_return"), [("A", 0.25), ("B", None)])
 
 
+@pytest.mark.parametrize("table", ["monthly_returns", "progress"])
+def test_stopped_update_publishes_the_same_changes(spark, tmp_path, monkeypatch, table):
+    prices = [bar("A", f"2001-0{month}-02", 4, "2001-04-02") for month in (1, 2, 3, 4)]
+    folder = write_tables(tmp_path / "in", yahoo_prices=[*prices, bar("A", "2001-04-03", 5)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="cluster lost"):
+        stop_at_commit(patch, table)
+        jobs.refresh_monthly_returns(spark, folder, f"{tmp_path}/out")
+    changes = jobs.refresh_monthly_returns(spark, folder, f"{tmp_path}/out")
+    assert_rows(changes, [("A", day("2001-04-30"), "update", 5, 0.25)])
+    stored = Table(spark, f"{tmp_path}/out/monthly_returns", MONTHLY_RETURNS)
+    assert (stored.version().rows_written, stored.read().count()) == (1, 4)
+
+
+def test_a_replaced_history_loses_its_old_months(spark, tmp_path):
+    first = [bar("A", date, 4, "2001-03-01") for date in ("2001-01-02", "2001-02-02")]
+    for number, rows in enumerate([first, [bar("A", "2001-02-02", 4, "2001-03-02")]]):
+        folder = write_tables(tmp_path / f"in-{number}", yahoo_prices=rows)
+        changes = jobs.refresh_monthly_returns(spark, folder, f"{tmp_path}/out")
+    expected = [(day("2001-01-31"), "delete", None, None), (day("2001-02-28"), "update", 4, None)]
+    assert_rows(changes.drop("symbol"), expected)
+
+
+def test_one_new_day_rewrites_one_month(spark, tmp_path):
+    body = tiingo_body(("2003-12-21", 2))
+    payloads = [(n, symbol, stamp("2004-01-01"), 200, body) for n, symbol in enumerate("ABCDE")]
+    folder = write_tables(tmp_path / "in", tiingo_prices=three_years(), tiingo_payloads=payloads)
+    assert jobs.upsert_prices(spark, folder, f"{tmp_path}/out").count() == 5 * (72 + 1)
+    merged = Table(spark, f"{tmp_path}/out/merged/tiingo_prices", schemas.RAW_PRICES)
+    assert merged.version().rows_written == 5 * (2 + 1)
+
+
+def test_deliveries_are_applied_once_each_despite_a_stop(spark, tmp_path, monkeypatch):
+    later = stamp("2003-01-02T23:59")
+    prices = [bar(symbol, f"2001-01-0{n}", n) for symbol in "AB" for n in (1, 2, 3)]
+    history = tiingo_body(("2001-01-02", 2), ("2001-01-03", 9), *[("2001-01-04", 4)] * 2)
+    folder = write_tables(
+        tmp_path / "in",
+        yahoo_prices=prices,
+        tiingo_prices=prices,
+        fred_observations=[observation("S", "2001-01-01", 1)],
+        asset_listings=[(1, "A", None, None), (2, "B", None, None)],
+        series_listings=[(1, "S", "", "", "")],
+        tiingo_payloads=[
+            (1, "A", LANDED, 200, history),
+            (2, "UNLISTED", LANDED, 200, tiingo_body(("2001-01-05", 1))),
+            (3, "B", later, 200, "[]"),
+        ],
+        yahoo_downloads=[(1, "A", later, None)],
+        fred_payloads=[(1, "S", later, 200, fred_body(("2001-01-01", None)))],
+    )
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="cluster lost"):
+        stop_at_commit(patch, "fact_market")
+        jobs.update_warehouse(spark, folder, warehouse.root)
+    for _ in range(2):
+        assert_rows(
+            jobs.update_warehouse(spark, folder, warehouse.root),
+            [
+                ("tiingo", LANDED.date(), 2, 1, 1, 1, 6),
+                ("tiingo", later.date(), 1, 0, 0, 3, 3),
+                ("yahoo", later.date(), 0, 0, 0, 0, 6),
+                ("fred", later.date(), 1, 0, 1, 0, 1),
+            ],
+        )
+    assert_matches_sql(warehouse.control_totals(), "build_warehouse", folder)
+    assert_rows(warehouse.read("quarantine.market_prices").select("close", "copies"), [(4, 1)])
+
+
+def test_study_from_landed_responses_to_the_chart_table(spark, sample_dir, tmp_path):
+    root, weights = f"{tmp_path}/warehouse", f"{sample_dir}/network_weights.parquet"
+    chart = models.warehouse_study(spark, sample_dir, f"{tmp_path}/study", root).collect()
+    assert chart and [row.position for row in chart] == [1, 2, 3] * (len(chart) // 3)
+    files = (tmp_path / "study" / "predictions").glob("*.csv")
+    exported = pd.concat(pd.read_csv(file, keep_default_na=False) for file in files)
+    for row in chart:
+        months = exported[exported.symbol == row.symbol]
+        ridge, neural = (months[prediction_column(row.specification, model)] for model in MODELS)
+        values = pd.concat([months.actual_return, ridge, neural])
+        assert (row.n_test, str(row.last_month)) == (len(months), months.date.max())
+        assert (row.axis_min, row.axis_max) == pytest.approx((values.min(), values.max()))
+        assert row.ridge_mae == pytest.approx((ridge - months.actual_return).abs().mean())
+        assert row.neural_mae == pytest.approx((neural - months.actual_return).abs().mean())
+
+    assert_rows(models.warehouse_study(spark, root, f"{tmp_path}/study", weights=weights), chart)
+    assert RunLog(Warehouse(spark, root)).latest_run() == 1
+
+
 class TestBuiltWarehouse:
     """One warehouse, built from dirty data through the command line."""
 
@@ -178,6 +305,15 @@ class TestBuiltWarehouse:
         dataset = models.monthly_features(spark, warehouse.root)
         assert_matches_sql(dataset, "monthly_features", data_dir)
 
+    def test_histories_read_only_what_they_need_of_the_stars(self, spark, warehouse, data_dir):
+        assert_matches_sql(jobs.macro_history(spark, warehouse.root), "macro_history", data_dir)
+        history = jobs.market_history(spark, warehouse.root, symbols=["SPY", "^VIX"])
+        facts = [file for file in history.inputFiles() if "fact_market" in file]
+        assert facts and all(warehouse.root in file and "=yahoo_" in file for file in facts)
+        with using_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plan = history._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PushedFilters.*In\(asset_key, \[\d+,\d+\]", plan)
+
     def test_other_jobs_read_the_raw_layer_and_the_dimensions(self, spark, warehouse, data_dir):
         assert_matches_sql(row_lineage(spark, warehouse.root), "row_lineage", data_dir)
 

@@ -1,7 +1,8 @@
 """Entry points that backfill each streaming job from the input tables in `data_dir`.
 
 The tables are streamed in about `batches` batches. A job's tables and progress go to `output_dir`,
-by default a new folder under `spark.checkpoint.dir`; given the same one again, it resumes.
+by default a new folder under `spark.checkpoint.dir`; given the same one again, it resumes and
+takes in new files. `buckets` is how many a new table starts with.
 """
 
 from __future__ import annotations
@@ -18,59 +19,97 @@ BATCHES = 3
 
 
 def stream_fred_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Ingest macro responses as they land, each replacing its series unless it is outdated."""
-    return FredIngest(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)
+    job = FredIngest(spark, output_folder(spark, output_dir), buckets)
+    return job.backfill(data_dir, batches)
 
 
 def stream_fact_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep the market facts current from both vendors' streams, corrections included."""
     listings = read_input(spark, data_dir, "asset_listings")
-    job = FactUpsert(spark, output_folder(spark, output_dir), listings)
+    job = FactUpsert(spark, output_folder(spark, output_dir), listings, buckets)
     return job.backfill(data_dir, batches)
 
 
 def stream_monthly_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Maintain each symbol's monthly open, high, low, close and volume."""
-    return MonthlyBars(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)
+    job = MonthlyBars(spark, output_folder(spark, output_dir), buckets)
+    return job.backfill(data_dir, batches)
 
 
 def stream_vendor_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Compare the closes that both vendors deliver within twelve hours of each other."""
-    job = VendorMatch(spark, output_folder(spark, output_dir))
+    job = VendorMatch(spark, output_folder(spark, output_dir), buckets)
     return job.backfill(data_dir, batches).drop("month_end")
 
 
 def stream_new_macro_values(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Publish each macro figure and each revision exactly once."""
-    return NewMacroValues(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)
+    job = NewMacroValues(spark, output_folder(spark, output_dir), buckets)
+    return job.backfill(data_dir, batches)
 
 
 def stream_quality_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Count bad and late price rows per source and day of arrival."""
-    return QualityCounts(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)
+    job = QualityCounts(spark, output_folder(spark, output_dir), buckets)
+    return job.backfill(data_dir, batches)
 
 
 def stream_feed_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Track each symbol's unbroken stretches of deliveries."""
-    return FeedSessions(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)
+    job = FeedSessions(spark, output_folder(spark, output_dir), buckets)
+    return job.backfill(data_dir, batches)
 
 
 def stream_forecast_errors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Monitor forecast error per model and month as studies are logged and corrected."""
-    return ForecastErrors(spark, output_folder(spark, output_dir)).backfill(data_dir, batches)
+    job = ForecastErrors(spark, output_folder(spark, output_dir), buckets)
+    return job.backfill(data_dir, batches)

@@ -11,7 +11,7 @@ from marketloom.operators.dedupe import greatest_per_key
 from marketloom.operators.keys import Lookup
 from marketloom.plans import ingest
 from marketloom.schemas import AMOUNT, BIGINT, DATE, STAMP, TEXT
-from marketloom.session import in_parallel
+from marketloom.session import in_parallel, task_count
 from marketloom.sources.feeds import FRED, REQUEST_PRECEDENCE
 from marketloom.sources.tables import Table
 from marketloom.streaming.running import StreamJob
@@ -33,7 +33,7 @@ class FredIngest(StreamJob):
 
     def target(self) -> Table:
         schema = schemas.extend(_FIGURES, request_id=BIGINT)
-        return self.table("observations", schema, bucket_by=["series_id"])
+        return self.table("observations", schema, self.bucketed_by("series_id"))
 
     def quarantine(self) -> Table:
         """The rejected responses, each with its reason."""
@@ -45,7 +45,7 @@ class FredIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         decoded = ingest.decode_once(FRED, batch)
         requests = ingest.good_responses(FRED, decoded).drop("rows")
-        loaded = self.table("loaded_requests", _LOADED_REQUESTS, bucket_by=["series_id"])
+        loaded = self.table("loaded_requests", _LOADED_REQUESTS, self.bucketed_by("series_id"))
 
         def newest(stored: DataFrame) -> DataFrame:
             return greatest_per_key(stored.union(requests), ["series_id"], REQUEST_PRECEDENCE)
@@ -77,7 +77,7 @@ class NewMacroValues(StreamJob):
     def settings(self) -> Mapping[str, str]:
         return {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.shuffle.partitions": str(self.buckets),
+            "spark.sql.shuffle.partitions": str(self.buckets or task_count(self.spark)),
         }
 
     def target(self) -> Table:

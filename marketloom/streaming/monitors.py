@@ -27,6 +27,7 @@ from marketloom.schemas import (
     struct,
 )
 from marketloom.sources.feeds import PRICE_FEEDS, TIINGO, YAHOO, by_source
+from marketloom.sources.layout import Layout
 from marketloom.sources.tables import Table
 from marketloom.streaming.running import StreamJob, SummaryJob
 
@@ -146,7 +147,7 @@ class FeedSessions(StreamJob):
         schema = struct(
             symbol=TEXT, first_ingested_at=STAMP, last_ingested_at=STAMP, row_count=BIGINT
         )
-        return self.table("sessions", schema, bucket_by=["symbol"])
+        return self.table("sessions", schema, self.bucketed_by("symbol"))
 
     def prepare(self, prices: DataFrame) -> DataFrame:
         return prices.select("symbol", "ingested_at").dropna()
@@ -174,11 +175,14 @@ class ForecastErrors(SummaryJob):
     scope = ("shard",)
     summary_schema = extend(_MODEL_MONTH, shard=INT, plain=DOUBLE, absolute=DOUBLE, squared=DOUBLE)
 
+    def layout(self) -> Layout:
+        return self.bucketed_by("shard")
+
     def target(self) -> Table:
         return self.table("errors", extend(_MODEL_MONTH, bias=DOUBLE, mae=DOUBLE, rmse=DOUBLE))
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        return log.selectExpr("*", f"pmod(hash(study_id, symbol), {STUDY_SHARDS}) AS shard")
+        return log.selectExpr("*", f"pmod(hash(study_id), {STUDY_SHARDS}) AS shard")
 
     def absorb(self, details: Table, batch: DataFrame, touched: Lookup, batch_id: int) -> None:
         details.merge(touched, lambda old: current_forecasts(old.union(batch)), batch_id)

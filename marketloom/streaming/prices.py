@@ -16,6 +16,7 @@ from marketloom.plans.warehouse import Warehouse
 from marketloom.schemas import AMOUNT, BIGINT, DATE, PRICE_COLUMNS, STAMP, TEXT
 from marketloom.session import in_parallel
 from marketloom.sources.feeds import BAR_PRECEDENCE, PRICE_FEEDS, YAHOO, by_source
+from marketloom.sources.layout import Layout
 from marketloom.sources.tables import Table
 from marketloom.streaming.running import StreamJob, SummaryJob
 
@@ -23,8 +24,7 @@ from marketloom.streaming.running import StreamJob, SummaryJob
 class FactUpsert(StreamJob):
     """Upserts both vendors' prices into a fact table. An older row never displaces a newer one.
 
-    The facts are filed by asset and month, so neither a day's prices nor a reloaded history
-    rewrites much of the table.
+    The facts are filed by month, so a day's prices rewrite one month however long the history.
     """
 
     inputs = tuple(feed.raw_table for feed in PRICE_FEEDS)
@@ -38,7 +38,8 @@ class FactUpsert(StreamJob):
 
     def target(self) -> Table:
         schema = schemas.extend(schemas.FACT_MARKET, ingested_at=STAMP)
-        return self.table("fact_market", schema, bucket_by=["asset_key", "date_key DIV 100"])
+        layout = Layout("date_key DIV 100", "asset_key", ("asset_key",), self.buckets or 1)
+        return self.table("fact_market", schema, layout)
 
     def quarantine(self) -> Table:
         """The rows that can become no fact, each with its reason."""

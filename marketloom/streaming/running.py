@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -14,17 +13,17 @@ from pyspark.sql.types import StructType
 
 from marketloom import schemas
 from marketloom.operators.keys import Lookup
-from marketloom.session import in_parallel, task_count, using_settings
-from marketloom.sources.files import Folder
-from marketloom.sources.inputs import has_input, input_path, read_input
+from marketloom.session import in_parallel, using_settings
+from marketloom.sources.layout import Layout
 from marketloom.sources.tables import Table
+from marketloom.streaming.replay import folder_to_follow
 
 
 class StreamJob(ABC):
     """A job that follows folders of Parquet files and keeps its tables and progress under `root`.
 
     Spark hands a batch over again if the job stopped before finishing it, so `apply` must leave
-    the same tables when it is repeated.
+    the same tables when it is repeated. `buckets` is how many a new table starts with.
     """
 
     inputs: tuple[str, ...]
@@ -33,7 +32,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root
-        self.buckets = buckets or task_count(spark)
+        self.buckets = buckets
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -51,9 +50,13 @@ class StreamJob(ABC):
         """The Spark settings in which the job's query differs from the session."""
         return {}
 
-    def table(self, name: str, schema: StructType, bucket_by: Sequence[str] = ()) -> Table:
-        """One of the job's tables. `bucket_by` names what a batch usually touches little of."""
-        return Table(self.spark, f"{self.root}/{name}", schema, bucket_by, self.buckets)
+    def table(self, name: str, schema: StructType, layout: Layout | None = None) -> Table:
+        """One of the job's tables."""
+        return Table(self.spark, f"{self.root}/{name}", schema, layout)
+
+    def bucketed_by(self, key: str) -> Layout:
+        """The layout for a table of which a batch usually touches few keys."""
+        return Layout(bucket_by=key, buckets=self.buckets or Layout.buckets)
 
     def start(
         self, landing_dir: str, interval: str | None = None, files_per_batch: int | None = None
@@ -70,7 +73,7 @@ class StreamJob(ABC):
     def backfill(self, data_dir: str, batches: int) -> DataFrame:
         """Stream whole input tables through the job in about so many batches; return its target.
 
-        A backfill that stopped goes on from its saved progress when it is called again.
+        Called again, a backfill goes on from its saved progress and takes in any new files.
         """
         streams = in_parallel(
             self.spark, *[partial(self._stored, name, data_dir, batches) for name in self.inputs]
@@ -79,16 +82,7 @@ class StreamJob(ABC):
         return self.target().create().read()
 
     def _stored(self, name: str, data_dir: str, batches: int) -> DataFrame:
-        """A stored table as a stream: in place if it is a folder of enough files, else a copy."""
-        rows = read_input(self.spark, data_dir, name)
-        location, files = input_path(data_dir, name), len(rows.inputFiles())
-        if files < batches or not has_input(self.spark, data_dir, name):
-            copies = Folder(self.spark, f"{self.root}/backfill")
-            if not copies.exists(name):
-                draft, size = uuid.uuid4().hex, math.ceil(rows.count() / batches)
-                rows.write.option("maxRecordsPerFile", size).parquet(f"{copies.path}/{draft}")
-                copies.move(draft, name)
-            location, files = f"{copies.path}/{name}", len(copies.names(name))
+        location, files = folder_to_follow(self.spark, data_dir, name, self.root, batches)
         return self._follow(name, location, math.ceil(files / batches))
 
     def _follow(self, name: str, location: str, files_per_batch: int | None) -> DataFrame:
@@ -113,8 +107,8 @@ class StreamJob(ABC):
 class SummaryJob(StreamJob):
     """A job whose summary cannot be corrected from a batch alone, and so keeps the details too.
 
-    Both tables have the `scope` columns and are filed by them. A batch goes into the details, and
-    then only the scopes that it touches are summed up again.
+    Both tables have the `scope` columns and are filed by them, by default by month. A batch goes
+    into the details, and then only the scopes that it touches are summed up again.
     """
 
     scope: tuple[str, ...]
@@ -128,16 +122,20 @@ class SummaryJob(StreamJob):
     def summarize(self, details: DataFrame) -> DataFrame:
         """The summary rows of whole scopes."""
 
+    def layout(self) -> Layout:
+        """How both tables are filed."""
+        return Layout.monthly("month_end", "symbol", self.buckets)
+
     def summary(self) -> Table:
         """The table of summary rows."""
-        return self.table("summary", self.summary_schema, bucket_by=self.scope)
+        return self.table("summary", self.summary_schema, self.layout())
 
     def target(self) -> Table:
         return self.summary()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = Lookup(batch.select(*self.scope).distinct())
-        details = self.table("details", batch.schema, bucket_by=self.scope)
+        details = self.table("details", batch.schema, self.layout())
         self.absorb(details, batch, touched, batch_id)
         changed = touched.keep(details.read_around(touched))
         self.summary().replace_keys(touched, self.summarize(changed))

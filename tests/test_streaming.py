@@ -6,13 +6,16 @@ import shutil
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketloom import cli, schemas
+from marketloom import catalog, cli, schemas
 from marketloom.sources.inputs import literal_rows
+from marketloom.sources.tables import Table
+from marketloom.streaming import jobs
 from marketloom.streaming.macro import FredIngest, NewMacroValues
-from marketloom.streaming.monitors import FeedSessions, QualityCounts
+from marketloom.streaming.monitors import FeedSessions, ForecastErrors, QualityCounts, VendorMatch
 from marketloom.streaming.prices import FactUpsert, MonthlyBars
-from tests.odd_rows import bar, fred_body, observation
-from tests.support import assert_rows, day, stamp, write_tables
+from marketloom.streaming.replay import ChangedInputError
+from tests.odd_rows import bar, fred_body, observation, three_years
+from tests.support import assert_matches_sql, assert_rows, day, stamp, write_tables
 
 
 @pytest.fixture
@@ -45,6 +48,26 @@ def run_with_a_crash(job, landing):
     job.start(landing).awaitTermination()
 
 
+def run_with_a_stop_before(table, job, landing):
+    """Stop the job between the commits of one batch, just before that of `table`, then restart."""
+    publish = Table._publish
+
+    def publish_or_stop(self, version):
+        if self.path.endswith(table):
+            raise OSError("cluster lost")
+        publish(self, version)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_publish", publish_or_stop)
+        with pytest.raises(StreamingQueryException, match="cluster lost"):
+            job.start(landing).awaitTermination()
+    job.start(landing).awaitTermination()
+
+
+def forecast(study, prediction, at="2002-01-01", symbol="A"):
+    return (study, symbol, "Levels", "Ridge", day("2001-01-31"), 0.0, prediction, stamp(at))
+
+
 def test_empty_response_holds_off_an_older_one(spark, tmp_path, land):
     job = FredIngest(spark, f"{tmp_path}/job")
     figures = fred_body(("2001-01-01", "1"))
@@ -121,3 +144,68 @@ def test_stopped_backfill_resumes_and_then_follows_new_files(spark, tmp_path, la
     assert job.backfill(f"{tmp_path}/stored", batches=3).first().row_count == 3
     job.start(f"{tmp_path}/landing").awaitTermination()
     assert applied == [0, 1, 1, 2, 3] and job.target().read().first().row_count == 6
+
+
+@pytest.mark.parametrize("name", [name for name in catalog.jobs() if name.startswith("stream_")])
+def test_a_rerun_equals_a_fresh_run_while_the_input_grows(spark, tmp_path, name):
+    folder = tmp_path / "in"
+    for n in range(1, 5):
+        prices = [bar("A", "2001-01-02", n, f"2001-01-0{n}"), bar("A", f"2001-0{n}-09", 7)]
+        delivery = write_tables(
+            tmp_path / f"delivery-{n}",
+            yahoo_prices=prices,
+            tiingo_prices=prices,
+            asset_listings=[(n, "A", None, None)],
+            fred_observations=[observation("S", "2001-01-01", n // 2)],
+            fred_payloads=[(n, "S", prices[0][-1], 200, fred_body(("2001-01-01", str(n))))],
+            forecast_log=[forecast(n // 2, float(n))],
+        )
+        for table in schemas.INPUTS:
+            (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+            shutil.copy(f"{delivery}/{table}.parquet", folder / f"{table}.parquet/{n}.parquet")
+        result = catalog.jobs()[name](spark, str(folder), f"{tmp_path}/job")
+        assert_matches_sql(result, name, str(folder))
+
+
+def test_a_single_file_is_taken_once_and_must_not_change(spark, tmp_path):
+    folder = write_tables(tmp_path / "my data", yahoo_prices=[bar("A", None, 1)] * 2)
+    for _ in range(2):
+        assert jobs.stream_feed_sessions(spark, folder, f"{tmp_path}/job").first().row_count == 2
+    write_tables(tmp_path / "my data", yahoo_prices=[bar("A", None, 1)] * 3)
+    with pytest.raises(ChangedInputError, match="yahoo_prices"):
+        jobs.stream_feed_sessions(spark, folder, f"{tmp_path}/job")
+
+
+def test_vendor_pairs_survive_stops_between_and_after_commits(spark, tmp_path, land):
+    job, quote = VendorMatch(spark, f"{tmp_path}/job"), bar("A", "2001-01-02", 5)
+    run_with_a_stop_before("summary", job, land(yahoo_prices=[quote], tiingo_prices=[quote]))
+    run_with_a_crash(job, land(tiingo_prices=[quote, bar("A", "2001-01-02", 7)]))
+    assert_rows(job.target().read().select("pairs", "mismatches", "max_difference"), [(2, 1, 2)])
+
+
+@pytest.mark.parametrize("table", ["summary", "errors"])
+def test_forecast_errors_survive_a_stop_between_commits(spark, tmp_path, land, table):
+    job = ForecastErrors(spark, f"{tmp_path}/job")
+    job.start(land(forecast_log=[forecast(1, 9.0), forecast(2, -1.0)])).awaitTermination()
+    run_with_a_stop_before(table, job, land(forecast_log=[forecast(1, 7.0, "2003-01-01")]))
+    assert_rows(job.target().read().select("n", "bias", "mae", "rmse"), [(2, 3.0, 4.0, 5.0)])
+
+
+@pytest.mark.parametrize("kind", [FactUpsert, MonthlyBars, VendorMatch])
+def test_one_new_day_rewrites_one_month(spark, tmp_path, land, kind):
+    listings = [(n, symbol, None, None) for n, symbol in enumerate("ABCDE")]
+    extra = [literal_rows(spark, listings, schemas.ASSET_LISTINGS)] if kind is FactUpsert else []
+    job = kind(spark, f"{tmp_path}/job", *extra)
+    for prices in (three_years(), [bar(symbol, "2003-12-21", 2) for symbol in "ABCDE"]):
+        before = set(tmp_path.glob("job/*/data/*/cell=*"))
+        job.start(land(yahoo_prices=prices, tiingo_prices=prices)).awaitTermination()
+    written = set(tmp_path.glob("job/*/data/*/cell=*")) - before
+    assert {folder.name for folder in written} == {"cell=200312_0"}
+
+
+def test_a_new_study_leaves_most_forecasts_untouched(spark, tmp_path, land):
+    job = ForecastErrors(spark, f"{tmp_path}/job")
+    for studies in (range(100), [100]):
+        log = [forecast(study, 1.0, symbol=f"S{n}") for study in studies for n in range(30)]
+        job.start(land(forecast_log=log)).awaitTermination()
+    assert job.table("details", schemas.FORECAST_LOG).version().rows_written < 3000 / 4

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import catalog
+from marketloom.models.dataset import AbsentInputError
 from marketloom.plans.history import RunLog, table_origins
 from marketloom.plans.refresh import REBUILD, refresh, run_quality_gate
 from marketloom.plans.warehouse import Warehouse
@@ -37,11 +38,13 @@ STREAMS = {
 }
 
 # These jobs end with the quality gate, and the command fails if the gate does.
-GATED_JOBS = ("quality_gate", "build_warehouse", "resume_warehouse", "run_history")
+GATED_JOBS = "quality_gate build_warehouse update_warehouse resume_warehouse run_history".split()
+
+_STARTER_HELP = "use the starter entries instead of the listings"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a quality check failed."""
+    """Run a command. The exit status is 1 if a quality check failed or the study lacks an input."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -50,6 +53,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except QualityGateError as error:
         log.error("quality checks failed: %s", error)
         return 1
+    except AbsentInputError as error:
+        log.error("%s", error)
+        return 1
     return 0
 
 
@@ -69,6 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("refresh", _refresh, "--data-dir", "--warehouse")
     options.add_argument("--skip-ingest", action="store_true", help="use the raw layer as it is")
+    options.add_argument("--starter-lists", action="store_true", help=_STARTER_HELP)
     options.add_argument("--stop-after", choices=[load.name for load in REBUILD])
     options.add_argument("--buckets", type=int, help="buckets of newly created raw tables")
     command("check", _check, "--warehouse")
@@ -79,6 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("follow", _follow, "--landing-dir", "--output-dir")
     options.add_argument("stream", choices=STREAMS)
     options.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+    options.add_argument("--starter-lists", action="store_true", help=_STARTER_HELP)
     options.add_argument("--files-per-batch", type=int)
     options.add_argument("--buckets", type=int, help="buckets of newly created tables")
 
@@ -94,11 +102,14 @@ def _add_job(jobs: argparse._SubParsersAction, name: str, job: Callable) -> None
     options = jobs.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
     hints = typing.get_type_hints(job)
     for parameter in _job_parameters(job):
-        hint = hints[parameter.name]
+        if parameter.name == "strict":
+            options.set_defaults(strict=True)
+            continue
+        kinds = (hints[parameter.name], *typing.get_args(hints[parameter.name]))
         options.add_argument(
             "--" + parameter.name.replace("_", "-"),
-            type=hint if hint in (int, float) else str,
-            nargs="+" if Sequence[str] in (hint, *typing.get_args(hint)) else None,
+            type=next((kind for kind in (int, float) if kind in kinds), str),
+            nargs="+" if Sequence[str] in kinds else None,
             required=parameter.default is parameter.empty,
             default=parameter.default,
         )
@@ -128,7 +139,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh a warehouse from landed responses, or continue a refresh that stopped."""
     warehouse = Warehouse(spark, args.warehouse, args.buckets)
-    result = refresh(warehouse, args.data_dir, not args.skip_ingest, args.stop_after)
+    result = refresh(
+        warehouse, args.data_dir, not args.skip_ingest, args.stop_after, args.starter_lists
+    )
     if result.passed is not None:
         _print(warehouse.read("reports.quality"), args)
         require_passing(warehouse.read("reports.quality"))
@@ -164,6 +177,8 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in a folder."""
     settings = {"buckets": args.buckets}
     if STREAMS[args.stream] is FactUpsert:
-        settings["listings"] = read_listings(spark, args.landing_dir, "asset_listings")
+        settings["listings"] = read_listings(
+            spark, args.landing_dir, "asset_listings", args.starter_lists
+        )
     job = STREAMS[args.stream](spark, args.output_dir, **settings)
     job.start(args.landing_dir, args.interval, args.files_per_batch).awaitTermination()

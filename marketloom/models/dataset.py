@@ -19,6 +19,13 @@ from marketloom.sources.inputs import read_input
 from marketloom.universe import MODEL_SERIES, VOLATILITY_INDEX
 
 
+class AbsentInputError(LookupError):
+    """The study cannot run, because the volatility index or a model series has no data."""
+
+    def __init__(self, names: Sequence[str]):
+        super().__init__(f"the study has no data for {', '.join(names)}")
+
+
 @dataclass(frozen=True)
 class StudyData:
     """Daily prices, current macro values, the assets to study, and all macro loads."""
@@ -32,7 +39,7 @@ class StudyData:
     def read(cls, spark: SparkSession, data_dir: str) -> StudyData:
         """From the curated stars if `data_dir` is a warehouse, and else from raw input tables."""
         warehouse = Warehouse(spark, data_dir)
-        if warehouse.table("curated.fact_market").exists():
+        if warehouse.has("curated.fact_market"):
             closes = read_market_history(warehouse).where("adjusted_close IS NOT NULL")
             values = read_macro_history(warehouse).where("value IS NOT NULL")
             return cls(

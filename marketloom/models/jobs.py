@@ -1,8 +1,11 @@
 """Entry points of the study. `data_dir` holds the input tables, or is a refreshed warehouse.
 
 Those that store results do so in `output_dir`, by default a new folder under
-`spark.checkpoint.dir`. Networks start from the `network_weights` in `data_dir` if there are any,
-and else from seeded random weights.
+`spark.checkpoint.dir`. Networks start from `weights`: the location of a weights table, by default
+`network_weights` in `data_dir`, or the word "random" for seeded random ones.
+
+Without the volatility index or a model series no month is complete. Jobs with `strict` then fail
+if it is set, as it is on the command line, and otherwise warn.
 """
 
 from __future__ import annotations
@@ -10,20 +13,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketloom.analytics.vintages import known_predictors
 from marketloom.functions.errors import mae, r2, rmse
 from marketloom.models import network, perceptron, pooled, ridge, samples, splits
-from marketloom.models.dataset import StudyData
-from marketloom.models.design import NETWORK, RIDGE
-from marketloom.reports.forecasts import prediction_columns
-from marketloom.session import in_parallel, materialize, output_folder
-from marketloom.sources.formats import CSV
-from marketloom.sources.inputs import has_input, read_input
+from marketloom.models.dataset import AbsentInputError, StudyData
+from marketloom.models.readiness import readiness
+from marketloom.models.study import PREDICTIONS, run_study
+from marketloom.plans.refresh import refresh
+from marketloom.plans.warehouse import Warehouse
+from marketloom.reports import charts
+from marketloom.schemas import NETWORK_WEIGHTS
+from marketloom.session import materialize, output_folder
+from marketloom.sources.inputs import input_path, literal_rows
 from marketloom.sources.tables import Table, publish
 
-_PREDICTIONS = ("symbol", "specification", "month_end", "actual_return", "prediction")
+RANDOM_WEIGHTS = "random"
+
 _FOLD = ("fold", "train_end", "n_test")
 
 
@@ -32,11 +38,24 @@ def monthly_features(
 ) -> DataFrame:
     """Store the modelling dataset of all listed assets, warning if a required input is absent."""
     data = StudyData.read(spark, data_dir)
-    location = f"{output_folder(spark, output_dir)}/monthly_features"
-    stored, _ = in_parallel(spark, lambda: publish(data.dataset(), location), data.report_absent)
+    stored = publish(data.dataset(), f"{output_folder(spark, output_dir)}/monthly_features")
+    if stored.isEmpty():
+        data.report_absent()
     return stored
 
 
+def study_readiness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Store for each listed asset how many of its months the study can use, and why not more."""
+    data = StudyData.read(spark, data_dir)
+    absent = data.report_absent()
+    report = publish(readiness(data, absent), f"{output_folder(spark, output_dir)}/readiness")
+    if absent and strict:
+        raise AbsentInputError(absent)
+    return report
+
+
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each asset's first 80% of months for training and the rest for testing."""
     divided = splits.by_time(StudyData.read(spark, data_dir).dataset())
@@ -55,26 +74,28 @@ def ridge_fit(spark: SparkSession, data_dir: str, alpha: float = ridge.ALPHA) ->
 
 def ridge_predict(spark: SparkSession, data_dir: str, alpha: float = ridge.ALPHA) -> DataFrame:
     """Score each asset's test months with its ridge models."""
-    return ridge.predict(ridge.fit(_samples(spark, data_dir), [alpha])).select(*_PREDICTIONS)
+    return ridge.predict(ridge.fit(_samples(spark, data_dir), [alpha])).select(*PREDICTIONS)
 
 
-def network_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_forward(spark: SparkSession, data_dir: str, weights: str | None = None) -> DataFrame:
     """Score all months with the given network weights, without any training."""
-    scored = network.forward(_samples(spark, data_dir), _weights(spark, data_dir))
+    scored = network.forward(_samples(spark, data_dir), _weights(spark, data_dir, weights))
     return scored.select("symbol", "specification", "month_end", "prediction")
 
 
-def network_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def network_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, weights: str | None = None
+) -> DataFrame:
     """Train and save a network per asset and feature set, and list their training losses."""
-    fitted = network.fit(_samples(spark, data_dir), _weights(spark, data_dir))
+    fitted = network.fit(_samples(spark, data_dir), _weights(spark, data_dir, weights))
     saved = publish(samples.model_rows(fitted), f"{output_folder(spark, output_dir)}/networks")
     return saved.select("symbol", "specification", "n_train", "initial_loss", "final_loss")
 
 
-def network_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_predict(spark: SparkSession, data_dir: str, weights: str | None = None) -> DataFrame:
     """Score each asset's test months with its trained networks."""
-    fitted = network.fit(_samples(spark, data_dir), _weights(spark, data_dir))
-    return network.predict(fitted).select(*_PREDICTIONS)
+    fitted = network.fit(_samples(spark, data_dir), _weights(spark, data_dir, weights))
+    return network.predict(fitted).select(*PREDICTIONS)
 
 
 def compare_models(
@@ -84,36 +105,54 @@ def compare_models(
     symbols: Sequence[str] | None = None,
     train_share: float = splits.TRAIN_SHARE,
     alpha: float = ridge.ALPHA,
+    weights: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the whole study per asset, and export its metrics and test predictions as CSV.
 
-    Both models and all three feature sets are fitted and scored on the same months.
+    Both models and all three feature sets are fitted and scored on the same months. If a required
+    input is absent, there are no rows and earlier exports stay.
     """
-    root = output_folder(spark, output_dir)
     data = StudyData.read(spark, data_dir)
     if symbols is not None:
         data = data.for_symbols(symbols)
-    shared, start = in_parallel(
-        spark,
-        lambda: materialize(samples.gather(splits.by_time(data.dataset(), train_share))),
-        lambda: _weights(spark, data_dir),
-    )
-    scored = {
-        RIDGE: ridge.predict(ridge.fit(shared, [alpha])),
-        NETWORK: network.predict(network.fit(shared, start)),
-    }
-    linear, neural = (
-        rows.select(*_PREDICTIONS, "n_train", "n_test", F.lit(model).alias("model"))
-        for model, rows in scored.items()
-    )
-    forecasts = materialize(linear.union(neural))
-    fits = forecasts.groupBy("symbol", "specification", "model", "n_train", "n_test")
-    metrics, _ = in_parallel(
-        spark,
-        lambda: publish(fits.agg(rmse(), mae(), r2()), f"{root}/metrics", CSV),
-        lambda: publish(prediction_columns(forecasts, ["symbol"]), f"{root}/predictions", CSV),
-    )
-    return metrics
+    start = _weights(spark, data_dir, weights)
+    try:
+        return run_study(data, start, output_folder(spark, output_dir), train_share, alpha)
+    except AbsentInputError:
+        if strict:
+            raise
+        return literal_rows(spark, [], charts.STUDY_METRICS)
+
+
+def warehouse_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    weights: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Refresh a warehouse, run the study on its stars, and store the chart table of its exports.
+
+    If `data_dir` is itself a warehouse, the study runs on that alone. Failed quality checks do not
+    stop the study. If a required input is absent, there are no rows and earlier results stay.
+    """
+    root, start = output_folder(spark, output_dir), _weights(spark, data_dir, weights)
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.has("curated.fact_market"):
+        warehouse = Warehouse(spark, warehouse_dir or f"{root}/warehouse")
+        refresh(warehouse, data_dir)
+    try:
+        run_study(StudyData.read(spark, warehouse.root), start, root)
+    except AbsentInputError:
+        if strict:
+            raise
+        schemas = charts.STUDY_PREDICTIONS, charts.STUDY_METRICS
+        return charts.overview_table(*(literal_rows(spark, [], schema) for schema in schemas))
+    order = ["symbol", "position"]
+    overview = charts.overview_table(*charts.read_study_files(spark, root))
+    return publish(overview.orderBy(*order), f"{root}/overview").orderBy(*order)
 
 
 def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +169,14 @@ def rolling_origin_ridge(spark: SparkSession, data_dir: str, step: int = 12) ->
 
 
 def rolling_origin_network(
-    spark: SparkSession, data_dir: str, specification: str = "Changes/Growth", step: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    specification: str = "Changes/Growth",
+    step: int = 12,
+    weights: str | None = None,
 ) -> DataFrame:
     """Validate the network on an expanding window, training it afresh for every fold."""
-    start = {specification: _weights(spark, data_dir)[specification]}
+    start = {specification: _weights(spark, data_dir, weights)[specification]}
     scored = network.predict(network.fit(_fold_samples(spark, data_dir, step), start))
     return scored.groupBy("symbol", *_FOLD).agg(rmse(), mae())
 
@@ -172,13 +215,14 @@ def pooled_network(
     output_dir: str | None = None,
     specification: str = "Changes/Growth",
     steps: int = perceptron.STEPS,
+    weights: str | None = None,
 ) -> DataFrame:
     """Train one network on all assets' rows, and trace its training and test error.
 
     The last saved state is the final model. A stopped training resumes from its `output_dir`.
     """
     pool = pooled.pool(StudyData.read(spark, data_dir).dataset())
-    start = _weights(spark, data_dir)[specification]
+    start = _weights(spark, data_dir, weights)[specification]
     location = f"{output_folder(spark, output_dir)}/pooled_network"
     states = Table(spark, location, pooled.NETWORK_STATES)
     trace = pooled.train_network(pool, specification, start, states, steps)
@@ -194,7 +238,8 @@ def _fold_samples(spark: SparkSession, data_dir: str, step: int) -> DataFrame:
     return samples.gather(folds, ["symbol", "fold"])
 
 
-def _weights(spark: SparkSession, data_dir: str) -> network.Weights:
-    if has_input(spark, data_dir, "network_weights"):
-        return network.stored_weights(read_input(spark, data_dir, "network_weights"))
-    return network.random_weights()
+def _weights(spark: SparkSession, data_dir: str, location: str | None) -> network.Weights:
+    if location == RANDOM_WEIGHTS:
+        return network.random_weights()
+    location = location or input_path(data_dir, "network_weights")
+    return network.stored_weights(spark.read.schema(NETWORK_WEIGHTS).parquet(location))

@@ -29,7 +29,10 @@ from marketloom.sources.inputs import literal_rows
 from marketloom.sources.tables import Table
 
 # Each step is a Spark job, so a task should have enough rows to be worth its launch.
-MIN_TASK_ROWS = 40_000
+TASK_ROWS = 100_000
+
+# How many subtotals are added in one place.
+FAN_IN = 64
 
 _VECTOR = ArrayType(DOUBLE)
 _SCALING = {"features": ArrayType(TEXT), "center": _VECTOR, "scale": _VECTOR}
@@ -166,7 +169,6 @@ def _blocks(rows: DataFrame, split: str, size: int, specification: str) -> RDD:
     converted anew for each. A lost executor's blocks are rebuilt from the stored copy.
     """
     used = feature_positions(specification)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +182,7 @@ def _blocks(rows: DataFrame, split: str, size: int, specification: str) -> RDD:
 
     packed = (
         rows.where(F.col("split") == split)
-        .repartition(max(min(size // MIN_TASK_ROWS, cores), 2), "symbol", "month_end")
+        .repartition(max(math.ceil(size / TASK_ROWS), 2), "symbol", "month_end")
         .sortWithinPartitions("symbol", "month_end")
         .mapInArrow(pack, "matrix binary")
     )
@@ -188,9 +190,16 @@ def _blocks(rows: DataFrame, split: str, size: int, specification: str) -> RDD:
 
 
 def _total(blocks: RDD, measure: Callable, weights: np.ndarray) -> np.ndarray:
-    """Sum a measure over all blocks in partition order, so that a rerun gives the same digits."""
+    """Sum a measure over all blocks in a tree of fixed order, so a rerun gives the same digits."""
+
+    def subtotal(index: int, part: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
+        yield index, sum(measure(weights, inputs, targets) for inputs, targets in part)
 
-    def subtotal(part: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
-        yield sum(measure(weights, inputs, targets) for inputs, targets in part)
+    def in_order(subtotals: Iterable[tuple]) -> np.ndarray:
+        return sum(value for _, value in sorted(subtotals))
 
-    return sum(blocks.mapPartitions(subtotal).collect())
+    level = blocks.mapPartitionsWithIndex(subtotal)
+    while (width := level.getNumPartitions()) > FAN_IN:
+        branches = level.groupBy(lambda entry: entry[0] // FAN_IN, math.ceil(width / FAN_IN), int)
+        level = branches.mapValues(in_order)
+    return in_order(level.collect())

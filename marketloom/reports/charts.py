@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marketloom.functions.text import quoted_list
 from marketloom.models.design import MODELS, SPECIFICATIONS, prediction_column
 from marketloom.operators.timeseries import pivot_cells
 from marketloom.reports.forecasts import CONTEST, ENTRANT, prediction_rows
 from marketloom.schemas import BIGINT, DATE, DOUBLE, FORECAST_LOG, TEXT, struct
-from marketloom.sources.formats import CSV
-from marketloom.sources.tables import publish, read_published
+from marketloom.sources.exports import read_csv
+from marketloom.sources.tables import publish
 
 _ERRORS = {"rmse": DOUBLE, "mae": DOUBLE, "r2": DOUBLE}
 
@@ -32,6 +34,27 @@ STUDY_PREDICTIONS = struct(
     actual_return=DOUBLE,
     **{prediction_column(name, model): DOUBLE for name in SPECIFICATIONS for model in MODELS},
 )
+LOGGED_PREDICTIONS = StructType([FORECAST_LOG["study_id"], *STUDY_PREDICTIONS])
+
+
+def read_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """Any metrics export. The files of a single run count as study 0."""
+    return _with_study_id(read_csv(spark, path, LOGGED_METRICS, STUDY_METRICS))
+
+
+def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
+    """Any predictions export, with a row or a column per model. A single run counts as study 0."""
+    layouts = LOGGED_FORECASTS, LOGGED_PREDICTIONS, STUDY_PREDICTIONS
+    rows = _with_study_id(read_csv(spark, path, *layouts))
+    return rows if "prediction" in rows.columns else prediction_rows(rows)
+
+
+def read_study_files(spark: SparkSession, study_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The predictions and the metrics that one run of the study exported."""
+    return (
+        read_csv(spark, f"{study_dir}/predictions", STUDY_PREDICTIONS),
+        read_csv(spark, f"{study_dir}/metrics", STUDY_METRICS),
+    )
 
 
 def comparison_table(metrics: DataFrame, contest: Sequence[str] = CONTEST) -> DataFrame:
@@ -53,16 +76,8 @@ def results_table(
 ) -> DataFrame:
     """Both models' errors and months, with one axis range that makes their charts comparable."""
     entrant = [*contest, *ENTRANT]
-    extents = (
-        forecasts.where(F.col("model").isin(list(MODELS)))
-        .groupBy(*entrant)
-        .agg(
-            F.expr("min(month_end) AS first_month"),
-            F.expr("max(month_end) AS last_month"),
-            F.expr("min(least(actual_return, prediction)) AS low"),
-            F.expr("max(greatest(actual_return, prediction)) AS high"),
-        )
-    )
+    standard = forecasts.where(F.col("model").isin(list(MODELS)))
+    extents = standard.groupBy(*entrant).agg(*_extents())
     chart = Window.partitionBy(*contest, "specification")
     return metrics.join(extents, entrant).select(
         *entrant,
@@ -75,14 +90,52 @@ def results_table(
     )
 
 
+def overview_table(predictions: DataFrame, metrics: DataFrame) -> DataFrame:
+    """From one run's files, per symbol and feature set: both models' errors, months and axis."""
+    chart = ["symbol", "specification"]
+    extents = prediction_rows(predictions, ["symbol"]).groupBy(*chart).agg(*_extents())
+    cells = {
+        f"{short}_{measure}": (f"model = '{model}'", measure)
+        for model, short in MODELS.items()
+        for measure in _ERRORS
+    }
+    position = f"int(array_position(array({quoted_list(SPECIFICATIONS)}), specification))"
+    return (
+        pivot_cells(metrics, [*chart, "n_test"], cells)
+        .join(extents, chart)
+        .selectExpr(
+            *chart,
+            f"{position} AS position",
+            "n_test",
+            "first_month",
+            "last_month",
+            *cells,
+            "low AS axis_min",
+            "high AS axis_max",
+        )
+    )
+
+
 def publish_study_charts(spark: SparkSession, study_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store both chart tables beside the files of one run of the study, and return them."""
     contest = ["symbol"]
-    predictions = read_published(spark, f"{study_dir}/predictions", STUDY_PREDICTIONS, CSV)
-    metrics = read_published(spark, f"{study_dir}/metrics", STUDY_METRICS, CSV)
+    predictions, metrics = read_study_files(spark, study_dir)
     comparison = comparison_table(metrics, contest).orderBy(*contest, "position")
     results = results_table(prediction_rows(predictions, contest), metrics, contest)
     return (
         publish(comparison, f"{study_dir}/feature_comparison"),
         publish(results, f"{study_dir}/model_results"),
     )
+
+
+def _extents() -> list[Column]:
+    return [
+        F.expr("min(month_end) AS first_month"),
+        F.expr("max(month_end) AS last_month"),
+        F.expr("min(least(actual_return, prediction)) AS low"),
+        F.expr("max(greatest(actual_return, prediction)) AS high"),
+    ]
+
+
+def _with_study_id(rows: DataFrame) -> DataFrame:
+    return rows if "study_id" in rows.columns else rows.selectExpr("0L AS study_id", "*")

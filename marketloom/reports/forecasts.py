@@ -88,6 +88,43 @@ def leaderboard(metrics: DataFrame) -> DataFrame:
     )
 
 
+def backtest(forecasts: DataFrame) -> DataFrame:
+    """How holding the asset only in months with a positive forecast fares against always holding it.
+
+    Wealth starts at 1 in cash and cannot fall below 0. There are no costs, and cash earns nothing.
+    An entrant has one forecast per month at most, so its history is a short array.
+    """
+    growth = "greatest(1 + m.actual_return, 0D)"
+    wealth = f"s.wealth * IF(m.held, {growth}, 1D)"
+    final_state = f"""aggregate(
+        months,
+        struct(false AS held, 0L AS trades, 1D AS wealth, 1D AS holding, 1D AS peak, 1D AS trough),
+        (s, m) -> struct(
+            m.held AS held,
+            s.trades + int(m.held != s.held) AS trades,
+            {wealth} AS wealth,
+            s.holding * {growth} AS holding,
+            greatest(s.peak, {wealth}) AS peak,
+            least(s.trough, {wealth} / s.peak) AS trough))"""
+    month = "struct(month_end, prediction > 0 AS held, actual_return)"
+    return (
+        forecasts.groupBy(*CONTEST, *ENTRANT)
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("count_if(prediction > 0) AS held_months"),
+            F.expr(f"sort_array(collect_list({month})) AS months"),
+        )
+        .withColumn("final", F.expr(final_state))
+        .selectExpr(
+            "* EXCEPT (months, final)",
+            "final.trades",
+            "final.wealth - 1 AS strategy_return",
+            "final.holding - 1 AS hold_return",
+            "final.trough - 1 AS max_drawdown",
+        )
+    )
+
+
 def difference_test(forecasts: DataFrame) -> DataFrame:
     """A paired t-test of the network's squared errors against ridge's, month by month.
 

@@ -1,6 +1,7 @@
 """Entry points of the reports. Each works on the `forecast_log` in `data_dir`.
 
-Files go to `output_dir`, by default a new folder under `spark.checkpoint.dir`.
+Files go to `output_dir`, by default a new folder under `spark.checkpoint.dir`. The two chart
+reports also take the exports of `forecast_metrics`, `prediction_table` and `compare_models`.
 """
 
 from __future__ import annotations
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.reports import charts, forecasts
 from marketloom.session import in_parallel, output_folder
-from marketloom.sources.formats import CSV
+from marketloom.sources.exports import export_csv
 from marketloom.sources.inputs import read_input
-from marketloom.sources.tables import publish, read_published
+from marketloom.sources.tables import publish
 
 
 def forecast_metrics(
@@ -19,7 +20,7 @@ def forecast_metrics(
 ) -> DataFrame:
     """Score every logged study with RMSE, MAE and R-squared, and export the metrics as CSV."""
     metrics = forecasts.score(_forecasts(spark, data_dir))
-    return publish(metrics, f"{output_folder(spark, output_dir)}/forecast_metrics", CSV)
+    return export_csv(metrics, f"{output_folder(spark, output_dir)}/forecast_metrics")
 
 
 def prediction_table(
@@ -27,7 +28,7 @@ def prediction_table(
 ) -> DataFrame:
     """Put each month's actual return beside the six models' predictions, and export it as CSV."""
     table = forecasts.prediction_columns(_forecasts(spark, data_dir))
-    return publish(table, f"{output_folder(spark, output_dir)}/prediction_table", CSV)
+    return export_csv(table, f"{output_folder(spark, output_dir)}/prediction_table")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,11 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.leaderboard(forecasts.score(_forecasts(spark, data_dir)))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether acting on each model's forecasts would have beaten holding the asset."""
+    return forecasts.backtest(_forecasts(spark, data_dir))
+
+
 def model_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the network's errors differ from ridge's by more than chance."""
     return forecasts.difference_test(_forecasts(spark, data_dir))
@@ -76,7 +82,7 @@ def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _metrics_file(spark: SparkSession, data_dir: str, root: str, given: str | None) -> DataFrame:
     if given:
-        return read_published(spark, given, charts.LOGGED_METRICS, CSV)
+        return charts.read_metrics(spark, given)
     return forecast_metrics(spark, data_dir, root)
 
 
@@ -84,6 +90,6 @@ def _predictions_file(
     spark: SparkSession, data_dir: str, root: str, given: str | None
 ) -> DataFrame:
     if given:
-        return read_published(spark, given, charts.LOGGED_FORECASTS, CSV)
+        return charts.read_forecasts(spark, given)
     exported = _forecasts(spark, data_dir).select(charts.LOGGED_FORECASTS.names)
-    return publish(exported, f"{root}/forecasts", CSV)
+    return export_csv(exported, f"{root}/forecasts")

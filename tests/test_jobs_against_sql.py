@@ -3,6 +3,7 @@
 import pytest
 
 from marketloom import catalog
+from marketloom.reports import jobs as reports
 from tests.support import assert_matches_sql
 
 STATED = sorted(catalog.jobs().keys() & catalog.sql_files().keys())
@@ -31,3 +32,14 @@ def test_job_matches_its_sql(spark, data_dir, name):
 )
 def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(catalog.jobs()[name](spark, empty_dir), name, empty_dir)
+
+
+def test_reports_read_the_other_jobs_exports(spark, data_dir, empty_dir, tmp_path):
+    reports.forecast_metrics(spark, data_dir, str(tmp_path))
+    reports.prediction_table(spark, data_dir, str(tmp_path))
+    files = {"metrics_csv": f"{tmp_path}/forecast_metrics"}
+    comparison = reports.feature_comparison_report(spark, empty_dir, **files)
+    assert_matches_sql(comparison, "feature_comparison_report", data_dir)
+    files["predictions_csv"] = f"{tmp_path}/prediction_table"
+    (charted,) = comparison.selectExpr("count(ridge_rmse) + count(neural_rmse)").first()
+    assert reports.model_results_report(spark, empty_dir, **files).count() == charted

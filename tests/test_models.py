@@ -5,14 +5,14 @@ import math
 import numpy as np
 import pytest
 
-from marketloom import schemas
+from marketloom import cli, schemas
 from marketloom.models import jobs, network, perceptron, pooled, samples
-from marketloom.models.dataset import StudyData
+from marketloom.models.dataset import AbsentInputError, StudyData
 from marketloom.models.design import FEATURES, NETWORK, RIDGE, SPECIFICATIONS, TARGET
 from marketloom.reports import charts
-from marketloom.sources.formats import CSV
+from marketloom.reports import jobs as reports
 from marketloom.sources.inputs import literal_rows
-from marketloom.sources.tables import Table, read_published
+from marketloom.sources.tables import Table
 from marketloom.universe import MODEL_SERIES, RATE_SERIES
 from tests import brute_force as brute
 from tests.odd_rows import bar, observation
@@ -273,7 +273,7 @@ def test_compare_models_and_its_chart_tables(spark, data_dir, tmp_path, fits, ne
                 forecasts.setdefault(tuple(month), []).append(prediction)
     assert_trained(jobs.compare_models(spark, data_dir, str(tmp_path)), metrics)
 
-    exported = read_published(spark, f"{tmp_path}/predictions", charts.STUDY_PREDICTIONS, CSV)
+    exported, _ = charts.read_study_files(spark, str(tmp_path))
     assert_trained(exported, [(*month, *six) for month, six in forecasts.items()])
     comparison, results = charts.publish_study_charts(spark, str(tmp_path))
     assert_rows(
@@ -282,6 +282,37 @@ def test_compare_models_and_its_chart_tables(spark, data_dir, tmp_path, fits, ne
     )
     assert results.where("axis_min <= axis_max").count() == len(metrics)
 
+    files = {"metrics_csv": f"{tmp_path}/metrics"}
+    report = reports.feature_comparison_report(spark, data_dir, **files)
+    assert_rows(report, [(0, *row) for row in rows_of(comparison)])
+    files["predictions_csv"] = f"{tmp_path}/predictions"
+    report = reports.model_results_report(spark, data_dir, **files)
+    assert_rows(report, [(0, *row) for row in rows_of(results)])
+
+
+def test_absent_inputs_are_named_and_leave_earlier_results(spark, tmp_path, caplog):
+    figures = [observation(name, "2001-01-01", 1) for name in MODEL_SERIES if name != "GS10"]
+    folder = write_tables(
+        tmp_path / "in", fred_observations=figures, asset_listings=[(1, "A", None, None)]
+    )
+    earlier = tmp_path / "metrics" / "part-00000.csv"
+    earlier.parent.mkdir()
+    earlier.write_text("earlier")
+    assert jobs.compare_models(spark, folder, str(tmp_path), weights="random").isEmpty()
+    assert "GS10" in caplog.text and earlier.read_text() == "earlier"
+    with pytest.raises(AbsentInputError, match=r"\^VIX, GS10"):
+        jobs.compare_models(spark, folder, str(tmp_path), weights="random", strict=True)
+
+    command = ["run", "study_readiness", "--data-dir", folder, "--output-dir", str(tmp_path)]
+    assert cli.main(command) == 1
+    report = spark.read.parquet(f"{tmp_path}/readiness/data/*")
+    assert_rows(report, [("A", 0, 0, 0, 0, 0, 0, False, "^VIX,GS10")])
+
+
+def test_missing_weights_are_an_error(spark, data_dir, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.network_forward(spark, data_dir, weights=f"{tmp_path}/none.parquet")
+
 
 def test_pooled_network(spark, data_dir, dataset, starts):
     train, test = brute.pooled_split(dataset)
@@ -297,7 +328,8 @@ def test_pooled_network(spark, data_dir, dataset, starts):
 
 
 def test_stopped_pooled_training_resumes_exactly(spark, data_dir, tmp_path, dataset, monkeypatch):
-    monkeypatch.setattr(pooled, "MIN_TASK_ROWS", 40)
+    monkeypatch.setattr(pooled, "TASK_ROWS", 40)
+    monkeypatch.setattr(pooled, "FAN_IN", 3)
     pool = pooled.pool(StudyData.read(spark, data_dir).dataset())
     start = network.random_weights()[GROWTH]
 

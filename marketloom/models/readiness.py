@@ -30,11 +30,12 @@ def readiness(data: StudyData, absent: Sequence[str]) -> DataFrame:
     macro = lagged_predictors(data.values).selectExpr("month_end", f"{complete} AS macro_complete")
     # A month beyond the macro calendar supplies no target to the one before it.
     supplied = F.when(F.isnotnull("macro_complete"), F.col("asset_return"))
+    target = F.lead(supplied).over(Window.partitionBy("symbol").orderBy("month_end"))
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _OUTCOMES.items())
     counts = (
         market_predictors(data.prices)
         .join(F.broadcast(macro), "month_end", "left")
-        .withColumn("target", F.lead(supplied).over(Window.partitionBy("symbol").orderBy("month_end")))
+        .withColumn("target", target)
         .selectExpr("symbol", f"CASE {cases} END AS outcome")
         .groupBy("symbol")
         .agg(

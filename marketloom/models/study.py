@@ -25,7 +25,8 @@ def run_study(
 
     All fits of an asset share one split. If a required input is absent, earlier results stay.
     """
-    shared, assets = materialize_counted(samples.gather(splits.by_time(data.dataset(), train_share)))
+    divided = splits.by_time(data.dataset(), train_share)
+    shared, assets = materialize_counted(samples.gather(divided))
     if not assets and (absent := data.report_absent()):
         raise AbsentInputError(absent)
     scored = {

@@ -15,13 +15,14 @@ def attach_latest(
 ) -> DataFrame:
     """Give each row the value of each named timeline that was in force on its date.
 
-    `timelines` has one row per `timeline` and `since` date, with a non-null `value` that holds until
-    the next. They become a measured lookup with one entry per month in which something changes: a
-    bit for each such day, and the states before and after these days. Counting the bits up to a
-    row's day finds its state, and a stray date adds a single entry.
+    `timelines` has one row per `timeline` and `since` date, with a non-null `value` that holds
+    until the next. They become a measured lookup with one entry per month in which something
+    changes: a bit for each such day, and the states before and after these days. Counting the bits
+    up to a row's day finds its state, and a stray date adds a single entry.
     """
     changes = pivot_entities(timelines, "since", "timeline", "value", names)
-    # There is at most one change per calendar day, so one task can order them all.
+    # There is at most one change per calendar day, so one task can order them all. No date is
+    # null, which makes this key a single group.
     in_order = Window.partitionBy(F.isnull("since")).orderBy("since")
     carried = (F.last(name, True).over(in_order).alias(name) for name in changes.columns[1:])
     seen = Observation()
@@ -33,7 +34,8 @@ def attach_latest(
             F.expr("bit_or(shiftleft(1L, day(since))) AS change_days"),
             F.expr("sort_array(collect_list(struct(since, before, state))) AS days"),
         )
-        .selectExpr("lookup_month", "change_days", "concat(array(days[0].before), days.state) states")
+        .withColumn("states", F.expr("concat(array(days[0].before), days.state)"))
+        .select("lookup_month", "change_days", "states")
         .observe(seen, F.collect_set("lookup_month").alias("months"))
     )
     own_month = month_number(date)
@@ -48,7 +50,7 @@ def attach_latest(
 
 
 def _latest_of(months: Sequence[int], month: Column) -> Column:
-    """The last of the sorted months that is not after `month`, or `month` itself if there is none."""
+    """The last of the sorted months that is not after `month`, or else `month` itself."""
     if not months:
         return month
     gaps = [n for n in range(1, len(months)) if months[n] > months[n - 1] + 1]

@@ -53,7 +53,8 @@ def nearest_by_cosine(vectors: DataFrame, count: int, cells: Cells | None = None
 
 def _ranked(matches: DataFrame, count: int) -> DataFrame:
     best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
-    return matches.withColumn("rank_no", F.row_number().over(best_first)).where(f"rank_no <= {count}")
+    ranked = matches.withColumn("rank_no", F.row_number().over(best_first))
+    return ranked.where(F.col("rank_no") <= count)
 
 
 def _matches(seekers: DataFrame, targets: DataFrame, count: int, cells: Cells) -> DataFrame:

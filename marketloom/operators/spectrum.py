@@ -28,7 +28,8 @@ def leading_directions(rows: DataFrame, axis: np.ndarray, count: int) -> tuple[n
     block = np.random.default_rng(0).normal(size=(size, width))
     while True:
         block = np.linalg.qr(np.hstack([basis, block])).Q[:, basis.shape[1] :]
-        basis, images = np.hstack([basis, block]), np.hstack([images, _times_gram(rows, axis, block)])
+        basis = np.hstack([basis, block])
+        images = np.hstack([images, _times_gram(rows, axis, block)])
         squares, rotation = (part[..., ::-1] for part in np.linalg.eigh(basis.T @ images))
         kept = rotation[:, : _BLOCKS_KEPT * width]
         basis, images = basis @ kept, images @ kept

@@ -35,7 +35,7 @@ class Delivery:
 
     @property
     def receipt(self) -> str:
-        """The file that marks it as applied. A request that lands late voids all receipts after it."""
+        """The file that marks it as applied. A request that lands late voids all later ones."""
         return f"{self.feed.source}_{self.date}_{self.requests_so_far}.json"
 
 

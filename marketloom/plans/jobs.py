@@ -7,7 +7,6 @@ default a new folder under `spark.checkpoint.dir`, and return what they then rea
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +33,6 @@ from marketloom.sources.inputs import literal_rows, read_input
 from marketloom.sources.layout import Layout
 from marketloom.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 _STAGING_OFFERS = schemas.struct(
     attempt=INT,
     offered_rows=BIGINT,

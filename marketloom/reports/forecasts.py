@@ -89,7 +89,7 @@ def leaderboard(metrics: DataFrame) -> DataFrame:
 
 
 def backtest(forecasts: DataFrame) -> DataFrame:
-    """How holding the asset only in months with a positive forecast fares against always holding it.
+    """How holding the asset only after a positive forecast fares against always holding it.
 
     Wealth starts at 1 in cash and cannot fall below 0. There are no costs, and cash earns nothing.
     An entrant has one forecast per month at most, so its history is a short array.

@@ -112,7 +112,7 @@ def decode_yahoo(downloads: DataFrame, since: datetime.date = FIRST_PRICE_DATE)
 
 
 def _parse_body(responses: DataFrame, member: str | None, fields: Sequence[str]) -> DataFrame:
-    """Add the body's array, or that of its `member`, as `elements`, and any `fault` of the whole."""
+    """Add the body's array, or that of its `member`, as `elements`, and any overall `fault`."""
 
     def array_of(element: str) -> str:
         if member:

@@ -106,7 +106,8 @@ def test_gaps_count_only_the_days_on_which_an_asset_traded(run):
 
 
 def test_coverage_counts_the_periods_of_the_first_listed_frequency(run):
-    entries = [("Q", "Quarterly"), ("Y", "Annual"), ("W", "Weekly"), ("N", "Annual"), ("Q", "Annual")]
+    entries = [("Q", "Quarterly"), ("Y", "Annual"), ("W", "Weekly"), ("N", "Annual")]
+    entries.append(("Q", "Annual"))
     dates = ["2000-12-31", "2001-01-01", "2001-10-01"]
     assert_rows(
         run(
@@ -167,8 +168,9 @@ def test_agreement_uses_common_days_only(run):
 
 def test_a_null_asset_type_is_not_a_subtotal(run):
     prices = [bar("A", "2001-03-31", 1), bar("A", "2001-04-01", 1, volume=None)]
+    prices += series("UNLISTED", 1)
     assert_rows(
-        run("star_rollup", yahoo_prices=prices + series("X", 1), asset_listings=[(1, "A", "", None)]),
+        run("star_rollup", yahoo_prices=prices, asset_listings=[(1, "A", "", None)]),
         [
             ("yahoo", 3, None, 2001, 1, 1, 1, 100),
             ("yahoo", 3, None, 2001, 2, 1, 1, None),

@@ -43,7 +43,8 @@ def test_replacing_keys_rewrites_only_their_buckets(spark, table):
 
 
 def test_buckets_follow_the_size_and_split_as_they_are_rewritten(spark, tmp_path):
-    growing = Table(spark, str(tmp_path), SCHEMA, Layout(bucket_by="k", buckets=2, bucket_bytes=5000))
+    layout = Layout(bucket_by="k", buckets=2, bucket_bytes=5000)
+    growing = Table(spark, str(tmp_path), SCHEMA, layout)
     rows = spark.range(4000).selectExpr("string(id) AS k", "id AS v")
     growing.replace(rows)
     for value in (-1, -2):

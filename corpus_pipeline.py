@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into sequences. Those of one length are numbered in the rows' stored order."""
-    stored_order = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
-    return packing.piece_list(recipe.pack(docs, output_folder(spark, None), order=stored_order))
+    order = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    return packing.piece_list(recipe.pack(docs, output_folder(spark, None), order=order))
 
 
 STAGES = [

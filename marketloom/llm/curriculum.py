@@ -24,7 +24,7 @@ _AREAS = """aggregate(
 
 
 def cyclic_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
-    """`source` and `weights`: the schedules of `cycle` in turn, by code point and with null last."""
+    """`source` and `weights`: the schedules of `cycle` in turn, by code point, null last."""
     sources = docs.select("source", source_key().alias("key")).distinct()
     schedules = F.array(*(F.lit([float(weight) for weight in weights]) for weights in cycle))
     turn = ((F.col("row_no") - 1) % len(cycle)).cast("int")

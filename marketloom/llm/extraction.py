@@ -37,8 +37,8 @@ def host_of(url: Column) -> Column:
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
     """Each `host` of the pages' `url`, and as JSON the `wrapper` of its `html`.
 
-    The result does not depend on row order or partitioning. A shape that could take a wrapper beyond
-    `max_terms` stays out of it; `extract_main_text` aligns such pages one by one instead.
+    The result does not depend on row order or partitioning. A shape that could take a wrapper
+    beyond `max_terms` stays out of it; `extract_main_text` aligns such pages one by one instead.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), text_or_empty("html").alias("html"))
     partial = map_batches(hosted.where("host != '' AND html != ''"), _merge_equal_shapes, _PARTIAL)

@@ -41,7 +41,7 @@ def article_blocks(page: Term) -> list[int]:
 
 
 def _weight(term: Term) -> float:
-    """How much text outside links the term holds on an average page, in the slots this page fills."""
+    """The text outside links that an average page has in the slots that this page fills."""
     if term.label == TEXT:
         return (term.chars - term.link_chars) / term.pages if term.blocks else 0
     return sum(map(_weight, term.children))

@@ -139,7 +139,7 @@ def _is_hidden(tag: str, source: str) -> bool:
 
 
 def _label(tag: str, source: str) -> str:
-    """The tag and the words of its class, id and role. Numbers, which vary by page, are left out."""
+    """The tag and the words of its class, id and role, without the numbers that vary by page."""
     attributes = _attributes(source)
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     return ".".join([tag, *sorted({word.lower() for word in _NAME_PART.findall(names)})])

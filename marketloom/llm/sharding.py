@@ -44,7 +44,8 @@ def shuffle_into_shards(
     least, larger = divmod(int(partition_sizes.sum()), shards)
     shard_sizes = least + (np.arange(shards) < larger)
     segment_sizes = np.diff(np.outer(shard_sizes, np.arange(per_shard + 1)) // per_shard).ravel()
-    first_slot = F.expr(f"segment % {per_shard} * ({least}L + int(shard < {larger})) DIV {per_shard}")
+    shard_size = f"({least}L + int(shard < {larger}))"
+    first_slot = F.expr(f"segment % {per_shard} * {shard_size} DIV {per_shard}")
 
     arrival = Window.partitionBy("shard", "segment")
     second_permutation = arrival.orderBy(F.xxhash64(F.lit(seed), "place"), "place")

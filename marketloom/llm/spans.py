@@ -77,7 +77,7 @@ def reach(spans: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
-    """The text with one `replacement` for each run of overlapping spans, which are sorted by start."""
+    """The text with one `replacement` for each run of overlapping spans, sorted by start."""
 
     def rebuild(wide: Column, ends: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -46,7 +46,7 @@ class OrcLayout:
 def write_token_files(
     docs: DataFrame, path: str, vocabulary_file: str, end_id: int, layout: OrcLayout | None = None
 ) -> None:
-    """Encode each whole `text`, append `end_id`, and write the ids in `doc_id` order to a new folder.
+    """Encode each whole `text`, append `end_id`, and write the ids by `doc_id` to a new folder.
 
     A null or empty text gives the end id alone. Rows with a repeated id are all written, ordered by
     a hash of their text, and null ids come last. Other columns are ignored. An empty table gives a

@@ -1,7 +1,7 @@
 """A toxicity filter: a convolutional classifier, and a threshold for each language.
 
-The network is fitted on a bounded sample of the labelled documents. The thresholds are calibrated on
-all labelled documents of a fold that the network never saw. A score depends on the text alone.
+The network is fitted on a bounded sample of the labelled documents. The thresholds are calibrated
+on all labelled documents of a fold that the network never saw. A score depends on the text alone.
 """
 
 from dataclasses import dataclass

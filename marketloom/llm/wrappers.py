@@ -102,7 +102,7 @@ def fold_repeats(terms: list[Term]) -> list[Term]:
 
 
 def _align(mine: list[Term], theirs: list[Term], same_page: bool) -> list[Term]:
-    """Match two sequences term by term. At a mismatch, the shorter way to meet again is optional."""
+    """Match two sequences. At a mismatch, the shorter way to meet again is optional."""
     ours, others = _labels(mine), _labels(theirs)
     if ours != others:
         mine, theirs = _grouped_like(mine, theirs), _grouped_like(theirs, mine)

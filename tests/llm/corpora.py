@@ -70,7 +70,8 @@ def odd_documents() -> list[tuple]:
         document(1001, ""),
         document(1002, " \t\n\x0b\x0c\r "),
         document(1003, "solo", None, None),
-        document(1004, "ÉCOLE İstanbul ΟΔΟΣ 日本語 😀 é a  b  \nc\u0085 it's <|endoftext|> ."),
+        document(1004, "ÉCOLE İstanbul ΟΔΟΣ 日本語 😀 e\u0301 a\u00a0 b\u2003 \nc\u0085 "),
+        document(1006, "it's <|endoftext|> ."),
         document(1005, prose(rng, 40_000), source="books"),
         document(2**62, "x" * 30_000),
     ]

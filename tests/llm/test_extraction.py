@@ -82,10 +82,11 @@ def test_broken_markup_is_read_like_a_browser_would(source, blocks):
 
 
 PIECES = "<p> </p> <div> </div> <li> <ul> </ul> <h2> </h2> <td> <tr> <hr> <b> <svg> a b c".split()
+TAG_SOUP = st.lists(st.sampled_from(PIECES), max_size=60).map("".join)
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=60).map("".join), min_size=2, max_size=4))
+@given(st.lists(TAG_SOUP, min_size=2, max_size=4))
 def test_alignment_matches_every_block_exactly_once(sources):
     wrapper, _ = read_page(sources[0])
     for source in sources[1:-1]:

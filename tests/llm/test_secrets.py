@@ -24,7 +24,7 @@ RULES = {
 FRAGMENTS = [
     *"""token PassWord api_key APIKEY secret ſecret toKen = = : " ' AKIA AKIAZ7Q9X2 0123abcd
     deadbeefcafe ABCDEFGH x é 😀 . /""".split(),
-    *(" ", "  ", "\n", "﻿"),
+    *(" ", "  ", "\n", "\ufeff"),
 ]
 IDENTIFIERS = """getElementsByTagName AbstractSingletonProxyFactoryBean MAXIMUM_RETRY_ATTEMPTS
     internationalization com/blog/2019/05/summer-holidays Donaudampfschifffahrt XMLHttpRequestUpload

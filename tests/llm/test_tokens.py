@@ -21,7 +21,8 @@ from tests.llm.corpora import crc_of, plain_ids
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 
-FRAGMENTS = [*" \n\t.,'aZ1é😀Σ́  　\u0085 \x1c", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,!|'aZ1éÿµßÉ😀Σ\u0301\u00a0\u2003\u3000\u0085\u1680\x1c"]
+FRAGMENTS += ["'s", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])

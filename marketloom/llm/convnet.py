@@ -188,9 +188,11 @@ def _evidence(documents: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarr
     network memorises instead. Starting one dimension from this evidence shows it where to look.
     """
     distinct = [np.unique(document) for document in documents]
-    flags = np.repeat(labels, [len(hashes) for hashes in distinct])
-    hashes, uses, seen = np.unique(np.hstack(distinct), return_inverse=True, return_counts=True)
-    rate, usual = np.clip(np.bincount(uses, flags) / seen, 1e-9, 1 - 1e-9), flags.mean()
+    hashes, seen = np.unique(np.hstack(distinct), return_counts=True)
+    flagged = np.zeros(len(hashes))
+    for number in np.flatnonzero(labels):
+        flagged[np.searchsorted(hashes, distinct[number])] += 1
+    rate, usual = np.clip(flagged / seen, 1e-9, 1 - 1e-9), flagged.sum() / seen.sum()
     surprise = seen * (rate * np.log(rate / usual) + (1 - rate) * np.log((1 - rate) / (1 - usual)))
     # Among many words that are at least as frequent, some surprise is to be expected by chance.
     rivals = len(seen) - np.searchsorted(np.sort(seen), seen)

@@ -27,8 +27,8 @@ _STEPS = 100
 class Sample:
     """The most distinct texts, and bytes of text, that each class contributes to fitting."""
 
-    rows: int = 4000
-    size: int = 16 * 2**20
+    rows: int = 3000
+    size: int = 8 * 2**20
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
+import string
 import zlib
 from itertools import pairwise
 from pathlib import Path
@@ -11,21 +12,25 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from marketloom.llm.corpus import batch_function, utf8_bytes
 
-# How much text to encode at once. The work needs about twenty times as much memory.
-BATCH_BYTES = 3 * 2**20
+# How much text to encode at once. The work needs about ten times as much memory.
+BATCH_BYTES = 6 * 2**20
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 256
 
 # Tokenizers that add a prefix or merge across words encode this differently when it is cut up.
-_PROBE = "It's  one, 2.5 ...\n\nof the U.S. émigrés \n of the\tsea.\nΟΔΟΣ ΟΔΟΣ, end "
+_PROBE = "It's  one, 2.5 ...\n\nof the U.S. émigrés! \n of\nthe\tsea.\nΟΔΟΣ ΟΔΟΣ, end "
 
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
 _IN_WIDE_SPACES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
+_LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_IS_ASCII_LETTER = np.array([chr(n) in string.ascii_letters for n in range(256)])
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary, by default in the folder that TOKENIZER_DIR names."""
@@ -62,11 +67,20 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, BPE):
+            # The model sees no word twice, so its own cache would only cost time.
+            self._tokenizer.model._resize_cache(0)
         self._end_id = end_id
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._may_cut = self._encode(pa.array([_PROBE]), cut=True)[0].as_py() == [*whole, end_id]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.strip() for token in added]
+        marks = set(string.punctuation).difference("'", *self._added)
+        self._is_mark = np.array([chr(n) in marks for n in range(256)])
+        self._spelling = self._letter_spelling()
+        probe = _PROBE + " x".join(token.content for token in added)
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        self._may_cut = self._encode(pa.array([probe]), cut=True)[0].as_py() == [*whole, end_id]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the non-null texts."""
@@ -74,7 +88,9 @@ class Encoder:
 
     def _encode(self, texts: pa.Array, cut: bool) -> pa.ListArray:
         data, text_offsets = utf8_bytes(texts)
-        offsets = _word_offsets(data, text_offsets) if cut else np.unique(text_offsets)
+        cuts = _word_starts(data, self._is_mark) if cut else np.zeros(len(data) + 1, bool)
+        cuts[text_offsets] = True
+        offsets = np.flatnonzero(cuts)
         words = pa.LargeStringArray.from_buffers(
             len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)
         ).dictionary_encode()
@@ -90,13 +106,39 @@ class Encoder:
         rows = np.full(len(distinct), -1)
         rows[matches[known]] = known
         missing = np.flatnonzero(rows < 0)
-        rows[missing] = len(self._words) + np.arange(len(missing))
-        new_words = distinct.take(missing)
-        ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
-        self._words = pa.concat_arrays([self._words, new_words])[:_REMEMBERED_WORDS]
+        is_plain = pc.match_substring_regex(distinct.take(missing), f"^ ?[{_LATIN_LETTERS}]+$")
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & bool(self._spelling)
+        order = np.append(missing[is_plain], missing[~is_plain])
+        rows[order] = len(self._words) + np.arange(len(order))
+        words, plain = distinct.take(order), is_plain.sum()
+        fresh = self._merge(words[:plain]), self._tokenize(words[plain:])
+        ids = pa.concat_arrays([self._ids, *fresh])
+        self._words = pa.concat_arrays([self._words, words])[:_REMEMBERED_WORDS]
         self._ids = ids[:_REMEMBERED_WORDS]
         return ids.take(rows)
 
+    def _letter_spelling(self) -> list[str]:
+        """How the model sees each letter and a leading space, if runs of letters stay whole."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def seen_as(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+        spelling = ["".join(seen_as(chr(n))) for n in range(256)]
+        spelling[ord(" ")] = "".join(seen_as(" a")).removesuffix(spelling[ord("a")])
+        probes = _LATIN_LETTERS * 2, " " + _LATIN_LETTERS[::-1]
+        keeps_runs = all(seen_as(probe) == [probe.translate(spelling)] for probe in probes)
+        return spelling if keeps_runs and not any(map(str.isalpha, self._added)) else []
+
+    def _merge(self, words: pa.Array) -> pa.ListArray:
+        """Plain words go straight to the model. Normalizing and splitting would cost far more."""
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in words.to_pylist():
+            ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
+
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         ids, counts = [np.zeros(0, np.int32)], [[0]]
         for first in range(0, len(words), _WORDS_PER_CALL):
@@ -108,18 +150,20 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, where white space begins, and between a letter and a stop or comma."""
+def _word_starts(data: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+    """Cut where white space begins, after a lone line break, and between a letter and a mark."""
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[text_offsets] = True
-    later = data[2:]
-
-    spaces = np.flatnonzero((later == ord(" ")) | (later == ord("\n")))
-    before = data[1:][spaces]
-    maybe_space = (before <= ord(" ")) | (before >= 0x80) & np.isin(data[spaces], _IN_WIDE_SPACES)
-    cuts[2:][spaces[~maybe_space]] = True
-
-    marks = np.flatnonzero((later == ord(".")) | (later == ord(",")))
-    before = data[1:][marks]
-    cuts[2:][marks[(before >= ord("a")) & (before <= ord("z"))]] = True
-    return np.flatnonzero(cuts)
+    inner = data[2:-1]
+
+    spaces = np.flatnonzero((inner == ord(" ")) | (inner == ord("\n"))) + 2
+    before = data[spaces - 1]
+    wide = (before >= 0x80) & np.isin(data[spaces - 2], _IN_WIDE_SPACES)
+    firsts = spaces[(before > ord(" ")) & ~wide]
+    cuts[firsts] = True
+
+    lines = firsts[data[firsts] == ord("\n")] + 1
+    cuts[lines[_IS_ASCII_LETTER[data[lines]]]] = True
+
+    marks = np.flatnonzero(is_mark[inner]) + 2
+    cuts[marks[_IS_ASCII_LETTER[data[marks - 1]]]] = True
+    return cuts

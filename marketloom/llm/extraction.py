@@ -5,7 +5,7 @@ aligned in a tree of merges, so a large host is spread over many tasks, and no p
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import batch_function, map_batches, text_or_empty
-from marketloom.llm.main_text import article_blocks
+from marketloom.llm.main_text import article_blocks, template_texts
 from marketloom.llm.markup import read_page
-from marketloom.llm.wrappers import Term
+from marketloom.llm.wrappers import Merge, Term
 from marketloom.operators.keys import Lookup
 
 # Among how many tasks one shape, and then all shapes of one host, are shared.
@@ -67,10 +67,10 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        load = lru_cache(maxsize=256)(_load)
+        extractor = lru_cache(maxsize=256)(_extractor)
         for sources, stored in batches:
             pairs = zip(sources, stored, strict=True)
-            texts = (_article(html.as_py(), load(wrapper.as_py())) for html, wrapper in pairs)
+            texts = (extractor(wrapper.as_py())(html.as_py()) for html, wrapper in pairs)
             yield pa.array([text.encode() for text in texts], pa.string())
 
     hosted = pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"))
@@ -78,11 +78,17 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     return Lookup(wrappers).join(hosted, ["host"], "left").select("page", text.alias("text"))
 
 
-def _article(html: str, wrapper: Term | None) -> str:
-    page, blocks = read_page(html)
-    if wrapper:
-        page.absorb(wrapper)
-    return "\n\n".join(blocks[number] for number in article_blocks(page))
+def _extractor(stored: str | None) -> Callable[[str], str]:
+    wrapper = _load(stored) if stored else None
+    constants = template_texts(wrapper) if wrapper else frozenset()
+
+    def article(html: str) -> str:
+        page, blocks = read_page(html)
+        if wrapper:
+            page.absorb(wrapper)
+        return "\n\n".join(article_blocks(page, blocks, constants))
+
+    return article
 
 
 def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +98,7 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             page, _ = read_page(row["html"])
             shape = xxhash.xxh3_64_intdigest(page.pattern().encode()) >> 1
             if (known := merged.setdefault((row["host"], shape), page)) is not page:
-                known.absorb(page)
+                known.absorb(page, Merge.EQUAL_SHAPES)
         yield from _batches((*key, wrapper) for key, wrapper in merged.items())
 
 
@@ -105,7 +111,7 @@ def _merge_branches(batches: Iterator[pa.RecordBatch], max_terms: int) -> Iterat
             for _, alike in groupby(branch, itemgetter("shape")):
                 shape = _load(next(alike)["wrapper"])
                 for row in alike:
-                    shape.absorb(_load(row["wrapper"]))
+                    shape.absorb(_load(row["wrapper"]), Merge.EQUAL_SHAPES)
                 if size + _size(shape) > max_terms:
                     continue
                 if wrapper:
@@ -133,8 +139,8 @@ def _batches(wrappers: Iterator[tuple[str, int, Term]]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _load(stored: str | None) -> Term | None:
-    return Term.from_lists(json.loads(stored)) if stored else None
+def _load(stored: str) -> Term:
+    return Term.from_lists(json.loads(stored))
 
 
 def _size(term: Term) -> int:

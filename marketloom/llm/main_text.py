@@ -1,13 +1,19 @@
 """Choosing, among the texts that a wrapper matches on a page, those that make up the article.
 
-The article lies where the wrapper's slots hold most text that is not links. Texts that the wrapper
-found to be constant are template, wherever they are.
+Texts that the wrapper found on most pages are template, wherever they are. The article lies where
+the slots hold most of the remaining text outside links, on average over the host's pages.
 """
 
-from dataclasses import replace
+from __future__ import annotations
+
+import string
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from marketloom.llm.markup import HEADINGS
-from marketloom.llm.wrappers import TEXT, Term
+from marketloom.llm.wrappers import TEXT, Term, digest
 
 # Tags, and words of classes, ids and roles, that announce the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
@@ -17,89 +23,174 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
     sponsored subscribe widget""".split()
 )
-_PROSE = HEADINGS | {TEXT, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
-
-# A text is template if it never varies on this many pages, and on over half of its host's.
-_LEAST_PAGES = 3
+_PARAGRAPHS = HEADINGS | {"p"}
+_PROSE = _PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "pre", "ul"}
+
+# A text is template if it recurs on this many pages, and on this share of its host's. Copies of one
+# article may well fill half of a host.
+_LEAST_PAGES = 5
+_TEMPLATE_SHARE = 0.8
+# With fewer pages than this, boxes of one kind may be equally many on each by chance.
+_FEW_PAGES = 4
 # The share of the text that must vary before constant texts are taken for template.
-_VARYING_SHARE = 0.25
+_VARYING_SHARE = 0.05
 # The share of links that makes a slot a menu.
 _MENU_LINKS = 0.8
-# The share of the text that leads into an `article` or `main` element, and into any other.
-_LANDMARK_SHARE = 0.25
-_CONTAINER_SHARE = 0.8
-
-
-def article_blocks(page: Term) -> list[int]:
-    """The numbers of the article's blocks, given a page that has absorbed its host's wrapper."""
-    content = _without_furniture(page, _weight(page), in_article=False)
-    # If next to nothing varies, the host's pages are copies of one article and show no template.
-    in_slots = sum(_weight(t) for t in content.walk() if t.label == TEXT and t.digest is None)
-    if in_slots > _VARYING_SHARE * _weight(content):
-        content = _without_template(content, max(_LEAST_PAGES, page.pages // 2 + 1))
-    return sorted(number for term in _region(content).walk() for number in term.blocks)
-
-
-def _weight(term: Term) -> float:
-    """The text outside links that an average page has in the slots that this page fills."""
-    if term.label == TEXT:
-        return (term.chars - term.link_chars) / term.pages if term.blocks else 0
-    return sum(map(_weight, term.children))
+# The share of the text around it from which an element is more than an insert.
+_SUBSTANTIAL = 0.2
+# How much more a box counts if it holds an opening: the first text of some length after a title.
+_OPENING_BONUS = 8
+_OPENING_CHARS = 100
+
+
+@dataclass(slots=True)
+class Part:
+    """An element or text of one page, with its block numbers and its usual amount of text."""
+
+    tag: str
+    words: list[str]
+    repeated: bool
+    parts: list[Part]
+    blocks: list[int]
+    weight: float
+
+    def holding(self, parts: list[Part]) -> Part:
+        """The same element with other content."""
+        blocks = [number for part in parts for number in part.blocks]
+        filled = [part for part in parts if part.blocks]
+        return Part(self.tag, self.words, self.repeated, filled, blocks, _weight(filled))
+
+    def walk(self) -> Iterator[Part]:
+        """This part and all parts within it."""
+        pending = [self]
+        while pending:
+            yield (part := pending.pop())
+            pending += part.parts
+
+    def has(self, tags: frozenset[str] | set[str]) -> bool:
+        """Whether it is or holds one of these elements."""
+        return any(part.tag in tags for part in self.walk())
+
+    @property
+    def is_prose(self) -> bool:
+        """Whether it is running text, and not a box that may hold anything."""
+        is_data = self.tag == "table" and not self.has(_PARAGRAPHS | {"div"})
+        return self.tag == TEXT or self.tag in _PROSE or is_data
+
+
+def template_texts(wrapper: Term) -> frozenset[int]:
+    """The digests of the texts that are constant on enough of a wrapper's pages."""
+    pages = Counter()
+    for term in wrapper.walk():
+        pages.update(term.constants)
+    least = max(_LEAST_PAGES, _TEMPLATE_SHARE * wrapper.pages)
+    return frozenset(constant for constant, count in pages.items() if count >= least)
+
+
+def article_blocks(
+    page: Term, blocks: Sequence[str], constants: frozenset[int] = frozenset()
+) -> list[str]:
+    """The article among a page's blocks, once it has absorbed the wrapper with these constants."""
+
+    def content(template: set[int]) -> Part:
+        (matched,) = _parts(page, blocks, template)
+        return _without_furniture(matched, matched.weight, in_article=False)
+
+    root = content(set())
+    template = {number for number, block in enumerate(blocks) if digest(block) in constants}
+    if not template.isdisjoint(root.blocks):
+        # If next to nothing varies, the host's pages are copies of one article.
+        varying = content(template)
+        root = varying if varying.weight > _VARYING_SHARE * root.weight else root
+    return [blocks[number] for number in sorted(_with_title(root, _body(root)))]
+
+
+def _weight(parts: Sequence[Part]) -> float:
+    return sum(part.weight for part in parts)
+
+
+def _parts(term: Term, blocks: Sequence[str], template: set[int]) -> list[Part]:
+    """What a term matches on this page, without template texts. Groups are dissolved."""
+    tag, *words = term.label.partition(">")[0].split(".")
+    if tag == TEXT:
+        fixed = sum(len(blocks[number]) for number in template.intersection(term.blocks))
+        usual = (term.chars - term.link_chars) / term.pages - fixed
+        words = ["menu"] if term.link_chars > _MENU_LINKS * term.chars else []
+        return [Part(tag, words, False, [], list(set(term.blocks) - template), max(usual, 1))]
+    parts = [part for child in term.children for part in _parts(child, blocks, template)]
+    if term.pages < _FEW_PAGES:
+        for one, other in pairwise(parts):
+            if _kind(one) == _kind(other):
+                one.repeated = other.repeated = True
+    if term.is_group:
+        return [replace(part, repeated=True) for part in parts]
+    return [Part(tag, words, term.repeated, [], [], 0).holding(parts)]
 
 
-def _tag(term: Term) -> str:
-    return term.label.partition(".")[0]
+def _kind(part: Part) -> tuple:
+    return part.tag, part.words, [inner.tag for inner in part.parts[:1]]
 
 
-def _without_furniture(term: Term, page_weight: float, in_article: bool) -> Term:
-    in_article |= _tag(term) == "article"
-    children = [
-        _without_furniture(child, page_weight, in_article) if child.children else child
-        for child in term.children
-        if not _is_furniture(child, term, page_weight, in_article)
-    ]
-    return Term(term.label, children)
+def _without_furniture(parent: Part, page_weight: float, in_article: bool) -> Part:
+    in_article |= parent.tag == "article"
+    if parent.tag == TEXT or parent.tag in HEADINGS:
+        return parent
+    kept = (part for part in parent.parts if not _is_furniture(part, page_weight, in_article))
+    return parent.holding([_without_furniture(part, page_weight, in_article) for part in kept])
 
 
-def _is_furniture(term: Term, parent: Term, page_weight: float, in_article: bool) -> bool:
-    if term.label == TEXT:
-        return term.link_chars > _MENU_LINKS * term.chars and _tag(parent) not in HEADINGS
-    if term.is_group:
+def _is_furniture(part: Part, page_weight: float, in_article: bool) -> bool:
+    names = {word.rstrip(string.digits) for word in (part.tag, *part.words)}
+    if "header" in names and in_article:
         return False
-    # The header of an article is its title.
-    words = set(term.label.split(".")) - ({"header"} if in_article else set())
-    if _tag(term) in words & _FURNITURE_TAGS:
+    if part.tag in _FURNITURE_TAGS:
         return True
-    if words.isdisjoint(_FURNITURE_WORDS):
+    if names.isdisjoint(_FURNITURE_WORDS):
         return False
     # A name like "with-sidebar", or a form, may also belong to a frame around the whole article.
-    has_title = any(_tag(inner) in ("h1", "main") for inner in term.walk())
-    return not (has_title and 2 * _weight(term) > page_weight)
-
-
-def _without_template(term: Term, pages: int) -> Term:
-    """Drop constant texts. A title stays, as near copies of one article have it in common."""
-    if not term.children or _tag(term) == "h1":
-        return term
-    varying = (child for child in term.children if child.digest is None or child.pages < pages)
-    return replace(term, children=[_without_template(child, pages) for child in varying])
-
-
-def _region(term: Term) -> Term:
-    """The innermost term that holds the bulk of the text and leaves no prose behind."""
-    least = _LANDMARK_SHARE * _weight(term)
-    for landmark in ("article", "main"):
-        marked = [inner for inner in term.walk() if _tag(inner) == landmark]
-        if marked and _weight(heaviest := max(marked, key=_weight)) > least:
-            return heaviest
-    while term.children:
-        heaviest = max(term.children, key=_weight)
-        beside = [child for child in term.children if child is not heaviest and _weight(child)]
-        if (
-            _weight(heaviest) < _CONTAINER_SHARE * _weight(term)
-            or any(child.is_group or _tag(child) in _PROSE for child in (heaviest, *beside))
-            or any(_tag(inner) == "h1" for child in beside for inner in child.walk())
-        ):
-            break
-        term = heaviest
-    return term
+    return not (part.has({"h1", "main"}) and 2 * part.weight > page_weight)
+
+
+def _body(root: Part) -> list[int]:
+    """The blocks of the `article` element, or else of the box with the most prose of its own."""
+    titles = {part.blocks[0] for part in root.walk() if part.tag == "h1"}
+    long = {min(p.blocks) for p in root.walk() if p.tag == TEXT and p.weight >= _OPENING_CHARS}
+    openings = {after for number, after in pairwise(sorted(titles | long)) if number in titles}
+
+    def prominence(box: Part) -> int:
+        return 1 if openings.isdisjoint(box.blocks) else _OPENING_BONUS
+
+    def own_text(box: Part) -> float:
+        # Repeated boxes may be the article's sections, but may as well be comments or teasers.
+        return sum(part.weight * (1 if part.is_prose else part.repeated / 2) for part in box.parts)
+
+    articles = [part for part in root.walk() if part.tag == "article"]
+    body = max(articles, key=lambda box: box.weight * prominence(box), default=None)
+    if body and body.weight * prominence(body) > _SUBSTANTIAL * root.weight:
+        core = [p for p in body.parts if p.has(_PROSE) or p.weight > _SUBSTANTIAL * body.weight]
+    else:
+        body = max(_single_boxes(root), key=lambda box: own_text(box) * prominence(box))
+        repeats = [part for part in body.parts if part.repeated and not part.is_prose]
+        core = [p for p in repeats if p.tag == "section" or 2 * _weight(repeats) > body.weight]
+    core += [part for part in body.parts if part.is_prose]
+    end = max((max(part.blocks) for part in core), default=0)
+    insets = [part for part in body.parts if part.has(_PROSE) and min(part.blocks) < end]
+    return list({number for part in core + insets for number in part.blocks})
+
+
+def _single_boxes(box: Part) -> Iterator[Part]:
+    yield box
+    for part in box.parts:
+        if not (part.is_prose or part.repeated):
+            yield from _single_boxes(part)
+
+
+def _with_title(root: Part, body: list[int]) -> list[int]:
+    """Add the last title before a body that has none, and any prose beside it up to the body."""
+    titles = {p.blocks[0]: box for box in root.walk() for p in box.parts if p.tag == "h1"}
+    first = min(body, default=0)
+    title = max((number for number in titles if number <= max(body, default=0)), default=first)
+    if title >= first:
+        return body
+    lead = (number for part in titles[title].parts if part.is_prose for number in part.blocks)
+    return body + [number for number in lead if title <= number < first]

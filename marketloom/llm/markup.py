@@ -2,10 +2,9 @@
 
 import html
 import re
-import zlib
 from collections import Counter
 
-from marketloom.llm.wrappers import TEXT, Term, fold_repeats
+from marketloom.llm.wrappers import TEXT, Term, digest, fold_repeats
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -15,6 +14,9 @@ _BLOCKS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section summary
     table td th tr ul""".split()
 )
+# Elements that lay out a page. A few in a row are different fields rather than a list.
+_BOXES = frozenset("center div section table td tr".split())
+_LEAST_BOX_TURNS = 8
 # Elements whose content is not read as text.
 _MUTED = frozenset("audio button canvas iframe noscript object select svg template video".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -25,9 +27,9 @@ _ENDED_BY = {
     "li": _PARAGRAPHS | {"li"},
     "dt": _PARAGRAPHS | {"dt", "dd"},
     "dd": _PARAGRAPHS | {"dt", "dd"},
-    "td": _PARAGRAPHS | {"td", "th"},
-    "th": _PARAGRAPHS | {"td", "th"},
-    "tr": _PARAGRAPHS | {"td", "th", "tr", "caption"},
+    "td": _BLOCKS - {"table", "tr"},
+    "th": _BLOCKS - {"table", "tr"},
+    "tr": _BLOCKS - {"table"},
 }
 
 _MARKUP = re.compile(
@@ -39,7 +41,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 
 # Deeper elements still break blocks, but become part of their ancestor at this depth.
 _DEEPEST = 48
@@ -68,7 +70,8 @@ class _Reader:
         self.root, self.blocks = Term("#page"), []
         self._open: list[tuple[str, Term | None]] = [("#page", self.root)]
         self._open_tags = Counter(["#page"])
-        self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._pieces, self._link_chars, self._line_start = [], 0, None
+        self._in_link, self._digests = False, set()
 
     def text(self, text: str) -> None:
         if self._open[-1][1] is not None:
@@ -81,8 +84,10 @@ class _Reader:
         while tag in _BLOCKS and self._open[-1][0] in _ENDED_BY.get(tag, _PARAGRAPHS):
             self._close()
         parent = self._open[-1][1]
-        if tag in _VOID or tag in _MUTED and attributes.endswith("/"):
-            self.text(" " if tag == "br" else "")
+        if tag == "br" and parent is not None:
+            self._break_line()
+        elif tag in _VOID or tag in _MUTED and attributes.endswith("/"):
+            return
         elif parent is None or tag in _MUTED or _is_hidden(tag, attributes):
             self._push(tag, None)
         elif tag in _BLOCKS and len(self._open) < _DEEPEST:
@@ -100,6 +105,13 @@ class _Reader:
             while self._close() != tag:
                 pass
 
+    def _break_line(self) -> None:
+        """One line break is white space, and an empty line ends the block."""
+        if self._line_start is not None and not "".join(self._pieces[self._line_start :]).strip():
+            self._end_block()
+        self._line_start = len(self._pieces)
+        self._pieces.append(" ")
+
     def _push(self, tag: str, term: Term | None) -> None:
         self._open.append((tag, term))
         self._open_tags[tag] += 1
@@ -112,18 +124,24 @@ class _Reader:
             if len(self._open) <= _DEEPEST:
                 # Elements without text say nothing about where the text is.
                 filled = [child for child in term.children if child.children or child.blocks]
-                term.children = fold_repeats(filled)
+                term.children = fold_repeats(filled, _least_turns)
+                if filled and term.label in _BOXES:
+                    # A box without a name is known by how it begins.
+                    term.label += ">" + filled[0].label
         self._open.pop()
         self._open_tags[tag] -= 1
         return tag
 
     def _end_block(self) -> None:
         if self._pieces and (block := " ".join("".join(self._pieces).split())):
-            text = Term(TEXT, digest=zlib.crc32(block.encode()), blocks=[len(self.blocks)])
+            # A page counts once for each of its texts, however often it repeats them.
+            constants = {} if (key := digest(block)) in self._digests else {key: 1}
+            self._digests.add(key)
+            text = Term(TEXT, constants=constants, blocks=[len(self.blocks)])
             text.chars, text.link_chars = len(block), min(self._link_chars, len(block))
             self._open[-1][1].children.append(text)
             self.blocks.append(block)
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._line_start = [], 0, None
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -139,7 +157,13 @@ def _is_hidden(tag: str, source: str) -> bool:
 
 
 def _label(tag: str, source: str) -> str:
-    """The tag and the words of its class, id and role, without the numbers that vary by page."""
+    """The tag and the words of its class, role and id, without the numbers that vary by page."""
     attributes = _attributes(source)
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return ".".join([tag, *sorted({word.lower() for word in _NAME_PART.findall(names)})])
+    names = [attributes.get(name, "") for name in ("class", "role")]
+    names.append(re.sub("[0-9]+", "", attributes.get("id", "")))
+    words = {word.lower() for word in _NAME_PART.findall(" ".join(names)) if not word.isdigit()}
+    return ".".join([tag, *sorted(words)])
+
+
+def _least_turns(label: str) -> int:
+    return _LEAST_BOX_TURNS if label.partition(">")[0].partition(".")[0] in _BOXES else 2

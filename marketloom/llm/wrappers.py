@@ -7,20 +7,37 @@ become repeated or optional groups. There are no alternatives, so aligning needs
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections import Counter
+from collections.abc import Callable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass, field, replace
+from enum import Enum, auto
+from itertools import groupby
 
 TEXT = "#text"
 
 # The most sibling terms that can repeat as a unit, such as a heading and its paragraphs.
 _WIDEST_GROUP = 4
 
+# The share of a term's pages on which a text must recur to be remembered across shapes.
+_RECURRING = 0.25
+
+
+class Merge(Enum):
+    """What two terms are to each other."""
+
+    TURNS_ON_A_PAGE = auto()
+    # Only texts that are on every page are remembered, so the order of these merges never matters.
+    EQUAL_SHAPES = auto()
+    OTHER_PAGES = auto()
+
 
 @dataclass(slots=True)
 class Term:
     """A text, an element from its start tag to its end tag, or a group of terms.
 
-    A text keeps its `digest` while it is the same everywhere, and is a slot once that is None.
+    `constants` counts the pages of its recurring texts, by digest. For any other it is a slot.
     `blocks` are the numbers of the text blocks that it matches on the page at hand.
     """
 
@@ -28,7 +45,7 @@ class Term:
     children: list[Term] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
-    digest: int | None = None
+    constants: dict[int, int] = field(default_factory=dict)
     pages: int = 1
     chars: int = 0
     link_chars: int = 0
@@ -55,62 +72,82 @@ class Term:
     def to_lists(self) -> list:
         """The term as nested lists, for JSON."""
         children = [child.to_lists() for child in self.children]
-        marks = self.optional, self.repeated, self.digest
+        marks = self.optional, self.repeated, sorted(self.constants.items())
         return [self.label, children, *marks, self.pages, self.chars, self.link_chars]
 
     @classmethod
     def from_lists(cls, stored: list) -> Term:
         """The reverse of `to_lists`."""
-        label, children, *rest = stored
-        return cls(label, [cls.from_lists(child) for child in children], *rest)
+        label, children, optional, repeated, constants, *sizes = stored
+        children = [cls.from_lists(child) for child in children]
+        return cls(label, children, optional, repeated, dict(constants), *sizes)
 
-    def absorb(self, other: Term, same_page: bool = False) -> None:
+    def absorb(self, other: Term, merge: Merge = Merge.OTHER_PAGES) -> None:
         """Generalise this term to match whatever `other`, which has the same label, matches."""
+        same_page = merge is Merge.TURNS_ON_A_PAGE
         self.optional |= other.optional
         self.repeated |= other.repeated
-        self.pages += 0 if same_page else other.pages
+        self.pages = max(self.pages, other.pages) if same_page else self.pages + other.pages
         if self.label == TEXT:
-            self.digest = self.digest if self.digest == other.digest else None
+            self._count_constants(other, merge)
             self.chars += other.chars
             self.link_chars += other.link_chars
             self.blocks += other.blocks
         else:
-            self.children = _align(self.children, other.children, same_page)
+            self.children = _align(self.children, other.children, merge)
+
+    def _count_constants(self, other: Term, merge: Merge) -> None:
+        if merge is Merge.TURNS_ON_A_PAGE:
+            self.constants.update(other.constants)
+            return
+        for text, pages in other.constants.items():
+            self.constants[text] = self.constants.get(text, 0) + pages
+        least = self.pages * (1 if merge is Merge.EQUAL_SHAPES else _RECURRING)
+        self.constants = {text: pages for text, pages in self.constants.items() if pages >= least}
 
 
-def fold_repeats(terms: list[Term]) -> list[Term]:
-    """Replace the runs that directly repeat among one page's sibling terms by repeated groups."""
+def digest(text: str) -> int:
+    """What a wrapper remembers of a text."""
+    return zlib.crc32(text.encode())
+
+
+def fold_repeats(terms: list[Term], least_turns: Callable[[str], int]) -> list[Term]:
+    """Replace the runs that directly repeat among one page's sibling terms by repeated groups.
+
+    A run must repeat as often as `least_turns` asks for one of its labels. Shorter ones are left
+    to the alignment, which folds them if their number differs between pages.
+    """
     for width in range(1, _WIDEST_GROUP + 1):
         if len(terms) < 2 * width:
             break
         labels, folded, at = _labels(terms), [], 0
         while at < len(terms):
             square, end = labels[at : at + width], at + width
-            if labels[end : end + width] != square:
-                folded.append(terms[at])
-                at += 1
-                continue
-            unit = _unit(terms[at:end])
             while labels[end : end + width] == square:
-                unit.absorb(_unit(terms[end : end + width]), same_page=True)
                 end += width
-            unit.repeated = True
-            folded.append(unit)
-            at = end
+            if end - at < width * min(map(least_turns, square)):
+                folded.append(terms[at])
+                at += 1
+            else:
+                folded.append(_repeat([_unit(terms[n : n + width]) for n in range(at, end, width)]))
+                at = end
         terms = folded
     return terms
 
 
-def _align(mine: list[Term], theirs: list[Term], same_page: bool) -> list[Term]:
+def _align(mine: list[Term], theirs: list[Term], merge: Merge) -> list[Term]:
     """Match two sequences. At a mismatch, the shorter way to meet again is optional."""
     ours, others = _labels(mine), _labels(theirs)
     if ours != others:
+        ours, others = Counter(ours), Counter(others)
+        uneven = {label for label in ours & others if ours[label] != others[label]}
+        mine, theirs = _folded(mine, uneven), _folded(theirs, uneven)
         mine, theirs = _grouped_like(mine, theirs), _grouped_like(theirs, mine)
         ours, others = _labels(mine), _labels(theirs)
     aligned, here, there = [], 0, 0
     while here < len(ours) and there < len(others):
         if ours[here] == others[there]:
-            mine[here].absorb(theirs[there], same_page)
+            mine[here].absorb(theirs[there], merge)
             aligned.append(mine[here])
             here, there = here + 1, there + 1
             continue
@@ -125,6 +162,25 @@ def _align(mine: list[Term], theirs: list[Term], same_page: bool) -> list[Term]:
     return aligned + _optional(mine[here:] + theirs[there:])
 
 
+def _folded(terms: list[Term], labels: set[str]) -> list[Term]:
+    """Make each run of one of these labels a repeated term. The given terms stay as they are."""
+    folded = []
+    for label, alike in groupby(terms, lambda term: term.label):
+        run = list(alike)
+        # Optional neighbours may never have been on one page together.
+        repeats = label in labels and sum(not term.optional for term in run) > 1
+        folded += [_repeat(deepcopy(run))] if repeats else run
+    return folded
+
+
+def _repeat(turns: list[Term]) -> Term:
+    first, *later = turns
+    for turn in later:
+        first.absorb(turn, Merge.TURNS_ON_A_PAGE)
+    first.repeated = True
+    return first
+
+
 def _grouped_like(terms: list[Term], others: list[Term]) -> list[Term]:
     """Bracket the runs that are a single turn of one of the groups among `others`."""
     for square in dict.fromkeys(tuple(_labels(term.children)) for term in others if term.is_group):

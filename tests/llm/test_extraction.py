@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from marketloom.llm.extraction import extract_main_text, infer_wrappers
 from marketloom.llm.main_text import article_blocks
 from marketloom.llm.markup import read_page
+from marketloom.llm.wrappers import digest
 from tests.llm.corpora import prose, table, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -26,6 +27,11 @@ SEMANTIC = """<!DOCTYPE html><html><head><title>{title}</title><style>p {{margin
 ANONYMOUS = """<table><tr><td>{menu}<tr><td class=q><div class=x><h2>{title}</h2>
 <div class=y>Printed from the archive of the society, where thousands of other stories await.</div>
 {body}<div class=z>All rights reserved.</div></div><td class=r><div>Page {number}</div></table>"""
+NUMBERED = """<div class=c1><h1>Daily</h1></div><div class=c2><ul>{menu}</ul></div><div class=c3>
+<h1>{title}</h1><div class=c4>{body}<div class=c5>{noise}</div></div></div>
+<div class=c6><p>{noise}</div><div class=c7><h3>Readers say</h3>{comments}</div><p>{noise}"""
+NAMELESS = """<div><div>{noise}</div><div><h1>{title}</h1><p>Listen to this story.</p>{body}
+<div>{comments}</div></div><div><p>About us.<p>{noise}</div></div>"""
 
 
 def site(template: str, host: str, count: int) -> tuple[list[tuple], list[str]]:
@@ -48,8 +54,7 @@ def site(template: str, host: str, count: int) -> tuple[list[tuple], list[str]]:
 
 
 def alone(source: str) -> list[str]:
-    page, blocks = read_page(source)
-    return [blocks[number] for number in article_blocks(page)]
+    return article_blocks(*read_page(source))
 
 
 def test_mismatches_become_slots_repeats_and_options():
@@ -59,8 +64,16 @@ def test_mismatches_become_slots_repeats_and_options():
         "#page[h1[#text] p[#text]? dl[[dt[#text] dd[#text]]+] ul[li[#text]+]?]"
     )
     title, _, listing, _ = wrapper.children
-    assert title.children[0].digest is not None
-    assert {term.digest for term in listing.walk()} == {None}
+    assert title.children[0].constants == {digest("Shop"): 2}
+    assert {pages for term in listing.walk() for pages in term.constants.values()} == {1}
+
+
+def test_boxes_repeat_only_once_their_number_differs():
+    wrapper, same, longer = (read_page("<div>a</div>" * count)[0] for count in (2, 2, 3))
+    wrapper.absorb(same)
+    assert wrapper.pattern() == "#page[div>#text[#text] div>#text[#text]]"
+    wrapper.absorb(longer)
+    assert wrapper.pattern() == "#page[div>#text[#text]+]"
 
 
 @pytest.mark.parametrize(
@@ -73,9 +86,11 @@ def test_mismatches_become_slots_repeats_and_options():
         ("<p>a<span hidden>b</span><svg><g>c</g></svg><svg/> d<button>e</p><p>f", ["a d", "f"]),
         ("<div>" * 5000 + "deep<p>er", ["deep", "er"]),
         ("<p>cut <a href='x", ["cut"]),
+        ("a<br>b<br> <br><br>c", ["a b", "c"]),
+        ("<h1>a</h1><div><p>b</div><div><p>c</div>", ["a", "b", "c"]),
         ("</div></p>", []),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_broken_markup_is_read_like_a_browser_would(source, blocks):
     assert alone(source) == blocks
@@ -103,6 +118,8 @@ def test_articles_come_back_whole_and_alone(spark):
     for template, host, count in [
         (SEMANTIC, "big.example", 150),
         (ANONYMOUS, "plain.example", 30),
+        (NUMBERED, "numbered.example", 30),
+        (NAMELESS, "nameless.example", 30),
         (SEMANTIC, "single.example", 1),
     ]:
         pages, texts = site(template, host, count)

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.corpus import text_or_empty
+from marketloom.llm.corpus import batch_function, text_or_empty
 from marketloom.operators.components import component_roots
 from marketloom.operators.keys import Lookup
 from marketloom.session import materialize, materialize_counted
@@ -31,13 +31,13 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     """The fingerprint of a non-null text, as a long.
 
     Words are divided by ASCII white space, with A to Z in lower case. A bit is set if it is set in
-    the XXH64 of more than half of the shingles. A shorter text is one shingle; an empty one gives 0.
+    the XXH64 of over half of the shingles. A shorter text is one shingle; an empty one gives 0.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_simhash(one.as_py(), shingle_words) for one in texts], pa.int64())
 
-    return F.arrow_udf(fingerprints, "long")(text.cast("binary"))
+    return batch_function(fingerprints, "long")(text.cast("binary"))
 
 
 def near_duplicate_groups(
@@ -58,7 +58,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`, with all its columns.
 
-    The least id stays. Between rows that share it, or that all lack one, a hash of the text decides.
+    The least id stays. Between rows that share it or all lack one, a hash of the text decides.
     """
     winners = (
         _members(docs, shingle_words, max_distance)
@@ -98,11 +98,12 @@ def hamming_links(
     verified = f"""bit_count(fingerprint ^ other) <= {max_distance}
         AND (probe != fingerprint OR other < fingerprint)"""
 
-    def scan(some: DataFrame) -> DataFrame:
-        return some.join(table, ["segment", "key"]).where(verified).select("fingerprint", "other")
+    def scan(seeking: DataFrame, entries: DataFrame) -> DataFrame:
+        matches = seeking.join(entries, ["segment", "key"])
+        return matches.where(verified).select("fingerprint", "other")
 
     if not any_crowded:
-        return scan(probes)
+        return scan(probes, table)
     crowded = Lookup(crowded)
     other_bits = F.array(*(_longs(_ball(~mask, max_distance)) for mask, _ in layout))
     enumerated = (
@@ -112,7 +113,8 @@ def hamming_links(
         .where(verified)
         .join(fingerprints.selectExpr("fingerprint AS other"), "other", "left_semi")
     )
-    return scan(crowded.drop(probes)).union(enumerated.select("fingerprint", "other"))
+    scanned = scan(crowded.drop(probes), crowded.drop(table))
+    return scanned.union(enumerated.select("fingerprint", "other"))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -120,15 +122,18 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
     hashed = materialize(docs.select(*_identity(), fingerprint))
     # Copies share a fingerprint, so they are one node however many they are.
-    nodes = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    roots = component_roots(hamming_links(nodes, max_distance)).toDF("fingerprint", "root")
-    rooted = materialize(
-        nodes.join(roots, "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        )
+    nodes = materialize(
+        hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     )
-    groups = Lookup(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")))
-    return Lookup(groups.join(rooted.drop("least_id"), ["root"])).join(hashed, ["fingerprint"])
+    links = materialize(hamming_links(nodes, max_distance))
+    roots = component_roots(links).toDF("fingerprint", "root")
+    root = F.coalesce("root", "fingerprint")
+    rooted = materialize(nodes.join(roots, "fingerprint", "left").withColumn("root", root))
+    # Most documents are alone in their group, and need no label.
+    groups = rooted.groupBy("root").agg(F.min("least").alias("label"), F.sum("n").alias("size"))
+    labels = Lookup(groups.where("size > 1").drop("size")).join(rooted.drop("least", "n"), ["root"])
+    labelled = Lookup(labels).join(hashed, ["fingerprint"], "left")
+    return labelled.withColumns({"root": root, "component_id": F.coalesce("label", "doc_id")})
 
 
 def _identity() -> list[Column]:
@@ -167,7 +172,7 @@ def _ball(mask: int, radius: int) -> list[int]:
 
 
 def _keyed(fingerprints: DataFrame, keys: Sequence[tuple[int, int, int]]) -> DataFrame:
-    """A row per fingerprint and (segment, mask, flips). Of two close keys, the higher one probes."""
+    """A row per fingerprint and (segment, mask, flips). Of two close keys, the higher probes."""
     segments, masks, flips = zip(*keys, strict=True)
     columns = _longs(segments).cast("array<int>"), _longs(masks), _longs(flips)
     return (

@@ -8,7 +8,7 @@ from marketloom.llm import (
     extraction,
     packing,
     recipe,
-    secrets,
+    secret_scan,
     sharding,
     simhash,
     token_files,
@@ -123,7 +123,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets in every document, with counts and a digest of those that rules found."""
     docs = read_table(spark, data_dir, "documents")
-    kinds = [rule.kind for rule in secrets.RULES]
+    kinds = [rule.kind for rule in secret_scan.RULES]
 
     def spans_of(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
@@ -134,8 +134,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "doc.doc_id",
             *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
-            F.sha2(secrets.span_list(spans_of(*kinds)), 256).alias("base_sha256"),
-            secrets.span_list(F.col("spans")).alias("spans"),
+            F.sha2(secret_scan.span_list(spans_of(*kinds)), 256).alias("base_sha256"),
+            secret_scan.span_list(F.col("spans")).alias("spans"),
         )
     )
 

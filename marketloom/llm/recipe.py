@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm import curriculum, markov, packing
 from marketloom.llm.corpus import read_table
-from marketloom.llm.secrets import SecretScanner
+from marketloom.llm.secret_scan import SecretScanner
 from marketloom.llm.tokens import vocabulary_file
 from marketloom.llm.toxicity import ToxicityFilter, train_filter
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.llm import markov, recipe
-from marketloom.llm.secrets import PLACEHOLDER, SecretScanner
+from marketloom.llm.secret_scan import PLACEHOLDER, SecretScanner
 from tests.llm.corpora import document, documents, table
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""

@@ -6,12 +6,14 @@ Null texts count as empty ones, every row is a document even if its id is null o
 empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm import curriculum, packing, recipe, simhash
 from marketloom.llm.corpus import read_table
-from marketloom.session import output_folder
+from marketloom.session import build_session, output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}", compression="zstd")
         docs = spark.read.parquet(f"{root}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with the documents and labels tables")
+    parser.add_argument("output_dir", help="a new folder for the stages")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.output_dir)

@@ -1,11 +1,15 @@
 """Choosing one row per key, and accounting for the rest."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.keys import Lookup
+from marketloom.session import using_settings
+
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -21,26 +25,55 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[s
     return rows.groupBy(*key).agg(winner.alias("winner")).selectExpr(*columns)
 
 
-def set_aside(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """The rows that lack part of the key or lose in `greatest_per_key`, each with a `reason`.
+class Choice:
+    """`greatest_per_key` and the rows that it leaves, both from one reduction.
 
-    Identical rows are returned once, with their number in `copies`. A count of key hashes first
-    clears the many rows that are alone under their key. From the rest, the winners are subtracted
-    by a signed count, so no task ever holds all rows of a key.
+    The key and precedence must make up all columns. As a context, it keeps the reduction cached.
     """
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
-    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
-    doubtful = (
-        hashed.groupBy("key_hash")
-        .agg(F.expr(f"count(*) > 1 OR NOT bool_and({complete}) AS doubtful"))
-        .where("doubtful")
-    )
-    rows = Lookup(doubtful.select("key_hash")).keep(hashed).drop("key_hash")
-    winners = greatest_per_key(rows, key, precedence).selectExpr("*", f"IF({complete}, -1, 0)")
-    signed = rows.selectExpr("*", "1 AS copies").union(winners)
-    return (
-        signed.groupBy(*rows.columns)
-        .agg(F.sum("copies").alias("copies"))
-        .where("copies > 0")
-        .selectExpr("*", f"IF({complete}, 'superseded', 'missing key') AS reason")
-    )
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], precedence: Sequence[str]):
+        self._rows, self._key, self._rank = rows, list(key), F.struct(*precedence)
+        self._complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
+        self._reduced = (
+            rows.where(self._complete)
+            .groupBy(*key)
+            .agg(F.max(self._rank).alias("winner"), F.count("*").alias("entries"))
+        )
+
+    def __enter__(self) -> Self:
+        with using_settings(self._reduced.sparkSession, _SIZE_CACHED_PARTITIONS):
+            self._reduced.persist()
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._reduced.unpersist()
+
+    def kept(self) -> DataFrame:
+        """The winning row of every complete key."""
+        return self._reduced.select(*self._key, "winner.*").select(self._rows.columns)
+
+    def set_aside(self) -> DataFrame:
+        """The rows that lack part of the key or lose, each with a `reason`.
+
+        Identical rows are returned once, with their number in `copies`. They are counted apart from
+        the other rows of their key, so no task ever holds all of these.
+        """
+        columns, complete = self._rows.columns, self._complete
+        contested = Lookup(self._reduced.where("entries > 1").drop("entries"))
+        return (
+            contested.join(self._rows, self._key, "left")
+            .where(f"winner IS NOT NULL OR NOT ({complete})")
+            .groupBy(*columns, self._rank.eqNullSafe(F.col("winner")).alias("wins"))
+            .count()
+            .selectExpr(
+                *columns,
+                "count - int(wins) AS copies",
+                f"IF({complete}, 'superseded', 'missing key') AS reason",
+            )
+            .where("copies > 0")
+        )
+
+
+def set_aside(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """`Choice.set_aside`, where the winners are not needed."""
+    return Choice(rows, key, precedence).set_aside()

@@ -12,10 +12,10 @@ from marketloom.operators.constraints import (
     audit_keys,
     require_passed,
 )
-from marketloom.operators.dedupe import set_aside
+from marketloom.operators.dedupe import Choice, set_aside
 from marketloom.plans.warehouse import Warehouse
 from marketloom.session import in_parallel
-from marketloom.sources.feeds import Feed, PerFeed, by_source
+from marketloom.sources.feeds import BAR_PRECEDENCE, Feed, PerFeed, by_source
 
 STAGING_KEY = ("source", "symbol", "price_date")
 
@@ -27,7 +27,7 @@ def staged_prices(raw: PerFeed) -> DataFrame:
 
 def unstaged_prices(raw: PerFeed) -> DataFrame:
     """All other raw rows: those without a key, and superseded ones."""
-    return by_source(raw, lambda feed, rows: set_aside(rows, feed.key, feed.precedence))
+    return set_aside(by_source(raw), STAGING_KEY, BAR_PRECEDENCE)
 
 
 def offer_to_staging(warehouse: Warehouse, batch: DataFrame) -> KeyAudit:
@@ -45,9 +45,11 @@ def offer_to_staging(warehouse: Warehouse, batch: DataFrame) -> KeyAudit:
 
 def load_staging(warehouse: Warehouse, raw: PerFeed) -> None:
     """Rebuild staging in full. Rows without a key and superseded ones go to quarantine."""
-    _, publish_quarantine = in_parallel(
-        warehouse.spark,
-        lambda: require_passed(offer_to_staging(warehouse, staged_prices(raw))),
-        lambda: warehouse.table("quarantine.market_prices").prepare(unstaged_prices(raw)),
-    )
+    quarantine = warehouse.table("quarantine.market_prices")
+    with Choice(by_source(raw), STAGING_KEY, BAR_PRECEDENCE) as choice:
+        _, publish_quarantine = in_parallel(
+            warehouse.spark,
+            lambda: require_passed(offer_to_staging(warehouse, choice.kept())),
+            lambda: quarantine.prepare(choice.set_aside()),
+        )
     publish_quarantine()

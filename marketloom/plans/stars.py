@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import date_key
 from marketloom.operators.constraints import require_keys
-from marketloom.operators.dedupe import set_aside
+from marketloom.operators.dedupe import Choice
 from marketloom.plans.dimensions import (
     ASSETS,
     SERIES,
@@ -67,17 +67,25 @@ def load_macro_star(warehouse: Warehouse, observations: DataFrame, listings: Dat
     """
     facts = warehouse.table("curated.fact_macro").create()
     quarantine = warehouse.table("quarantine.fred_observations")
-    calendar, series, publish_quarantine = in_parallel(
-        warehouse.spark,
-        lambda: add_dates(warehouse, macro_dates(observations)),
-        lambda: add_members(warehouse, SERIES, listings),
-        lambda: quarantine.prepare(set_aside(observations, FRED.key, FRED.precedence)),
-    )
-    parents = {"date_key": calendar, "macro_series_key": series}
-    facts.replace(
-        with_surrogate_keys(FRED.current_rows(observations), FRED.date, SERIES, series),
-        check=lambda drafted: require_keys(drafted, MACRO_KEY, parents),
-    )
+
+    def load_facts(current: DataFrame) -> None:
+        calendar, series = in_parallel(
+            warehouse.spark,
+            lambda: add_dates(warehouse, macro_dates(observations)),
+            lambda: add_members(warehouse, SERIES, listings),
+        )
+        parents = {"date_key": calendar, "macro_series_key": series}
+        facts.replace(
+            with_surrogate_keys(current, FRED.date, SERIES, series),
+            check=lambda drafted: require_keys(drafted, MACRO_KEY, parents),
+        )
+
+    with Choice(observations, FRED.key, FRED.precedence) as choice:
+        _, publish_quarantine = in_parallel(
+            warehouse.spark,
+            lambda: load_facts(choice.kept()),
+            lambda: quarantine.prepare(choice.set_aside()),
+        )
     publish_quarantine()
 
 

@@ -1,6 +1,6 @@
 """Finding and redacting credentials, with built-in functions only.
 
-Three rules catch well-known shapes. Any other long token is a secret of kind `random` if a Markov
+Three rules catch well-known shapes. Any long token is a secret of kind `random` if a Markov
 model of random strings explains it much better than a model of ordinary identifiers does.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.corpus import text_or_empty
 from marketloom.llm.markov import RandomnessModel
-from marketloom.llm.spans import find_spans, let, reach, replace_spans
+from marketloom.llm.spans import find_spans, replace_spans
 
 RANDOM = "random"
 PLACEHOLDER = "[SECRET]"
@@ -57,22 +57,12 @@ class SecretScanner:
     def spans(self, text: Column) -> Column:
         """A non-null text's secrets as (`start`, `end`, `kind`), by start and then as in `RULES`.
 
-        Spans of different rules may overlap. A `random` one is left out if it lies within another.
+        Spans of different kinds may overlap, which shows where the model confirms a rule.
         """
         found = {rule.kind: rule.spans(text) for rule in RULES}
         found[RANDOM] = find_spans(text, _TOKEN, self._is_random)
         tagged = (_tagged(spans, n, kind) for n, (kind, spans) in enumerate(found.items()))
-
-        def without_covered(spans: Column) -> Column:
-            return let(
-                reach(spans),
-                lambda ends: F.filter(
-                    spans, lambda span, n: (span["kind"] != RANDOM) | (span["end"] > ends[n])
-                ),
-            )
-
-        kept = let(F.sort_array(F.concat(*tagged)), without_covered)
-        return F.transform(kept, lambda span: span.dropFields("order"))
+        return F.transform(F.sort_array(F.concat(*tagged)), lambda span: span.dropFields("order"))
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc` (all its columns) and the `spans` of its whole text.

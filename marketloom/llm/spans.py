@@ -71,11 +71,6 @@ def find_spans(
     )
 
 
-def reach(spans: Column) -> Column:
-    """For spans sorted by start: the furthest end before each of them, and then that of all."""
-    return running(spans["end"], F.greatest)
-
-
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """The text with one `replacement` for each run of overlapping spans, sorted by start."""
 
@@ -91,8 +86,9 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
         rest = between(F.element_at(ends, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
+    furthest_ends = running(spans["end"], F.greatest)
     # In UTF-32 a position is found at once; in UTF-8 each piece would be counted from the start.
     changed = let(
-        F.encode(text, "UTF-32"), lambda wide: let(reach(spans), lambda ends: rebuild(wide, ends))
+        F.encode(text, "UTF-32"), lambda wide: let(furthest_ends, lambda ends: rebuild(wide, ends))
     )
     return F.when(F.size(spans) > 0, changed).otherwise(text)

@@ -91,9 +91,10 @@ def test_the_model_adds_unseen_keys_and_spares_identifiers(spark, scanner, odd_d
     assert scanner.scan(odd_docs).where("size(spans) > 0").select("doc.doc_id").collect() == []
 
 
-def test_a_span_that_a_rule_covers_is_not_added_again(spark, scanner):
-    docs = documents(spark, [document(0, "token = 'Zq8Lw3Xv7Tn1Kd9Rb5Hs2'")])
-    assert [tuple(span) for span in scanner.scan(docs).first().spans] == [(9, 30, "assign")]
+def test_the_model_confirms_only_assigned_values_that_look_random(spark, scanner):
+    text = "token = 'Zq8Lw3Xv7Tn1Kd9Rb5Hs2' password=replace_this_value"
+    spans = scanner.scan(documents(spark, [document(0, text)])).first().spans
+    assert list(map(tuple, spans)) == [(9, 30, "assign"), (9, 30, "random"), (41, 59, "assign")]
 
 
 def test_the_model_learns_what_its_samples_say(spark):

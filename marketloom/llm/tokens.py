@@ -58,7 +58,8 @@ class Encoder:
 
     Most words of a corpus are repeats, so texts are cut where the tokenizer would cut them anyway,
     and it sees only the words that this encoder does not remember. A tokenizer for which cutting
-    changes the ids gets whole texts instead.
+    changes the ids gets whole texts instead. As in the library, a special token's string in a text
+    gives that token's id.
     """
 
     def __init__(self, vocabulary: str, end_id: int):

@@ -20,16 +20,16 @@ def attach_latest(
     changes: a bit for each such day, and the states before and after these days. Counting the bits
     up to a row's day finds its state, and a stray date adds a single entry.
     """
-    changes = pivot_entities(timelines, "since", "timeline", "value", names)
-    # There is at most one change per calendar day, so one task can order them all. No date is
-    # null, which makes this key a single group.
+    # A timeline changes once per calendar day at most, so one task can order all changes. No date
+    # is null, which makes the window's key a single group.
+    changes = pivot_entities(timelines.repartition(1), "since", "timeline", "value", names)
     in_order = Window.partitionBy(F.isnull("since")).orderBy("since")
     carried = (F.last(name, True).over(in_order).alias(name) for name in changes.columns[1:])
     seen = Observation()
     months = Lookup(
         changes.select("since", F.struct(*carried).alias("state"))
         .withColumn("before", F.lag("state").over(in_order))
-        .groupBy(F.isnull("since"), month_number("since").alias("lookup_month"))
+        .groupBy(month_number("since").alias("lookup_month"))
         .agg(
             F.expr("bit_or(shiftleft(1L, day(since))) AS change_days"),
             F.expr("sort_array(collect_list(struct(since, before, state))) AS days"),

@@ -54,12 +54,12 @@ SIDE_TABLES = {
 }
 
 # A reload replaces whole histories, so tables are filed by symbol or series.
-_BY_SYMBOL = Layout("source", "symbol", buckets=2, on_merge=True)
+_BY_SYMBOL = Layout(bucket_by="symbol", on_merge=True)
 _LAYOUTS = {
     **{f"raw.{feed.raw_table}": Layout(bucket_by=feed.entity) for feed in FEEDS},
     "staging.market_prices": _BY_SYMBOL,
     "quarantine.market_prices": _BY_SYMBOL,
-    "quarantine.fred_observations": Layout(None, "series_id", buckets=2, on_merge=True),
+    "quarantine.fred_observations": Layout(bucket_by="series_id", on_merge=True),
     "curated.fact_market": Layout("source", "asset_key", ("asset_key", "date_key"), on_merge=True),
     "curated.fact_macro": Layout(
         None, "macro_series_key", ("macro_series_key", "date_key"), on_merge=True

@@ -41,6 +41,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}+;?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 
 # Deeper elements still break blocks, but become part of their ancestor at this depth.
@@ -75,7 +77,7 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if self._open[-1][1] is not None:
-            self._pieces.append(text := html.unescape(text))
+            self._pieces.append(text := html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
             self._link_chars += len(text) if self._in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:

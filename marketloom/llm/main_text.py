@@ -170,8 +170,12 @@ def _body(root: Part) -> list[int]:
         core = [p for p in body.parts if p.has(_PROSE) or p.weight > _SUBSTANTIAL * body.weight]
     else:
         body = max(_single_boxes(root), key=lambda box: own_text(box) * prominence(box))
+        if own_text(body) * prominence(body) < _SUBSTANTIAL * root.weight:
+            # No box stands out, and keeping too much is the smaller harm.
+            return root.blocks
         repeats = [part for part in body.parts if part.repeated and not part.is_prose]
-        core = [p for p in repeats if p.tag == "section" or 2 * _weight(repeats) > body.weight]
+        are_bulk = 2 * _weight(repeats) > body.weight
+        core = [part for part in repeats if are_bulk or part.tag == "section"]
     core += [part for part in body.parts if part.is_prose]
     end = max((max(part.blocks) for part in core), default=0)
     insets = [part for part in body.parts if part.has(_PROSE) and min(part.blocks) < end]

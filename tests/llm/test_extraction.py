@@ -89,9 +89,10 @@ def test_boxes_repeat_only_once_their_number_differs():
         ("a<br>b<br> <br><br>c", ["a b", "c"]),
         ("<h1>a</h1><div><p>b</div><div><p>c</div>", ["a", "b", "c"]),
         ("a&#" + "9" * 5000 + ";b", ["a\ufffdb"]),
+        ("".join(f"<div class={name}>{name}</div>" for name in "abcdef"), list("abcdef")),
         ("</div></p>", []),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_broken_markup_is_read_like_a_browser_would(source, blocks):
     assert alone(source) == blocks

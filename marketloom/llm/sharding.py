@@ -1,16 +1,20 @@
 """A uniform shuffle into shards of exact sizes, with one exchange.
 
-How many rows each partition sends to each target is drawn first, as a matrix with the distribution
-that a uniform permutation would give it. Each partition then permutes its rows to fill its quotas,
-and each target permutes what it receives. See Gustedt, "Efficient Sampling of Random Permutations"
-(2008). A target is a *segment*, a run of one shard's slots, so no shard has to fit one task.
+How many rows each sender gives to each target is drawn first, as a matrix with the distribution
+that a uniform permutation would give it. Each sender then permutes its rows to fill its quotas, and
+each target permutes what it receives. See Gustedt, "Efficient Sampling of Random Permutations"
+(2008). A sender is a stored partition or a block of one file's rows, so it stays the same when
+executors come and go. A target is a *segment*, a run of one shard's slots, so no shard has to fit
+one task.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ from marketloom.session import materialize, shuffle_partitions
 
 # monotonically_increasing_id() holds the partition above this many bits, and the row below.
 _ROW_BITS = 33
+# The rows of a file are permuted in blocks of this many.
+_BLOCK_ROWS = 2**20
 
 
 def shuffle_into_shards(
@@ -28,20 +34,25 @@ def shuffle_into_shards(
     Shards differ by one row at most, the first being the larger. Values are never looked at, so
     nulls, long texts and repeated rows are dealt like any others. Existing `shard` and `slot`
     columns are replaced, and an empty table stays empty. The same seed gives the same result on the
-    same partitions and settings.
+    same senders and number of shuffle partitions.
 
     Rows are counted and then read again, so they are first stored. Pass `from_files` to save that
-    if they come from a file scan without a shuffle, which always reads alike.
+    if they come straight from Parquet files. Filtered rows and other sources are stored even so.
     """
-    placed = (rows if from_files else materialize(rows)).select(
-        F.struct(*(rows[f"`{name}`"] for name in rows.drop("shard", "slot").columns)).alias("row"),
-        F.monotonically_increasing_id().alias("place"),
+    placed = _with_senders(rows, from_files)
+    senders = (
+        placed.groupBy("sender")
+        .agg(F.count("*").alias("size"), (F.max("offset") + 1).alias("extent"))
+        .orderBy("sender")
+        .select(F.xxhash64("sender").alias("key"), "size", "extent")
+        .toArrow()
     )
-    counts = dict(placed.groupBy(F.shiftright("place", _ROW_BITS)).count().collect())
-    partition_sizes = np.array([counts.get(n, 0) for n in range(max(counts, default=0) + 1)])
+    keys, sizes, extents = (column.to_numpy() for column in senders.columns)
+    if (sizes != extents).any():
+        return shuffle_into_shards(rows, shards, seed)
 
     per_shard = math.ceil(shuffle_partitions(rows.sparkSession) / shards)
-    least, larger = divmod(int(partition_sizes.sum()), shards)
+    least, larger = divmod(int(sizes.sum()), shards)
     shard_sizes = least + (np.arange(shards) < larger)
     segment_sizes = np.diff(np.outer(shard_sizes, np.arange(per_shard + 1)) // per_shard).ravel()
     shard_size = f"({least}L + int(shard < {larger}))"
@@ -50,7 +61,8 @@ def shuffle_into_shards(
     arrival = Window.partitionBy("shard", "segment")
     second_permutation = arrival.orderBy(F.xxhash64(F.lit(seed), "place"), "place")
     return (
-        placed.withColumn("segment", _dealt_segment(partition_sizes, segment_sizes, seed))
+        placed.select("row", _deal(keys, sizes, segment_sizes, seed).alias("dealt"))
+        .select("row", "dealt.*")
         .repartitionById(len(segment_sizes), "segment")
         .withColumn("shard", F.expr(f"int(segment DIV {per_shard})"))
         .withColumn("slot", first_slot + F.row_number().over(second_permutation) - 1)
@@ -98,18 +110,48 @@ def matrix_row(senders: np.ndarray, receivers: np.ndarray, sender: int, seed: in
     return receivers
 
 
-def _dealt_segment(partition_sizes: np.ndarray, segment_sizes: np.ndarray, seed: int) -> Column:
-    """The segment of the row at each `place`. Only the places go to Python, not the rows."""
+def _with_senders(rows: DataFrame, from_files: bool) -> DataFrame:
+    """Each `row` with its `sender` and its `offset` there, which every read gives it alike.
 
-    def deal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segments = None
+    A scan's partitions would not do: Spark cuts files by the number of cores alive at the time.
+    """
+    if from_files and (file := _file_metadata(rows)) is not None:
+        offset = file["row_index"] % _BLOCK_ROWS
+        sender = F.struct(file["file_path"], file["row_index"] - offset)
+    else:
+        rows = materialize(rows)
+        sender, offset = F.spark_partition_id(), F.monotonically_increasing_id() % 2**_ROW_BITS
+    row = F.struct(*(rows[f"`{name}`"] for name in rows.drop("shard", "slot").columns))
+    return rows.select(row.alias("row"), sender.alias("sender"), offset.alias("offset"))
+
+
+def _file_metadata(rows: DataFrame) -> Column | None:
+    """Where each row lies in its file, if the rows come from a format that tells."""
+    try:
+        file = rows.metadataColumn("_metadata")
+        rows.select(file["row_index"])
+    except AnalysisException:
+        return None
+    return file
+
+
+def _deal(keys: np.ndarray, sizes: np.ndarray, segment_sizes: np.ndarray, seed: int) -> Column:
+    """A row's `segment`, and its `place` among all rows. The row itself does not go to Python."""
+
+    def deal(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        sender, segments = None, None
         for batch in batches:
-            places = batch.to_numpy()
-            if segments is None:
-                partition = int(places[0] >> _ROW_BITS)
-                quotas = matrix_row(partition_sizes, segment_sizes, partition, seed)
-                segments = np.repeat(np.arange(len(quotas), dtype=np.int32), quotas)
-                np.random.default_rng([seed, partition, partition + 1]).shuffle(segments)
-            yield pa.array(segments[places & (2**_ROW_BITS - 1)])
-
-    return F.arrow_udf(deal, "int")("place")
+            row_keys, offsets = (column.to_numpy() for column in batch)
+            dealt, places = np.empty(len(offsets), np.int32), np.empty_like(offsets)
+            changes = np.flatnonzero(np.diff(row_keys)) + 1
+            for first, stop in pairwise([0, *changes, len(offsets)]):
+                if sender is None or keys[sender] != row_keys[first]:
+                    (sender,) = np.flatnonzero(keys == row_keys[first])
+                    quotas = matrix_row(sizes, segment_sizes, sender, seed)
+                    segments = np.repeat(np.arange(len(quotas), dtype=np.int32), quotas)
+                    np.random.default_rng([seed, sender, sender + 1]).shuffle(segments)
+                dealt[first:stop] = segments[offsets[first:stop]]
+                places[first:stop] = sender << _ROW_BITS | offsets[first:stop]
+            yield pa.StructArray.from_arrays([dealt, places], ["segment", "place"])
+
+    return F.arrow_udf(deal, "segment int, place long")(F.xxhash64("sender"), "offset")

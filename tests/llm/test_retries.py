@@ -1,34 +1,73 @@
 """Operators that number rows by their place give the same numbers when tasks are run again."""
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from marketloom.llm import packing
+from marketloom.llm import packing, sharding
 from marketloom.llm.sharding import shuffle_into_shards
 from marketloom.llm.tokens import vocabulary_file
+from marketloom.session import using_settings
 from tests.support import rows_of
 
 
-def steady_and_flaky(spark):
-    """The same documents twice. Every task that reads the second fails once, at its very end."""
+@pytest.fixture(scope="module")
+def docs(spark, tmp_path_factory):
+    """Documents in three files of many row groups, which Spark can cut in many ways."""
+    folder = tmp_path_factory.mktemp("files")
+    for first in range(0, 600, 200):
+        rows = [{"doc_id": n, "text": "a " * (n % 9)} for n in range(first, first + 200)]
+        pq.write_table(pa.Table.from_pylist(rows), folder / f"{first}.parquet", row_group_size=20)
+    return spark.read.parquet(str(folder))
+
+
+def steady_and_flaky(docs):
+    """The same documents twice. Every task that reads the second's texts fails once, at its end."""
 
-    def fail_once(batches):
+    def fail_once(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
 
-    docs = spark.range(0, 600, 1, 3).selectExpr("id AS doc_id", "repeat('a ', int(id % 9)) AS text")
-    return docs, docs.mapInArrow(fail_once, docs.schema)
+    return docs, docs.withColumn("text", F.arrow_udf(fail_once, "string")("text"))
+
+
+def with_cores(spark, cores: int):
+    """Have Spark cut files as it does while that many cores are alive."""
+    settings = {"spark.sql.leafNodeDefaultParallelism": cores, "spark.sql.files.openCostInBytes": 0}
+    return using_settings(spark, settings)
 
 
-def test_shards_survive_retried_tasks(spark):
-    steady, flaky = (shuffle_into_shards(d, 4, from_files=True) for d in steady_and_flaky(spark))
+def test_shards_survive_retried_tasks(docs):
+    steady, flaky = (shuffle_into_shards(d, 4, from_files=True) for d in steady_and_flaky(docs))
     assert rows_of(flaky) == rows_of(steady)
 
 
-def test_sequence_ids_survive_retried_tasks(spark, tmp_path):
+def test_shards_survive_losing_cores_between_counting_and_dealing(spark, docs, monkeypatch):
+    monkeypatch.setattr(sharding, "_BLOCK_ROWS", 64)
+    with with_cores(spark, 9):
+        expected = rows_of(shuffle_into_shards(docs, 4, from_files=True))
+        counted = shuffle_into_shards(docs, 4, from_files=True)
+    with with_cores(spark, 2):
+        assert rows_of(counted) == expected
+        assert Counter(row.shard for row in counted.collect()) == dict.fromkeys(range(4), 150)
+
+
+def test_filtered_files_still_give_exact_shards(docs):
+    sharded = shuffle_into_shards(docs.where("doc_id % 3 = 0"), 4, from_files=True).collect()
+    places = sorted((row.shard, row.slot) for row in sharded)
+    assert places == [(shard, slot) for shard in range(4) for slot in range(50)]
+
+
+def test_sequence_ids_survive_retried_tasks(spark, docs, tmp_path):
     results = []
-    for number, docs in enumerate(steady_and_flaky(spark)):
+    for number, rows in enumerate(steady_and_flaky(docs)):
         path = f"{tmp_path}/{number}"
-        packing.write_sequences(docs, path, vocabulary_file("word_bpe_49k.json"), 1)
+        packing.write_sequences(rows, path, vocabulary_file("word_bpe_49k.json"), 1)
         results.append(rows_of(packing.read_sequences(spark, path)))
     assert results[0] == results[1]

@@ -42,8 +42,10 @@ FROM (
 QUALIFY rank <= 5
 """
 
+_PAGE_COMPONENTS = 2**19
 _QUERIES_AT_ONCE = 128
 _LARGEST_READ = 256
+_READ_COMPONENTS = 2**22
 _NO_SCORE = np.iinfo(np.int64).min
 
 
@@ -59,14 +61,20 @@ def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def write_index(vectors: DataFrame, path: str, bits: int = 6, page_rows: int = 4096) -> DataFrame:
-    """Store all `integer_vectors` in a new folder, with `bits` per component for their cells."""
+    """Store all `integer_vectors` in a new folder, with `bits` per component for their cells.
+
+    Long vectors get pages of fewer rows, so a page's memory does not grow with their length.
+    """
     if not 1 <= bits <= 8:
         raise ValueError(f"bits must be from 1 to 8, not {bits}")
 
     def paginate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), page_rows):
-                rows = batch.slice(first, page_rows)
+            lengths = batch["vector"].value_lengths().to_numpy().clip(min=1)
+            waiting = np.argsort(-lengths, kind="stable")
+            while len(waiting):
+                count = np.clip(_PAGE_COMPONENTS // lengths[waiting[0]], 1, page_rows)
+                rows, waiting = batch.take(waiting[:count]), waiting[count:]
                 yield Page.of(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), bits).to_row()
 
     pages = vectors.select("vec_id", "vector").mapInArrow(paginate, _PAGES)
@@ -85,13 +93,12 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, block_bytes: int = 2**24
     At most `block_bytes` of query vectors are broadcast at a time.
     """
     spark = index.sparkSession
-    numbered = number_rows(queries.select("vec_id", "vector"), ["vec_id"])
-    count, width = numbered.select(F.count("*"), F.max(F.size("vector"))).first()
-    per_block = max(1, block_bytes // (8 * ((width or 0) + 2)))
+    sized = queries.select("vec_id", "vector", (-F.size("vector")).alias("brevity"))
+    numbered = number_rows(sized, ["brevity", "vec_id"]).drop("brevity")
     best_first = Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id")
     found = output_folder(spark, None)
-    for first in range(1, max(count, 1) + 1, per_block):
-        rows = numbered.where(F.col("row_no").between(first, first + per_block - 1)).toArrow()
+    for first, last in _query_blocks(numbered, block_bytes):
+        rows = numbered.where(F.col("row_no").between(first, last)).toArrow()
         block = spark.sparkContext.broadcast(rows)
         hits = _search(index, block, k).withColumn("rank", F.row_number().over(best_first))
         hits.where(F.col("rank") <= k).write.parquet(found, mode="append")
@@ -111,7 +118,10 @@ class Page:
     @classmethod
     def of(cls, ids: np.ndarray, exact: np.ndarray, bits: int) -> "Page":
         """Approximate vectors. Cell c of a dimension reaches from mark c to mark c + 1."""
-        marks = np.sort(exact, axis=0)[np.linspace(0, len(ids) - 1, 2**bits + 1).astype(int)]
+        # Exact components take as few bytes as the largest of them needs.
+        exact = exact.astype(f"<i{np.min_scalar_type(-1 - np.abs(exact).max()).itemsize}")
+        ranks = np.linspace(0, len(ids) - 1, min(2**bits, len(ids)) + 1).astype(int)
+        marks = np.sort(exact, axis=0)[ranks]
         inner = zip(marks[1:-1].T, exact.T, strict=True)
         cells = np.stack([np.searchsorted(edges, values) for edges, values in inner], axis=1)
         return cls(ids, marks, cells.astype(np.uint8), exact)
@@ -121,8 +131,9 @@ class Page:
         """A stored page. Its exact vectors are not touched until they are read."""
         ids = batch["ids"][row].values.to_numpy()
         cells = np.frombuffer(batch["cells"][row].as_buffer(), np.uint8).reshape(len(ids), -1)
+        kind = f"<i{batch['exact'][row].as_buffer().size // cells.size}"
         marks, exact = (
-            np.frombuffer(batch[name][row].as_buffer(), "<i8").reshape(-1, cells.shape[1])
+            np.frombuffer(batch[name][row].as_buffer(), kind).reshape(-1, cells.shape[1])
             for name in ("marks", "exact")
         )
         return cls(ids, marks, cells, exact)
@@ -171,6 +182,7 @@ class Search:
         candidate, bounds = candidate[order], np.append(bounds[order], -np.inf)
         edges = np.searchsorted(query, np.arange(len(rows) + 1))
         at, end, step = edges[:-1], edges[1:], self._k
+        largest = np.clip(_READ_COMPONENTS // (len(rows) * width), 1, _LARGEST_READ)
         while (undecided := (at < end) & (bounds[at] >= self.scores[rows, -1])).any():
             rows, at, end = rows[undecided], at[undecided], end[undecided]
             places = at[:, None] + np.arange(step)
@@ -179,7 +191,7 @@ class Search:
             scores = np.einsum("qd,qcd->qc", self._queries[rows, :width], page.exact[read, :width])
             self._keep_best(rows, np.where(real, scores, _NO_SCORE), page.ids[read])
             self.reads += int(real.sum())
-            at, step = np.minimum(at + step, end), min(2 * step, _LARGEST_READ)
+            at, step = np.minimum(at + step, end), min(2 * step, largest)
 
     def _keep_best(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         scores, ids = np.hstack([self.scores[rows], scores]), np.hstack([self.ids[rows], ids])
@@ -188,6 +200,22 @@ class Search:
         self.ids[rows] = np.take_along_axis(ids, best, axis=1)
 
 
+def _query_blocks(numbered: DataFrame, block_bytes: int) -> Iterator[tuple[int, int]]:
+    """The first and last `row_no` of each block, for queries numbered from the longest down.
+
+    A block is sized by its own longest query, to within a factor of two, so one very long query
+    does not shrink the blocks of all others. There is one block even without queries.
+    """
+    length = F.size("vector")
+    classes = numbered.groupBy(F.length(F.bin(length))).agg(F.max("row_no"), F.max(length))
+    first = 1
+    for last, width in sorted(row[1:] for row in classes.collect()) or [(1, 0)]:
+        count = max(1, block_bytes // (8 * (width + 2)))
+        while first <= last:
+            yield first, first + count - 1
+            first += count
+
+
 def _search(index: DataFrame, block: Broadcast, k: int) -> DataFrame:
     """Each task's best `k` for every query of a block."""
 

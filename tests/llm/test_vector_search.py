@@ -42,6 +42,21 @@ def test_results_match_brute_force_across_pages_and_query_blocks(spark, tmp_path
     assert search(spark, rows, tmp_path, block_bytes=8000) == brute_force(rows, 5)
 
 
+def test_one_very_long_vector_does_not_pad_the_others(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    rows = [(n, rng.normal(0, 0.1, 300_000 if n == 5 else 4).tolist()) for n in range(400)]
+    assert search(spark, rows, tmp_path) == brute_force(rows, 5)
+    (stored,) = spark.read.parquet(f"{tmp_path}/index").selectExpr("sum(length(cells))").first()
+    assert stored == sum(len(vector) for _, vector in rows)
+
+
+@pytest.mark.parametrize(("largest", "size"), [(127, 1), (128, 2), (2**15, 4), (2**31, 8)])
+def test_pages_store_components_in_the_fewest_bytes(largest, size):
+    vectors = np.array([[largest, 0], [-largest, 1], [3, -1]])
+    page = Page.from_row(Page.of(np.arange(3), vectors, bits=6).to_row(), 0)
+    assert (page.exact == vectors).all() and page.exact.itemsize == size
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_rows_than_k(spark, tmp_path, count):
     rows = [(0, [1.0]), (1, [-1.0]), (2, [-0.001])][:count]

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.keys import Lookup
+from marketloom.operators.keys import has_hot_key
 from marketloom.session import using_settings
 
 _SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -26,51 +26,50 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[s
 
 
 class Choice:
-    """`greatest_per_key` and the rows that it leaves, both from one reduction.
+    """`greatest_per_key` and the rows that it leaves, both from one shuffle of the rows.
 
-    The key and precedence must make up all columns. As a context, it keeps the reduction cached.
+    Ordinary keys are ranked by a window. The few hot ones are reduced before the shuffle instead,
+    so no task ever holds all their rows. The key and precedence must make up all columns. As a
+    context, it keeps the verdicts cached.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], precedence: Sequence[str]):
-        self._rows, self._key, self._rank = rows, list(key), F.struct(*precedence)
-        self._complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
-        self._reduced = (
-            rows.where(self._complete)
-            .groupBy(*key)
-            .agg(F.max(self._rank).alias("winner"), F.count("*").alias("entries"))
-        )
+        self._columns = columns = rows.columns
+        self._complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
+        is_hot = has_hot_key(rows, key)
+
+        best_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, precedence))
+        leads = self._complete & (F.row_number().over(best_first) == 1)
+        ordinary = rows.where(~is_hot).select("*", F.lit(1).alias("copies"), leads.alias("wins"))
+
+        hot, rank = rows.where(is_hot).groupBy(*columns).count(), F.struct(*precedence)
+        winners = hot.groupBy(*key).agg(F.max(rank).alias("winner"))
+        judged = hot.join(F.broadcast(winners), list(key), "left")
+        wins = rank.eqNullSafe(F.col("winner"))
+        self._verdicts = ordinary.union(judged.select(*columns, "count", wins))
 
     def __enter__(self) -> Self:
-        with using_settings(self._reduced.sparkSession, _SIZE_CACHED_PARTITIONS):
-            self._reduced.persist()
+        with using_settings(self._verdicts.sparkSession, _SIZE_CACHED_PARTITIONS):
+            self._verdicts.persist()
         return self
 
     def __exit__(self, *failure) -> None:
-        self._reduced.unpersist()
+        self._verdicts.unpersist()
 
     def kept(self) -> DataFrame:
         """The winning row of every complete key."""
-        return self._reduced.select(*self._key, "winner.*").select(self._rows.columns)
+        return self._verdicts.where("wins").select(self._columns)
 
     def set_aside(self) -> DataFrame:
         """The rows that lack part of the key or lose, each with a `reason`.
 
-        Identical rows are returned once, with their number in `copies`. They are counted apart from
-        the other rows of their key, so no task ever holds all of these.
+        Identical rows are returned once, with their number in `copies`.
         """
-        columns, complete = self._rows.columns, self._complete
-        contested = Lookup(self._reduced.where("entries > 1").drop("entries"))
         return (
-            contested.join(self._rows, self._key, "left")
-            .where(f"winner IS NOT NULL OR NOT ({complete})")
-            .groupBy(*columns, self._rank.eqNullSafe(F.col("winner")).alias("wins"))
-            .count()
-            .selectExpr(
-                *columns,
-                "count - int(wins) AS copies",
-                f"IF({complete}, 'superseded', 'missing key') AS reason",
-            )
-            .where("copies > 0")
+            self._verdicts.where("copies > int(wins)")
+            .groupBy(self._columns)
+            .agg(F.expr("sum(copies - int(wins)) AS copies"))
+            .withColumn("reason", F.when(self._complete, "superseded").otherwise("missing key"))
         )
 
 

@@ -62,6 +62,11 @@ def distinct_values(rows: DataFrame | Lookup, expression: str) -> frozenset:
     return frozenset(value for (value,) in rows.selectExpr(expression).distinct().collect())
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Whether a row's key exceeds half of a task's fair share. At most 5,000 keys do."""
+    return _salts_per_key(rows, key) > 1
+
+
 def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
     """Into how many pieces to cut a row's key, so that none exceeds half of a task's fair share."""
     pieces = min(2 * shuffle_partitions(rows.sparkSession), int(1 / _LEAST_HOT_SHARE))

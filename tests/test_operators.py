@@ -4,6 +4,7 @@ import datetime
 import itertools
 import random
 import statistics
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -18,8 +19,8 @@ from marketloom.operators.constraints import (
     require_filled,
     require_keys,
 )
-from marketloom.operators.dedupe import greatest_per_key, set_aside
-from marketloom.operators.keys import Lookup
+from marketloom.operators.dedupe import Choice, greatest_per_key, set_aside
+from marketloom.operators.keys import Lookup, has_hot_key
 from marketloom.operators.overlap import overlap_roots
 from marketloom.operators.ranking import exact_medians, number_rows
 from marketloom.operators.time_band import compare_in_band
@@ -61,6 +62,31 @@ def test_kept_and_set_aside_rows_add_up(spark):
     )
 
 
+def test_hot_and_ordinary_keys_are_judged_alike(spark):
+    rng = random.Random(2)
+    keys = [("hot", 1)] * 600 + [("hot", None)] * 300 + [(None, 7)] * 3
+    keys += [("plain", rng.randrange(300)) for _ in range(900)]
+    entries = [(*key, rng.choice([None, 1, 2]), rng.choice([None, 1, 2])) for key in keys]
+    rows = frame(spark, entries, "k d v w").repartition(4)
+    hot = rows.where(has_hot_key(rows, ["k", "d"])).select("k", "d").distinct()
+    assert_rows(hot, [("hot", 1), ("hot", None)])
+
+    worst_first = sorted(entries, key=lambda row: (row[2] or 0, row[3] or 0))
+    winners = list({row[:2]: row for row in worst_first if None not in row[:2]}.values())
+    others = [
+        (*row, copies, "missing key" if None in row[:2] else "superseded")
+        for row, copies in (Counter(entries) - Counter(winners)).items()
+    ]
+    with Choice(rows, ["k", "d"], ["v", "w"]) as choice:
+        assert_rows(choice.kept(), winners)
+        assert_rows(choice.set_aside(), others)
+
+
+def test_no_rows_leave_nothing_to_choose(spark):
+    with Choice(frame(spark, [("a", 1)], "k v").limit(0), ["k"], ["v"]) as choice:
+        assert choice.kept().isEmpty() and choice.set_aside().isEmpty()
+
+
 def test_as_of_join_finds_the_value_in_force_from_one_entry_per_month(spark):
     rng, start = random.Random(1), datetime.date(2001, 1, 1)
     days = [start + datetime.timedelta(n) for n in range(900)]

@@ -2,30 +2,40 @@
 
 Each task first merges the pages that have the same host and shape. The shapes of a host are then
 aligned in a tree of merges, so a large host is spread over many tasks, and no page is shuffled.
+Texts are counted over all pages of a host, apart from the alignment.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketloom.llm.corpus import batch_function, map_batches, text_or_empty
-from marketloom.llm.main_text import article_blocks, template_texts
+from marketloom.llm.main_text import article_blocks
 from marketloom.llm.markup import read_page
-from marketloom.llm.wrappers import Merge, Term
+from marketloom.llm.wrappers import Term, digest
 from marketloom.operators.keys import Lookup
+from marketloom.session import materialize
 
 # Among how many tasks one shape, and then all shapes of one host, are shared.
 _BRANCHES = 256
 _ROWS_AT_ONCE = 1000
 
-_PARTIAL = "host string, shape long, wrapper string"
+# A text is template if it recurs on this many pages, and on this share of its host's. Copies of one
+# article may well fill half of a host.
+_LEAST_PAGES = 5
+_TEMPLATE_SHARE = 0.8
+
+_PARTIAL = pa.schema({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string()})
+_TEXT_COUNTS = pa.list_(pa.struct({"text": pa.int64(), "pages": pa.int64()}))
+_COUNTED = pa.schema([*_PARTIAL, ("pages", pa.int64()), ("texts", _TEXT_COUNTS)])
 
 
 def host_of(url: Column) -> Column:
@@ -35,13 +45,15 @@ def host_of(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
-    """Each `host` of the pages' `url`, and as JSON the `wrapper` of its `html`.
+    """Each `host` of the pages' `url`, the JSON `wrapper` of its `html`, and `template` digests.
 
     The result does not depend on row order or partitioning. A shape that could take a wrapper
     beyond `max_terms` stays out of it; `extract_main_text` aligns such pages one by one instead.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), text_or_empty("html").alias("html"))
-    partial = map_batches(hosted.where("host != '' AND html != ''"), _merge_equal_shapes, _PARTIAL)
+    hosted = hosted.where("host != '' AND html != ''")
+    counted = materialize(map_batches(hosted, _merge_equal_shapes, _ddl(_COUNTED)))
+    partial = counted.select(_PARTIAL.names)
     # Equal shapes merge alike in any order, so only the first level may depend on partitions.
     levels = [
         (F.col("shape"), F.spark_partition_id() % _BRANCHES),
@@ -53,9 +65,9 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
             partial.withColumns({"branch": branch, "salt": salt})
             .repartition("host", "branch", "salt")
             .sortWithinPartitions("host", "branch", "shape")
-            .mapInArrow(lambda batches: _merge_branches(batches, max_terms), _PARTIAL)
+            .mapInArrow(lambda batches: _merge_branches(batches, max_terms), _ddl(_PARTIAL))
         )
-    return partial.select("host", "wrapper")
+    return partial.select("host", "wrapper").join(_template_texts(counted), "host", "left")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -66,29 +78,41 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     host has no wrapper, is its own wrapper. Repeated rows are kept; an empty table stays empty.
     """
 
-    def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        extractor = lru_cache(maxsize=256)(_extractor)
-        for sources, stored in batches:
-            pairs = zip(sources, stored, strict=True)
-            texts = (extractor(wrapper.as_py())(html.as_py()) for html, wrapper in pairs)
+    def extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        load = lru_cache(maxsize=256)(_load)
+        for batch in batches:
+            rows = ((value.as_py() for value in row) for row in zip(*batch, strict=True))
+            texts = (
+                _article(html, load(stored) if stored else None, frozenset(template or ()))
+                for html, stored, template in rows
+            )
             yield pa.array([text.encode() for text in texts], pa.string())
 
     hosted = pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"))
-    text = batch_function(extract, "string")(text_or_empty("page.html"), "wrapper")
+    text = batch_function(extract, "string")(text_or_empty("page.html"), "wrapper", "template")
     return Lookup(wrappers).join(hosted, ["host"], "left").select("page", text.alias("text"))
 
 
-def _extractor(stored: str | None) -> Callable[[str], str]:
-    wrapper = _load(stored) if stored else None
-    constants = template_texts(wrapper) if wrapper else frozenset()
-
-    def article(html: str) -> str:
-        page, blocks = read_page(html)
-        if wrapper:
-            page.absorb(wrapper)
-        return "\n\n".join(article_blocks(page, blocks, constants))
-
-    return article
+def _article(html: str, wrapper: Term | None, template: frozenset[int]) -> str:
+    page, blocks = read_page(html)
+    if wrapper:
+        page.absorb(wrapper)
+    return "\n\n".join(article_blocks(page, blocks, template))
+
+
+def _template_texts(counted: DataFrame) -> DataFrame:
+    """Per `host`, as `template`, the digests of the texts that are on enough of all its pages."""
+    hosts = counted.groupBy("host").agg(F.sum("pages").alias("host_pages"))
+    return (
+        counted.select("host", F.inline("texts"))
+        .groupBy("host", "text")
+        .agg(F.sum("pages").alias("pages"))
+        .where(F.col("pages") >= _LEAST_PAGES)
+        .transform(lambda texts: Lookup(hosts).join(texts, ["host"], "inner"))
+        .where(F.col("pages") >= _TEMPLATE_SHARE * F.col("host_pages"))
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list("text")).alias("template"))
+    )
 
 
 def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,22 +120,30 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         merged: dict[tuple[str, int], Term] = {}
         for row in _rows([batch]):
             page, _ = read_page(row["html"])
-            shape = xxhash.xxh3_64_intdigest(page.pattern().encode()) >> 1
-            if (known := merged.setdefault((row["host"], shape), page)) is not page:
-                known.absorb(page, Merge.EQUAL_SHAPES)
-        yield from _batches((*key, wrapper) for key, wrapper in merged.items())
+            if (known := merged.setdefault((row["host"], _shape(page)), page)) is not page:
+                known.absorb(page)
+        rows = (_row(*key, term) | _counts(term) for key, term in merged.items())
+        yield from _batches(rows, _COUNTED)
+
+
+def _counts(wrapper: Term) -> dict:
+    texts = Counter()
+    for term in wrapper.walk():
+        if term.constants:
+            texts.update(term.constants)
+    return {"pages": wrapper.pages, "texts": list(texts.items())}
 
 
 def _merge_branches(batches: Iterator[pa.RecordBatch], max_terms: int) -> Iterator[pa.RecordBatch]:
     """Align the sorted shapes of each branch into one wrapper, whose shape is the branch."""
 
-    def merged() -> Iterator[tuple[str, int, Term]]:
+    def merged() -> Iterator[dict]:
         for key, branch in groupby(_rows(batches), itemgetter("host", "branch")):
             wrapper, size = None, 0
             for _, alike in groupby(branch, itemgetter("shape")):
                 shape = _load(next(alike)["wrapper"])
                 for row in alike:
-                    shape.absorb(_load(row["wrapper"]), Merge.EQUAL_SHAPES)
+                    shape.absorb(_load(row["wrapper"]))
                 if size + _size(shape) > max_terms:
                     continue
                 if wrapper:
@@ -119,9 +151,9 @@ def _merge_branches(batches: Iterator[pa.RecordBatch], max_terms: int) -> Iterat
                 wrapper = wrapper or shape
                 size = _size(wrapper)
             if wrapper:
-                yield *key, wrapper
+                yield _row(*key, wrapper)
 
-    return _batches(merged())
+    return _batches(merged(), _PARTIAL)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -130,13 +162,21 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(first, _ROWS_AT_ONCE).to_pylist()
 
 
-def _batches(wrappers: Iterator[tuple[str, int, Term]]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        {"host": host, "shape": shape, "wrapper": json.dumps(term.to_lists(), separators=",:")}
-        for host, shape, term in wrappers
-    )
+def _row(host: str, shape: int, term: Term) -> dict:
+    return {"host": host, "shape": shape, "wrapper": json.dumps(term.to_lists(), separators=",:")}
+
+
+def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, _ROWS_AT_ONCE)):
-        yield pa.RecordBatch.from_pylist(some)
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _ddl(schema: pa.Schema) -> str:
+    return from_arrow_schema(schema).simpleString()
+
+
+def _shape(page: Term) -> int:
+    return digest(page.pattern())
 
 
 def _load(stored: str) -> Term:

@@ -1,13 +1,12 @@
 """Choosing, among the texts that a wrapper matches on a page, those that make up the article.
 
-Texts that the wrapper found on most pages are template, wherever they are. The article lies where
-the slots hold most of the remaining text outside links, on average over the host's pages.
+Texts on most of a host's pages are template, wherever they are. The article lies where the slots
+hold most of the remaining text outside links, on average over the wrapper's pages.
 """
 
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -26,10 +25,6 @@ _FURNITURE_WORDS = frozenset(
 _PARAGRAPHS = HEADINGS | {"p"}
 _PROSE = _PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "pre", "ul"}
 
-# A text is template if it recurs on this many pages, and on this share of its host's. Copies of one
-# article may well fill half of a host.
-_LEAST_PAGES = 5
-_TEMPLATE_SHARE = 0.8
 # With fewer pages than this, boxes of one kind may be equally many on each by chance.
 _FEW_PAGES = 4
 # The share of the text that must vary before constant texts are taken for template.
@@ -78,19 +73,10 @@ class Part:
         return self.tag == TEXT or self.tag in _PROSE or is_data
 
 
-def template_texts(wrapper: Term) -> frozenset[int]:
-    """The digests of the texts that are constant on enough of a wrapper's pages."""
-    pages = Counter()
-    for term in wrapper.walk():
-        pages.update(term.constants)
-    least = max(_LEAST_PAGES, _TEMPLATE_SHARE * wrapper.pages)
-    return frozenset(constant for constant, count in pages.items() if count >= least)
-
-
 def article_blocks(
     page: Term, blocks: Sequence[str], constants: frozenset[int] = frozenset()
 ) -> list[str]:
-    """The article among a page's blocks, once it has absorbed the wrapper with these constants."""
+    """The article among a page's blocks, once it has absorbed its wrapper, less the constants."""
 
     def content(template: set[int]) -> Part:
         (matched,) = _parts(page, blocks, template)

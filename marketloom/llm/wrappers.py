@@ -7,7 +7,6 @@ become repeated or optional groups. There are no alternatives, so aligning needs
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from copy import deepcopy
@@ -15,21 +14,18 @@ from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 from itertools import groupby
 
+import xxhash
+
 TEXT = "#text"
 
 # The most sibling terms that can repeat as a unit, such as a heading and its paragraphs.
 _WIDEST_GROUP = 4
 
-# The share of a term's pages on which a text must recur to be remembered across shapes.
-_RECURRING = 0.25
-
 
 class Merge(Enum):
     """What two terms are to each other."""
 
     TURNS_ON_A_PAGE = auto()
-    # Only texts that are on every page are remembered, so the order of these merges never matters.
-    EQUAL_SHAPES = auto()
     OTHER_PAGES = auto()
 
 
@@ -37,7 +33,7 @@ class Merge(Enum):
 class Term:
     """A text, an element from its start tag to its end tag, or a group of terms.
 
-    `constants` counts the pages of its recurring texts, by digest. For any other it is a slot.
+    `constants` counts, by digest, the pages on which a text first appears in this term.
     `blocks` are the numbers of the text blocks that it matches on the page at hand.
     """
 
@@ -70,17 +66,17 @@ class Term:
         return f"{'' if self.is_group else self.label}{inner}{mark}"
 
     def to_lists(self) -> list:
-        """The term as nested lists, for JSON."""
+        """The term without its texts as nested lists, for JSON."""
         children = [child.to_lists() for child in self.children]
-        marks = self.optional, self.repeated, sorted(self.constants.items())
+        marks = self.optional, self.repeated
         return [self.label, children, *marks, self.pages, self.chars, self.link_chars]
 
     @classmethod
     def from_lists(cls, stored: list) -> Term:
         """The reverse of `to_lists`."""
-        label, children, optional, repeated, constants, *sizes = stored
+        label, children, optional, repeated, *sizes = stored
         children = [cls.from_lists(child) for child in children]
-        return cls(label, children, optional, repeated, dict(constants), *sizes)
+        return cls(label, children, optional, repeated, {}, *sizes)
 
     def absorb(self, other: Term, merge: Merge = Merge.OTHER_PAGES) -> None:
         """Generalise this term to match whatever `other`, which has the same label, matches."""
@@ -89,26 +85,18 @@ class Term:
         self.repeated |= other.repeated
         self.pages = max(self.pages, other.pages) if same_page else self.pages + other.pages
         if self.label == TEXT:
-            self._count_constants(other, merge)
+            for text, pages in other.constants.items():
+                self.constants[text] = self.constants.get(text, 0) + pages
             self.chars += other.chars
             self.link_chars += other.link_chars
             self.blocks += other.blocks
         else:
             self.children = _align(self.children, other.children, merge)
 
-    def _count_constants(self, other: Term, merge: Merge) -> None:
-        if merge is Merge.TURNS_ON_A_PAGE:
-            self.constants.update(other.constants)
-            return
-        for text, pages in other.constants.items():
-            self.constants[text] = self.constants.get(text, 0) + pages
-        least = self.pages * (1 if merge is Merge.EQUAL_SHAPES else _RECURRING)
-        self.constants = {text: pages for text, pages in self.constants.items() if pages >= least}
-
 
 def digest(text: str) -> int:
-    """What a wrapper remembers of a text."""
-    return zlib.crc32(text.encode())
+    """The number by which a text is counted and recognised. It fits a `long`."""
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
 def fold_repeats(terms: list[Term], least_turns: Callable[[str], int]) -> list[Term]:

@@ -57,6 +57,11 @@ def alone(source: str) -> list[str]:
     return article_blocks(*read_page(source))
 
 
+def extracted(pages, **options) -> list[str]:
+    found = extract_main_text(pages, infer_wrappers(pages, **options))
+    return [text for _, text in sorted(found.select("page.page_id", "text").collect())]
+
+
 def test_mismatches_become_slots_repeats_and_options():
     wrapper, _ = read_page("<h1>Shop</h1><p>Sale</p><dl><dt>a<dd>1</dl>")
     wrapper.absorb(read_page("<h1>Shop</h1><dl><dt>b<dd>2<dt>c<dd>3</dl><ul><li>x<li>y</ul>")[0])
@@ -161,6 +166,20 @@ def test_pages_that_a_wrapper_has_no_room_for_are_still_extracted(spark):
     assert sorted(row.text for row in found) == sorted(articles)
 
 
+def test_template_texts_are_counted_over_all_pages_of_a_host(spark):
+    rng, rows, articles = random.Random(5), [], []
+    for count, usual, is_template in [(30, 29, 1), (10, 8, 1), (10, 7, 0), (5, 5, 1), (4, 4, 0)]:
+        for number in range(count):
+            story = prose(rng, 60)
+            notice = "All rights reserved." if number < usual else f"Rights sold to {number}."
+            # A page counts once, although it has the notice twice.
+            source = f"<div class=x><p>{notice}<p>{story}<p>{notice}</div>"
+            rows.append((len(rows), f"https://{usual}-of-{count}.example/{number}", source))
+            kept = [story] if is_template and number < usual else [notice, story, notice]
+            articles.append("\n\n".join(" ".join(text.split()) for text in kept))
+    assert extracted(table(spark, rows, PAGES).repartition(3)) == articles
+
+
 def test_an_empty_table_stays_empty(spark):
     pages = table(spark, [], PAGES)
     assert extract_main_text(pages, infer_wrappers(pages)).collect() == []

@@ -1,4 +1,4 @@
-"""The main text of web pages, through one wrapper per host that is inferred from all its pages.
+"""The main text of web pages, through wrappers that are inferred from all pages of their host.
 
 Each task first merges the pages that have the same host and shape. The shapes of a host are then
 aligned in a tree of merges, so a large host is spread over many tasks, and no page is shuffled.
@@ -8,6 +8,7 @@ Texts are counted over all pages of a host, apart from the alignment.
 import json
 from collections import Counter
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
@@ -26,14 +27,29 @@ from marketloom.session import materialize
 
 # Among how many tasks one shape, and then all shapes of one host, are shared.
 _BRANCHES = 256
+# The branch in which all others of a host end.
+_TRUNK = -1
 _ROWS_AT_ONCE = 1000
+# How many wrappers of a branch take further shapes. The one unused for longest is closed, and kept.
+_OPEN_WRAPPERS = 4
+# A wrapper may always be this many times its largest shape, so that large pages are compared too.
+_ROOM_TO_VARY = 1.5
 
 # A text is template if it recurs on this many pages, and on this share of its host's. Copies of one
 # article may well fill half of a host.
 _LEAST_PAGES = 5
 _TEMPLATE_SHARE = 0.8
 
-_PARTIAL = pa.schema({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string()})
+_PARTIAL = pa.schema(
+    {
+        "host": pa.string(),
+        "shape": pa.int64(),
+        "shapes": pa.list_(pa.int64()),
+        "largest": pa.int64(),
+        "closed": pa.bool_(),
+        "wrapper": pa.string(),
+    }
+)
 _TEXT_COUNTS = pa.list_(pa.struct({"text": pa.int64(), "pages": pa.int64()}))
 _COUNTED = pa.schema([*_PARTIAL, ("pages", pa.int64()), ("texts", _TEXT_COUNTS)])
 
@@ -45,29 +61,36 @@ def host_of(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
-    """Each `host` of the pages' `url`, the JSON `wrapper` of its `html`, and `template` digests.
+    """Per `host` of the pages' `url`, one or more rows with a `wrapper` of its `html` as JSON.
 
-    The result does not depend on row order or partitioning. A shape that could take a wrapper
-    beyond `max_terms` stays out of it; `extract_main_text` aligns such pages one by one instead.
+    Every page is in exactly one wrapper. A shape goes into a further one if its alignment would
+    grow a wrapper beyond `max_terms`, and beyond one and a half times its largest shape. Further
+    wrappers list their `shapes`. The host's main wrapper has null there, as it serves all pages,
+    and holds the digests of the host's `template` texts.
+
+    The result does not depend on row order or partitioning.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), text_or_empty("html").alias("html"))
     hosted = hosted.where("host != '' AND html != ''")
     counted = materialize(map_batches(hosted, _merge_equal_shapes, _ddl(_COUNTED)))
     partial = counted.select(_PARTIAL.names)
     # Equal shapes merge alike in any order, so only the first level may depend on partitions.
+    # Closed wrappers stay spread out, and only the open ones of a host meet in one task.
     levels = [
         (F.col("shape"), F.spark_partition_id() % _BRANCHES),
         (F.col("shape") % _BRANCHES, F.lit(0)),
-        (F.lit(0), F.lit(0)),
+        (F.when(F.col("closed"), F.col("shape")).otherwise(_TRUNK), F.lit(0)),
     ]
     for branch, salt in levels:
         partial = (
             partial.withColumns({"branch": branch, "salt": salt})
             .repartition("host", "branch", "salt")
-            .sortWithinPartitions("host", "branch", "shape")
+            .sortWithinPartitions("host", "branch", F.col("shape") % _BRANCHES, "shape")
             .mapInArrow(lambda batches: _merge_branches(batches, max_terms), _ddl(_PARTIAL))
         )
-    return partial.select("host", "wrapper").join(_template_texts(counted), "host", "left")
+    template = F.when(F.isnull("shapes"), F.col("template")).alias("template")
+    wrappers = Lookup(_template_texts(counted)).join(materialize(partial), ["host"], "left")
+    return wrappers.select("host", "shapes", "wrapper", template)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -78,19 +101,50 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     host has no wrapper, is its own wrapper. Repeated rows are kept; an empty table stays empty.
     """
 
-    def extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        load = lru_cache(maxsize=256)(_load)
+    def extract(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        aligned = lru_cache(maxsize=256)(_aligned)
         for batch in batches:
             rows = ((value.as_py() for value in row) for row in zip(*batch, strict=True))
             texts = (
-                _article(html, load(stored) if stored else None, frozenset(template or ()))
-                for html, stored, template in rows
+                _article(html, aligned(main, own), frozenset(template or ()))
+                for html, main, own, template in rows
             )
             yield pa.array([text.encode() for text in texts], pa.string())
 
     hosted = pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"))
-    text = batch_function(extract, "string")(text_or_empty("page.html"), "wrapper", "template")
-    return Lookup(wrappers).join(hosted, ["host"], "left").select("page", text.alias("text"))
+    html = text_or_empty("page.html")
+    text = batch_function(extract, "string")(html, "wrapper", "own", "template")
+    return _with_wrappers(hosted, wrappers).select("page", text.alias("text"))
+
+
+def _with_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Give each `page` its host's `template` and main `wrapper`, and any further one as `own`."""
+    main = wrappers.where("shapes IS NULL").select("host", "wrapper", "template")
+    further = wrappers.where("shapes IS NOT NULL").withColumn("number", F.array_min("shapes"))
+    if further.isEmpty():
+        hosted = hosted.withColumn("own", F.lit(None).cast("string"))
+        return Lookup(main).join(hosted, ["host"], "left")
+
+    def shapes_of(sources: pa.Array) -> pa.Array:
+        shapes = (_shape(read_page(html.as_py())[0]) if html.is_valid else None for html in sources)
+        return pa.array(shapes, pa.int64())
+
+    # Only the pages of hosts with several wrappers are read once more, for their shape.
+    divided = further.select("host", F.lit(True).alias("divided")).distinct()
+    html = F.when(F.col("divided"), text_or_empty("page.html"))
+    hosted = Lookup(main.join(divided, "host", "left")).join(hosted, ["host"], "left")
+    hosted = hosted.withColumn("shape", batch_function(shapes_of, "long")(html))
+    numbers = Lookup(further.select("host", F.explode("shapes").alias("shape"), "number"))
+    own = Lookup(further.select("host", "number", F.col("wrapper").alias("own")))
+    return own.join(numbers.join(hosted, ["host", "shape"], "left"), ["host", "number"], "left")
+
+
+def _aligned(main: str | None, own: str | None) -> Term | None:
+    """Both wrappers as one, since a further one alone may have too few pages to compare."""
+    wrapper = _load(main) if main else None
+    if wrapper and own:
+        wrapper.absorb(_load(own))
+    return wrapper
 
 
 def _article(html: str, wrapper: Term | None, template: frozenset[int]) -> str:
@@ -122,7 +176,10 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             page, _ = read_page(row["html"])
             if (known := merged.setdefault((row["host"], _shape(page)), page)) is not page:
                 known.absorb(page)
-        rows = (_row(*key, term) | _counts(term) for key, term in merged.items())
+        rows = (
+            _Wrapper(term, size := _size(term), [shape], size).row(host) | _counts(term)
+            for (host, shape), term in merged.items()
+        )
         yield from _batches(rows, _COUNTED)
 
 
@@ -134,38 +191,75 @@ def _counts(wrapper: Term) -> dict:
     return {"pages": wrapper.pages, "texts": list(texts.items())}
 
 
+@dataclass(slots=True)
+class _Wrapper:
+    """An expression of `size` terms, the shapes that went into it, and the largest one's size."""
+
+    term: Term
+    size: int
+    shapes: list[int]
+    largest: int
+
+    def take(self, other: "_Wrapper", max_terms: int) -> bool:
+        """Absorb `other` if there is room for the aligned result."""
+        mine, theirs, largest = self.term, other.term, max(self.largest, other.largest)
+        room = max(max_terms, _ROOM_TO_VARY * largest)
+        # Aligning changes both sides, so it is tried on copies unless the result is sure to fit.
+        # All that it adds are groups, which are fewer than their members.
+        if 2 * (self.size + other.size) > room:
+            mine, theirs = (Term.from_lists(term.to_lists()) for term in (mine, theirs))
+        mine.absorb(theirs)
+        if (size := _size(mine)) > room:
+            return False
+        self.term, self.size, self.largest = mine, size, largest
+        self.shapes += other.shapes
+        return True
+
+    def row(self, host: str, closed: bool = False, is_main: bool = False) -> dict:
+        """The wrapper as it is passed between tasks."""
+        return {
+            "host": host,
+            "shape": self.shapes[0],
+            "shapes": None if is_main else self.shapes,
+            "largest": self.largest,
+            "closed": closed,
+            "wrapper": json.dumps(self.term.to_lists(), separators=",:"),
+        }
+
+
 def _merge_branches(batches: Iterator[pa.RecordBatch], max_terms: int) -> Iterator[pa.RecordBatch]:
-    """Align the sorted shapes of each branch into one wrapper, whose shape is the branch."""
+    """Align each of a branch's sorted shapes into the first open wrapper with room for it."""
 
     def merged() -> Iterator[dict]:
-        for key, branch in groupby(_rows(batches), itemgetter("host", "branch")):
-            wrapper, size = None, 0
-            for _, alike in groupby(branch, itemgetter("shape")):
-                shape = _load(next(alike)["wrapper"])
-                for row in alike:
-                    shape.absorb(_load(row["wrapper"]))
-                if size + _size(shape) > max_terms:
-                    continue
-                if wrapper:
-                    wrapper.absorb(shape)
-                wrapper = wrapper or shape
-                size = _size(wrapper)
-            if wrapper:
-                yield _row(*key, wrapper)
+        for (host, branch), rows in groupby(_rows(batches), itemgetter("host", "branch")):
+            wrappers: list[_Wrapper] = []
+            for shape in _distinct_shapes(rows):
+                taker = next((one for one in wrappers if one.take(shape, max_terms)), shape)
+                wrappers = [taker, *(one for one in wrappers if one is not taker)]
+                if len(wrappers) > _OPEN_WRAPPERS:
+                    yield wrappers.pop().row(host, closed=True)
+            main = max(wrappers, key=lambda one: one.term.pages) if branch == _TRUNK else None
+            for one in wrappers:
+                yield one.row(host, is_main=one is main)
 
     return _batches(merged(), _PARTIAL)
 
 
+def _distinct_shapes(rows: Iterator[dict]) -> Iterator[_Wrapper]:
+    for _, alike in groupby(rows, itemgetter("shape")):
+        first = next(alike)
+        term = _load(first["wrapper"])
+        for row in alike:
+            term.absorb(_load(row["wrapper"]))
+        yield _Wrapper(term, _size(term), first["shapes"], first["largest"])
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for first in range(0, len(batch), _ROWS_AT_ONCE):
             yield from batch.slice(first, _ROWS_AT_ONCE).to_pylist()
 
 
-def _row(host: str, shape: int, term: Term) -> dict:
-    return {"host": host, "shape": shape, "wrapper": json.dumps(term.to_lists(), separators=",:")}
-
-
 def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, _ROWS_AT_ONCE)):
         yield pa.RecordBatch.from_pylist(some, schema)

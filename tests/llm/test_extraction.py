@@ -1,6 +1,7 @@
 """Wrappers inferred from pages made up for the tests, and the articles that they extract."""
 
 import html
+import json
 import random
 from collections import Counter
 
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from marketloom.llm.extraction import extract_main_text, infer_wrappers
 from marketloom.llm.main_text import article_blocks
 from marketloom.llm.markup import read_page
-from marketloom.llm.wrappers import digest
+from marketloom.llm.wrappers import Term, digest
 from tests.llm.corpora import prose, table, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -166,6 +167,33 @@ def test_pages_that_a_wrapper_has_no_room_for_are_still_extracted(spark):
     assert sorted(row.text for row in found) == sorted(articles)
 
 
+@pytest.mark.parametrize("max_terms", [10, 40])
+def test_a_tight_limit_on_terms_leaves_no_template_in_the_articles(spark, max_terms):
+    rows, articles = site(ANONYMOUS, "plain.example", 60)
+    assert extracted(table(spark, rows, PAGES), max_terms=max_terms) == articles
+
+
+def test_shapes_without_room_go_into_further_wrappers(spark, no_broadcasts):
+    rows, articles = site(ANONYMOUS + "<nav class=n{number}>Back</nav>", "plain.example", 60)
+    pages, max_terms = table(spark, rows, PAGES), 40
+    assert extracted(pages, max_terms=max_terms) == articles
+    wrappers = infer_wrappers(pages.coalesce(1), max_terms).collect()
+    assert len(wrappers) > 1
+    assert sum(Term.from_lists(json.loads(row.wrapper)).pages for row in wrappers) == len(rows)
+    dealt = infer_wrappers(pages.repartition(6), max_terms).collect()
+    assert sorted(map(repr, dealt)) == sorted(map(repr, wrappers))
+
+
+@pytest.mark.parametrize("topics", [600, 1200])
+def test_a_large_template_is_learned_from_all_its_pages(spark, topics):
+    links = "".join(f"<div class=k{n}><a href=/{n}>Topic {n}</a></div>" for n in range(topics))
+    rows, articles = site(f"{ANONYMOUS}<nav>{links}</nav>", "plain.example", 20)
+    pages = table(spark, rows, PAGES)
+    (only,) = infer_wrappers(pages).collect()
+    assert Term.from_lists(json.loads(only.wrapper)).pages == len(rows)
+    assert extracted(pages) == articles
+
+
 def test_template_texts_are_counted_over_all_pages_of_a_host(spark):
     rng, rows, articles = random.Random(5), [], []
     for count, usual, is_template in [(30, 29, 1), (10, 8, 1), (10, 7, 0), (5, 5, 1), (4, 4, 0)]:

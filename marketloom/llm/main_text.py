@@ -6,22 +6,13 @@ hold most of the remaining text outside links, on average over the wrapper's pag
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
-from marketloom.llm.markup import HEADINGS
+from marketloom.llm.markup import FLATTENED, FURNITURE_TAGS, FURNITURE_WORDS, HEADINGS, plain_names
 from marketloom.llm.wrappers import TEXT, Term, digest
 
-# Tags, and words of classes, ids and roles, that announce the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer form header masthead menu nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
-    sponsored subscribe widget""".split()
-)
 _PARAGRAPHS = HEADINGS | {"p"}
 _PROSE = _PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "pre", "ul"}
 
@@ -126,12 +117,12 @@ def _without_furniture(parent: Part, page_weight: float, in_article: bool) -> Pa
 
 
 def _is_furniture(part: Part, page_weight: float, in_article: bool) -> bool:
-    names = {word.rstrip(string.digits) for word in (part.tag, *part.words)}
+    names = plain_names([part.tag, *part.words])
     if "header" in names and in_article:
         return False
-    if part.tag in _FURNITURE_TAGS:
+    if part.tag in FURNITURE_TAGS:
         return True
-    if names.isdisjoint(_FURNITURE_WORDS):
+    if names.isdisjoint(FURNITURE_WORDS):
         return False
     # A name like "with-sidebar", or a form, may also belong to a frame around the whole article.
     return not (part.has({"h1", "main"}) and 2 * part.weight > page_weight)
@@ -156,8 +147,9 @@ def _body(root: Part) -> list[int]:
         core = [p for p in body.parts if p.has(_PROSE) or p.weight > _SUBSTANTIAL * body.weight]
     else:
         body = max(_single_boxes(root), key=lambda box: own_text(box) * prominence(box))
-        if own_text(body) * prominence(body) < _SUBSTANTIAL * root.weight:
-            # No box stands out, and keeping too much is the smaller harm.
+        is_slight = own_text(body) * prominence(body) < _SUBSTANTIAL * root.weight
+        if is_slight or FLATTENED in body.words:
+            # No box stands out by text of its own, and keeping too much is the smaller harm.
             return root.blocks
         repeats = [part for part in body.parts if part.repeated and not part.is_prose]
         are_bulk = 2 * _weight(repeats) > body.weight

@@ -2,12 +2,23 @@
 
 import html
 import re
+import string
 from collections import Counter
+from collections.abc import Iterable
 
 from marketloom.llm.wrappers import TEXT, Term, digest, fold_repeats
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# Tags, and words of classes, ids and roles, that announce the furniture around an article.
+FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+FURNITURE_WORDS = frozenset(
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies footer form header masthead menu nav navbar
+    navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
+    sponsored subscribe widget""".split()
+)
+
 # Elements that break a text into blocks. All others are part of the text around them.
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
@@ -47,6 +58,17 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 
 # Deeper elements still break blocks, but become part of their ancestor at this depth.
 _DEEPEST = 48
+# The word that marks the label of such an ancestor.
+FLATTENED = "#flattened"
+# What tells furniture from the article keeps a term at any depth. Where this many are open within
+# each other, further ones are set side by side.
+_LANDMARKS = FURNITURE_TAGS | FURNITURE_WORDS | {"article", "h1", "main"}
+_NESTED_LANDMARKS = 16
+
+
+def plain_names(words: Iterable[str]) -> set[str]:
+    """The tag and words of a label, without the numbers that they end in."""
+    return {word.rstrip(string.digits) for word in words}
 
 
 def read_page(source: str) -> tuple[Term, list[str]]:
@@ -71,7 +93,7 @@ class _Reader:
     def __init__(self):
         self.root, self.blocks = Term("#page"), []
         self._open: list[tuple[str, Term | None]] = [("#page", self.root)]
-        self._open_tags = Counter(["#page"])
+        self._open_tags, self._open_terms = Counter(["#page"]), [self.root]
         self._pieces, self._link_chars, self._line_start = [], 0, None
         self._in_link, self._digests = False, set()
 
@@ -92,11 +114,8 @@ class _Reader:
             return
         elif parent is None or tag in _MUTED or _is_hidden(tag, attributes):
             self._push(tag, None)
-        elif tag in _BLOCKS and len(self._open) < _DEEPEST:
-            parent.children.append(Term(_label(tag, attributes) if attributes else tag))
-            self._push(tag, parent.children[-1])
         elif tag in _BLOCKS:
-            self._push(tag, parent)
+            self._push(tag, self._term_for(_label(tag, attributes) if attributes else tag, parent))
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
 
@@ -107,6 +126,17 @@ class _Reader:
             while self._close() != tag:
                 pass
 
+    def _term_for(self, label: str, parent: Term) -> Term:
+        if len(self._open) >= _DEEPEST and not _is_landmark(label):
+            if not parent.label.endswith(FLATTENED):
+                parent.label += "." + FLATTENED
+            return parent
+        if len(self._open_terms) >= _DEEPEST + _NESTED_LANDMARKS:
+            parent = self._open_terms[_DEEPEST + _NESTED_LANDMARKS - 1]
+        parent.children.append(term := Term(label))
+        self._open_terms.append(term)
+        return term
+
     def _break_line(self) -> None:
         """One line break is white space, and an empty line ends the block."""
         if self._line_start is not None and not "".join(self._pieces[self._line_start :]).strip():
@@ -123,7 +153,8 @@ class _Reader:
         if term is not None:
             self._end_block()
             self._in_link = False
-            if len(self._open) <= _DEEPEST:
+            if term is self.root or term is not self._open[-2][1]:
+                self._open_terms.pop()
                 # Elements without text say nothing about where the text is.
                 filled = [child for child in term.children if child.children or child.blocks]
                 term.children = fold_repeats(filled, _least_turns)
@@ -167,5 +198,10 @@ def _label(tag: str, source: str) -> str:
     return ".".join([tag, *sorted(words)])
 
 
+def _is_landmark(label: str) -> bool:
+    tag, *words = label.split(".")
+    return not _LANDMARKS.isdisjoint({tag, *plain_names(words)})
+
+
 def _least_turns(label: str) -> int:
     return _LEAST_BOX_TURNS if label.partition(">")[0].partition(".")[0] in _BOXES else 2

@@ -104,6 +104,23 @@ def test_broken_markup_is_read_like_a_browser_would(source, blocks):
     assert alone(source) == blocks
 
 
+@pytest.mark.parametrize("count", [30, 47, 60, 3000])
+@pytest.mark.parametrize("unclosed", ["<div>{}", "<div><p>{}</p>", "<article><p>{}</p>"])
+def test_a_deeply_nested_article_comes_back_whole_and_alone(unclosed, count):
+    # Markup made up for the test, with its end tags left out on purpose.
+    paragraphs = [f"Paragraph {n} of the story." for n in range(count)]
+    furniture = """<nav><ul><li>Home</ul></nav><aside><div>More</div></aside>
+    <div id=comments><div><p>Well said.</div></div><div class=ad2>Buy</div><footer>End</footer>"""
+    first, last = "".join(map(unclosed.format, paragraphs[:-1])), unclosed.format(paragraphs[-1])
+    assert alone(first + furniture + last + furniture) == paragraphs
+
+
+def test_a_deeply_nested_frame_is_not_taken_for_furniture():
+    framed = "<div class=with-sidebar><article><header><h1>Title</h1></header><p>Story</article>"
+    source = "<div>" * 100 + framed + "<div class=sidebar>Links" * 3000
+    assert alone(source) == ["Title", "Story"]
+
+
 PIECES = "<p> </p> <div> </div> <li> <ul> </ul> <h2> </h2> <td> <tr> <hr> <b> <svg> a b c".split()
 TAG_SOUP = st.lists(st.sampled_from(PIECES), max_size=60).map("".join)
 

@@ -1,7 +1,8 @@
 """A toxicity filter: a convolutional classifier, and a threshold for each language.
 
 The network is fitted on a bounded sample of the labelled documents. The thresholds are calibrated
-on all labelled documents of a fold that the network never saw. A score depends on the text alone.
+on a reserved fold and on every other labelled document whose text was not drawn for that sample.
+A score depends on the text alone.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from marketloom.operators.keys import Lookup
 
 DEFAULT_THRESHOLD = 0.7
 
-# One labelled id in this many is kept for calibration.
+# One labelled id in this many is never drawn, so that a small corpus has labels left to calibrate.
 _FOLDS = 8
 # Thresholds are multiples of one over this.
 _STEPS = 100
@@ -81,7 +82,13 @@ def train_filter(
     network = ConvNet(shape or Architecture())
     network.fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy())
 
-    unseen = texts.where(calibrates).join(verdicts.where(calibrates), "doc_id")
+    drawn = docs.sparkSession.createDataFrame(examples.select(["lot"])).distinct()
+    unseen = (
+        Lookup(verdicts)
+        .join(texts, ["doc_id"])
+        .join(F.broadcast(drawn), F.xxhash64("text") == F.col("lot"), "left")
+        .where(calibrates | F.isnull("lot"))
+    )
     scored = unseen.select("lang", "toxic", _score(network).alias("score"))
     return ToxicityFilter(network, Lookup(calibrate(scored)))
 

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom.llm import toxicity
 from marketloom.llm.convnet import Architecture, ConvNet, hashed_words
@@ -107,6 +108,22 @@ def test_fitting_sees_no_more_than_the_sample(spark, odd_docs, odd_rows, monkeyp
         assert 0 < len(texts) <= 10 and len("".join(texts).encode()) <= 2000
 
 
+def test_thresholds_use_every_label_that_fitting_left_over(spark, monkeypatch):
+    drawn, scored = [], []
+    monkeypatch.setattr(toxicity, "_draw", _recording(toxicity._draw, drawn))
+    monkeypatch.setattr(toxicity, "calibrate", lambda rows: scored.append(rows) or calibrate(rows))
+    texts, flags = labelled_texts(100, seed=15)
+    # Each text has two ids, and each row's language names its id.
+    docs = documents(spark, [document(n, texts[n % 100], lang=str(n)) for n in range(200)])
+    labels = table(spark, [(n, int(flags[n % 100])) for n in range(200)], LABELS)
+    train_filter(docs, labels, Sample(rows=10), Architecture(least_steps=1))
+    fitted = drawn[0]["text"].to_pylist()
+    reserved = {row.doc_id for row in labels.where(F.xxhash64("doc_id") % 8 == 0).collect()}
+    left_over = {n for n in range(200) if texts[n % 100] not in fitted}
+    assert len(left_over) == 160
+    assert sorted(int(row.lang) for row in scored[0].collect()) == sorted(reserved | left_over)
+
+
 def test_without_both_classes_nothing_is_rejected(spark, odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         judged = train_filter(docs, table(spark, [(0, 0), (3, 0)], LABELS)).judge(odd_docs)

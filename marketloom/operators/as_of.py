@@ -1,6 +1,6 @@
 """An as-of join that leaves the large side where it is."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -20,23 +20,10 @@ def attach_latest(
     changes: a bit for each such day, and the states before and after these days. Counting the bits
     up to a row's day finds its state, and a stray date adds a single entry.
     """
-    # A timeline changes once per calendar day at most, so one task can order all changes. No date
-    # is null, which makes the window's key a single group.
-    changes = pivot_entities(timelines.repartition(1), "since", "timeline", "value", names)
-    in_order = Window.partitionBy(F.isnull("since")).orderBy("since")
-    carried = (F.last(name, True).over(in_order).alias(name) for name in changes.columns[1:])
+    changes = pivot_entities(timelines, "since", "timeline", "value", names)
     seen = Observation()
     months = Lookup(
-        changes.select("since", F.struct(*carried).alias("state"))
-        .withColumn("before", F.lag("state").over(in_order))
-        .groupBy(month_number("since").alias("lookup_month"))
-        .agg(
-            F.expr("bit_or(shiftleft(1L, day(since))) AS change_days"),
-            F.expr("sort_array(collect_list(struct(since, before, state))) AS days"),
-        )
-        .withColumn("states", F.expr("concat(array(days[0].before), days.state)"))
-        .select("lookup_month", "change_days", "states")
-        .observe(seen, F.collect_set("lookup_month").alias("months"))
+        _monthly_states(changes).observe(seen, F.collect_set("lookup_month").alias("months"))
     )
     own_month = month_number(date)
     day = F.when(F.col("lookup_month") == own_month, F.day(date)).otherwise(31)
@@ -49,6 +36,39 @@ def attach_latest(
     )
 
 
+def _monthly_states(changes: DataFrame) -> DataFrame:
+    """Per `lookup_month`: its `change_days` as bits, and the `states` before and after each."""
+    names = changes.columns[1:]
+
+    def state_of(value: Callable[[str], Column]) -> Column:
+        return F.struct(*(value(name).alias(name) for name in names))
+
+    in_month = Window.partitionBy("lookup_month").orderBy("since")
+    carried = state_of(lambda name: F.last(F.col("state")[name], True).over(in_month))
+    months = (
+        changes.select("since", state_of(F.col).alias("state"))
+        .withColumn("lookup_month", month_number("since"))
+        .withColumn("state", carried)
+        .groupBy("lookup_month")
+        .agg(
+            F.expr("bit_or(shiftleft(1L, day(since))) AS change_days"),
+            F.expr("sort_array(collect_list(struct(since, state))).state AS states"),
+        )
+    )
+    # Only each month's closing state passes through one task. No month is null, which makes the
+    # window's key a single group.
+    in_order = Window.partitionBy(F.isnull("lookup_month")).orderBy("lookup_month")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    before = state_of(lambda name: F.last(F.element_at("states", -1)[name], True).over(earlier))
+    openings = months.select("lookup_month", before.alias("before"))
+    completed = F.transform(
+        "states", lambda state: state_of(lambda n: F.coalesce(state[n], F.col("before")[n]))
+    )
+    return months.join(openings, "lookup_month").select(
+        "lookup_month", "change_days", F.concat(F.array("before"), completed).alias("states")
+    )
+
+
 def _latest_of(months: Sequence[int], month: Column) -> Column:
     """The last of the sorted months that is not after `month`, or else `month` itself."""
     if not months:

@@ -3,6 +3,7 @@
 import datetime
 import itertools
 import random
+import re
 import statistics
 from collections import Counter
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom.operators import as_of
 from marketloom.operators.as_of import attach_latest
 from marketloom.operators.components import component_roots
 from marketloom.operators.constraints import (
@@ -107,6 +109,17 @@ def test_as_of_join_finds_the_value_in_force_from_one_entry_per_month(spark):
     assert attach_latest(dates, "day", timelines.limit(0), ["a"]).dropna().isEmpty()
 
 
+def test_as_of_join_orders_days_only_within_their_month(spark, monkeypatch, capsys):
+    monkeypatch.setattr(as_of, "Lookup", lambda entries: entries.explain() or Lookup(entries))
+    days = [datetime.date(2001, month, 15) for month in (1, 2, 4)]
+    timelines = frame(spark, zip("aba", days, (1, 2, 3)), "timeline since value")
+    joined = attach_latest(frame(spark, zip(days), "day"), "day", timelines, ["a", "b"])
+    assert_rows(joined, list(zip(days, (1, 1, 3), (None, 2, 2))))
+    plan = capsys.readouterr().out
+    assert "SinglePartition, REPARTITION_BY_NUM" not in plan
+    assert set(re.findall(r"windowspecdefinition\((\w+)#\d+, since#", plan)) == {"lookup_month"}
+
+
 def test_constraints(spark):
     rows = frame(spark, [(1, 1), (1, 1), (1, 1), (2, 1), (None, 1), (None, 1), (1, 2)], "a b")
     parents = {"a": frame(spark, [(1,)], "a")}

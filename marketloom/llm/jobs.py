@@ -121,7 +121,10 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets in every document, with counts and a digest of those that rules found."""
+    """List the secrets in every document, with counts and a digest of those that rules found.
+
+    A rule's span is its whole match, so that of an assignment starts at the name.
+    """
     docs = read_table(spark, data_dir, "documents")
     kinds = [rule.kind for rule in secret_scan.RULES]
 
@@ -130,7 +133,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return (
         recipe.secret_scanner(docs)
-        .scan(docs)
+        .scan(docs, whole_matches=True)
         .select(
             "doc.doc_id",
             *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),

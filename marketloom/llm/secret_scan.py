@@ -28,9 +28,11 @@ class Rule:
     least: int
     group: int = 0
 
-    def spans(self, text: Column) -> Column:
-        """Where the rule finds secrets in a text."""
-        return find_spans(text, self.pattern, lambda key: F.length(key) >= self.least, self.group)
+    def spans(self, text: Column, whole_matches: bool = False) -> Column:
+        """Where the rule finds secrets in a text, or with `whole_matches` the matches they end."""
+        return find_spans(
+            text, self.pattern, lambda key: F.length(key) >= self.least, self.group, whole_matches
+        )
 
 
 RULES = (
@@ -54,23 +56,25 @@ class SecretScanner:
     least_nats: float = 10.0
     least_nats_per_char: float = 0.5
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, whole_matches: bool = False) -> Column:
         """A non-null text's secrets as (`start`, `end`, `kind`), by start and then as in `RULES`.
 
-        Spans of different kinds may overlap, which shows where the model confirms a rule.
+        Spans of different kinds may overlap, which shows where the model confirms a rule. An
+        assignment's span is its value, or with `whole_matches` all from its name on.
         """
-        found = {rule.kind: rule.spans(text) for rule in RULES}
+        found = {rule.kind: rule.spans(text, whole_matches) for rule in RULES}
         found[RANDOM] = find_spans(text, _TOKEN, self._is_random)
         tagged = (_tagged(spans, n, kind) for n, (kind, spans) in enumerate(found.items()))
         return F.transform(F.sort_array(F.concat(*tagged)), lambda span: span.dropFields("order"))
 
-    def scan(self, docs: DataFrame) -> DataFrame:
+    def scan(self, docs: DataFrame, whole_matches: bool = False) -> DataFrame:
         """Per row: `doc` (all its columns) and the `spans` of its whole text.
 
         A null or empty text has no spans. Each row is scanned by itself, so null ids and repeated
         rows are kept, and an empty table stays empty.
         """
-        return docs.select(F.struct("*").alias("doc"), self.spans(text_or_empty()).alias("spans"))
+        spans = self.spans(text_or_empty(), whole_matches)
+        return docs.select(F.struct("*").alias("doc"), spans.alias("spans"))
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """All rows, with `PLACEHOLDER` for each secret. Rows without secrets are unchanged.

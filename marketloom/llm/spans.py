@@ -40,18 +40,26 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def find_spans(
-    text: Column, pattern: str, keep: Callable[[Column], Column], group: int = 0
+    text: Column,
+    pattern: str,
+    keep: Callable[[Column], Column],
+    group: int = 0,
+    whole_matches: bool = False,
 ) -> Column:
     """The spans of the leftmost non-overlapping matches, for those whose text passes `keep`.
 
-    With `group`, which must end where the match ends, a span and its text are that group's.
+    With `group`, which must end where the match ends, a span and its text are that group's. With
+    `whole_matches`, `keep` still judges the group, but the span is the whole match.
     """
 
     def value(match: Column) -> Column:
         return F.regexp_extract(match, pattern, group) if group else match
 
     def kept_length(match: Column) -> Column:
-        return let(value(match), lambda found: F.when(keep(found), F.length(found)))
+        return let(
+            value(match),
+            lambda found: F.when(keep(found), F.length(match if whole_matches else found)),
+        )
 
     def locate(matches: Column, lengths: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))

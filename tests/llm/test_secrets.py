@@ -3,6 +3,7 @@
 Every key and password in this file is made up for the tests.
 """
 
+import hashlib
 import random
 import re
 import string
@@ -11,7 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.llm import markov, recipe
+from marketloom.llm import jobs, markov, recipe
 from marketloom.llm.secret_scan import PLACEHOLDER, SecretScanner
 from tests.llm.corpora import document, documents, table
 
@@ -32,9 +33,9 @@ IDENTIFIERS = """getElementsByTagName AbstractSingletonProxyFactoryBean MAXIMUM_
     ________________________ ------------------------ ReactDOMServerRendering""".split()
 
 
-def rule_spans(text: str | None) -> list[tuple]:
+def rule_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (*match.span(group), kind)
+        (*match.span(0 if whole_matches else group), kind)
         for kind, (pattern, group, least) in RULES.items()
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -72,6 +73,21 @@ def test_rule_spans_match_python(scanner, leaky_docs):
         assert [tuple(span) for span in spans if span.kind in RULES] == rule_spans(doc.text)
 
 
+def test_the_report_counts_and_digests_whole_matches(spark, leaky_docs, tmp_path):
+    leaky_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = Counter()
+    for doc in leaky_docs.collect():
+        spans = rule_spans(doc.text, whole_matches=True)
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+        counts = [sum(span[2] == kind for span in spans) for kind in RULES]
+        expected[doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed] += 1
+    reported = Counter(
+        (*row[:5], ",".join(span for span in row.spans.split(",") if span.split(":")[0] in RULES))
+        for row in jobs.scan_secrets(spark, str(tmp_path)).collect()
+    )
+    assert reported == expected
+
+
 def test_redaction_replaces_the_spans_and_nothing_else(scanner, leaky_docs):
     expected = Counter()
     for doc, spans in scanner.scan(leaky_docs).collect():

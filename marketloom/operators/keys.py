@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.session import materialize_measured, shuffle_partitions
@@ -24,10 +24,9 @@ class Lookup:
     """A table with few rows per key, computed once and measured, to join large tables to."""
 
     def __init__(self, entries: DataFrame):
-        limit = int(entries.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
         size = f"coalesce(sum(octet_length(CAST(struct(*) AS STRING)) + {_ENTRY_BYTES}), 0)"
-        self.entries, measured = materialize_measured(entries, F.expr(size))
-        self._is_small = measured <= limit
+        self.entries, self.size = materialize_measured(entries, F.expr(size))
+        self._is_small = self.size <= broadcast_limit(entries.sparkSession)
         # The entries are stored and cannot change, so each answer needs computing only once.
         self.distinct_values = cache(partial(distinct_values, self.entries))
 
@@ -55,6 +54,11 @@ class Lookup:
         return self.join(rows, self.entries.columns, "left_anti").select(rows.columns)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The `size` of the largest lookup that the session broadcasts."""
+    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def distinct_values(rows: DataFrame | Lookup, expression: str) -> frozenset:
     """Collect the values of a SQL expression that can take only a few, such as a bucket number."""
     if isinstance(rows, Lookup):

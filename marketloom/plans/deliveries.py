@@ -73,7 +73,7 @@ def _apply(warehouse: Warehouse, delivery: Delivery) -> None:
     latest = materialize(ingest.latest_responses(feed, decoded))
     reloaded = Lookup(latest.select(feed.entity, *([] if feed is FRED else [source])))
     raw = ingest.raw_rows(feed, latest).drop("request_id", "position")
-    current = feed.current_rows(raw).select("*", source)
+    current = materialize(feed.current_rows(raw)).select("*", source)
 
     def replace_in(table: str, rows: DataFrame) -> None:
         warehouse.table(table).replace_keys(reloaded, rows)

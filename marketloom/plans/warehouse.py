@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,15 +53,19 @@ SIDE_TABLES = {
     ),
 }
 
-# A reload replaces whole histories, so tables are filed by symbol or series.
-_BY_SYMBOL = Layout(bucket_by="symbol", on_merge=True)
+# A reload replaces whole histories, so tables are filed by symbol or series. A day's reloads fall
+# in nearly every bucket, so several of them share one rewrite.
+_reloaded = partial(Layout, patches=16)
+_BY_SYMBOL = _reloaded(bucket_by="symbol", on_merge=True)
 _LAYOUTS = {
-    **{f"raw.{feed.raw_table}": Layout(bucket_by=feed.entity) for feed in FEEDS},
+    **{f"raw.{feed.raw_table}": _reloaded(bucket_by=feed.entity) for feed in FEEDS},
     "staging.market_prices": _BY_SYMBOL,
     "quarantine.market_prices": _BY_SYMBOL,
-    "quarantine.fred_observations": Layout(bucket_by="series_id", on_merge=True),
-    "curated.fact_market": Layout("source", "asset_key", ("asset_key", "date_key"), on_merge=True),
-    "curated.fact_macro": Layout(
+    "quarantine.fred_observations": _reloaded(bucket_by="series_id", on_merge=True),
+    "curated.fact_market": _reloaded(
+        "source", "asset_key", ("asset_key", "date_key"), on_merge=True
+    ),
+    "curated.fact_macro": _reloaded(
         None, "macro_series_key", ("macro_series_key", "date_key"), on_merge=True
     ),
 }

@@ -26,7 +26,8 @@ class Layout:
     A partition starts with `buckets` buckets. Their number doubles whenever they average more than
     `bucket_bytes`; an old bucket is split the next time that it is rewritten. With `on_merge`, a
     full load saves its shuffle and leaves the buckets to the first merge. Files are sorted by
-    `sort_by`, so that filters on those columns skip row groups.
+    `sort_by`, so that filters on those columns skip row groups. Up to `patches` replacements of
+    keys in a row leave the stored files alone; see `Table.replace_keys`.
     """
 
     partition_by: str | None = None
@@ -35,6 +36,7 @@ class Layout:
     buckets: int = 8
     bucket_bytes: int = 2**29
     on_merge: bool = False
+    patches: int = 0
 
     @classmethod
     def monthly(cls, date: str, entity: str, buckets: int | None = None) -> Layout:

@@ -13,16 +13,18 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from functools import reduce
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.operators.keys import Lookup, distinct_values
+from marketloom.operators.keys import Lookup, broadcast_limit, distinct_values
 from marketloom.sources.files import Folder
 from marketloom.sources.layout import Cell, Layout, parse_cell_name
 
@@ -35,6 +37,15 @@ Folders = Mapping[str, Cell]
 _BUCKET_PIECES = 4
 
 
+class Patch(NamedTuple):
+    """A folder of `keys` whose rows in `folders` no longer count. `size` is that of a `Lookup`."""
+
+    keys: str
+    columns: list[str]
+    size: int
+    folders: list[str]
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. `folders` maps each of its data folders to what that holds."""
@@ -44,6 +55,7 @@ class Version:
     rows_written: int = 0
     written_by: str | None = None
     last_batch: int | None = None
+    patches: tuple[Patch, ...] = ()
 
     def includes(self, batch_id: int | None) -> bool:
         """Whether that batch of a stream has been applied already."""
@@ -94,15 +106,20 @@ class Table:
             number = int(self._folder.names("versions")[-1].removesuffix(".json"))
         stored = self._folder.read_json(_version_file(number))
         folders = {folder: Cell(*cell) for folder, cell in stored.pop("folders").items()}
-        return Version(folders=folders, **stored)
+        patches = tuple(Patch(*patch) for patch in stored.pop("patches", ()))
+        return Version(folders=folders, patches=patches, **stored)
 
     def locations(self) -> list[str]:
-        """The folders that hold the current rows, for tools other than this library."""
-        return [self._locate(folder) for folder in self.version().folders]
+        """The folders that hold just the current rows, for tools other than this library."""
+        version = self.version()
+        if version.patches:
+            raise ValueError(f"{self.path} still holds replaced rows; use compact() or as_sql()")
+        return [self._locate(folder) for folder in version.folders]
 
     def unused_locations(self) -> list[str]:
         """Superseded and unpublished folders, which a retention policy may clear while idle."""
-        used, unused = self.version().folders.keys(), []
+        version, unused = self.version(), []
+        used = {*version.folders, *(patch.keys for patch in version.patches)}
         for write in (f"data/{name}" for name in self._folder.names("data")):
             if write not in used:
                 parts = {f"{write}/{name}" for name in self._folder.names(write)}
@@ -114,27 +131,35 @@ class Table:
         version = self.version()
         if version.number == 0:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._scan(version.folders)
+        return self._scan(version.folders, version.patches)
 
     def as_sql(self) -> str:
         """A query for the current rows of a Parquet table, to define a view by."""
-        folders = self.version().folders
-        own = [folder for folder in folders if folder.startswith("data/")]
-        paths = sorted(folders.keys() - own)
-        if own:
-            paths.append(f"{self._folder.uri()}/{{{','.join(own)}}}")
-        scans = [f"SELECT {', '.join(self.schema.names)} FROM parquet.`{path}`" for path in paths]
+        version, root, scans = self.version(), self._folder.uri(), []
+        columns = ", ".join(self.schema.names)
+        for folders, patches in _patched_alike(version.folders, version.patches):
+            own = [folder for folder in folders if folder.startswith("data/")]
+            paths = sorted(set(folders) - set(own))
+            if own:
+                paths.append(f"{root}/{{{','.join(own)}}}")
+            joins = "".join(
+                f" ANTI JOIN parquet.`{root}/{patch.keys}` USING ({', '.join(patch.columns)})"
+                for patch in patches
+            )
+            scans += [f"SELECT {columns} FROM parquet.`{path}`{joins}" for path in paths]
         return " UNION ALL ".join(scans) or self._no_rows()
 
     def read_partition(self, value: str) -> DataFrame:
         """The current rows of one partition. The folders of the others are not even listed."""
-        folders = self.version().folders
+        version = self.version()
+        folders = version.folders
         own = {folder: cell for folder, cell in folders.items() if cell.partition in (value, None)}
-        return self._scan(own).where(F.expr(self._layout.partition_by) == value)
+        return self._scan(own, version.patches).where(F.expr(self._layout.partition_by) == value)
 
     def read_around(self, keys: Keys) -> DataFrame:
         """The current rows of those folders that `keys` fall in."""
-        return self._scan(self._folders_around(keys, self.version()))
+        version = self.version()
+        return self._scan(self._folders_around(keys, version), version.patches)
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> Table:
         """Replace all rows. If `check` raises on the drafted rows, the table stays as it was."""
@@ -158,36 +183,68 @@ class Table:
     def merge(
         self, keys: Keys, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> Table:
-        """Replace the folders that `keys` fall in by what `combine` makes of their rows."""
+        """Replace the folders that `keys` fall in by what `combine` makes of their rows.
+
+        Folders that still hold replaced rows are rewritten along with them.
+        """
         base = self.version()
         if base.includes(batch_id):
             return self
-        touched = self._folders_around(keys, base)
+        patched = {name: base.folders[name] for patch in base.patches for name in patch.folders}
+        touched = {**self._folders_around(keys, base), **patched}
         kept = {folder: cell for folder, cell in base.folders.items() if folder not in touched}
-        return self._write(base, kept, combine(self._scan(touched)), batch_id)
+        return self._write(base, kept, combine(self._scan(touched, base.patches)), batch_id)
 
     def replace_keys(self, keys: Lookup, rows: DataFrame) -> Table:
-        """Put `rows` in place of all that is stored for `keys`. A key without rows is emptied."""
-        rows = rows.select(self.schema.names)
-        return self.merge(keys, lambda stored: keys.drop(stored).union(rows))
+        """Put `rows` in place of all that is stored for `keys`. A key without rows is emptied.
+
+        A few scattered keys fall in every bucket. So, as often as the layout allows and while all
+        such keys can be broadcast, only `rows` and `keys` are written, and readers drop the older
+        rows by an anti join. After that, one merge removes them for good.
+        """
+        base, rows = self.version(), rows.select(self.schema.names)
+        if not all(folder.startswith("data/") for folder in base.folders):
+            # Adopted files are copied once, so that the table no longer depends on them.
+            return self.replace(keys.drop(self.read()).union(rows))
+        size = keys.size + sum(patch.size for patch in base.patches)
+        if len(base.patches) >= self._layout.patches or size > broadcast_limit(self.spark):
+            return self.merge(keys, lambda stored: keys.drop(stored).union(rows))
+        added = []
+        if keys.size and (touched := self._folders_around(keys, base)):
+            added.append(Patch(_new_folder(), keys.entries.columns, keys.size, list(touched)))
+            typed = [F.col(name).cast(self.schema[name].dataType) for name in keys.entries.columns]
+            keys.entries.select(typed).write.parquet(self._locate(added[0].keys))
+        drafted, count = self._draft(base, rows, gather=False)
+        return self._commit(base, {**base.folders, **drafted}, count, added=added)
 
     def insert_absent(self, rows: DataFrame, key: str | list[str]) -> Table:
         """Add the rows whose key is not stored yet. Stored rows never change."""
         base = self.version()
-        absent = rows.join(self._scan(base.folders), key, "left_anti")
+        absent = rows.join(self._scan(base.folders, base.patches), key, "left_anti")
         return self._write(base, base.folders, absent)
 
     def compact(self) -> Table:
-        """Rewrite the table in one piece, after many appends have left it in small files."""
+        """Rewrite the table in one piece, without replaced rows or the small files of appends."""
         return self.replace(self.read())
 
     def _locate(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
-    def _scan(self, folders: Folders) -> DataFrame:
+    def _scan(self, folders: Folders, patches: Sequence[Patch] = ()) -> DataFrame:
         if not folders:
             return self.spark.sql(self._no_rows())
-        return self.spark.read.schema(self.schema).parquet(*map(self._locate, folders))
+        parts = (self._without_replaced(*alike) for alike in _patched_alike(folders, patches))
+        return reduce(DataFrame.union, parts)
+
+    def _without_replaced(self, folders: Sequence[str], patches: Sequence[Patch]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*map(self._locate, folders))
+        key_files = defaultdict(list)
+        for patch in patches:
+            key_files[tuple(patch.columns)].append(self._locate(patch.keys))
+        for columns, paths in key_files.items():
+            keys = self.spark.read.schema(self.schema).parquet(*paths).select(*columns)
+            rows = rows.join(F.broadcast(keys), list(columns), "left_anti").select(rows.columns)
+        return rows
 
     def _no_rows(self) -> str:
         nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
@@ -216,15 +273,21 @@ class Table:
         return self._commit(base, {**kept, **drafted}, count, batch_id)
 
     def _commit(
-        self, base: Version, folders: Folders, count: int, batch_id: int | None = None
+        self,
+        base: Version,
+        folders: Folders,
+        count: int,
+        batch_id: int | None = None,
+        added: Sequence[Patch] = (),
     ) -> Table:
-        if base.number == 0 or folders != base.folders:
-            last_batch = base.last_batch if batch_id is None else batch_id
-            self._publish(Version(base.number + 1, folders, count, self._writer, last_batch))
+        if base.number == 0 or folders != base.folders or added:
+            batch = base.last_batch if batch_id is None else batch_id
+            patches = tuple(one for one in (*base.patches, *added) if folders.keys() & one.folders)
+            self._publish(Version(base.number + 1, folders, count, self._writer, batch, patches))
         return self
 
     def _draft(self, base: Version, rows: DataFrame, gather: bool) -> tuple[Folders, int]:
-        layout, draft = self._layout, f"data/{uuid.uuid4().hex}"
+        layout, draft = self._layout, _new_folder()
         buckets = layout.buckets_for(base.folders.values()) if gather else 1
         cell = ["cell"] if layout.partition_by or buckets > 1 else []
         rows = rows.selectExpr(
@@ -263,5 +326,19 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def _patched_alike(
+    folders: Folders, patches: Sequence[Patch]
+) -> list[tuple[list[str], list[Patch]]]:
+    """The folders in groups, each with the patches that apply to it."""
+    groups = defaultdict(list)
+    for folder in folders:
+        groups[tuple(n for n, one in enumerate(patches) if folder in one.folders)].append(folder)
+    return [(group, [patches[n] for n in numbers]) for numbers, group in groups.items()]
+
+
+def _new_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"

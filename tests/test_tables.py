@@ -42,6 +42,35 @@ def test_replacing_keys_rewrites_only_their_buckets(spark, table):
     assert rows_of(spark.sql(table.as_sql())) == rows_of(table.read())
 
 
+def test_replacements_leave_stored_files_alone_until_they_share_one_rewrite(spark, table):
+    patched = Table(spark, table.path, SCHEMA, Layout(bucket_by="k", buckets=4, patches=3))
+    first, expected = set(table.version().folders), START
+    steps = [(range(10), [("key 1", 7)] * 2), ([1, 15], [("key 15", 8)]), ([15, 16], [])]
+    for numbers, rows in steps:
+        keys = [(f"key {n}",) for n in numbers] + [(None,)]
+        lookup = Lookup(literal_rows(spark, keys, struct(k=TEXT)))
+        patched.replace_keys(lookup, literal_rows(spark, rows, SCHEMA))
+        expected = [row for row in expected if row[:1] not in keys[:-1]] + rows
+        assert_rows(table.read(), expected)
+        assert first <= set(table.version().folders) and table.version().rows_written == len(rows)
+    assert_rows(spark.sql(table.as_sql()), expected)
+    (empty_write,) = table.unused_locations()
+    assert spark.read.parquet(empty_write).isEmpty()
+    with pytest.raises(ValueError, match="replaced rows"):
+        table.locations()
+
+    back = literal_rows(spark, [("key 1", 9)], SCHEMA)
+    patched.replace_keys(Lookup(back.select("k")), back)
+    assert_rows(spark.read.parquet(*table.locations()), [*expected, ("key 1", 9)])
+
+
+def test_keys_too_many_to_broadcast_are_merged_at_once(spark, table, no_broadcasts):
+    patched = Table(spark, table.path, SCHEMA, Layout(bucket_by="k", buckets=4, patches=3))
+    row = literal_rows(spark, [("key 0", 9)], SCHEMA)
+    patched.replace_keys(Lookup(row.select("k")), row)
+    assert_rows(spark.read.parquet(*table.locations()), [("key 0", 9), *START[1:]])
+
+
 def test_buckets_follow_the_size_and_split_as_they_are_rewritten(spark, tmp_path):
     layout = Layout(bucket_by="k", buckets=2, bucket_bytes=5000)
     growing = Table(spark, str(tmp_path), SCHEMA, layout)

@@ -257,6 +257,10 @@ def test_deliveries_are_applied_once_each_despite_a_stop(spark, tmp_path, monkey
         )
     assert_matches_sql(warehouse.control_totals(), "build_warehouse", folder)
     assert_rows(warehouse.read("quarantine.market_prices").select("close", "copies"), [(4, 1)])
+    # The last delivery only empties a history, and so has no row to write.
+    for name in ("raw.tiingo_prices", "staging.market_prices", "curated.fact_market"):
+        assert warehouse.table(name).version().rows_written == 0
+        assert warehouse.table(name).version().patches
 
 
 def test_study_from_landed_responses_to_the_chart_table(spark, sample_dir, tmp_path):

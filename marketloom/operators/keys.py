@@ -7,7 +7,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.session import materialize_measured, shuffle_partitions
+from marketloom.session import materialize, materialize_measured, shuffle_partitions
 
 # The session setting that holds the largest lookup to broadcast, in bytes, and its default.
 BROADCAST_LIMIT = "spark.marketloom.broadcastBytes"
@@ -19,6 +19,9 @@ _LEAST_HOT_SHARE = 1 / 5000
 # What a row costs in a hash table, besides its values.
 _ENTRY_BYTES = 32
 
+# The most 64-bit words in the filter of repeated keys. Up to ten keys a word, it errs seldom.
+_FILTER_WORDS = 2**20
+
 
 class Lookup:
     """A table with few rows per key, computed once and measured, to join large tables to."""
@@ -54,6 +57,31 @@ class Lookup:
         return self.join(rows, self.entries.columns, "left_anti").select(rows.columns)
 
 
+class RepeatedKeys:
+    """The keys that occur in several rows, found by shuffling the keys alone.
+
+    They are broadcast as a Bloom filter of bounded size, in which each sets three bits of one word.
+    `is_hot` tells whether a row's key exceeds half of a task's fair share of the repeated rows.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        self._hash = F.xxhash64(*key)
+        counts = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+        repeated, total = materialize_measured(
+            counts.select(self._hash.alias("hash"), "_rows"), F.sum("_rows")
+        )
+        places = repeated.select(_filter_place(F.col("hash")))
+        self._words = materialize(places.groupBy("_word").agg(F.bit_or("_bits").alias("_set")))
+        heavy = repeated.where(F.col("_rows") * _pieces(rows.sparkSession) > total)
+        self.is_hot = self._hash.isin([row.hash for row in heavy.collect()])
+
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that is true for all repeated keys, and by chance for a few others."""
+        placed = rows.select("*", *_filter_place(self._hash))
+        probed = placed.join(F.broadcast(self._words), "_word", "left")
+        return probed.select(*rows.columns, F.expr("(_set & _bits) <=> _bits").alias(name))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The `size` of the largest lookup that the session broadcasts."""
     return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
@@ -71,9 +99,22 @@ def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
     return _salts_per_key(rows, key) > 1
 
 
+def _filter_place(key_hash: Column) -> list[Column]:
+    """A key's `_word` in the filter of repeated keys, and its `_bits` there."""
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    one, two, three = (F.call_function("shiftleft", F.lit(1).cast("long"), n) for n in places)
+    word = F.pmod(F.shiftright(key_hash, 18), F.lit(_FILTER_WORDS))
+    return [word.alias("_word"), one.bitwiseOR(two).bitwiseOR(three).alias("_bits")]
+
+
+def _pieces(spark: SparkSession) -> int:
+    """How many halves of a task's fair share make up all rows."""
+    return min(2 * shuffle_partitions(spark), int(1 / _LEAST_HOT_SHARE))
+
+
 def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
     """Into how many pieces to cut a row's key, so that none exceeds half of a task's fair share."""
-    pieces = min(2 * shuffle_partitions(rows.sparkSession), int(1 / _LEAST_HOT_SHARE))
+    pieces = _pieces(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(on)})"
     sketch = f"approx_top_k({key_hash}, {pieces}, {20 * pieces})"
     heaviest, total = rows.selectExpr(sketch, "count(*)").first()

@@ -84,6 +84,24 @@ def test_hot_and_ordinary_keys_are_judged_alike(spark):
         assert_rows(choice.set_aside(), others)
 
 
+def test_rows_without_a_rival_win_where_they_lie(spark):
+    sole = spark.range(0, 4000, numPartitions=4).selectExpr("id AS k", "1L AS v")
+    rivals = spark.range(0, 4000, 100, numPartitions=1).selectExpr("id AS k", "2L AS v")
+    with Choice(sole.union(rivals), ["k"], ["v"]) as choice:
+        kept = choice.kept().selectExpr("*", "spark_partition_id() AS part").collect()
+        assert_rows(choice.set_aside(), [(k, 1, 1, "superseded") for k in range(0, 4000, 100)])
+    assert sorted(row[:2] for row in kept) == [(k, 1 if k % 100 else 2) for k in range(4000)]
+    assert all(row.part == row.k // 1000 for row in kept if row.v == 1)
+
+
+def test_a_full_filter_of_repeated_keys_changes_no_verdict(spark, monkeypatch):
+    monkeypatch.setattr("marketloom.operators.keys._FILTER_WORDS", 1)
+    rows = spark.range(900).selectExpr("id % 600 AS k", "id AS v")
+    with Choice(rows, ["k"], ["v"]) as choice:
+        assert_rows(choice.kept(), [(v % 600, v) for v in range(300, 900)])
+        assert_rows(choice.set_aside(), [(v, v, 1, "superseded") for v in range(300)])
+
+
 def test_no_rows_leave_nothing_to_choose(spark):
     with Choice(frame(spark, [("a", 1)], "k v").limit(0), ["k"], ["v"]) as choice:
         assert choice.kept().isEmpty() and choice.set_aside().isEmpty()

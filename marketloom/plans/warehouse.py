@@ -58,7 +58,7 @@ SIDE_TABLES = {
 _reloaded = partial(Layout, patches=16)
 _BY_SYMBOL = _reloaded(bucket_by="symbol", on_merge=True)
 _LAYOUTS = {
-    **{f"raw.{feed.raw_table}": _reloaded(bucket_by=feed.entity) for feed in FEEDS},
+    **{f"raw.{feed.raw_table}": _reloaded(bucket_by=feed.entity, on_merge=True) for feed in FEEDS},
     "staging.market_prices": _BY_SYMBOL,
     "quarantine.market_prices": _BY_SYMBOL,
     "quarantine.fred_observations": _reloaded(bucket_by="series_id", on_merge=True),

@@ -59,6 +59,24 @@ def test_ingest_is_repeatable_and_keeps_to_its_list(spark, tmp_path):
     assert_rows(warehouse.read("reports.fred_load_counts"), counts)
 
 
+def test_a_first_ingest_copies_earlier_loads_without_a_shuffle(spark, tmp_path):
+    names = [f"S{number}" for number in range(40)]
+    folder = write_tables(
+        tmp_path / "in",
+        fred_observations=[observation(name, "2001-01-01", 1) for name in names],
+        fred_payloads=[(1, "S0", LANDED, 200, fred_body())],
+    )
+    earlier = spark.read.parquet(f"{folder}/fred_observations.parquet").where("series_id != 'S0'")
+    raw = jobs.ingest_fred(spark, folder, f"{tmp_path}/warehouse")
+
+    def series_by_file(rows):
+        filed = rows.selectExpr("input_file_name() AS file", "series_id").toPandas()
+        return sorted(filed.groupby("file").series_id.agg(list))
+
+    assert series_by_file(raw) == series_by_file(earlier)
+    assert all(f"{tmp_path}/warehouse" in file for file in raw.inputFiles())
+
+
 def test_a_failed_load_publishes_neither_report_nor_quarantine(spark, tmp_path, monkeypatch):
     folder = write_tables(
         tmp_path / "in",

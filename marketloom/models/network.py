@@ -22,7 +22,7 @@ Weights = Mapping[str, np.ndarray]
 
 # Samples of similar length are padded alike and trained together, in stacks that fit a core's
 # cache. A sample's padding depends only on its own length, so its result never depends on others.
-_PADDING = 32
+_PADDING = 8
 _STACK_ROWS = 3072
 
 _FIT = "struct<weights: array<double>, initial_loss: double, final_loss: double>"

@@ -361,3 +361,13 @@ def test_study_of_one_asset_with_other_settings(spark, data_dir, dataset):
 @pytest.mark.parametrize("job", [jobs.compare_models, jobs.pooled_ridge, jobs.pooled_network])
 def test_no_data_gives_no_model(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+def test_samples_are_padded_little_and_padding_changes_no_weight():
+    shapes = [(months, 17) for months in range(1, 100)]
+    for length, stack in network._stacks(shapes):
+        assert all(0 <= length - shapes[index][0] < 8 for index in stack)
+    rng = np.random.default_rng(5)
+    fits = [(network.random_weights()["Combined"], rng.normal(size=(35, 17)), rng.normal(size=35))]
+    tight, wide = (network._train_together(fits, length, steps=50)[0] for length in (40, 64))
+    np.testing.assert_allclose(tight, wide, rtol=0, atol=1e-12)

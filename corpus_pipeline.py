@@ -7,35 +7,57 @@ empty table stays empty.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm import curriculum, packing, recipe, simhash
 from marketloom.llm.corpus import read_table
-from marketloom.session import build_session, output_folder
+from marketloom.session import build_session, output_folder, release_finished_jobs
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _tidy(stage: Stage) -> Stage:
+    """Keep what earlier stages and a stage's own preparation leave behind from piling up."""
+
+    @wraps(stage)
+    def tidied(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_finished_jobs(spark)
+        result = stage(spark, docs, sf_dir)
+        release_finished_jobs(spark)
+        return result
+
+    return tidied
+
+
+@_tidy
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a filter trained on the folder's labelled documents rejects."""
     return recipe.toxicity_filter(spark, sf_dir).keep_clean(docs)
 
 
+@_tidy
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group of near duplicates."""
     return simhash.drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
 
 
+@_tidy
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a placeholder for each of its secrets."""
     return recipe.secret_scanner(docs).redact(docs)
 
 
+@_tidy
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sort documents into training order, each as often as the mix takes it; empty ones never."""
     return curriculum.in_training_order(recipe.place_in_curriculum(docs)).select("doc.*")
 
 
+@_tidy
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into sequences. Those of one length are numbered in the rows' stored order."""
     order = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]

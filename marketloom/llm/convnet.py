@@ -8,7 +8,9 @@ Max pooling would turn a single hash collision into a verdict on a whole documen
 bits. Only those that occur in several training texts get a stored embedding; all others are zero.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ import pyarrow.compute as pc
 from marketloom.llm.corpus import slices, utf8_bytes
 
 _BATCH_BYTES = 2**20
+_COUNTED_AT_ONCE = 256
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _WORD_BYTES = np.array([n >= 0x80 or chr(n).isalnum() for n in range(256)])
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
@@ -100,18 +103,16 @@ class ConvNet:
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         if not all(map(len, classes)):
             return self
-        shape, documents = self.shape, []
-        for rows in slices(texts, _BATCH_BYTES):
-            words, starts = hashed_words(texts[rows], shape)
-            documents += np.split(words, starts[1:], axis=1)
-        self.hashes, seen, evidence = _evidence(documents, labels)
+        shape = self.shape
+        # Hashing twice is cheap, and saves holding all words as hashes beside their rows.
+        self.hashes, seen, evidence = _evidence(self._documents(texts), labels)
         # Random starts let filters find phrases. Rare words start near zero, as unknown ones are.
         noise = self._rng.normal(0, shape.spread, (len(self.hashes), shape.dimensions))
-        self.embeddings = (noise * np.sqrt(seen / len(labels))[:, None]).astype(np.float32)
+        noise *= np.sqrt(seen / len(labels))[:, None]
+        self.embeddings = noise.astype(np.float32)
         self.embeddings[:, 0] = evidence
         self.embeddings[0] = 0
-        ends = np.cumsum([document.shape[1] for document in documents])
-        documents = np.split(self.rows_of(np.concatenate(documents, axis=1)), ends[:-1], axis=1)
+        documents = list(self._documents(texts, as_rows=True))
 
         dense = [self.kernels, self.biases, self.weights, self.intercept]
         history = [np.full(values.shape, 1e-3) for values in dense]
@@ -161,6 +162,12 @@ class ConvNet:
         rows = pc.index_in(hashes.ravel(), pa.array(self.hashes)).fill_null(0)
         return rows.to_numpy().reshape(hashes.shape)
 
+    def _documents(self, texts: pa.Array, as_rows: bool = False) -> Iterator[np.ndarray]:
+        """Each text's words in turn, as hashes or as embedding rows."""
+        for rows in slices(texts, _BATCH_BYTES // 2):
+            words, starts = hashed_words(texts[rows], self.shape)
+            yield from np.split(self.rows_of(words) if as_rows else words, starts[1:], axis=1)
+
     def _embed(self, words: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(rows, axis=0) for rows in words)
 
@@ -181,21 +188,36 @@ def _scramble(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> 32
 
 
-def _evidence(documents: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
+def _occurrences(documents: Iterable[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All hashes in order, in how many documents each occurs, and in how many of class 1."""
+    hashes, seen, flagged = np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+    labelled = zip(map(np.unique, documents), labels, strict=True)
+    while some := list(islice(labelled, _COUNTED_AT_ONCE)):
+        found = np.unique(np.hstack([distinct for distinct, _ in some]))
+        fresh = np.setdiff1d(found, hashes, assume_unique=True)
+        places = np.searchsorted(hashes, fresh)
+        hashes = np.insert(hashes, places, fresh)
+        seen, flagged = np.insert(seen, places, 0), np.insert(flagged, places, 0)
+        for distinct, label in some:
+            places = np.searchsorted(hashes, distinct)
+            seen[places] += 1
+            flagged[places] += bool(label)
+    return hashes, seen, flagged
+
+
+def _evidence(documents: Iterable[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
     """The hashes found in several documents, in how many, and how surely only in those of class 1.
 
     From a random start, max pooling seldom lands on the one telling word of a long text, and the
     network memorises instead. Starting one dimension from this evidence shows it where to look.
     """
-    distinct = [np.unique(document) for document in documents]
-    hashes, seen = np.unique(np.hstack(distinct), return_counts=True)
-    flagged = np.zeros(len(hashes))
-    for number in np.flatnonzero(labels):
-        flagged[np.searchsorted(hashes, distinct[number])] += 1
-    rate, usual = np.clip(flagged / seen, 1e-9, 1 - 1e-9), flagged.sum() / seen.sum()
+    hashes, seen, flagged = _occurrences(documents, labels)
+    usual, several = flagged.sum() / seen.sum(), seen > 1
+    hashes, seen, flagged = hashes[several], seen[several], flagged[several]
+    rate = np.clip(flagged / seen, 1e-9, 1 - 1e-9)
     surprise = seen * (rate * np.log(rate / usual) + (1 - rate) * np.log((1 - rate) / (1 - usual)))
     # Among many words that are at least as frequent, some surprise is to be expected by chance.
     rivals = len(seen) - np.searchsorted(np.sort(seen), seen)
     purity = np.maximum((rate - usual) / (1 - usual), 0)
     evidence = purity**2 * np.log1p(np.logaddexp(0, surprise - np.log(rivals / seen)))
-    return hashes[seen > 1], seen[seen > 1], evidence[seen > 1]
+    return hashes, seen, evidence

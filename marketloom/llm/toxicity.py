@@ -79,10 +79,13 @@ def train_filter(
     texts = docs.select("doc_id", "lang", text_or_empty().alias("text"))
 
     examples = _draw(texts, verdicts.where(~calibrates), sample or Sample())
+    drawn = docs.sparkSession.createDataFrame(examples.select(["lot"])).distinct()
     network = ConvNet(shape or Architecture())
     network.fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy())
+    # Arrow would keep the sample's memory for reuse as long as the application runs.
+    del examples
+    pa.default_memory_pool().release_unused()
 
-    drawn = docs.sparkSession.createDataFrame(examples.select(["lot"])).distinct()
     unseen = (
         Lookup(verdicts)
         .join(texts, ["doc_id"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 import tempfile
 import threading
@@ -79,6 +80,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(rows, F.count("*"))
 
 
+def release_finished_jobs(spark: SparkSession) -> None:
+    """Let Spark drop the broadcasts and shuffles that no DataFrame refers to any more.
+
+    It does so only after a garbage collection, which by itself it asks for every half hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the session busy, for work that cannot be sized by its bytes.
 

@@ -4,6 +4,7 @@ The insults are words made up for the tests.
 """
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -136,3 +137,18 @@ def _recording(function, results: list):
         return results[-1]
 
     return recorded
+
+
+def test_fitting_never_holds_the_hashes_of_all_words_at_once():
+    rng = random.Random(4)
+    words = [f"w{number}" for number in range(5000)]
+    texts = pa.array([" ".join(rng.choices(words, k=1000)) for _ in range(3000)])
+    network = ConvNet(Architecture(epochs=0, least_steps=1))
+    hash_bytes = hashed_words(texts[:1], network.shape)[0].nbytes * len(texts)
+    tracemalloc.start()
+    try:
+        network.fit(texts, np.arange(len(texts)) % 2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(network.hashes) > len(words) and peak < hash_bytes

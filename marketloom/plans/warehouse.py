@@ -55,7 +55,7 @@ SIDE_TABLES = {
 
 # A reload replaces whole histories, so tables are filed by symbol or series. A day's reloads fall
 # in nearly every bucket, so several of them share one rewrite.
-_reloaded = partial(Layout, patches=16)
+_reloaded = partial(Layout, patches=16, compression="zstd")
 _BY_SYMBOL = _reloaded(bucket_by="symbol", on_merge=True)
 _LAYOUTS = {
     **{f"raw.{feed.raw_table}": _reloaded(bucket_by=feed.entity, on_merge=True) for feed in FEEDS},

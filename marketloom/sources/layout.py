@@ -37,6 +37,7 @@ class Layout:
     bucket_bytes: int = 2**29
     on_merge: bool = False
     patches: int = 0
+    compression: str | None = None
 
     @classmethod
     def monthly(cls, date: str, entity: str, buckets: int | None = None) -> Layout:

@@ -305,7 +305,7 @@ class Table:
         rows = rows.observe(written, F.count("*").alias("rows"))
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*cell, *layout.sort_by)
-        rows.write.parquet(self._locate(draft), partitionBy=cell, compression="zstd")
+        rows.write.parquet(self._locate(draft), partitionBy=cell, compression=layout.compression)
         count = written.get["rows"]
         if not cell:
             return ({draft: Cell(size=self._folder.size(draft))} if count else {}), count
